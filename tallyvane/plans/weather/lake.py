@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.numbers import rounded_mean
@@ -34,7 +34,7 @@ def lake_table(spark: SparkSession, path: str) -> AppendTable:
 def read_hourly_export(spark: SparkSession, path: str) -> DataFrame:
     """Readings from a CSV export. A time that is not ``yyyy-MM-dd HH:mm:ss`` fails the job."""
 
-    def parsed(name: str):
+    def parsed(name: str) -> Column:
         complaint = F.concat_ws(" ", F.lit(f"Unreadable {name}:"), name)
         return F.coalesce(parse_wall_clock(F.col(name)), F.raise_error(complaint))
 
@@ -70,6 +70,16 @@ def build_lake(loads: Sequence[DataFrame], path: str) -> AppendTable:
     return lake
 
 
+def version_statistics(table: AppendTable) -> DataFrame:
+    """One row per version and column, describing the rows that the version added, if any."""
+    every_cell = table.spark.range(table.latest_version() + 1).select(
+        F.col("id").cast("int").alias("load_version"),
+        F.explode(F.lit(table.read().columns)).alias("column_name"),
+    )
+    found = column_ranges(table.history(), ["load_version"])
+    return every_cell.join(found, every_cell.columns, "left").fillna(0, ["row_count", "null_count"])
+
+
 def weather_lake_city_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -106,7 +116,7 @@ def weather_lake_version_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """What each load added: its rows, and the nulls and extremes of every column."""
-    return column_ranges(_archive_lake(spark, data_dir, output_dir).history(), ["load_version"])
+    return version_statistics(_archive_lake(spark, data_dir, output_dir))
 
 
 def _archive_lake(spark: SparkSession, data_dir: str, output_dir: str | None) -> AppendTable:

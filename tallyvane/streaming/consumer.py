@@ -5,7 +5,7 @@ outputs are exactly-once by Spark's own commit log. Keyed tables are written so
 delivered again changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,12 +19,7 @@ from tallyvane.scratch import materialize
 from tallyvane.sources import folders
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.sources.versioned import AppendTable, SnapshotTable
-from tallyvane.streaming.messages import (
-    ARRIVAL_ORDER,
-    MESSAGE_TYPES,
-    decode_messages,
-    valid_messages,
-)
+from tallyvane.streaming.messages import ARRIVAL_ORDER, decode_messages, valid_messages
 from tallyvane.streaming.running import start
 
 STREAM_KEY = ("city", "utc_timestamp")
@@ -65,13 +60,23 @@ def sliding_city_stats(messages: DataFrame) -> DataFrame:
     On a stream, a late message still counts in those of its windows that are open. Messages are
     aggregated before the shuffle, and the state holds one row per open window and city.
     """
+    # Spark's watermark starts at 1970 and would drop anything older even from the first batch.
+    # Such a message is windowed as if it were from 1970, and its windows are moved back afterwards.
+    seconds_before_1970 = F.least(F.floor(F.unix_seconds("utc_timestamp") / 60) * 60, F.lit(0))
+
+    def moved(time: str, seconds: Column) -> Column:
+        return F.timestamp_seconds(F.unix_seconds(time) + seconds)
+
     return (
         valid_messages(messages, ["country", "temp", "humidity"])
-        .withWatermark("utc_timestamp", LATE_ALLOWANCE)
-        .groupBy(F.window("utc_timestamp", WINDOW_LENGTH, WINDOW_SLIDE), "city", "country")
+        .withColumn("shift", seconds_before_1970)
+        .withColumn("event_time", moved("utc_timestamp", -F.col("shift")))
+        .withWatermark("event_time", LATE_ALLOWANCE)
+        .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), "shift", "city", "country")
         .agg(*observation_statistics())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
+        .withColumn("window_start", moved("window.start", F.col("shift")))
+        .withColumn("window_end", moved("window.end", F.col("shift")))
+        .drop("window", "shift")
     )
 
 
