@@ -1,11 +1,15 @@
 """Strict reading of JSON text.
 
-``from_json`` is too forgiving for validation: it ignores text after the first value and turns
-any value into a string on request. These functions parse once to a variant and check types.
+Spark's parsers stop after the first JSON value and ignore whatever follows. These functions parse
+``[text, checksum]`` instead: finding the checksum in second place proves that the text is exactly
+one value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 # The variant types that each declared column type accepts.
 _ACCEPTED = {
@@ -16,38 +20,74 @@ _ACCEPTED = {
     "double": ("BIGINT", "DECIMAL", "DOUBLE"),
 }
 
+# How the JSON text of anything but a string can look. A number that overflows comes out in quotes.
+_NOT_A_STRING = r'\A(?:[\[{"]|(?:-?[0-9.]++(?:[eE][-+]?[0-9]++)?|true|false)\z)'
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
+
 
-def parse_object(text: Column) -> Column:
-    """A variant if ``text`` is exactly one well-formed JSON object, otherwise null.
+def parse_struct(text: Column, schema: StructType) -> Column:
+    """A struct if ``text`` is exactly one JSON object that fits ``schema``, otherwise null.
 
-    Spark stops reading after the first JSON value. Parsing ``[text, checksum]`` instead, and
-    finding the checksum in second place, proves that nothing follows the object.
+    A string field accepts any value and holds its JSON text; see :func:`resembles_json_value`.
     """
     checksum = F.xxhash64(text)
-    framed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    element = StructType(list(schema)).add("_checksum", "long")
+    framed = F.from_json(
+        _joined('{"pair":[', text, ',{"_checksum":', checksum, "}]}"),
+        StructType().add("pair", ArrayType(element)).add("rejected", "string"),
+        _STANDARD_JSON,
     )
 
+    def unframe(frame: Column) -> Column:
+        complete = F.get(frame["pair"], 1)["_checksum"] == checksum
+        return F.when(frame["rejected"].isNull() & complete, frame["pair"][0].dropFields("_checksum"))
+
+    return _once(framed, unframe)
+
+
+def parse_variant(text: Column) -> Column:
+    """A variant if ``text`` is exactly one JSON object, otherwise null."""
+    checksum = F.xxhash64(text)
+
     def unframe(pair: Column) -> Column:
         complete = F.try_variant_get(pair, "$[1]", "bigint") == checksum
         return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Binding the parsed value to a lambda argument evaluates it once.
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(framed), unframe)[0])
+    framed = F.try_parse_json(_joined("[", text, ",", checksum, "]"))
+    return F.when(text.rlike(r"\A\s*\{"), _once(framed, unframe))
 
 
 def typed_value(document: Column, path: str, data_type: str) -> Column:
-    """The value at a path such as ``weather[0].id``; null if absent, null or of another type."""
+    """A variant's value at a path like ``weather[0].id``; null if absent or of another type."""
     value = F.try_variant_get(document, f"$.{path}", "variant")
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(kind.isin(*_ACCEPTED[data_type]), F.try_variant_get(value, "$", data_type))
 
 
+def resembles_json_value(text: Column) -> Column:
+    """Whether a string field could have come from a number, boolean, array or object."""
+    return text.rlike(_NOT_A_STRING)
+
+
 def has_key(text: Column, key: str) -> Column:
     """Whether ``text`` is a JSON object with this top-level key, even one that holds null."""
-    return F.try_variant_get(parse_object(text), f"$['{key}']", "variant").isNotNull()
+    return parse_struct(text, StructType().add(key, VariantType()))[key].isNotNull()
 
 
 def value_as_text(text: Column, key: str) -> Column:
     """A top-level value: a string without its quotes, anything else as JSON text."""
     return F.get_json_object(text, f"$['{key}']")
+
+
+def _joined(*parts: Column | str) -> Column:
+    return F.concat(*(F.lit(part).cast("string") for part in parts))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

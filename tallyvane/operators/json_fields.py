@@ -1,12 +1,22 @@
 """Typed columns from a column of JSON text."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyvane.functions.json_values import parse_object, typed_value
+from tallyvane.functions.json_values import (
+    parse_struct,
+    parse_variant,
+    resembles_json_value,
+    typed_value,
+)
 
 
 class JsonField(NamedTuple):
@@ -16,22 +26,53 @@ class JsonField(NamedTuple):
     data_type: str
     path: str
 
+    @property
+    def steps(self) -> list[str | int]:
+        """The keys and array indexes along the path."""
+        return [key or int(index) for index, key in re.findall(r"\[(\d+)]|([^.\[]+)", self.path)]
+
 
 def with_json_fields(rows: DataFrame, column: str, schema: Sequence[JsonField]) -> DataFrame:
     """Add the declared fields, and ``is_object``: whether the text is one JSON object.
 
-    A field that is absent, null or of another type is null and does not affect the others.
-    Works on streams too.
+    A field that is absent, null or of another type is null and does not affect the others. Works
+    on streams too.
+
+    Every text is parsed against the schema. Only one that does not plainly fit is parsed again as
+    a variant, which can tell each value's own type but is several times slower.
     """
-    document = F.col("_document")
-    fields = F.struct(
-        document.isNotNull().alias("is_object"),
-        *(typed_value(document, field.path, field.data_type).alias(field.name) for field in schema),
-    )
+    parsed, variant, text = F.col("_parsed"), F.col("_variant"), F.col(column)
+    doubts = [resembles_json_value(_at(parsed, f)) for f in schema if f.data_type == "string"]
+    fitting = [_at(parsed, field).alias(field.name) for field in schema]
+    checked = [typed_value(variant, f.path, f.data_type).alias(f.name) for f in schema]
+    fields = F.when(
+        variant.isNull(), F.struct(parsed.isNotNull().alias("is_object"), *fitting)
+    ).otherwise(F.struct(F.lit(True).alias("is_object"), *checked))
     # A filter cannot be pushed below a generator. Without `inline`, Catalyst would copy the
     # parsing into each later predicate on a field, and parse every text many times.
     return (
-        rows.withColumn("_document", parse_object(F.col(column)))
+        rows.withColumn("_parsed", parse_struct(text, StructType.fromDDL(_nested_type(schema))))
+        .withColumn("_variant", F.when(reduce(or_, doubts, parsed.isNull()), parse_variant(text)))
         .withColumn("_fields", fields)
         .select(*rows.columns, F.inline(F.array("_fields")))
     )
+
+
+def _at(value: Column, field: JsonField) -> Column:
+    for step in field.steps:
+        value = F.get(value, step) if isinstance(step, int) else value[step]
+    return value
+
+
+def _nested_type(fields: Sequence[JsonField], depth: int = 0) -> str:
+    """The DDL type that holds ``fields``, whose paths agree on their first ``depth`` steps."""
+    first = fields[0]
+    if len(first.steps) == depth:
+        return first.data_type
+    if isinstance(first.steps[depth], int):
+        return f"array<{_nested_type(fields, depth + 1)}>"
+    by_key = defaultdict(list)
+    for field in fields:
+        by_key[field.steps[depth]].append(field)
+    members = (f"`{key}`: {_nested_type(below, depth + 1)}" for key, below in by_key.items())
+    return f"struct<{', '.join(members)}>"
