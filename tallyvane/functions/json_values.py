@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 # The variant types that each declared column type accepts.
 _ACCEPTED = {
@@ -36,18 +36,23 @@ def parse_struct(text: Column, schema: StructType) -> Column:
     A string field accepts any value and holds its JSON text; see :func:`resembles_json_value`.
     """
     checksum = F.xxhash64(text)
+
+    def unframe(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["_checksum"] == checksum, pair[0].dropFields("_checksum"))
+
     element = StructType(list(schema)).add("_checksum", "long")
-    framed = F.from_json(
-        _joined('{"pair":[', text, ',{"_checksum":', checksum, "}]}"),
-        StructType().add("pair", ArrayType(element)).add("rejected", "string"),
-        _STANDARD_JSON,
-    )
+    return _once(_parse_pair(text, _joined('{"_checksum":', checksum, "}"), element), unframe)
+
 
-    def unframe(frame: Column) -> Column:
-        complete = F.get(frame["pair"], 1)["_checksum"] == checksum
-        return F.when(frame["rejected"].isNull() & complete, frame["pair"][0].dropFields("_checksum"))
+def parse_map(text: Column, value_type: DataType) -> Column:
+    """A map if ``text`` is exactly one JSON object of such values, otherwise null."""
+    checksum = F.xxhash64(text).cast("string")
 
-    return _once(framed, unframe)
+    def unframe(pair: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(pair, 1), checksum), pair[0])
+
+    element = MapType(StringType(), value_type)
+    return _once(_parse_pair(text, _joined('{"', checksum, '":null}'), element), unframe)
 
 
 def parse_variant(text: Column) -> Column:
@@ -84,6 +89,16 @@ def value_as_text(text: Column, key: str) -> Column:
     return F.get_json_object(text, f"$['{key}']")
 
 
+def _parse_pair(first: Column, second: Column, element: DataType) -> Column:
+    """``[first, second]`` as an array; null rather than a partial result if anything is amiss."""
+    parsed = F.from_json(
+        _joined('{"pair":[', first, ",", second, "]}"),
+        StructType().add("pair", ArrayType(element)).add("rejected", "string"),
+        _STANDARD_JSON,
+    )
+    return _once(parsed, lambda frame: F.when(frame["rejected"].isNull(), frame["pair"]))
+
+
 def _joined(*parts: Column | str) -> Column:
     return F.concat(*(F.lit(part).cast("string") for part in parts))
 

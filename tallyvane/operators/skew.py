@@ -29,12 +29,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread an input that is smaller than one file split, ahead of costly work on each row.
 
-    Larger inputs are already read by many tasks and are returned as they are.
+    Larger inputs are already read by many tasks and are returned as they are. A stream has no
+    size of its own, so it names a batch that it is ``sized_like``.
     """
-    if estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():
+    size = estimated_bytes(rows if sized_like is None else sized_like)
+    if size > _sql_settings(rows).filesMaxPartitionBytes():
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -1,11 +1,12 @@
 """The rental tables as a catalog database, for SQL users and dashboards."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.plans.rentals.star import RentalStar
+from tallyvane.session import side_by_side
 from tallyvane.sources.catalog import NamedTable, ensure_database, load_tables
 
 
@@ -27,8 +28,11 @@ def rental_database_load(
 ) -> DataFrame:
     """Store the six tables in a database, replacing earlier copies, and report what it holds."""
     database = ensure_database(spark, database)
-    for name, rows in RentalStar.read(spark, data_dir).by_name().items():
-        NamedTable(spark, database, name).replace(rows)
+    loads = [
+        partial(NamedTable(spark, database, name).replace, rows)
+        for name, rows in RentalStar.read(spark, data_dir).by_name().items()
+    ]
+    side_by_side(spark, *loads)
     return table_shapes(spark, database)
 
 

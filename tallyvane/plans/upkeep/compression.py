@@ -21,13 +21,13 @@ def compare_compression(rows: DataFrame, order: str, time: str, output_dir: str)
     in_order = checkpoint(sort_evenly(rows, order))
     paths = {setting: f"{output_dir}/dt_{setting}" for setting in COMPRESSION}
     contents = [
-        write_compressed(in_order, path, setting).agg(
+        stored.agg(
             F.lit(f"dt_{setting}").alias("table_name"),
             F.count("*").alias("total_rows"),
             F.min(time).alias("min_ts"),
             F.max(time).alias("max_ts"),
         )
-        for setting, path in paths.items()
+        for setting, stored in write_compressed(in_order, paths).items()
     ]
     return (
         reduce(DataFrame.union, contents)

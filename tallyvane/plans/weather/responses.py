@@ -11,6 +11,7 @@ from tallyvane.functions.times import wall_clock
 from tallyvane.operators.json_fields import JsonField, with_json_fields
 from tallyvane.operators.skew import use_all_cores
 from tallyvane.scratch import materialize, scratch_path
+from tallyvane.session import side_by_side
 from tallyvane.sources.parquet_files import write_parquet
 from tallyvane.sources.tables import read_table
 
@@ -79,6 +80,11 @@ def is_usable() -> Column:
     return F.col("reason").isNull()
 
 
+def observations_in(screened: DataFrame) -> DataFrame:
+    """The usable responses, flattened."""
+    return screened.where(is_usable()).drop("reason", "field", "body")
+
+
 def rejections(screened: DataFrame) -> DataFrame:
     """The unusable responses, with what is needed to look into them."""
     return screened.where(~is_usable()).select(
@@ -92,9 +98,12 @@ def weather_response_quarantine(
     """Sort responses into a ``usable`` and a ``quarantine`` dataset, and return the second."""
     output_dir = output_dir or scratch_path(spark, "screening")
     screened = screen_once(read_table(spark, data_dir, "weather_responses"))
-    usable = screened.where(is_usable()).drop("reason", "field", "body")
-    write_parquet(usable, f"{output_dir}/usable")
-    return write_parquet(rejections(screened), f"{output_dir}/quarantine").drop("requested_at")
+    _, quarantine = side_by_side(
+        spark,
+        lambda: write_parquet(observations_in(screened), f"{output_dir}/usable"),
+        lambda: write_parquet(rejections(screened), f"{output_dir}/quarantine"),
+    )
+    return quarantine.drop("requested_at")
 
 
 def weather_lookup_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import first_per_key, upsert
 from tallyvane.operators.ordering import assign_ids
 from tallyvane.plans.weather import rollups
-from tallyvane.plans.weather.responses import ARRIVAL_ORDER, is_usable, rejections
+from tallyvane.plans.weather.responses import ARRIVAL_ORDER, observations_in, rejections
+from tallyvane.session import side_by_side
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.sources.versioned import AppendTable, SnapshotTable
 
@@ -81,12 +82,12 @@ class WeatherStore:
         The first arrival of a key wins and stored rows never change. New rows are numbered in
         arrival order after the greatest stored id.
         """
-        self.quarantine.append(self.quarantine.unseen(rejections(screened), ["request_id"]))
         before = self.observations.latest_version()
-        firsts = first_per_key(screened.where(is_usable()), OBSERVATION_KEY, ARRIVAL_ORDER)
-        unseen = self.observations.unseen(firsts, OBSERVATION_KEY)
-        first_id = self.observations.next_id("reading_id")
-        self.observations.append(assign_ids(unseen, ARRIVAL_ORDER, "reading_id", first_id))
+        side_by_side(
+            screened.sparkSession,
+            lambda: self.quarantine.append_unseen(rejections(screened), ["request_id"]),
+            lambda: self._append_observations(observations_in(screened)),
+        )
         log.info("Ingested responses; unusable ones are listed in %s", self.quarantine.path)
         return self.observations.read(after=before)
 
@@ -108,3 +109,9 @@ class WeatherStore:
         )
         update = rollups.CITY_MEASURES if stamp is None else None
         self.cities.replace(upsert(self.cities.read(), current, ["city"], update), available)
+
+    def _append_observations(self, usable: DataFrame) -> None:
+        firsts = first_per_key(usable, OBSERVATION_KEY, ARRIVAL_ORDER)
+        unseen = self.observations.unseen(firsts, OBSERVATION_KEY)
+        first_id = self.observations.next_id("reading_id")
+        self.observations.append(assign_ids(unseen, ARRIVAL_ORDER, "reading_id", first_id))

@@ -6,7 +6,9 @@ missing path raises when the frame is made; a malformed file raises, with its na
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import StructType
+
+from tallyvane.functions.json_values import parse_map
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -21,7 +23,7 @@ def read_keyed_json(
 
     The record's name is returned as ``record_key``; ``key`` picks the record of that name.
     """
-    records = F.from_json("value", MapType(StringType(), StructType.fromDDL(schema)))
+    records = parse_map(F.col("value"), StructType.fromDDL(schema))
     malformed = F.raise_error(F.concat(F.lit("Not a JSON object of records: "), "file"))
     rows = (
         spark.read.text(path, wholetext=True)

@@ -1,11 +1,12 @@
 """Parquet datasets, their compression and their size on disk."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.session import session_settings
+from tallyvane.session import session_settings, side_by_side
 
 # Writer options by compression setting. Without a dictionary, version 2 pages store integers and
 # timestamps as bit-packed differences.
@@ -29,21 +30,16 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_compressed(rows: DataFrame, path: str, setting: str) -> DataFrame:
-    """:func:`write_parquet` under one of the ``COMPRESSION`` settings."""
+def write_compressed(rows: DataFrame, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Write one copy of ``rows`` per ``COMPRESSION`` setting in ``paths``; return their scans."""
+    writes = [partial(write_parquet, rows, path, COMPRESSION[name]) for name, path in paths.items()]
     as_integers = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
     with session_settings(rows.sparkSession, as_integers):
-        return write_parquet(rows, path, COMPRESSION[setting])
-
-
-def dataset_name(file_path: Column) -> Column:
-    """The name of the folder that holds a data file."""
-    return F.element_at(F.split(file_path, "/"), -2)
+        return dict(zip(paths, side_by_side(rows.sparkSession, *writes)))
 
 
 def dataset_sizes(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``table_name`` and ``bytes_on_disk`` of Parquet folders, from the file listing alone."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
-    return files.groupBy(dataset_name(F.col("path")).alias("table_name")).agg(
-        F.sum("length").alias("bytes_on_disk")
-    )
+    folder_name = F.element_at(F.split("path", "/"), -2)
+    return files.groupBy(folder_name.alias("table_name")).agg(F.sum("length").alias("bytes_on_disk"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvane.operators.skew import use_all_cores
+
 SCHEMAS = {
     "places": """
         place_id bigint, name string, country string, coord struct<lon: double, lat: double>""",
@@ -48,6 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in place as a stream whose rows are all waiting at the start."""
-    schema = read_table(spark, data_dir, name).schema
+    table = read_table(spark, data_dir, name)
     # A file stream needs a folder or a pattern; the braces make a lone file a pattern.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(table.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return use_all_cores(stream, sized_like=table)

@@ -92,6 +92,12 @@ class AppendTable(_VersionedTable):
         """Add ``rows`` as the next version."""
         self._write(rows, self._next_version())
 
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the :meth:`unseen` rows, so that repeating the call changes nothing."""
+        days = None if self.day is None else self.days_of(rows)
+        if days != set():
+            self.append(unseen_rows(self.read(days=days), rows, keys))
+
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet.
 

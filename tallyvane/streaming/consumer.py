@@ -16,10 +16,16 @@ from tallyvane.operators.skew import fits_broadcast, hot_keys, salted_join
 from tallyvane.plans.weather.rollups import observation_statistics
 from tallyvane.plans.weather.store import catch_up_days, daily_table
 from tallyvane.scratch import materialize
+from tallyvane.session import side_by_side
 from tallyvane.sources import folders
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.sources.versioned import AppendTable, SnapshotTable
-from tallyvane.streaming.messages import ARRIVAL_ORDER, decode_messages, valid_messages
+from tallyvane.streaming.messages import (
+    ARRIVAL_ORDER,
+    MESSAGE_TYPES,
+    decode_messages,
+    valid_messages,
+)
 from tallyvane.streaming.running import start
 
 STREAM_KEY = ("city", "utc_timestamp")
@@ -114,9 +120,10 @@ class WeatherConsumer:
         self.daily = daily_table(spark, f"{root}/daily")
         self.current = SnapshotTable(spark, f"{root}/current", _CURRENT_COLUMNS)
 
-    def start_all(self, messages: DataFrame) -> list[StreamingQuery]:
+    def start_all(self, messages: DataFrame, roll_up: bool = False) -> list[StreamingQuery]:
         """The standard consumer: the raw table, the window statistics and the monitor."""
-        return [self.store_raw(messages), self.store_windows(messages), self.monitor(messages)]
+        raw = self.store_raw(messages, roll_up)
+        return [raw, self.store_windows(messages), self.monitor(messages)]
 
     def store_raw(self, messages: DataFrame, roll_up: bool = False) -> StreamingQuery:
         """Fill ``raw`` and ``quarantine``; with ``roll_up``, keep ``daily`` current as well.
@@ -143,15 +150,21 @@ class WeatherConsumer:
             .when(F.col("local_timestamp").isNull(), "no_local_time")
         )
         evidence = F.when(reason.isNotNull(), F.col("message_value"))
-        decoded = materialize(
-            decode_messages(messages).withColumns({"reason": reason, "message_value": evidence}),
-            "decoded-messages",
-        )
+        decoded = decode_messages(messages).withColumns({"reason": reason, "message_value": evidence})
         storable = F.col("reason").isNull()
-        self.quarantine.append(self.quarantine.unseen(decoded.where(~storable), ["message_id"]))
-        firsts = first_per_key(decoded.where(storable), STREAM_KEY, ARRIVAL_ORDER)
-        unseen = self.raw.unseen(firsts, STREAM_KEY)
-        self.raw.append(unseen.withColumn("processed_at", F.current_timestamp()))
+        observations = decoded.where(storable).select(*MESSAGE_TYPES, *ARRIVAL_ORDER)
+        firsts = first_per_key(observations, STREAM_KEY, ARRIVAL_ORDER).withColumn(
+            "processed_at", F.current_timestamp()
+        )
+        decoded.persist()
+        try:
+            side_by_side(
+                self.spark,
+                lambda: self.quarantine.append_unseen(decoded.where(~storable), ["message_id"]),
+                lambda: self.raw.append_unseen(firsts, STREAM_KEY),
+            )
+        finally:
+            decoded.unpersist()
 
     def store_windows(self, messages: DataFrame) -> StreamingQuery:
         """Append each window to ``windows`` once, when it closes."""
@@ -161,6 +174,15 @@ class WeatherConsumer:
         """Append every message, decoded and in full, to ``monitor``."""
         return self._append_to_files(decode_messages(messages), "monitor", ROW_INTERVAL)
 
+    def echo(self, messages: DataFrame, rows: int = 20) -> StreamingQuery:
+        """Print the first decoded ``rows`` of each batch, untruncated, for someone watching.
+
+        Spark's console sink would gather each whole batch in one process to do the same.
+        """
+        writer = decode_messages(messages).select(*MESSAGE_TYPES).writeStream
+        printing = writer.foreachBatch(lambda batch, _: batch.show(rows, truncate=False))
+        return self._start(printing, "echo", ROW_INTERVAL)
+
     def raise_alerts(
         self, messages: DataFrame, history: DataFrame, threshold: float = 2.0
     ) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyvane.plans.weather.responses import (
     OBSERVATION_FIELDS,
     POSITION_FIELDS,
-    is_usable,
+    observations_in,
     rejections,
     screen_once,
     screen_responses,
@@ -25,7 +25,7 @@ def publish_responses(responses: DataFrame, channel: Channel, rejected_path: str
     """Publish a batch of responses, appending the unusable ones to ``rejected_path``."""
     screened = screen_once(responses, _REQUIRED)
     rejections(screened).write.mode("append").parquet(rejected_path)
-    channel.publish(encode_messages(screened.where(is_usable())))
+    channel.publish(encode_messages(observations_in(screened)))
 
 
 def start_producer(
@@ -33,7 +33,7 @@ def start_producer(
 ) -> list[StreamingQuery]:
     """Publish a stream of responses, appending the unusable ones to ``rejected_responses``."""
     screened = screen_responses(responses, _REQUIRED)
-    messages = channel.writer(encode_messages(screened.where(is_usable())))
+    messages = channel.writer(encode_messages(observations_in(screened)))
     rejected = rejections(screened).writeStream.format("parquet")
     return [
         start(messages, f"{root}/checkpoints/producer", every),
