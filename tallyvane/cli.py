@@ -3,19 +3,19 @@
 import inspect
 import logging
 import os
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from importlib import import_module
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyvane import plans, streaming
 from tallyvane.plans.passengers.cleaning import clean_passenger_file
 from tallyvane.plans.people.loading import export_user_summaries, load_people_csv, preview
 from tallyvane.plans.text.logs import summarise_errors
+from tallyvane.plans.text.tagging import load_spacy_tagger, tag_documents
 from tallyvane.plans.weather import etl, lake, places
+from tallyvane.registry import job_parameters, parse_arguments, table_jobs
 from tallyvane.session import build_session
 from tallyvane.sources.catalog import NamedTable, ensure_database
 from tallyvane.sources.csv_files import query_csv, write_csv
@@ -23,7 +23,7 @@ from tallyvane.sources.json_files import write_json_lines
 from tallyvane.sources.parquet_files import write_parquet
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.sources.web import HttpFetcher
-from tallyvane.streaming.channels import Channel, FolderChannel, KafkaChannel
+from tallyvane.streaming.channels import channel_at
 from tallyvane.streaming.consumer import ROW_INTERVAL, WeatherConsumer
 from tallyvane.streaming.producer import publish_responses, start_producer
 from tallyvane.streaming.running import await_all
@@ -31,7 +31,8 @@ from tallyvane.streaming.running import await_all
 API_KEY_VARIABLE = "TALLYVANE_API_KEY"
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}
-_CHANNEL_HELP = "a folder, or kafka://SERVERS/TOPIC"
+_ONE_LINE_HELP = "no value holds a line break, so many tasks can share one large file"
+_CHANNEL_HELP = "a folder, or kafka://SERVERS/TOPIC?OPTION=VALUE"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -39,49 +40,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     if options.command == "list":
         for name, job in table_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            purpose = inspect.getdoc(job).splitlines()[0]
+            print(f"{name}({', '.join(job_parameters(job))}): {purpose}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyvane").setLevel(logging.INFO)
     options.handler(spark or build_session(f"tallyvane {options.command}"), options)
 
 
-def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The jobs that need only a session and a data folder, by name."""
-    modules = [
-        import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
-def channel_at(address: str) -> Channel:
-    """The channel at a folder path, or at ``kafka://SERVERS/TOPIC``."""
-    if not address.startswith("kafka://"):
-        return FolderChannel(address)
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
-    return KafkaChannel(servers, topic)
-
-
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a job over a data folder."""
-    jobs = table_jobs()
-    if options.job not in jobs:
+    job = table_jobs().get(options.job)
+    if job is None:
         raise SystemExit(f"There is no job named {options.job}; see `tallyvane list`.")
-    _deliver(jobs[options.job](spark, options.data), options)
+    try:
+        arguments = parse_arguments(job, options.set)
+    except ValueError as mistake:
+        raise SystemExit(str(mistake)) from mistake
+    _deliver(job(spark, options.data, **arguments), options)
 
 
 def _query_csv(spark: SparkSession, options: Namespace) -> None:
     """Run SQL straight over CSV files."""
-    _deliver(query_csv(spark, options.csv, options.sql), options)
+    result = query_csv(spark, options.csv, options.sql, one_line_rows=options.one_line_rows)
+    _deliver(result, options)
 
 
 def _city_list(spark: SparkSession, options: Namespace) -> None:
@@ -116,7 +98,7 @@ def _etl(spark: SparkSession, options: Namespace) -> None:
 
 def _lake_append(spark: SparkSession, options: Namespace) -> None:
     """Add the daily means of an hourly CSV export to the versioned table."""
-    means = lake.daily_means(lake.read_hourly_export(spark, options.csv))
+    means = lake.daily_means(lake.read_hourly_export(spark, options.csv, options.one_line_rows))
     lake.lake_table(spark, options.table).append(means)
 
 
@@ -130,24 +112,25 @@ def _produce(spark: SparkSession, options: Namespace) -> None:
 def _consume(spark: SparkSession, options: Namespace) -> None:
     """Keep the raw, daily, window, monitor and current tables up to date from a channel."""
     consumer = WeatherConsumer(spark, options.output, options.live)
-    messages = channel_at(options.channel).subscribe(spark)
-    queries = [*consumer.start_all(messages, roll_up=True), consumer.keep_current(messages)]
+    queries = consumer.start_all(channel_at(options.channel).subscribe(spark), roll_up=True)
+    decoded = consumer.decoded()
+    queries.append(consumer.keep_current(decoded))
     if options.alert_history:
-        queries.append(consumer.raise_alerts(messages, spark.read.parquet(options.alert_history)))
+        queries.append(consumer.raise_alerts(decoded, spark.read.parquet(options.alert_history)))
     if options.echo:
-        queries.append(consumer.echo(messages))
+        queries.append(consumer.echo(decoded))
     await_all(*queries)
 
 
 def _clean_passengers(spark: SparkSession, options: Namespace) -> None:
     """Clean a passenger CSV into sorted Parquet."""
-    clean_passenger_file(spark, options.csv, options.output)
+    clean_passenger_file(spark, options.csv, options.output, options.one_line_rows)
 
 
 def _load_people(spark: SparkSession, options: Namespace) -> None:
     """Load a people CSV into the table `people` and show its first rows."""
     table = NamedTable(spark, ensure_database(spark, options.database, options.location), "people")
-    preview(load_people_csv(options.csv, table)).show()
+    preview(load_people_csv(options.csv, table, options.one_line_rows)).show()
 
 
 def _summarise_users(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +143,13 @@ def _search_logs(spark: SparkSession, options: Namespace) -> None:
     summarise_errors(spark, options.logs, options.output, options.marker)
 
 
+def _tag(spark: SparkSession, options: Namespace) -> None:
+    """Tag every token of a corpus with its part of speech. Needs spaCy on the executors."""
+    documents = spark.read.parquet(options.documents)
+    tagged = tag_documents(documents, partial(load_spacy_tagger, options.model))
+    write_parquet(tagged, options.output)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         _WRITERS[options.format](result, options.output)
@@ -177,10 +167,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         for option, meaning in required.items():
             added.add_argument(f"--{option}", required=True, help=meaning)
+        if "csv" in required:
+            added.add_argument("--one-line-rows", action="store_true", help=_ONE_LINE_HELP)
         return added
 
     run = command("run", _run, data="folder of input tables")
     run.add_argument("job")
+    run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     query = command("query-csv", _query_csv, csv="CSV file or folder", sql="reads FROM {csv}")
     for report in (run, query):
         report.add_argument("--output", help="new folder for the result; otherwise it is previewed")
@@ -213,4 +206,6 @@ def _parser() -> ArgumentParser:
     command("summarise-users", _summarise_users, users="JSON array files", output="new folder")
     logs = command("search-logs", _search_logs, logs="folder of logs", output="new folder")
     logs.add_argument("--marker", default="ERROR")
+    tag = command("tag", _tag, documents="Parquet with doc_id and text", output="new folder")
+    tag.add_argument("--model", default="en_core_web_sm", help="an installed spaCy model")
     return parser

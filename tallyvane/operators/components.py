@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.skew import lookup_join, summary_join
 from tallyvane.scratch import materialize
 
 
@@ -13,28 +13,24 @@ def linked_groups(rows: DataFrame, row_id: str, links: Sequence[Column]) -> Data
     """``row_id``, ``group_id`` (the group's smallest id) and ``group_size`` for every row.
 
     Two rows are linked if they agree on one of the ``links`` expressions; nulls link nothing.
-    Each row gets one edge per shared value, to that value's smallest id, so a value held by n
-    rows costs n edges rather than n squared.
+
+    A shared value is represented by its smallest holder, its *anchor*. Only a row with several
+    anchors joins anything up, so a value held by a third of all rows is one node of the graph.
     """
-    held = rows.select(
-        F.col(row_id).alias("node"), F.posexplode(F.array(*links)).alias("link", "value")
-    ).where(F.col("value").isNotNull())
-    shared = (
-        held.groupBy("link", "value")
-        .agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    roots = component_roots(lookup_join(held, shared, ["link", "value"]).select("node", "parent"))
-    sizes = roots.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
-    members = lookup_join(roots, sizes, ["parent"]).unionByName(
-        sizes.withColumn("node", F.col("parent"))
+    anchored = materialize(_anchors(rows, row_id, links), "anchors")
+    lowest = F.array_min("anchors").alias("node")
+    roots = component_roots(anchored.select(lowest, F.explode("anchors").alias("parent")))
+    rooted = lookup_join(anchored.select(row_id, lowest), roots, ["node"], "left")
+    members = materialize(
+        rooted.select(row_id, F.coalesce("parent", "node").alias("group_id")), "members"
     )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
         rows.select(row_id)
-        .join(members.withColumnRenamed("node", row_id), row_id, "left")
+        .join(lookup_join(members, sizes, ["group_id"]), row_id, "left")
         .select(
             row_id,
-            F.coalesce("parent", row_id).alias("group_id"),
+            F.coalesce("group_id", row_id).alias("group_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
@@ -57,6 +53,19 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def _anchors(rows: DataFrame, row_id: str, links: Sequence[Column]) -> DataFrame:
+    """Each row that shares a value, with its ``anchors``: at most one for each link."""
+    held = rows.select(row_id, F.posexplode(F.array(*links)).alias("link", "value"))
+    held = held.where(F.col("value").isNotNull())
+    shared = (
+        held.groupBy("link", "value")
+        .agg(F.min(row_id).alias("anchor"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    sharing = summary_join(held, shared, ["link", "value"])
+    return sharing.groupBy(row_id).agg(F.collect_set("anchor").alias("anchors"))
+
+
 def _smallest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
 

@@ -3,14 +3,16 @@
 Each check returns ``row_id`` and ``row_count``: the offending rows, counted by their id.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.keyed import all_present
+from tallyvane.operators.skew import fits_broadcast, summary_join
+from tallyvane.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,11 @@ class Constraints:
 
 def violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Constraints]) -> DataFrame:
     """Run every declared check: ``table_name``, ``rule``, ``row_id`` and ``row_count``."""
+    checks = {(name, rule): check for name in rules for rule, check in _checks(name, tables, rules)}
+    spark = next(iter(tables.values())).sparkSession
     reports = [
         found.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "*")
-        for name in rules
-        for rule, found in _checks(name, tables, rules)
+        for (name, rule), found in zip(checks, side_by_side(spark, *checks.values()))
     ]
     return reduce(DataFrame.unionByName, reports)
 
@@ -52,31 +55,38 @@ def clashing_keys(rows: DataFrame, row_id: str, keys: Sequence[str]) -> DataFram
         .where("_clash")
         .select(*keys)
     )
-    return _count_by_id(lookup_join(rows.select(row_id, *keys), clashes, keys, "left_semi"), row_id)
+    clashing = summary_join(rows.select(row_id, *keys), clashes, keys, "left_semi")
+    return _count_by_id(clashing, row_id)
 
 
 def orphans(
     rows: DataFrame, row_id: str, column: str, parent: DataFrame, parent_id: str
 ) -> DataFrame:
-    """Rows whose non-null ``column`` is not an id of ``parent``."""
-    children = rows.select(row_id, F.col(column).alias("_parent")).dropna(subset=["_parent"])
-    known = parent.select(F.col(parent_id).alias("_parent")).distinct()
-    return _count_by_id(lookup_join(children, known, ["_parent"], "left_anti"), row_id)
+    """Rows whose non-null ``column`` is not an id of ``parent``.
+
+    A large parent is compared with the distinct values of the column rather than with every row.
+    """
+    children = rows.select(row_id, F.col(column).alias("_parent")).where(all_present(["_parent"]))
+    known = parent.select(F.col(parent_id).alias("_parent"))
+    if fits_broadcast(known):
+        return _count_by_id(children.join(known, "_parent", "left_anti"), row_id)
+    unknown = children.select("_parent").distinct().join(known.distinct(), "_parent", "left_anti")
+    return _count_by_id(summary_join(children, unknown, ["_parent"], "left_semi"), row_id)
 
 
 def _checks(
     name: str, tables: Mapping[str, DataFrame], rules: Mapping[str, Constraints]
-) -> Iterator[tuple[str, DataFrame]]:
-    rows, declared = tables[name], rules[name]
+) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
+    rows, declared, row_id = tables[name], rules[name], rules[name].row_id
     if declared.primary_key:
-        yield "primary_key", repeated_ids(rows, declared.row_id)
+        yield "primary_key", partial(repeated_ids, rows, row_id)
     for column in declared.not_null:
-        yield f"not_null:{column}", missing_values(rows, declared.row_id, column)
+        yield f"not_null:{column}", partial(missing_values, rows, row_id, column)
     if declared.unique:
-        yield "unique", clashing_keys(rows, declared.row_id, declared.unique)
+        yield "unique", partial(clashing_keys, rows, row_id, declared.unique)
     for column, parent in declared.foreign_keys.items():
-        found = orphans(rows, declared.row_id, column, tables[parent], rules[parent].row_id)
-        yield f"foreign_key:{column}", found
+        check = partial(orphans, rows, row_id, column, tables[parent], rules[parent].row_id)
+        yield f"foreign_key:{column}", check
 
 
 def _count_by_id(rows: DataFrame, row_id: str) -> DataFrame:

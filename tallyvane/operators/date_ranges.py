@@ -36,8 +36,11 @@ def parse_range(text: Column) -> Column:
 
 def overlapping(ranges: DataFrame, start: date, end: date) -> DataFrame:
     """The rows whose range shares a day with ``[start, end)``."""
-    shared_from = F.greatest("from_date", F.lit(start))
-    return ranges.where(F.col("from_date").isNotNull() & (shared_from < F.least("to_date", F.lit(end))))
+    if start >= end:
+        return ranges.limit(0)
+    # Plain comparisons with the two dates reach the scan and skip whole row groups.
+    first, last = F.col("from_date"), F.col("to_date")
+    return ranges.where((first < end) & (last.isNull() | ((last > start) & (last > first))))
 
 
 def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from tallyvane.functions.numbers import whole_quotient
 from tallyvane.operators.ordering import cumulative_counts
 from tallyvane.operators.skew import lookup_join
+from tallyvane.scratch import materialize
 
 QUARTILES = (Decimal("0.25"), Decimal("0.5"), Decimal("0.75"))
 
@@ -27,7 +28,7 @@ _SMALLEST_HEIGHT = 1e-12
 
 
 def nearest_quantile(value: str, q: Decimal) -> Column:
-    """Aggregate over ``cumulative_counts``: the value at position ``(n - 1) q``, rounded up at .5."""
+    """Aggregate over ``cumulative_counts``: the value nearest position ``(n - 1) q``, halves up."""
     return _value_at(value, F.floor(_position(q) + Decimal("0.5")))
 
 
@@ -43,7 +44,9 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
     Whiskers are the furthest values within the fences; outliers lie strictly outside them.
     """
-    counts = cumulative_counts(rows, group, value).withColumn("_group", F.struct(*group))
+    # As a struct, the join key also matches groups that are null.
+    placed = cumulative_counts(rows, group, value).withColumn("_group", F.struct(*group))
+    counts = materialize(placed, "placed-values")
     quartiles = [
         linear_quantile(value, q).alias(name) for name, q in zip(("q1", "median", "q3"), QUARTILES)
     ]

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane.operators.skew import fits_broadcast
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, NaN counts as a value."""
@@ -38,9 +40,17 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is complete and absent from ``stored``."""
-    known = stored.select(*keys).distinct()
-    return batch.where(all_present(keys)).join(known, list(keys), "left_anti").select(batch.columns)
+    """The rows of ``batch`` whose key is complete and absent from ``stored``.
+
+    A batch that is small enough to broadcast filters the stored keys where they are read, so only
+    its own repeats are shuffled.
+    """
+    keys = list(keys)
+    known, offered = stored.select(keys), batch.select(keys)
+    if not fits_broadcast(known) and fits_broadcast(offered):
+        known = known.join(F.broadcast(offered), keys, "left_semi")
+    unseen = batch.where(all_present(keys)).join(known.distinct(), keys, "left_anti")
+    return unseen.select(batch.columns)
 
 
 def upsert(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.skew import summary_join
 from tallyvane.scratch import materialize
 
 
@@ -56,14 +56,12 @@ def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> Data
     # As a struct, the join key also matches groups that are null.
     part = F.struct(*group, "_slice").alias("_part")
     slices_of_group = Window.partitionBy(*group)
+    before = F.sum("size").over(slices_of_group.orderBy("_slice")) - F.col("size")
+    total = F.sum("size").over(slices_of_group)
     offsets = (
         sliced.groupBy(*group, "_slice")
         .agg(F.sum("copies").alias("size"))
-        .select(
-            part,
-            (F.sum("size").over(slices_of_group.orderBy("_slice")) - F.col("size")).alias("_before"),
-            F.sum("size").over(slices_of_group).alias("group_rows"),
-        )
+        .select(part, before.alias("_before"), total.alias("group_rows"))
     )
     within = F.sum("copies").over(Window.partitionBy("_part").orderBy(value)) - F.col("copies")
     return (
@@ -82,7 +80,7 @@ def rank_descending(rows: DataFrame, group: Sequence[str], score: str, name: str
     """
     above = F.col("group_rows") - F.col("rows_below") - F.col("copies")
     ranks = cumulative_counts(rows, group, score).select(*group, score, (above + 1).alias(name))
-    return lookup_join(rows, ranks, [*group, score]).select(*rows.columns, name)
+    return summary_join(rows, ranks, [*group, score]).select(*rows.columns, name)
 
 
 def top_ranked(rows: DataFrame, group: Sequence[str], score: str, k: int, name: str) -> DataFrame:
@@ -102,7 +100,7 @@ def top_ranked(rows: DataFrame, group: Sequence[str], score: str, k: int, name:
         .where(F.col(name) <= k)
         .select(*group, score, F.col(name).cast("int"))
     )
-    return lookup_join(rows, ranks, [*group, score]).select(*rows.columns, name)
+    return summary_join(rows, ranks, [*group, score]).select(*rows.columns, name)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane.operators.keyed import all_present
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.skew import lookup_join, summary_join
 from tallyvane.scratch import materialize
 
 
 def baselines(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``mean_<value>`` and sample ``std_<value>`` of each group with two or more distinct values."""
+    """``mean_<value>`` and sample ``std_<value>`` of each group whose values are not all equal."""
     return (
         rows.groupBy(*keys)
         .agg(
@@ -36,7 +38,7 @@ def zscore_anomalies(
     rows: DataFrame, keys: Sequence[str], value: str, threshold: float = 2.0
 ) -> DataFrame:
     """The rows strictly more than ``threshold`` deviations from their group's mean."""
-    joined = lookup_join(rows, baselines(rows, keys, value), keys)
+    joined = summary_join(rows, baselines(rows, keys, value), keys)
     in_order = joined.select(*rows.columns, f"mean_{value}", f"std_{value}")
     return beyond_baseline(in_order, value, threshold)
 
@@ -67,82 +69,44 @@ def peel_outliers(
         sizes.where(F.col("distinct_values") > values_per_task).select(*keys), "large-groups"
     )
     if large.isEmpty():
-        return _peel_in_arrays(counts, keys, threshold)
-    small_peeled = _peel_in_arrays(lookup_join(counts, large, keys, "left_anti"), keys, threshold)
+        return _peel_in_memory(counts, keys, threshold)
+    small_peeled = _peel_in_memory(lookup_join(counts, large, keys, "left_anti"), keys, threshold)
     large_peeled = _peel_in_passes(lookup_join(values, large, keys, "left_semi"), keys, threshold)
     return small_peeled.unionByName(large_peeled)
 
 
-def _is_outlier(value: Column, mean: Column, std: Column, threshold: float) -> Column:
-    return F.coalesce((std > 0) & (F.abs(value - mean) > std * threshold), F.lit(False))
-
-
-def _peel_in_arrays(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    def survivors(entries: Column) -> Column:
-        return _with_moments(
-            entries,
-            lambda _, mean, std: F.filter(
-                entries, lambda entry: ~_is_outlier(entry["value"], mean, std, threshold)
-            ),
-        )
-
-    def progress(entries: Column, size_before: Column, tests: Column) -> Column:
-        return F.struct(
-            entries.alias("entries"), size_before.alias("size_before"), tests.alias("tests")
-        )
-
-    def test_again(state: Column, _: Column) -> Column:
-        left = state["entries"]
-        advanced = progress(survivors(left), F.size(left), state["tests"] + 1)
-        return F.when(F.size(left) == state["size_before"], state).otherwise(advanced)
-
-    # Every test but the last removes an entry, so one step per entry is always enough.
-    settled = F.aggregate("entries", progress(F.col("entries"), F.lit(0), F.lit(0)), test_again)
-    described = _with_moments(
-        F.col("settled.entries"),
-        lambda kept, mean, std: F.struct(kept.alias("kept"), mean.alias("mean"), std.alias("std")),
-    )
+def _peel_in_memory(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    def peel(values: np.ndarray, copies: np.ndarray) -> tuple:
+        total = copies.sum()
+        for passes in count():
+            kept = copies.sum()
+            if len(values) == 1:
+                return kept, total - kept, passes, values[0], 0.0 if kept > 1 else None
+            mean = (values * copies).sum() / kept
+            std = np.sqrt(((values - mean) ** 2 * copies).sum() / (kept - 1))
+            outlying = np.abs(values - mean) > threshold * std
+            if std == 0 or not outlying.any():
+                return kept, total - kept, passes, mean, std
+            values, copies = values[~outlying], copies[~outlying]
+
+    @F.pandas_udf("kept bigint, removed bigint, passes int, mean double, std double")
+    def peel_each(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(peel, values, copies))
+
+    # Sorting fixes the order of the sums, and with it the last bits of the results.
+    entries = F.sort_array(F.collect_list(F.struct("value", "count")))
     return (
         counts.groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("value", "count"))).alias("entries"),
-            F.sum("count").alias("total"),
-        )
-        .withColumn("settled", settled)
-        .withColumn("described", described)
-        .select(
-            *keys,
-            "described.kept",
-            (F.col("total") - F.col("described.kept")).alias("removed"),
-            (F.col("settled.tests") - 1).alias("passes"),
-            "described.mean",
-            "described.std",
-        )
+        .agg(entries.alias("entries"))
+        .select(*keys, peel_each("entries.value", "entries.count").alias("peeled"))
+        .select(*keys, "peeled.*")
     )
 
 
-def _with_moments(entries: Column, use) -> Column:
-    """``use(count, mean, std)`` of an array of (value, count), by Welford's weighted update."""
-
-    def moments(rows: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(rows.alias("rows"), mean.alias("mean"), squares.alias("squares"))
-
-    def add(so_far: Column, entry: Column) -> Column:
-        rows = so_far["rows"] + entry["count"]
-        gap = entry["value"] - so_far["mean"]
-        shift = gap * (entry["count"] / rows)
-        return moments(rows, so_far["mean"] + shift, so_far["squares"] + gap * shift * so_far["rows"])
-
-    def finish(total: Column) -> Column:
-        std = F.sqrt(F.try_divide(total["squares"], total["rows"] - 1))
-        return use(total["rows"], total["mean"], std)
-
-    return F.aggregate(entries, moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)), add, finish)
-
-
 def _peel_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     def outlying(name: str) -> Column:
-        return _is_outlier(F.col(name), F.col("mean"), F.col("std"), threshold)
+        std = F.col("std")
+        return (std > 0) & (F.abs(F.col(name) - F.col("mean")) > std * threshold)
 
     tests = []
     for passes in count():

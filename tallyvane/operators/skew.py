@@ -18,6 +18,9 @@ _MIN_HOT_SHARE = 1e-4
 # A hot key is cut into pieces of about a quarter of a partition, which hashing spreads evenly.
 _PIECES_PER_PARTITION = 4
 
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 128 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for scans, and very large after a join."""
@@ -36,9 +39,10 @@ def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataF
     size of its own, so it names a batch that it is ``sized_like``.
     """
     size = estimated_bytes(rows if sized_like is None else sized_like)
-    if size > _sql_settings(rows).filesMaxPartitionBytes():
+    tasks = min(size // _MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    if tasks < 2 or size > _sql_settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks)
 
 
 def lookup_join(
@@ -54,6 +58,18 @@ def lookup_join(
     return salted_join(facts, lookup, keys, hot_keys(facts, keys), how)
 
 
+def summary_join(
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join` to an aggregate, which the optimizer takes to be as large as its input.
+
+    The summary is saved first. If its files turn out small, the facts are not shuffled at all.
+    """
+    if not fits_broadcast(summary):
+        summary = materialize(summary, "summary")
+    return lookup_join(facts, summary, keys, how)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill half a shuffle partition or more, and how far to split each.
 
@@ -66,7 +82,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = frequent_items(rows, F.xxhash64(*keys), share, tolerance=share / 2).select(
         F.col("item").alias("_key_hash"), F.ceil(pieces).cast("int").alias("_pieces")
     )
-    return materialize(hot, "hot-keys")
+    # Holding the short list as constants means that both sides of a join see the same one.
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def salted_join(
@@ -84,6 +101,8 @@ def salted_join(
     """
     if how not in _SALTABLE:
         raise ValueError(f"A {how} join cannot be salted; use one of {_SALTABLE}.")
+    if hot.isEmpty():
+        return facts.join(lookup, list(keys), how)
 
     def with_pieces(side: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

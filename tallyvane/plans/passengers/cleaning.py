@@ -31,10 +31,12 @@ def clean(passengers: DataFrame) -> DataFrame:
     return kept.withColumn("age_group", age_group(F.col("age")))
 
 
-def clean_passenger_file(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+def clean_passenger_file(
+    spark: SparkSession, csv_path: str, output_path: str, one_line_rows: bool = False
+) -> DataFrame:
     """Clean a passenger CSV, write it as Parquet sorted by fare, and return it as read back."""
-    cleaned = clean(read_csv(spark, csv_path, SCHEMAS["passengers"]))
-    return write_parquet(sort_evenly(cleaned, "fare", "passenger_id"), output_path)
+    passengers = read_csv(spark, csv_path, SCHEMAS["passengers"], one_line_rows=one_line_rows)
+    return write_parquet(sort_evenly(clean(passengers), "fare", "passenger_id"), output_path)
 
 
 def high_fare_passengers(

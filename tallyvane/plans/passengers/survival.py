@@ -8,13 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvane.operators.skew import summary_join
 from tallyvane.scratch import materialize
 from tallyvane.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
-
 # The share of labelled passengers kept out of training to measure the model on.
 HELD_OUT_SHARE = 0.2
 
@@ -26,25 +25,21 @@ def score_survival(passengers: DataFrame) -> DataFrame:
     """One row per passenger with the ``probability`` of survival and whether it was ``held_out``.
 
     The id's hash decides who is held out, so the split is the same on every run and cluster.
+    Passengers with equal traits are counted first, so training iterates over those few counts
+    however long the list is.
     """
-    distinct = passengers.select("passenger_id", "survived", *FEATURES).distinct()
     labelled = F.coalesce(F.col("survived").isin(0, 1), F.lit(False))
     lot = F.xxhash64("passenger_id") / 2.0**64 + 0.5
-    traits = _traits()
-    described = materialize(distinct, "passengers").withColumns(
-        {**traits, "held_out": labelled & (lot < HELD_OUT_SHARE)}
+    distinct = passengers.select("passenger_id", "survived", _traits().alias("traits")).distinct()
+    described = materialize(distinct, "passengers").withColumn(
+        "held_out", labelled & (lot < HELD_OUT_SHARE)
+    )
+    taught = F.when(~F.col("held_out"), F.col("survived"))
+    outcomes = described.groupBy("traits").agg(
+        F.count_if(taught == 0).alias("died"), F.count_if(taught == 1).alias("lived")
     )
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_WEIGHTS)
-    encoded = hasher.transform(described)
-    training = encoded.where(labelled & ~F.col("held_out"))
-    rate = training.agg(F.avg("survived")).first()[0]
-    if rate in (None, 0, 1):
-        scored = described.withColumn("probability", F.lit(0.5 if rate is None else rate))
-    else:
-        model = LogisticRegression(labelCol="survived", regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(encoded).withColumn(
-            "probability", vector_to_array(F.col("probability"))[1]
-        )
+    chances = _survival_chances(materialize(outcomes, "outcomes"))
+    scored = summary_join(described, chances, ["traits"])
     return scored.select("passenger_id", "survived", "probability", "held_out")
 
 
@@ -71,16 +66,35 @@ def passenger_survival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_quality(score_survival(read_table(spark, data_dir, "passengers")))
 
 
-def _traits() -> dict[str, Column]:
-    """Each feature as a category, numbers in bands, with a missing value as one more category."""
-    sex = F.lower("sex")
-    parts = {
-        "sex_trait": [sex],
-        "class_trait": [F.col("pclass")],
-        "sex_class_trait": [sex, F.col("pclass")],
-        "age_trait": [F.rint(F.col("age") / 8)],
-        "family_trait": [F.col("sibsp").cast("long") + F.col("parch")],
-        "fare_trait": [F.rint(F.log2("fare"))],
-        "port_trait": [F.col("embarked")],
+def _traits() -> Column:
+    """The features as a struct of categories, with numbers in bands."""
+    return F.struct(
+        F.lower("sex").alias("sex"),
+        "pclass",
+        F.rint(F.col("age") / 8).alias("age_band"),
+        (F.col("sibsp").cast("long") + F.col("parch")).alias("relatives"),
+        F.rint(F.log2("fare")).alias("fare_band"),
+        "embarked",
+    )
+
+
+def _survival_chances(outcomes: DataFrame) -> DataFrame:
+    """A ``probability`` for all ``traits``, fitted to how many with them ``died`` and ``lived``."""
+    died, lived = outcomes.agg(F.sum("died"), F.sum("lived")).first()
+    if not (died and lived):
+        only_outcome = 1.0 if lived else 0.0 if died else 0.5
+        return outcomes.select("traits", F.lit(only_outcome).alias("probability"))
+
+    # Each trait is a term, and so is sex within class. As struct text, null is one more category.
+    names = [(name,) for name in outcomes.select("traits.*").columns] + [("sex", "pclass")]
+    terms = {
+        "_".join(term): F.struct(*(f"traits.{name}" for name in term)).cast("string")
+        for term in names
     }
-    return {name: F.struct(*values).cast("string") for name, values in parts.items()}
+    hasher = FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_WEIGHTS)
+    encoded = hasher.transform(outcomes.withColumns(terms))
+    each_outcome = F.posexplode(F.array("died", "lived")).alias("label", "weight")
+    training = encoded.select("features", each_outcome).where(F.col("weight") > 0)
+    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(training)
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(encoded).select("traits", chance.alias("probability"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.operators.components import linked_groups
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.skew import summary_join
 from tallyvane.scratch import materialize
+from tallyvane.session import side_by_side
 from tallyvane.sources.catalog import NamedTable, ensure_database
 from tallyvane.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def claim_addresses(users: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("person_id").alias("kept_person_id"), (F.count("*") - 1).alias("rejected"))
         .where(F.col("rejected") > 0)
     )
-    judged = materialize(lookup_join(addressed, contested, ["_address"], "left"), "claims")
+    judged = materialize(summary_join(addressed, contested, ["_address"], "left"), "claims")
     lost = F.coalesce(F.col("person_id") != F.col("kept_person_id"), F.lit(False))
     accepted = judged.where(~lost).select(*users.columns, "rejected").fillna({"rejected": 0})
     return accepted, judged.where(lost).select(*users.columns, "kept_person_id")
@@ -35,9 +36,8 @@ def unique_emails_ignore_case(
     database = ensure_database(spark, database)
     people = read_table(spark, data_dir, "people").select("person_id", "email")
     accepted, rejected = claim_addresses(people)
-    NamedTable(spark, database, "rejected_users").replace(rejected)
-    users = NamedTable(spark, database, "users")
-    users.replace(accepted)
+    users, refused = (NamedTable(spark, database, name) for name in ("users", "rejected_users"))
+    side_by_side(spark, lambda: users.replace(accepted), lambda: refused.replace(rejected))
     return users.read()
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.numbers import rounded_ratio
@@ -54,8 +54,7 @@ def category_rental_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals per category and their percentage of all categories' rentals, largest first."""
     star = RentalStar.read(spark, data_dir)
     counts = _per_category(star, star.per_copy(F.count("*").alias("rentals")))
-    # The window sees one row per category.
-    total = F.sum("rentals").over(Window.partitionBy())
+    total = counts.agg(F.sum("rentals")).scalar()
     shares = counts.withColumn("percentage", rounded_ratio(F.col("rentals") * 100, total, 1))
     return shares.orderBy(F.desc("rentals"), "category")
 

@@ -1,8 +1,10 @@
 """The spend export, and the reports that analysts run straight over its CSV files.
 
-A customer's total for a film repeats on each of their rentals and on each of the film's categories.
+A customer's total for a film repeats on each of their rentals and under each of its categories.
 Reports over the export add up those rows as they stand; for revenue in which every payment counts
 once, see :func:`tallyvane.plans.rentals.films.film_revenue`.
+
+A report reads the export at ``export_dir``. Without one it writes its own, unsorted, first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,10 @@ from tallyvane.plans.rentals.star import RentalStar, each_category
 from tallyvane.scratch import materialize, scratch_path
 from tallyvane.sources.csv_files import read_csv, write_csv
 
+EXPORT_COLUMNS = """
+    film_title string, category_name string, customer_name string, rental_date timestamp_ntz,
+    total_amount_paid decimal(28,2)"""
+
 
 def spend_rows(star: RentalStar, in_order: bool = False) -> DataFrame:
     """One row per rental and category, with all that the renter paid on rentals of that film.
@@ -50,22 +56,25 @@ def customer_film_spend_export(
 ) -> DataFrame:
     """Write the spend export as CSV and return a scan of the files."""
     path = output_dir or scratch_path(spark, "spend-export")
-    rows = spend_rows(RentalStar.read(spark, data_dir), in_order)
-    write_csv(rows, path)
-    return read_csv(spark, path, rows.schema)
+    write_csv(spend_rows(RentalStar.read(spark, data_dir), in_order), path)
+    return read_csv(spark, path, EXPORT_COLUMNS)
 
 
-def top_films_by_revenue(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def top_films_by_revenue(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, n: int = 5
+) -> DataFrame:
     """The ``n`` titles with the highest revenue in the export."""
     revenue = F.sum("total_amount_paid").alias("revenue")
-    titles = _export(spark, data_dir).groupBy("film_title").agg(revenue)
+    titles = _export(spark, data_dir, export_dir).groupBy("film_title").agg(revenue)
     return top_rows(titles, [F.desc("revenue"), "film_title"], n)
 
 
-def customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_per_category(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
     """The number of distinct customer names in each category of the export, largest first."""
     return (
-        _export(spark, data_dir)
+        _export(spark, data_dir, export_dir)
         .groupBy("category_name")
         .agg(F.count_distinct("customer_name").alias("customer_count"))
         .orderBy(F.desc("customer_count"), "category_name")
@@ -73,14 +82,18 @@ def customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def films_above_category_average(
-    spark: SparkSession, data_dir: str, category: str = "Action", per_film: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    category: str = "Action",
+    per_film: bool = False,
 ) -> DataFrame:
     """The titles of a category whose revenue exceeds its average, highest first.
 
     The average is that of single export rows or, with ``per_film``, that of the titles' revenues.
     """
     titles = materialize(
-        _export(spark, data_dir)
+        _export(spark, data_dir, export_dir)
         .where(F.col("category_name") == category)
         .groupBy("film_title", "category_name")
         .agg(F.sum("total_amount_paid").alias("revenue"), F.count("*").alias("export_rows")),
@@ -93,7 +106,9 @@ def films_above_category_average(
     return above.orderBy(F.desc("revenue"), "film_title")
 
 
-def revenue_buckets(spark: SparkSession, data_dir: str, low: int = 10, high: int = 50) -> DataFrame:
+def revenue_buckets(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, low: int = 10, high: int = 50
+) -> DataFrame:
     """How many customer and title pairs spent below, within and above a band, largest first."""
     spent = F.col("spent")
     bucket = (
@@ -102,7 +117,7 @@ def revenue_buckets(spark: SparkSession, data_dir: str, low: int = 10, high: int
         .otherwise(f"> ${high}")
     )
     return (
-        _export(spark, data_dir)
+        _export(spark, data_dir, export_dir)
         .groupBy("customer_name", "film_title")
         .agg(F.sum("total_amount_paid").alias("spent"))
         .groupBy(bucket.alias("revenue_bucket"))
@@ -111,5 +126,7 @@ def revenue_buckets(spark: SparkSession, data_dir: str, low: int = 10, high: int
     )
 
 
-def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, export_dir: str | None) -> DataFrame:
+    if export_dir:
+        return read_csv(spark, export_dir, EXPORT_COLUMNS)
     return customer_film_spend_export(spark, data_dir, in_order=False)

@@ -45,14 +45,9 @@ class RentalStar:
         return lookup_join(rows, self.inventory.select("inventory_id", *columns), ["inventory_id"])
 
     def with_category(self, rows: DataFrame) -> DataFrame:
-        """Rows with an ``inventory_id``, once per ``category``, with their store, film and title.
-
-        Films are joined to copies first, so the large side goes through a single join.
-        """
-        films = self.films.select("film_id", "title", "categories")
-        copies = lookup_join(self.inventory.drop("last_update"), films, ["film_id"])
-        joined = lookup_join(rows, copies, ["inventory_id"])
-        return joined.select("*", each_category()).drop("categories")
+        """Rows with an ``inventory_id``, once per ``category``, with store, film and title."""
+        films = self.films.select("film_id", "title", each_category())
+        return lookup_join(self.with_copy(rows, "store_id", "film_id"), films, ["film_id"])
 
     def per_copy(self, *aggregates: Column) -> DataFrame:
         """Rentals reduced to one row per copy. Joining these is cheap and has no hot key."""

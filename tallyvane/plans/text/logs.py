@@ -13,7 +13,8 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     Each entry of the folder is one log: a file, named without its extensions, or a folder of parts.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True)
-    below_folder = F.substr(F.col("_metadata.file_path"), F.lit(len(folders.uri(spark, folder)) + 2))
+    prefix = f"{folders.uri(spark, folder)}/"
+    below_folder = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
     entry = F.regexp_extract(below_folder, r"^([^/]+(?=/)|[^/.]+)", 1)
     # Paths are percent-encoded, but a plus sign in them is not a space.
     name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))

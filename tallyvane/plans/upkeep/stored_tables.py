@@ -31,7 +31,9 @@ def order_summary_refresh(
     """The saved order summary before and after a refresh that takes in the newer orders."""
     database = ensure_database(spark, database)
     customers = read_table(spark, data_dir, "customer")
-    source = read_table(spark, data_dir, "orders").select("o_custkey", "o_totalprice", "o_orderdate")
+    source = read_table(spark, data_dir, "orders").select(
+        "o_custkey", "o_totalprice", "o_orderdate"
+    )
     is_older = F.coalesce(F.col("o_orderdate") < wall_clock_literal(new_from), F.lit(False))
     orders = NamedTable(spark, database, "orders")
     summary = StoredSummary(

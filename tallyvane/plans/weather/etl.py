@@ -13,6 +13,7 @@ from tallyvane.plans.weather.responses import is_usable, screen_once
 from tallyvane.plans.weather.rollups import DAY_KEY, DAY_MEASURES
 from tallyvane.plans.weather.store import WeatherStore
 from tallyvane.scratch import scratch_path
+from tallyvane.sources import folders
 from tallyvane.sources.generated import one_row
 from tallyvane.sources.parquet_files import write_parquet
 from tallyvane.sources.tables import read_table
@@ -44,6 +45,8 @@ def run_and_publish(
     ``stages``. The summary counts the published files.
     """
     spark = responses.sparkSession
+    if folders.exists(spark, publish_dir):
+        raise FileExistsError(f"Another run has published to {publish_dir}.")
     store = WeatherStore(spark, store_dir)
     statuses: dict[str, str] = {}
     try:
@@ -66,15 +69,8 @@ def run_and_publish(
         ]
         write_parquet(reduce(DataFrame.union, rows), f"{publish_dir}/stages")
 
-    published = {"stored_observations": observations, "daily_records": daily, "city_records": cities}
-    summary = screened.agg(
-        F.count_if(is_usable()).alias("successful_fetches"),
-        F.count("reason").alias("failed_fetches"),
-    ).select(
-        F.lit(clock).alias("executed_at"),
-        "*",
-        *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in published.items()),
-        F.when(F.col("failed_fetches") == 0, "SUCCESS").otherwise("PARTIAL_SUCCESS").alias("status"),
+    summary = _summarise(
+        screened, clock, stored_observations=observations, daily_records=daily, city_records=cities
     )
     return write_parquet(summary, f"{publish_dir}/summary")
 
@@ -125,6 +121,16 @@ def _daily_rows(store: WeatherStore) -> DataFrame:
     return store.daily.read().select(*DAY_KEY, *DAY_MEASURES, "country")
 
 
+def _summarise(screened: DataFrame, clock: datetime, **published: DataFrame) -> DataFrame:
+    lookups = screened.agg(
+        F.count_if(is_usable()).alias("successful_fetches"),
+        F.count("reason").alias("failed_fetches"),
+    )
+    status = F.when(F.col("failed_fetches") == 0, "SUCCESS").otherwise("PARTIAL_SUCCESS")
+    counts = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in published.items()]
+    return lookups.select(F.lit(clock).alias("executed_at"), "*", *counts, status.alias("status"))
+
+
 @contextmanager
 def _stage(name: str, statuses: dict[str, str]) -> Iterator[None]:
     statuses[name] = "FAILED"

@@ -31,14 +31,14 @@ def lake_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, LAKE_COLUMNS)
 
 
-def read_hourly_export(spark: SparkSession, path: str) -> DataFrame:
+def read_hourly_export(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Readings from a CSV export. A time that is not ``yyyy-MM-dd HH:mm:ss`` fails the job."""
 
     def parsed(name: str) -> Column:
         complaint = F.concat_ws(" ", F.lit(f"Unreadable {name}:"), name)
         return F.coalesce(parse_wall_clock(F.col(name)), F.raise_error(complaint))
 
-    return read_csv(spark, path, EXPORT_COLUMNS).withColumns(
+    return read_csv(spark, path, EXPORT_COLUMNS, one_line_rows=one_line_rows).withColumns(
         {
             "utc_timestamp": utc_instant(parsed("utc_timestamp")),
             "local_timestamp": parsed("local_timestamp"),

@@ -15,6 +15,11 @@ from tallyvane.sources.versioned import SnapshotTable
 NEW_READINGS_FROM = datetime(2025, 4, 10, tzinfo=UTC)
 
 
+def merged_days_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """A table of daily rows, each with the ``action`` that the last merge of its date took."""
+    return SnapshotTable(spark, path, f"{rollups.DAILY_COLUMNS}, action string", F.col("date"))
+
+
 def replace_touched_days(daily: SnapshotTable, archive: DataFrame, arrived: DataFrame) -> None:
     """Recompute, from ``archive``, each city and day that the ``arrived`` readings touch.
 
@@ -22,7 +27,11 @@ def replace_touched_days(daily: SnapshotTable, archive: DataFrame, arrived: Data
     """
     touched = arrived.select("city", rollups.local_date().alias("date"))
     dates = daily.days_of(touched)
-    on_those_dates = archive.where(rollups.local_date().isin(*dates))
+    if not dates:
+        return
+    # The range adds nothing to the list, but unlike the list it reaches the scan.
+    day = rollups.local_date()
+    on_those_dates = archive.where(day.between(min(dates), max(dates)) & day.isin(*dates))
     revised = rollups.daily_rollup(on_those_dates).join(
         touched.distinct(), list(rollups.DAY_KEY), "left_semi"
     )
@@ -43,8 +52,7 @@ def daily_weather_replace(
     new_from: datetime = NEW_READINGS_FROM,
 ) -> DataFrame:
     """Store the days of the older readings, merge the newer in, and return the daily table."""
-    path = output_dir or scratch_path(spark, "daily")
-    daily = SnapshotTable(spark, path, f"{rollups.DAILY_COLUMNS}, action string", F.col("date"))
+    daily = merged_days_table(spark, output_dir or scratch_path(spark, "daily"))
     readings = read_table(spark, data_dir, "weather_readings")
     older, newer = split_at(readings, "utc_timestamp", [new_from])
     daily.replace(rollups.daily_rollup(older).withColumn("action", F.lit("kept")))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyvane.operators.keyed import all_present
 from tallyvane.plans.weather.rollups import CITY_MEASURES, city_rollup, daily_rollup, local_date
 from tallyvane.scratch import materialize
+from tallyvane.session import side_by_side
 from tallyvane.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -106,16 +108,19 @@ def forecast_error_by_day(
 
 
 def cluster_cities(cities: DataFrame, clusters: int, restarts: int = 3) -> DataFrame:
-    """Add a k-means ``cluster`` over the standardised city measures; the best restart wins."""
-    points = cities.withColumn("measures", array_to_vector(F.array(*CITY_MEASURES)))
-    if points.isEmpty():
+    """Add a k-means ``cluster`` over the standardised city measures; the best restart wins.
+
+    Fewer than two distinct points, on which k-means cannot run, form the single cluster 0.
+    """
+    measures = F.array(*CITY_MEASURES)
+    if not cities.agg(F.min(measures) < F.max(measures)).first()[0]:
         return cities.withColumn("cluster", F.lit(0))
+    points = cities.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(points)
     scaled = scaler.transform(points)
-    models = [
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(scaled)
-        for seed in range(restarts)
-    ]
+    kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")
+    fits = [partial(kmeans.fit, scaled, {kmeans.seed: seed}) for seed in range(restarts)]
+    models = side_by_side(cities.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select(*cities.columns, "cluster")
 

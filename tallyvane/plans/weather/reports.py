@@ -1,22 +1,20 @@
-"""Statistics of the observation archive. Every stored row counts, repeats included."""
+"""Reports on the observation archive. Every stored row counts, repeats included."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.functions.times import time_of_day, utc_date, wall_clock
+from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import latest_per_key, most_frequent
-from tallyvane.operators.ordering import top_rows
 from tallyvane.operators.outliers import peel_outliers, zscore_anomalies
-from tallyvane.plans.weather.rollups import observation_statistics
+from tallyvane.plans.weather import analytics
 from tallyvane.sources.tables import read_table
 
 
 def city_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and humidity statistics for each city and country."""
-    return _readings(spark, data_dir).groupBy("city", "country").agg(*observation_statistics())
+    return analytics.city_statistics(_readings(spark, data_dir))
 
 
 def latest_reading_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,31 +24,14 @@ def latest_reading_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature, mean humidity and reading count per UTC hour of the day."""
-    hour = F.hour(wall_clock(F.col("utc_timestamp"))).alias("hour")
-    return (
-        _readings(spark, data_dir)
-        .groupBy(hour)
-        .agg(
-            F.avg("temp").alias("avg_temp_by_hour"),
-            F.avg("humidity").alias("avg_humidity_by_hour"),
-            F.count("*").alias("records_per_hour"),
-        )
-        .orderBy("hour")
-    )
+    return analytics.hourly_profile(_readings(spark, data_dir))
 
 
 def top_cities_by_metric(
     spark: SparkSession, data_dir: str, metrics: Sequence[str] = ("temp", "humidity"), n: int = 10
 ) -> DataFrame:
     """For each measure, the ``n`` city and country pairs with its highest mean."""
-    by_city = _readings(spark, data_dir).groupBy("city", "country")
-    order = [F.desc_nulls_last("avg_value"), F.asc_nulls_last("city"), F.asc_nulls_last("country")]
-
-    def leaders(metric: str) -> DataFrame:
-        means = by_city.agg(F.avg(metric).alias("avg_value"))
-        return top_rows(means, order, n).select(F.lit(metric).alias("metric"), "*")
-
-    return reduce(DataFrame.union, map(leaders, metrics))
+    return analytics.top_cities(_readings(spark, data_dir), metrics, n)
 
 
 def most_common_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +41,7 @@ def most_common_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_night_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean temperature by day and by night, on its own clock."""
-    return (
-        _readings(spark, data_dir)
-        .groupBy("city", time_of_day(F.col("local_timestamp")).alias("time_of_day"))
-        .agg(F.avg("temp").alias("avg_temp"), F.count("*").alias("readings"))
-    )
+    return analytics.day_and_night_means(_readings(spark, data_dir))
 
 
 def observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +67,7 @@ def approx_city_temperature_quartiles(
     spark: SparkSession, data_dir: str, rank_error: float = 0.002
 ) -> DataFrame:
     """Each city's temperature quartiles from mergeable sketches, with its exact extremes."""
-    quartiles = F.percentile_approx("temp", [0.25, 0.5, 0.75], round(1 / rank_error))
-    return (
-        _readings(spark, data_dir)
-        .where(F.col("temp").isNotNull())
-        .groupBy("city")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("temp").alias("min_temp"),
-            *(quartiles[index].alias(name) for index, name in enumerate(("q25", "q50", "q75"))),
-            F.max("temp").alias("max_temp"),
-        )
-    )
+    return analytics.temperature_quartiles(_readings(spark, data_dir), rank_error)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

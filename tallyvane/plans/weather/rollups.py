@@ -66,15 +66,3 @@ def means_over_days() -> list[Column]:
 def city_rollup(daily: DataFrame) -> DataFrame:
     """Each city's typical high, low and humidity, and its country."""
     return daily.groupBy("city").agg(*means_over_days(), F.max("country").alias("country"))
-
-
-def observation_statistics() -> list[Column]:
-    """The aggregates that describe a set of observations, in batch reports and stream windows."""
-    return [
-        F.avg("temp").alias("avg_temp"),
-        F.avg("humidity").alias("avg_humidity"),
-        F.max("temp").alias("max_temp"),
-        F.min("temp").alias("min_temp"),
-        F.count("*").alias("record_count"),
-        F.max("utc_timestamp").alias("last_updated"),
-    ]

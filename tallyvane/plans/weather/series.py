@@ -27,7 +27,8 @@ def city_temperature_trend(
 def city_daily_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's high, its seven-day mean, its change from the day before and its rank that day."""
     measured = read_table(spark, data_dir, "weather_readings").where(F.col("temp").isNotNull())
-    highs = materialize(summarise_days(measured, ["city"]).select("city", "date", "max_temp"), "highs")
+    days = summarise_days(measured, ["city"])
+    highs = materialize(days.select("city", "date", "max_temp"), "highs")
     calendar = Window.partitionBy("city").orderBy(F.unix_date("date"))
     day_before = F.max("max_temp").over(calendar.rangeBetween(-1, -1))
     return rank_descending(highs, ["date"], "max_temp", "heat_rank").select(

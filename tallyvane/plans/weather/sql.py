@@ -82,7 +82,8 @@ def _cities(source: str) -> str:
 def _rounded_mean(column: str) -> str:
     millionths = f"(sum({column}::DECIMAL(22, 6)) * 1000000)::HUGEINT"
     count = f"nullif(count({column}), 0)"
-    return f"(sign({millionths}) * ((abs({millionths}) + 5000 * {count}) // (10000 * {count}))) / 100"
+    hundredths = f"(abs({millionths}) + 5000 * {count}) // (10000 * {count})"
+    return f"(sign({millionths}) * ({hundredths})) / 100"
 
 
 CITY_TABLE = f"WITH {_FIRST_ARRIVALS} {_cities('firsts')}"
@@ -273,7 +274,8 @@ hours AS (
 
 HOURLY_SERIES = f"""
 WITH {_OBSERVED_HOURS},
-grid AS (SELECT city, unnest(generate_series(min(step), max(step))) AS step FROM hours GROUP BY city)
+grid AS (
+    SELECT city, unnest(generate_series(min(step), max(step))) AS step FROM hours GROUP BY city)
 SELECT city, to_timestamp(step * 3600) AS hour_start, coalesce(readings, 0) AS readings, avg_temp,
     last_value(avg_temp IGNORE NULLS) OVER (PARTITION BY city ORDER BY step) AS filled_temp
 FROM grid LEFT JOIN hours USING (city, step)
@@ -288,7 +290,8 @@ FROM resumed WHERE silent_hours >= 6
 """
 
 PLACE_WEATHER = """
-WITH sites AS (SELECT DISTINCT place_id, name AS city, coord.lat AS lat, coord.lon AS lon FROM places),
+WITH sites AS (
+    SELECT DISTINCT place_id, name AS city, coord.lat AS lat, coord.lon AS lon FROM places),
 days AS (
     SELECT place_id, local_timestamp::DATE AS date, count(*) AS readings, max(temp) AS max_temp,
         min(temp) AS min_temp, avg(humidity) AS humidity

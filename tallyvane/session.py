@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for each column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch run or micro-batch compiles more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

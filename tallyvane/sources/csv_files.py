@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -33,16 +35,22 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    separator: str = ",",
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Scan CSV files, inferring types unless a schema is given.
 
     A header that does not match the schema, or a value that does not fit its type, is an error.
+    Each file is read by one task unless ``one_line_rows`` promises that no value holds a line
+    break, which lets many tasks share a large file.
     """
     reader = spark.read.options(
         **_DIALECT,
         sep=separator,
-        multiLine=True,
+        multiLine=not one_line_rows,
         mode="FAILFAST",
         enforceSchema=False,
         timeZone="UTC",
@@ -53,7 +61,11 @@ def read_csv(
 
 
 def query_csv(
-    spark: SparkSession, path: str, sql: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    sql: str,
+    schema: StructType | str | None = None,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Run SQL straight over CSV files, which the statement names as ``{csv}``."""
-    return spark.sql(sql, csv=read_csv(spark, path, schema))
+    return spark.sql(sql, csv=read_csv(spark, path, schema, one_line_rows=one_line_rows))

@@ -18,10 +18,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return normalised.toUri().toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a Hadoop glob pattern."""
-    store, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in store.globStatus(location) or []]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, from one listing; none if the folder is absent."""
+    store, location = _resolve(spark, folder)
+    if not store.exists(location):
+        return []
+    return [status.getPath().getName() for status in store.listStatus(location)]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -41,5 +41,5 @@ def write_compressed(rows: DataFrame, paths: Mapping[str, str]) -> dict[str, Dat
 def dataset_sizes(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``table_name`` and ``bytes_on_disk`` of Parquet folders, from the file listing alone."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
-    folder_name = F.element_at(F.split("path", "/"), -2)
-    return files.groupBy(folder_name.alias("table_name")).agg(F.sum("length").alias("bytes_on_disk"))
+    folder_name = F.element_at(F.split("path", "/"), -2).alias("table_name")
+    return files.groupBy(folder_name).agg(F.sum("length").alias("bytes_on_disk"))

@@ -1,13 +1,12 @@
 """Tables kept as numbered loads of plain Parquet, for jobs that may stop and run again.
 
-A load is written to ``<table>/load_version=<n>/attempt=<id>/`` and counts once its ``_LOADED``
-marker exists. A stopped job therefore leaves nothing that a reader would pick up, and nothing is
-ever renamed or overwritten. Each table expects one writer at a time.
+A load is written to ``<table>/load_version=<n>/attempt=<id>/`` and counts once the empty marker
+``<table>/_loads/<n>-<id>`` exists. A stopped job therefore leaves nothing that a reader would pick
+up, and nothing is ever overwritten. Each table expects one writer at a time.
 """
 
-import re
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tallyvane.operators.keyed import unseen_rows
 from tallyvane.sources import folders
 from tallyvane.sources.generated import no_rows
 
-_MARKER = "_LOADED"
+_DAY_PREFIX = "partition_day="
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +28,7 @@ class _VersionedTable:
     path: str
     columns: str
     day: Column | None = None
+    _listed: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
 
     def create_if_absent(self) -> None:
         """Create the table's folder. A table without loads reads as empty."""
@@ -44,21 +44,32 @@ class _VersionedTable:
         return {row.day for row in days.select(F.col("day").cast("string")).collect()}
 
     def _loads(self) -> dict[int, str]:
-        markers = folders.glob(self.spark, f"{self.path}/load_version=*/attempt=*/{_MARKER}")
-        return {_version_of(marker): marker.removesuffix(f"/{_MARKER}") for marker in markers}
+        """The folder of each finished load, by version."""
+        markers = (name.split("-") for name in folders.names_in(self.spark, f"{self.path}/_loads"))
+        return {int(version): self._folder(version, attempt) for version, attempt in markers}
+
+    def _folder(self, version: int | str, attempt: str) -> str:
+        return f"{self.path}/load_version={version}/attempt={attempt}"
 
     def _next_version(self) -> int:
         return max(self._loads(), default=-1) + 1
 
     def _day_folders(self, load: str) -> dict[str, str]:
-        found = folders.glob(self.spark, f"{load}/partition_day=*")
-        return {folder.rpartition("=")[2]: folder for folder in found}
+        """A load's folders by day. A written load never changes, so it is listed only once."""
+        if load not in self._listed:
+            self._listed[load] = {
+                name.removeprefix(_DAY_PREFIX): f"{load}/{name}"
+                for name in folders.names_in(self.spark, load)
+                if name.startswith(_DAY_PREFIX)
+            }
+        return self._listed[load]
 
     def _write(self, rows: DataFrame, version: int) -> None:
         """Store a load, cast to the table's types. A load without partitions is not counted."""
         schema = StructType.fromDDL(self.columns)
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
-        load = f"{self.path}/load_version={version}/attempt={uuid4().hex}"
+        typed = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+        attempt = uuid4().hex
+        load = self._folder(version, attempt)
         if self.day is None:
             typed.write.parquet(load)
         else:
@@ -67,7 +78,7 @@ class _VersionedTable:
             by_day.write.partitionBy("partition_day").parquet(load)
             if not self._day_folders(load):
                 return
-        folders.make_marker(self.spark, f"{load}/{_MARKER}")
+        folders.make_marker(self.spark, f"{self.path}/_loads/{version}-{attempt}")
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.columns}, load_version int")
@@ -107,7 +118,7 @@ class AppendTable(_VersionedTable):
         return unseen_rows(self.read(days=self.days_of(rows) if prune else None), rows, keys)
 
     def next_id(self, column: str) -> int:
-        """One more than the greatest id, or 1. Ids grow with each load, so old loads are not read."""
+        """One more than the greatest id, or 1. Ids only grow, so older loads are not read."""
         for _, load in sorted(self._loads().items(), reverse=True):
             greatest = self._scan([load]).agg(F.max(column)).first()[0]
             if greatest is not None:
@@ -183,7 +194,3 @@ class SnapshotTable(_VersionedTable):
         if self.day is None:
             return [(None, load) for load in loads]
         return [part for load in loads for part in self._day_folders(load).items()]
-
-
-def _version_of(path: str) -> int:
-    return int(re.findall(r"/load_version=(\d+)/", path)[-1])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvane.functions.times import elapsed_seconds
 from tallyvane.operators.keyed import first_per_key
-from tallyvane.operators.skew import lookup_join, use_all_cores
+from tallyvane.operators.skew import summary_join, use_all_cores
 from tallyvane.scratch import materialize
 from tallyvane.sources.tables import read_table
 from tallyvane.streaming.consumer import STREAM_KEY
@@ -30,7 +30,7 @@ def batch_stream_reconciliation(
     )
     readings = read_table(spark, data_dir, "weather_readings")
     archived = (
-        lookup_join(readings.select(*STREAM_KEY, "reading_id", "temp"), spans, ["city"])
+        summary_join(readings.select(*STREAM_KEY, "reading_id", "temp"), spans, ["city"])
         .where(F.col("utc_timestamp").between(F.col("earliest"), F.col("latest")))
         .groupBy(*STREAM_KEY)
         .agg(F.struct(F.min_by("temp", "reading_id").alias("temp")).alias("batch"))

@@ -4,7 +4,9 @@ Both carry ``message_id``, ``arrived_at``, ``topic_partition``, ``message_key``
 ``message_value``, and a new reader of either starts at the oldest message.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyvane.sources import folders
 from tallyvane.sources.tables import SCHEMAS
 
-# An offset is only unique within its partition, so a message id holds the partition in its low bits.
+# An offset is only unique within its partition, so an id holds the partition in its low bits.
 _PARTITION_BITS = 16
 
 
@@ -43,46 +45,60 @@ class FolderChannel:
 
 @dataclass(frozen=True)
 class KafkaChannel:
-    """Messages on a Kafka topic. Needs the ``spark-sql-kafka`` connector on the class path."""
+    """Messages on a Kafka topic. Needs the ``spark-sql-kafka`` connector on the class path.
+
+    ``options`` go to the connector: credentials, ``maxOffsetsPerTrigger`` to bound a batch, or
+    ``startingOffsets`` and ``failOnDataLoss`` for a reader that may skip messages.
+    """
 
     servers: str
     topic: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages."""
-        to_kafka_records(messages).write.save(format="kafka", topic=self.topic, **self._brokers)
+        to_kafka_records(messages).write.format("kafka").save(**self.sink_options())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages at least once."""
-        records = to_kafka_records(messages)
-        return records.writeStream.format("kafka").options(topic=self.topic, **self._brokers)
+        return to_kafka_records(messages).writeStream.format("kafka").options(**self.sink_options())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
-        return from_kafka_records(spark.readStream.load(**self._source(spark)))
+        records = spark.readStream.format("kafka").load(**self.source_options(spark))
+        return from_kafka_records(records)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic retains, as a batch."""
-        return from_kafka_records(spark.read.load(**self._source(spark)))
+        return from_kafka_records(spark.read.format("kafka").load(**self.source_options(spark)))
 
-    @property
-    def _brokers(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+    def sink_options(self) -> dict[str, str]:
+        """The connector's options for writing."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
 
-    def _source(self, spark: SparkSession) -> dict[str, str | int]:
+    def source_options(self, spark: SparkSession) -> dict[str, str]:
+        """The connector's options for reading."""
         return {
-            **self._brokers,
-            "format": "kafka",
+            "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             # A busy city fills one topic partition; this lets several tasks share it.
-            "minPartitions": spark.sparkContext.defaultParallelism,
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
         }
 
 
 Channel = FolderChannel | KafkaChannel
 
 
+def channel_at(address: str) -> Channel:
+    """The channel at a folder path, or at ``kafka://SERVERS/TOPIC?OPTION=VALUE``."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
+        return FolderChannel(address)
+    return KafkaChannel(parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that the Kafka sink takes."""
     return messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))

@@ -3,17 +3,21 @@
 Each output is a query with a checkpoint of its own, so any of them can stop and resume. File
 outputs are exactly-once by Spark's own commit log. Keyed tables are written so that a batch that is
 delivered again changes nothing.
+
+An output takes messages either as they arrive or from :meth:`WeatherConsumer.decoded`, through
+which several outputs share one read of the channel and one parse.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import first_per_key, latest_per_key
 from tallyvane.operators.outliers import baselines, beyond_baseline
 from tallyvane.operators.skew import fits_broadcast, hot_keys, salted_join
-from tallyvane.plans.weather.rollups import observation_statistics
+from tallyvane.plans.weather.analytics import observation_statistics
 from tallyvane.plans.weather.store import catch_up_days, daily_table
 from tallyvane.scratch import materialize
 from tallyvane.session import side_by_side
@@ -24,9 +28,10 @@ from tallyvane.streaming.messages import (
     ARRIVAL_ORDER,
     MESSAGE_TYPES,
     decode_messages,
+    screen_messages,
     valid_messages,
 )
-from tallyvane.streaming.running import start
+from tallyvane.streaming.running import await_all, start
 
 STREAM_KEY = ("city", "utc_timestamp")
 
@@ -50,10 +55,11 @@ _FILE_OUTPUTS = {
         window_start timestamp, window_end timestamp, city string, country string, avg_temp double,
         avg_humidity double, max_temp double, min_temp double, record_count bigint,
         last_updated timestamp""",
-    "monitor": """
-        message_id bigint, city string, country string, lat double, lon double, temp double,
-        humidity int, weather_desc string, utc_timestamp timestamp, local_timestamp timestamp_ntz,
-        dt bigint, timezone_offset int, is_valid boolean""",
+    "monitor": f"""
+        {SCHEMAS["weather_messages"]}, city string, country string, lat double, lon double,
+        temp double, humidity int, weather_desc string, utc_timestamp timestamp,
+        local_timestamp timestamp_ntz, dt bigint, timezone_offset int, is_object boolean,
+        is_valid boolean, reason string""",
     "alerts": """
         message_id bigint, city string, utc_timestamp timestamp, temp double, mean_temp double,
         std_temp double, temp_zscore double""",
@@ -121,9 +127,21 @@ class WeatherConsumer:
         self.current = SnapshotTable(spark, f"{root}/current", _CURRENT_COLUMNS)
 
     def start_all(self, messages: DataFrame, roll_up: bool = False) -> list[StreamingQuery]:
-        """The standard consumer: the raw table, the window statistics and the monitor."""
-        raw = self.store_raw(messages, roll_up)
-        return [raw, self.store_windows(messages), self.monitor(messages)]
+        """The standard consumer: the monitor, which feeds the raw table and the windows."""
+        monitor = self.monitor(messages)
+        if not self.live:
+            await_all(monitor)
+        decoded = self.decoded()
+        return [monitor, self.store_raw(decoded, roll_up), self.store_windows(decoded)]
+
+    def monitor(self, messages: DataFrame) -> StreamingQuery:
+        """Append every message, decoded and in full, to ``monitor``."""
+        return self._append_to_files(screen_messages(messages), "monitor", ROW_INTERVAL)
+
+    def decoded(self) -> DataFrame:
+        """What :meth:`monitor` commits, as a stream for the other outputs."""
+        reader = self.spark.readStream.schema(_FILE_OUTPUTS["monitor"])
+        return reader.parquet(f"{self.root}/monitor")
 
     def store_raw(self, messages: DataFrame, roll_up: bool = False) -> StreamingQuery:
         """Fill ``raw`` and ``quarantine``; with ``roll_up``, keep ``daily`` current as well.
@@ -142,38 +160,25 @@ class WeatherConsumer:
         return self._start(messages.writeStream.foreachBatch(store), "raw", ROW_INTERVAL)
 
     def store_batch(self, messages: DataFrame) -> None:
-        """Append the first message of each unseen city and time; quarantine what cannot be kept."""
-        reason = (
-            F.when(~F.col("is_object"), "malformed")
-            .when(F.col("city").isNull(), "no_city")
-            .when(F.col("utc_timestamp").isNull(), "no_utc_time")
-            .when(F.col("local_timestamp").isNull(), "no_local_time")
-        )
-        evidence = F.when(reason.isNotNull(), F.col("message_value"))
-        decoded = decode_messages(messages).withColumns({"reason": reason, "message_value": evidence})
-        storable = F.col("reason").isNull()
-        observations = decoded.where(storable).select(*MESSAGE_TYPES, *ARRIVAL_ORDER)
+        """Append the first message of each unseen city and time, and quarantine unfit ones."""
+        screened, storable = screen_messages(messages).persist(), F.col("reason").isNull()
+        observations = screened.where(storable).select(*MESSAGE_TYPES, *ARRIVAL_ORDER)
         firsts = first_per_key(observations, STREAM_KEY, ARRIVAL_ORDER).withColumn(
             "processed_at", F.current_timestamp()
         )
-        decoded.persist()
         try:
             side_by_side(
                 self.spark,
-                lambda: self.quarantine.append_unseen(decoded.where(~storable), ["message_id"]),
+                lambda: self.quarantine.append_unseen(screened.where(~storable), ["message_id"]),
                 lambda: self.raw.append_unseen(firsts, STREAM_KEY),
             )
         finally:
-            decoded.unpersist()
+            screened.unpersist()
 
     def store_windows(self, messages: DataFrame) -> StreamingQuery:
         """Append each window to ``windows`` once, when it closes."""
         return self._append_to_files(sliding_city_stats(messages), "windows", WINDOW_INTERVAL)
 
-    def monitor(self, messages: DataFrame) -> StreamingQuery:
-        """Append every message, decoded and in full, to ``monitor``."""
-        return self._append_to_files(decode_messages(messages), "monitor", ROW_INTERVAL)
-
     def echo(self, messages: DataFrame, rows: int = 20) -> StreamingQuery:
         """Print the first decoded ``rows`` of each batch, untruncated, for someone watching.
 
@@ -208,8 +213,8 @@ class WeatherConsumer:
     def _append_to_files(self, rows: DataFrame, output: str, every: str) -> StreamingQuery:
         path = f"{self.root}/{output}"
         folders.make_folder(self.spark, path)
-        declared = rows.select(self.read(output).columns)
-        return self._start(declared.writeStream.format("parquet").option("path", path), output, every)
+        writer = rows.select(StructType.fromDDL(_FILE_OUTPUTS[output]).names).writeStream
+        return self._start(writer.format("parquet").option("path", path), output, every)
 
     def _start(self, writer: DataStreamWriter, output: str, every: str) -> StreamingQuery:
         return start(writer, f"{self.root}/checkpoints/{output}", every if self.live else None)

@@ -10,11 +10,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.operators.periods import split_at
-from tallyvane.plans.weather.rollups import observation_statistics
+from tallyvane.operators.skew import use_all_cores
+from tallyvane.plans.weather.analytics import city_statistics
 from tallyvane.scratch import scratch_path
 from tallyvane.sources.tables import read_table, stream_table
 from tallyvane.streaming.channels import Channel, FolderChannel
 from tallyvane.streaming.consumer import ROW_INTERVAL, WeatherConsumer
+from tallyvane.streaming.messages import ALL_FIELDS
 from tallyvane.streaming.producer import start_producer
 from tallyvane.streaming.running import await_all, replay
 
@@ -44,7 +46,7 @@ def weather_stream_end_to_end(
     consumer = _consumer(spark, output_dir)
     responses = stream_table(spark, data_dir, "weather_responses")
     run_producer_and_consumer(responses, FolderChannel(f"{consumer.root}/messages"), consumer)
-    return consumer.raw.read().groupBy("city", "country").agg(*observation_statistics())
+    return city_statistics(consumer.raw.read())
 
 
 def weather_stream_consumer(
@@ -62,7 +64,7 @@ def stream_decode_messages(
     """Every message as typed fields, and whether it is valid."""
     consumer = _consumer(spark, output_dir)
     await_all(consumer.monitor(stream_table(spark, data_dir, "weather_messages")))
-    return consumer.read("monitor")
+    return consumer.read("monitor").select("message_id", *ALL_FIELDS, "is_valid")
 
 
 def stream_temperature_alerts(
@@ -136,4 +138,5 @@ def _replay_messages(
     consumer: WeatherConsumer, data_dir: str, starts: Sequence[datetime]
 ) -> Iterator[DataFrame]:
     capture = read_table(consumer.spark, data_dir, "weather_messages")
-    return replay(split_at(capture, "arrived_at", starts), f"{consumer.root}/inbox")
+    deliveries = [use_all_cores(part) for part in split_at(capture, "arrived_at", starts)]
+    return replay(deliveries, f"{consumer.root}/inbox")

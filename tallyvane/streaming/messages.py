@@ -26,6 +26,8 @@ MESSAGE_TYPES = {
     "timezone_offset": "int",
 }
 
+ALL_FIELDS = tuple(MESSAGE_TYPES)
+
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
 TOPIC_PARTITIONS = 3
@@ -51,17 +53,20 @@ def encode_messages(observations: DataFrame) -> DataFrame:
     )
 
 
-def unpack_messages(messages: DataFrame, names: Collection[str] = tuple(MESSAGE_TYPES)) -> DataFrame:
+def unpack_messages(messages: DataFrame, names: Collection[str] = ALL_FIELDS) -> DataFrame:
     """Add the named fields as they were sent; absent and mistyped ones are null."""
     schema = [JsonField(name, MESSAGE_TYPES[name], name) for name in names]
     return with_json_fields(messages, "message_value", schema)
 
 
-def decode_messages(messages: DataFrame, names: Collection[str] = tuple(MESSAGE_TYPES)) -> DataFrame:
+def decode_messages(messages: DataFrame, names: Collection[str] = ALL_FIELDS) -> DataFrame:
     """Add the city, the event time and the other named fields, with times parsed. Never fails.
 
-    ``is_valid`` says whether the city and the event time are both there.
+    ``is_valid`` says whether the city and the event time are both there. Messages that have been
+    decoded already are returned as they are.
     """
+    if "is_valid" in messages.columns:
+        return messages
     wanted = [name for name in MESSAGE_TYPES if name in {"city", "utc_timestamp", *names}]
     times = {"utc_timestamp": utc_instant(parse_wall_clock(F.col("utc_timestamp")))}
     if "local_timestamp" in wanted:
@@ -73,6 +78,21 @@ def decode_messages(messages: DataFrame, names: Collection[str] = tuple(MESSAGE_
     )
 
 
+def screen_messages(messages: DataFrame) -> DataFrame:
+    """Decode every field and add the ``reason`` why a message cannot be stored, if there is one.
+
+    Only such messages keep their ``message_value``, as evidence.
+    """
+    reason = (
+        F.when(~F.col("is_object"), "malformed")
+        .when(F.col("city").isNull(), "no_city")
+        .when(F.col("utc_timestamp").isNull(), "no_utc_time")
+        .when(F.col("local_timestamp").isNull(), "no_local_time")
+    )
+    evidence = F.when(reason.isNotNull(), F.col("message_value"))
+    return decode_messages(messages).withColumns({"reason": reason, "message_value": evidence})
+
+
 def valid_messages(messages: DataFrame, names: Collection[str]) -> DataFrame:
     """The valid messages alone: their arrival, city and event time, and the named fields."""
     decoded = decode_messages(messages, names).where("is_valid")

@@ -32,7 +32,8 @@ decoded AS (
 valid AS (SELECT * FROM decoded WHERE city IS NOT NULL AND utc_timestamp IS NOT NULL),
 kept AS (
     SELECT * FROM valid WHERE local_timestamp IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY city, utc_timestamp ORDER BY arrived_at, message_id) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY city, utc_timestamp ORDER BY arrived_at, message_id) = 1)
 """
 
 _STATISTICS = """

@@ -1,11 +1,13 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -26,6 +28,18 @@ def as_tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def read_parts(folder: Path) -> list[dict]:
+    """The rows of a written Parquet or CSV folder in file order, read without Spark."""
+    rows = []
+    for part in sorted(folder.glob("part-*")):
+        if part.suffix == ".parquet":
+            rows += pq.read_table(part).to_pylist()
+        else:
+            with part.open(newline="", encoding="utf-8") as lines:
+                rows += csv.DictReader(lines)
+    return rows
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence], in_order: bool = False) -> None:
     """Assert that a frame holds these rows, allowing for rounding in floating-point values."""
     _assert_same(as_tuples(actual), [tuple(row) for row in expected], in_order)

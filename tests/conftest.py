@@ -20,7 +20,8 @@ CLUSTER_LIKE = {
 def spark() -> SparkSession:
     session = build_session(
         "tests",
-        "local[*]",
+        # A second attempt per task lets tests make the first one fail.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -61,6 +62,12 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return datasets.write_tables(small_dir, tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the three datasets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(small_dir, tmp_path_factory) -> Callable[..., str]:
     """Makes a data folder whose tables hold only the given rows."""

@@ -82,7 +82,9 @@ def response(request_id, text, city="Alba", status=200, units="metric", requeste
     return (request_id, requested_at, city, 10.0, 70.0, units, status, text)
 
 
-def reading(reading_id, city, at, temp, humidity=50, country="IN", weather="haze", offset=0) -> tuple:
+def reading(
+    reading_id, city, at, temp, humidity=50, country="IN", weather="haze", offset=0
+) -> tuple:
     local = (at + timedelta(hours=offset)).replace(tzinfo=None)
     return (reading_id, city, 10.0, 70.0, temp, humidity, weather, at, country, local)
 

@@ -140,7 +140,9 @@ def test_json_fields_are_judged_one_by_one_and_strictly(frame):
     )
     cases = {
         '{"n": 1, "x": 2, "s": "3", "list": [{"a": true}]}': (True, 1, 2.0, "3", True),
-        '{"n": 1.0, "x": "NaN", "s": "ok", "list": [7, {"a": true}]}': (True, None, None, "ok", None),
+        '{"n": 1.0, "x": "NaN", "s": "ok", "list": [7, {"a": true}]}': (
+            (True, None, None, "ok", None)
+        ),
         '{"n": 2147483648, "x": 1e2, "s": 1e999}': (True, None, 100.0, None, None),
         '{"n": "", "s": {"a": 1}, "_checksum": "own"}': (True, None, None, None, None),
         '{"s": -1.5e-3}': (True, None, None, None, None),

@@ -88,7 +88,8 @@ def test_unseen_rows_skip_known_and_incomplete_keys(frame):
 def test_periods_hold_every_row_once(frame):
     days = [None, *(date(2025, 1, day) for day in (1, 2, 3, 4))]
     periods = split_at(frame([(day,) for day in days], "day date"), "day", [days[2], days[4]])
-    assert [[row.day for row in part.collect()] for part in periods] == [days[:2], days[2:4], days[4:]]
+    held = [[row.day for row in part.collect()] for part in periods]
+    assert held == [days[:2], days[2:4], days[4:]]
 
 
 def test_ids_follow_the_order_without_gaps(frame, draw):
@@ -99,7 +100,8 @@ def test_ids_follow_the_order_without_gaps(frame, draw):
 
 
 def test_an_even_sort_splits_identical_rows(skewed_facts):
-    placed = as_tuples(ordering.sort_evenly(skewed_facts.fillna(0), "key").select("*", F.spark_partition_id()))
+    in_order = ordering.sort_evenly(skewed_facts.fillna(0), "key")
+    placed = as_tuples(in_order.select("*", F.spark_partition_id()))
     assert placed == sorted(placed)
     assert max(Counter(task for _, task in placed).values()) < 6000 / 4
 
@@ -138,7 +140,9 @@ def test_histogram_edges_are_judged_exactly(frame):
     assert_rows(distributions.histogram(amounts, "amount", bins=3), expected)
 
 
-@pytest.mark.parametrize(("value", "data_type"), [(2, "int"), (2.0, "double"), (Decimal(2), "decimal")])
+@pytest.mark.parametrize(
+    ("value", "data_type"), [(2, "int"), (2.0, "double"), (Decimal(2), "decimal")]
+)
 def test_a_constant_column_has_a_histogram_but_no_density(frame, value, data_type):
     rows = frame([(value,), (value,), (None,)], f"value {data_type}")
     assert_rows(distributions.histogram(rows, "value", 2), [(1, 1.5, 2.0, 0), (2, 2.0, 2.5, 2)])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.plans.upkeep.compression import compare_compression
+from tallyvane.session import session_settings
 from tallyvane.sources import web
 from tallyvane.sources.catalog import NamedTable, ensure_database, load_tables
 from tallyvane.sources.csv_files import query_csv, read_csv, write_csv
@@ -28,6 +29,8 @@ from tests.datasets import TRICKY_TEXTS
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
+AWKWARD_CELLS = st.none() | st.text('a",\\\r\n\t #\0é', max_size=6)
+
 
 def failing(rows):
     """The same rows, except that computing them raises."""
@@ -47,7 +50,7 @@ def test_csv_keeps_every_value(spark, frame, tmp_path, separator):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.none() | st.text('a",\\\r\n\t #\0é', max_size=6)] * 2), min_size=100))
+@given(st.lists(st.tuples(AWKWARD_CELLS, AWKWARD_CELLS), min_size=100))
 def test_csv_keeps_any_text(spark, frame, rows):
     path = scratch.scratch_path(spark, "csv")
     write_csv(frame(rows, "a string, b string"), path)
@@ -56,7 +59,16 @@ def test_csv_keeps_any_text(spark, frame, rows):
 
 def test_foreign_csv_is_queried_with_inferred_types(spark, tmp_path):
     (tmp_path / "ages.csv").write_bytes(b"Name,Age\r\nAda,30\r\nBo,12\r\n")
-    assert_rows(query_csv(spark, str(tmp_path), "SELECT Name FROM {csv} WHERE Age > 18"), [("Ada",)])
+    adults = query_csv(spark, str(tmp_path), "SELECT Name FROM {csv} WHERE Age > 18")
+    assert_rows(adults, [("Ada",)])
+
+
+def test_many_tasks_share_a_csv_of_one_line_rows(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(2000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        ids = read_csv(spark, str(tmp_path), "id int", one_line_rows=True)
+        assert ids.rdd.getNumPartitions() > 4
+        assert_rows(ids, [(n,) for n in range(2000)])
 
 
 @pytest.mark.parametrize("content", ["name,age\nAda,old\n", "age,name\n1,2\n"])
@@ -69,7 +81,8 @@ def test_csv_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, content):
 def test_json_lines_hold_every_key(frame, tmp_path):
     rows = list(enumerate(TRICKY_TEXTS))
     assert_rows(write_json_lines(frame(rows, "id int, name string"), f"{tmp_path}/out"), rows)
-    lines = [line for part in tmp_path.glob("out/*.json") for line in part.read_bytes().splitlines()]
+    parts = tmp_path.glob("out/*.json")
+    lines = [line for part in parts for line in part.read_bytes().splitlines()]
     assert all(list(json.loads(line)) == ["id", "name"] for line in lines)
 
 
@@ -77,7 +90,8 @@ def test_keyed_json_gives_a_row_per_key(spark, tmp_path):
     (tmp_path / "a.json").write_text('{\n"u1": {"name": "Ada", "age": 3},\n"u2": {"age": null}}')
     (tmp_path / "b.json").write_text("{}")
     columns = "name string, age int"
-    assert_rows(read_keyed_json(spark, str(tmp_path), columns), [("u1", "Ada", 3), ("u2", None, None)])
+    everyone = read_keyed_json(spark, str(tmp_path), columns)
+    assert_rows(everyone, [("u1", "Ada", 3), ("u2", None, None)])
     assert_rows(read_keyed_json(spark, str(tmp_path), columns, key="u1"), [("u1", "Ada", 3)])
 
 
@@ -153,7 +167,8 @@ def test_a_named_table_survives_a_failed_replacement(spark, frame):
         table.replace(failing(table.read()))
     assert_rows(table.read(), [(2,)])
     table.replace(frame([("other", "shape")], "a string, b string"))
-    assert {name: rows.count() for name, rows in load_tables(spark, database).items()} == {"numbers": 1}
+    sizes = {name: rows.count() for name, rows in load_tables(spark, database).items()}
+    assert sizes == {"numbers": 1}
 
 
 def test_a_managed_table_is_not_replaced(spark, frame):
@@ -193,7 +208,8 @@ def test_calls_keep_to_the_rate_and_failures_become_rows(spark):
 
     answers = web.fetch_each(spark.range(12), ["id"], service, calls_per_second=20, workers=2)
     rows = sorted(as_tuples(answers))
-    assert [row[2:] for row in rows[2:4]] == [(200, "answer 2", None), (None, None, "ConnectionError")]
+    assert rows[2][2:] == (200, "answer 2", None)
+    assert rows[3][2:] == (None, None, "ConnectionError")
     times = sorted(row[1] for row in rows)
     assert len(times) == 12 and times[-1] - times[0] >= timedelta(seconds=0.49)
 
