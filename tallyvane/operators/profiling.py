@@ -10,9 +10,11 @@ from pyspark.sql.types import (
     FloatType,
     NumericType,
     StructField,
+    TimestampType,
 )
 
 from tallyvane.functions.numbers import fixed_point_text
+from tallyvane.functions.times import wall_clock
 from tallyvane.operators.distributions import QUARTILES, nearest_quantile
 from tallyvane.operators.ordering import cumulative_counts
 
@@ -49,17 +51,13 @@ def column_ranges(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """
 
     def describe(field: StructField) -> Column:
-        def shown(extreme: Column) -> Column:
-            floating = isinstance(field.dataType, DoubleType | FloatType)
-            return fixed_point_text(extreme) if floating else extreme.cast("string")
-
         value = _column(field)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            shown(F.min(value)).alias("min_value"),
-            shown(F.max(value)).alias("max_value"),
+            _as_text(F.min(value), field).alias("min_value"),
+            _as_text(F.max(value), field).alias("max_value"),
         )
 
     described = F.array(*(describe(field) for field in rows.schema if field.name not in group))
@@ -75,7 +73,7 @@ def _describe(field: StructField) -> Column:
         return (aggregate(value.cast("double")) if numeric else F.lit(None)).cast("double")
 
     def text(aggregate) -> Column:
-        return (aggregate(value) if textual else F.lit(None)).cast("string")
+        return _as_text(aggregate(value), field) if textual else F.lit(None).cast("string")
 
     return F.struct(
         F.lit(field.name).alias("column_name"),
@@ -104,5 +102,14 @@ def _quartiles(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(value: Column, field: StructField) -> Column:
+    """Floating-point numbers with two decimals, and instants in UTC."""
+    if isinstance(field.dataType, DoubleType | FloatType):
+        return fixed_point_text(value)
+    if isinstance(field.dataType, TimestampType):
+        value = wall_clock(value)
+    return value.cast("string")
+
+
 def _column(field: StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")

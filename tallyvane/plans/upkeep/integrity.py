@@ -1,8 +1,9 @@
-"""The keys of the weather and rental tables, and the rows that break them."""
+"""Checks on the input tables: what their columns hold, and which rows break their keys."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.operators.constraints import Constraints, violations
+from tallyvane.operators.profiling import profile
 from tallyvane.plans.weather.store import OBSERVATION_KEY
 from tallyvane.sources.tables import read_table
 
@@ -24,6 +25,11 @@ RULES = {
 }
 
 
+def table_profile(spark: SparkSession, data_dir: str, table: str = "weather_readings") -> DataFrame:
+    """Nulls, extremes and exact quartiles of each column of a table, to vet it before a load."""
+    return profile(read_table(spark, data_dir, table))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per table, broken rule and offending id. Clean tables give no rows."""
     return violations({name: read_table(spark, data_dir, name) for name in RULES}, RULES)

@@ -39,9 +39,3 @@ SELECT c_custkey AS customer_id, c_name AS name,
     sum(o_totalprice) FILTER (isfinite(o_totalprice)) AS total_spent
 FROM customer LEFT JOIN orders ON o_custkey = c_custkey GROUP BY c_custkey, c_name
 """
-
-LIVE_DATA_WITH_DEFAULTS = """
-SELECT event_id AS id, value,
-    CASE WHEN ts >= '2024-01-16' THEN TIMESTAMP '2025-09-01' ELSE ts END AS created_at
-FROM events
-"""

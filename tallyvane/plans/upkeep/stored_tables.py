@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyvane.functions.numbers import finite_or_null
 from tallyvane.functions.times import wall_clock_literal
-from tallyvane.operators.periods import split_at
 from tallyvane.sources.catalog import NamedTable, StoredSummary, ensure_database
 from tallyvane.sources.tables import read_table
 
@@ -51,22 +50,14 @@ def order_summary_refresh(
     return stale.join(summary.read().drop("name"), "customer_id")
 
 
-def live_data_append_defaults(
-    spark: SparkSession,
-    data_dir: str,
-    database: str | None = None,
-    unstamped_from: datetime = datetime(2024, 1, 16),
-    clock: datetime = datetime(2025, 9, 1),
-) -> DataFrame:
-    """Append events to ``live_data``: older ones with their time, newer ones with the default."""
-    table = NamedTable(spark, ensure_database(spark, database), "live_data")
-    table.create_if_absent(
-        f"id bigint, value double, created_at timestamp_ntz DEFAULT TIMESTAMP_NTZ '{clock}'"
-    )
-    events = read_table(spark, data_dir, "events").select(
-        F.col("event_id").alias("id"), "value", F.col("ts").alias("created_at")
-    )
-    stamped, unstamped = split_at(events, "created_at", [unstamped_from])
-    table.append(stamped)
-    table.append(unstamped.drop("created_at"))
+def append_live_data(batch: DataFrame, database: str, clock: datetime | None = None) -> DataFrame:
+    """Append a batch to ``live_data``, creating the table if it is absent, and return the table.
+
+    A batch that leaves ``created_at`` out takes the column's default, which is fixed when the table
+    is created: the time of each append or, for a backfill, the given ``clock``.
+    """
+    table = NamedTable(batch.sparkSession, database, "live_data")
+    default = "localtimestamp()" if clock is None else f"TIMESTAMP_NTZ '{clock}'"
+    table.create_if_absent(f"id bigint, value double, created_at timestamp_ntz DEFAULT {default}")
+    table.append(batch)
     return table.read()

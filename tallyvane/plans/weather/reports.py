@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import latest_per_key, most_frequent
 from tallyvane.operators.outliers import peel_outliers, zscore_anomalies
-from tallyvane.plans.weather import analytics
+from tallyvane.plans.weather import analytics, rollups
 from tallyvane.sources.tables import read_table
 
 
+def daily_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's high, low and mean humidity on each local day, without storing a table."""
+    return rollups.daily_rollup(_readings(spark, data_dir))
+
+
+def city_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's typical high, low and humidity, in which every day weighs the same."""
+    return rollups.city_rollup(daily_weather_rollup(spark, data_dir))
+
+
 def city_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and humidity statistics for each city and country."""
     return analytics.city_statistics(_readings(spark, data_dir))

@@ -195,6 +195,10 @@ LAKE_VERSION_STATISTICS = f"WITH lake AS ({LAKE_HISTORY})" + " UNION ALL ".join(
     for name, shown in _LAKE_TEXT_TYPES.items()
 )
 
+ARCHIVE_DAYS = _days("weather_readings")
+
+ARCHIVE_CITIES = _cities("weather_readings")
+
 CITY_STATISTICS = """
 SELECT city, country, avg(temp) AS avg_temp, avg(humidity) AS avg_humidity, max(temp) AS max_temp,
     min(temp) AS min_temp, count(*) AS record_count, max(utc_timestamp) AS last_updated

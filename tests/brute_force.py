@@ -13,6 +13,18 @@ def values_by_key(pairs: Iterable[tuple]) -> dict:
     return grouped
 
 
+def describe(column: list) -> tuple:
+    """Counts, mean, deviation, the five-number summary, and the extremes of what is no number."""
+    values = sorted(value for value in column if value is not None)
+    figures, texts = [None] * 7, [None] * 2
+    if values and isinstance(values[0], int | float):
+        ranks = [int((len(values) - 1) * q + 0.5) for q in (0, 0.25, 0.5, 0.75, 1)]
+        figures = [fmean(values), stdev(values), *(float(values[rank]) for rank in ranks)]
+    elif values:
+        texts = [str(value).removesuffix("+00:00") for value in (values[0], values[-1])]
+    return (len(values), len(column) - len(values), *figures, *texts)
+
+
 def peel(pairs: Iterable[tuple], threshold: float = 3.0) -> list[tuple]:
     """(key, kept, removed, passes, mean, std) for (key, value) pairs."""
     results = []

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallyvane import cli
 from tallyvane.plans.rentals import loans, spend
 from tallyvane.plans.weather import etl, lake
 from tallyvane.plans.weather.store import WeatherStore
-from tallyvane.registry import parse_arguments
+from tallyvane.registry import parse_arguments, table_jobs
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.streaming.consumer import WeatherConsumer
 from tests.comparing import assert_rows, read_parts
@@ -29,6 +30,11 @@ def test_jobs_are_listed_with_their_parameters_and_purpose(run, capsys):
     assert "read_table" not in listed
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in table_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_takes_parameters_and_writes_its_result(run, small_dir, tmp_path):
     run("run top_films_by_rentals --set n=2 --format csv --output @/top --data", small_dir)
     assert [row["position"] for row in read_parts(tmp_path / "top")] == ["1", "2"]

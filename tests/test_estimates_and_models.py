@@ -13,9 +13,10 @@ from tallyvane.plans.rentals.sql import CUSTOMERS_PER_CATEGORY_AND_MONTH
 from tallyvane.plans.text import corpus
 from tallyvane.plans.text.sql import WORD_COUNTS
 from tallyvane.plans.upkeep.compression import codec_storage_report
+from tallyvane.plans.upkeep.integrity import table_profile
 from tallyvane.plans.weather import models, reports
 from tallyvane.plans.weather.rollups import local_date
-from tallyvane.plans.weather.sql import DAILY_TRENDS, UPSERTED_CITIES
+from tallyvane.plans.weather.sql import ARCHIVE_CITIES, DAILY_TRENDS
 from tallyvane.sources.tables import read_table
 from tests import brute_force
 from tests.comparing import as_tuples, assert_rows, run_sql
@@ -38,6 +39,12 @@ def test_duplicate_groups_match_brute_force(spark, any_dir):
     assert_rows(people_duplicate_groups(spark, any_dir), brute_force.linked_groups(links))
 
 
+def test_the_archive_profile_matches_brute_force(spark, any_dir):
+    columns = run_sql(any_dir, "FROM weather_readings").to_pydict()
+    expected = [(name, *brute_force.describe(values)) for name, values in columns.items()]
+    assert_rows(table_profile(spark, any_dir).drop("data_type"), expected)
+
+
 def test_every_compressed_table_holds_the_whole_archive(spark, any_dir):
     span = "SELECT count(*), min(utc_timestamp), max(utc_timestamp) FROM weather_readings"
     report = codec_storage_report(spark, any_dir).select("total_rows", "min_ts", "max_ts")
@@ -116,7 +123,7 @@ def test_climate_clusters_are_compact_and_settled(spark, sample_dir):
 
 def test_every_fully_measured_city_gets_a_cluster(spark, any_dir):
     expected = f"""
-        SELECT * EXCLUDE (country, action), true FROM ({UPSERTED_CITIES})
+        SELECT * EXCLUDE (country), true FROM ({ARCHIVE_CITIES})
         WHERE avg_max_temp + avg_humidity IS NOT NULL"""
     cities = models.city_climate_clusters(spark, any_dir)
     in_range = F.col("cluster").between(0, 4)

@@ -11,6 +11,7 @@ from tallyvane.plans.passengers import cleaning
 from tallyvane.plans.people import identity, loading
 from tallyvane.plans.rentals import customers, database, films, spend
 from tallyvane.plans.text import logs, tagging
+from tallyvane.plans.upkeep.stored_tables import append_live_data
 from tallyvane.sources.catalog import NamedTable, ensure_database
 from tallyvane.sources.csv_files import write_csv
 from tallyvane.sources.tables import SCHEMAS, read_table
@@ -118,6 +119,20 @@ def test_rejected_users_name_the_holder_of_their_address(spark, tables):
     assert_rows(NamedTable(spark, name, "rejected_users").read(), [(1, "ada@example.test", 0)])
 
 
+def test_an_omitted_time_takes_the_default_and_an_explicit_null_stays(spark, frame):
+    name = ensure_database(spark)
+    append_live_data(frame([(1, None)], "id bigint, created_at timestamp_ntz"), name, MARCH)
+    stored = append_live_data(frame([(2, 0.5)], "id bigint, value double"), name, MARCH)
+    assert_rows(stored, [(1, None, None), (2, 0.5, MARCH)])
+
+
+def test_without_a_clock_each_append_is_stamped_with_its_own_time(spark, frame):
+    name = ensure_database(spark)
+    append_live_data(frame([(1,)], "id bigint"), name)
+    first, second = append_live_data(frame([(2,)], "id bigint"), name).orderBy("id").collect()
+    assert first.created_at < second.created_at
+
+
 def test_user_summaries_keep_three_fields_and_any_text(spark, tmp_path):
     users = [{"id": n, "name": text, "phone": "0"} for n, text in enumerate(TRICKY_TEXTS)]
     (tmp_path / "users.json").write_text(json.dumps(users, indent=1))

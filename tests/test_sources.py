@@ -147,6 +147,15 @@ def test_appending_unseen_rows_reads_only_their_days(spark, frame, tmp_path):
     assert table.latest_version() == 1
 
 
+def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    day = F.when(F.col("id") % 1000 == 0, MONDAY).otherwise(TUESDAY)
+    rows = spark.range(100_000, numPartitions=8).withColumn("day", day)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        AppendTable(spark, str(tmp_path), "id bigint, day date", F.col("day")).append(rows)
+    quiet, hot = (list(tmp_path.glob(f"*/*/*={day}/*.parquet")) for day in (MONDAY, TUESDAY))
+    assert len(quiet) == 1 and len(hot) > 3
+
+
 def test_a_snapshot_replaces_only_the_days_it_holds(spark, frame, tmp_path):
     columns = "id int, day date"
     table = SnapshotTable(spark, str(tmp_path), columns, F.col("day"))
