@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.plans.passengers.cleaning import clean_passenger_file
 from tallyvane.plans.people.loading import export_user_summaries, load_people_csv, preview
+from tallyvane.plans.rentals.importing import import_rentals
 from tallyvane.plans.text.logs import summarise_errors
 from tallyvane.plans.text.tagging import load_spacy_tagger, tag_documents
 from tallyvane.plans.weather import etl, lake, places
@@ -19,6 +20,7 @@ from tallyvane.registry import job_parameters, parse_arguments, table_jobs
 from tallyvane.session import build_session
 from tallyvane.sources.catalog import NamedTable, ensure_database
 from tallyvane.sources.csv_files import query_csv, write_csv
+from tallyvane.sources.jdbc import Database
 from tallyvane.sources.json_files import write_json_lines
 from tallyvane.sources.parquet_files import write_parquet
 from tallyvane.sources.tables import SCHEMAS
@@ -29,6 +31,7 @@ from tallyvane.streaming.producer import publish_responses, start_producer
 from tallyvane.streaming.running import await_all
 
 API_KEY_VARIABLE = "TALLYVANE_API_KEY"
+PASSWORD_VARIABLE = "TALLYVANE_DB_PASSWORD"
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}
 _ONE_LINE_HELP = "no value holds a line break, so many tasks can share one large file"
@@ -122,6 +125,13 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     await_all(*queries)
 
 
+def _import_rentals(spark: SparkSession, options: Namespace) -> None:
+    """Copy a normalised rental database into a data folder for the rental jobs."""
+    password = os.environ.get(PASSWORD_VARIABLE)
+    source = Database(options.url, {"password": password} if password else {}, quote=options.quote)
+    import_rentals(spark, source, options.output)
+
+
 def _clean_passengers(spark: SparkSession, options: Namespace) -> None:
     """Clean a passenger CSV into sorted Parquet."""
     clean_passenger_file(spark, options.csv, options.output, options.one_line_rows)
@@ -200,6 +210,10 @@ def _parser() -> ArgumentParser:
     for stream in (produce, consume):
         stream.add_argument("--live", action="store_true", help="keep running until stopped")
 
+    url_help = f"JDBC URL; a password is read from ${PASSWORD_VARIABLE}"
+    rentals = command("import-rentals", _import_rentals, url=url_help, output="data folder")
+    rentals.add_argument("--quote", default='"', help="what the database encloses names in")
+
     command("clean-passengers", _clean_passengers, csv="passenger list", output="new folder")
     people = command("load-people", _load_people, csv="people file", database="catalog database")
     people.add_argument("--location", help="folder of the database, if it has to be created")

@@ -5,6 +5,9 @@ table of slice totals supplies the offsets.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from pyspark.sql import functions as F
 from tallyvane.operators.skew import summary_join
 from tallyvane.scratch import materialize
 
+# A running total is kept over at most 2^16 distinct values at a time.
+_SLICE_SIZE_LOG2 = 16
+
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort globally, letting a very common sort key span many partitions instead of filling one."""
@@ -38,38 +44,40 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, start: int = 1)
     return sliced.join(F.broadcast(shifts), "_slice").select(identifier.alias(name), *rows.columns)
 
 
-def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, group: Sequence[str], value: str, around: Sequence[Decimal] = ()
+) -> DataFrame:
     """One row per group and distinct non-null value, placed in the group's sorted order.
 
     ``copies`` counts the rows with that value, ``rows_below`` those with a smaller one and
-    ``group_rows`` all that have a value.
+    ``group_rows`` all that have a value. If only the values ``around`` some quantiles are needed,
+    the slices that hold none of them are dropped before they are shuffled again.
     """
-    counts = (
+    in_order = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)
         .agg(F.count("*").alias("copies"))
+        .repartitionByRange(*group, value)
+        .sortWithinPartitions(value)
     )
-    sliced = materialize(
-        counts.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id()),
-        "value-counts",
-    )
+    number = F.shiftright(F.monotonically_increasing_id(), _SLICE_SIZE_LOG2)
+    sliced = materialize(in_order.withColumn("_slice", number), "value-counts")
     # As a struct, the join key also matches groups that are null.
-    part = F.struct(*group, "_slice").alias("_part")
+    part = F.struct(*group, "_slice")
     slices_of_group = Window.partitionBy(*group)
-    before = F.sum("size").over(slices_of_group.orderBy("_slice")) - F.col("size")
-    total = F.sum("size").over(slices_of_group)
-    offsets = (
+    before = F.sum("_size").over(slices_of_group.orderBy("_slice")) - F.col("_size")
+    total = F.sum("_size").over(slices_of_group)
+    slices = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum("copies").alias("size"))
-        .select(part, before.alias("_before"), total.alias("group_rows"))
+        .agg(F.sum("copies").alias("_size"))
+        .withColumns({"_part": part, "_before": before, "group_rows": total})
+        .drop(*group, "_slice")
     )
+    if around:
+        slices = slices.where(reduce(or_, map(_slice_borders_on, around)))
     within = F.sum("copies").over(Window.partitionBy("_part").orderBy(value)) - F.col("copies")
-    return (
-        sliced.select("*", part)
-        .withColumn("_within", within)
-        .join(offsets, "_part")
-        .withColumn("rows_below", F.col("_before") + F.col("_within"))
-        .select(*group, value, "copies", "rows_below", "group_rows")
+    return summary_join(sliced.withColumn("_part", part), slices, ["_part"]).select(
+        *group, value, "copies", (F.col("_before") + within).alias("rows_below"), "group_rows"
     )
 
 
@@ -110,3 +118,9 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFram
     """
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(position.alias("position"), "*")
+
+
+def _slice_borders_on(q: Decimal) -> Column:
+    """Whether a slice holds the row on either side of position ``(n - 1) q`` of its group."""
+    position = (F.col("group_rows") - 1) * F.lit(q)
+    return (position > F.col("_before") - 1) & (position < F.col("_before") + F.col("_size"))

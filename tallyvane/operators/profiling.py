@@ -1,6 +1,7 @@
 """Column-by-column descriptions of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     NumericType,
+    StringType,
     StructField,
     TimestampType,
 )
@@ -25,10 +27,17 @@ def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its type, counts and extremes.
 
     Numeric columns also get their mean, sample deviation and exact nearest-rank quartiles. Other
-    plain columns give their extremes as text. The table is read twice, however wide it is.
+    plain columns give their extremes as text. No column is read more than twice.
     """
-    described = F.array(*map(_describe, rows.schema))
-    summary = rows.agg(described.alias("columns")).select(F.inline("columns"))
+    # Extremes of text keep an aggregation from being compiled, so they get one of their own.
+    text = [field for field in rows.schema if isinstance(field.dataType, StringType)]
+    others = [field for field in rows.schema if field not in text]
+    summaries = [
+        rows.agg(F.array(*map(_describe, fields)).alias("columns")).select(F.inline("columns"))
+        for fields in (others, text)
+        if fields
+    ]
+    summary = reduce(DataFrame.union, summaries)
     return summary.join(_quartiles(rows), "column_name", "left").select(
         "column_name",
         "data_type",
@@ -96,7 +105,8 @@ def _quartiles(rows: DataFrame) -> DataFrame:
         if isinstance(field.dataType, NumericType)
     ]
     long_form = F.array(*cells).cast("array<struct<column_name: string, value: double>>")
-    counts = cumulative_counts(rows.select(F.inline(long_form)), ["column_name"], "value")
+    values = rows.select(F.inline(long_form))
+    counts = cumulative_counts(values, ["column_name"], "value", around=QUARTILES)
     return counts.groupBy("column_name").agg(
         *(nearest_quantile("value", q).alias(name) for name, q in zip(_QUARTILE_NAMES, QUARTILES))
     )

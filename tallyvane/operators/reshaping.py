@@ -1,15 +1,22 @@
-"""From long form to matrices and regular grids."""
+"""Bringing rows into a declared schema, a matrix or a regular grid."""
 
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The most numbers that `expand_range` puts in one array.
 _BLOCK = 4096
 
 
+def conform(rows: DataFrame, columns: str) -> DataFrame:
+    """The columns that the DDL names, in its order and cast to its types."""
+    declared = StructType.fromDDL(columns)
+    return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
+
+
 def sum_matrix(
     rows: DataFrame, index: str, header: str, value: str, columns: Mapping[Any, str], rest: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyvane.functions.numbers import readable_size
 from tallyvane.operators.ordering import sort_evenly
-from tallyvane.scratch import checkpoint, scratch_path
+from tallyvane.scratch import cached, scratch_path
 from tallyvane.sources.parquet_files import COMPRESSION, dataset_sizes, write_compressed
 from tallyvane.sources.tables import read_table
 
@@ -17,9 +17,10 @@ def compare_compression(rows: DataFrame, order: str, time: str, output_dir: str)
 
     The row count and the range of the ``time`` column are read back from each table.
     """
-    # Sorting once gives every table the same files, so sizes differ by compression alone.
-    in_order = checkpoint(sort_evenly(rows, order))
     paths = {setting: f"{output_dir}/dt_{setting}" for setting in COMPRESSION}
+    # Sorting once gives every table the same files, so sizes differ by compression alone.
+    with cached(sort_evenly(rows, order)) as in_order:
+        tables = write_compressed(in_order, paths)
     contents = [
         stored.agg(
             F.lit(f"dt_{setting}").alias("table_name"),
@@ -27,7 +28,7 @@ def compare_compression(rows: DataFrame, order: str, time: str, output_dir: str)
             F.min(time).alias("min_ts"),
             F.max(time).alias("max_ts"),
         )
-        for setting, stored in write_compressed(in_order, paths).items()
+        for setting, stored in tables.items()
     ]
     return (
         reduce(DataFrame.union, contents)

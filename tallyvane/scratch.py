@@ -1,6 +1,8 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +30,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions and order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
-    return rows.checkpoint()
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a ``with`` block. The lineage stays, so lost blocks are computed again.
+
+    The cache is filled at once; jobs that met it empty on different executors would each fill it.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -1,12 +1,11 @@
 """Parquet datasets, their compression and their size on disk."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.session import session_settings, side_by_side
+from tallyvane.session import session_settings
 
 # Writer options by compression setting. Without a dictionary, version 2 pages store integers and
 # timestamps as bit-packed differences.
@@ -32,10 +31,10 @@ def write_parquet(
 
 def write_compressed(rows: DataFrame, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Write one copy of ``rows`` per ``COMPRESSION`` setting in ``paths``; return their scans."""
-    writes = [partial(write_parquet, rows, path, COMPRESSION[name]) for name, path in paths.items()]
     as_integers = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    # One after another: writers in one JVM share their encoder factory and would swap encodings.
     with session_settings(rows.sparkSession, as_integers):
-        return dict(zip(paths, side_by_side(rows.sparkSession, *writes)))
+        return {name: write_parquet(rows, path, COMPRESSION[name]) for name, path in paths.items()}
 
 
 def dataset_sizes(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvane.operators.reshaping import conform
 from tallyvane.operators.skew import use_all_cores
 
 SCHEMAS = {
@@ -48,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table to a data folder, with its declared columns and types."""
+    conform(rows, SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in place as a stream whose rows are all waiting at the start."""
     table = read_table(spark, data_dir, name)

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvane.operators.keyed import unseen_rows
+from tallyvane.operators.reshaping import conform
+from tallyvane.session import shuffle_partitions
 from tallyvane.sources import folders
 from tallyvane.sources.generated import no_rows
 
 _DAY_PREFIX = "partition_day="
 
+# With fewer shuffle buckets than this, several days often share one and its task lags behind.
+_MIN_DAY_BUCKETS = 200
+
 
 @dataclass(frozen=True, eq=False)
 class _VersionedTable:
@@ -66,18 +71,21 @@ class _VersionedTable:
 
     def _write(self, rows: DataFrame, version: int) -> None:
         """Store a load, cast to the table's types. A load without partitions is not counted."""
-        schema = StructType.fromDDL(self.columns)
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+        typed = conform(rows, self.columns)
         attempt = uuid4().hex
         load = self._folder(version, attempt)
         if self.day is None:
             typed.write.parquet(load)
         else:
             # Rebalancing gathers each day into few files and splits a day that is too large.
-            by_day = typed.withColumn("partition_day", self.day).hint("rebalance", "partition_day")
+            buckets = max(shuffle_partitions(self.spark), _MIN_DAY_BUCKETS)
+            dated = typed.withColumn("partition_day", self.day)
+            by_day = dated.hint("rebalance", buckets, "partition_day")
             by_day.write.partitionBy("partition_day").parquet(load)
             if not self._day_folders(load):
                 return
+        if version < self._next_version():
+            raise RuntimeError(f"Another job has written to {self.path} meanwhile; run again.")
         folders.make_marker(self.spark, f"{self.path}/_loads/{version}-{attempt}")
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:

@@ -11,15 +11,15 @@ which several outputs share one read of the channel and one parse.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import first_per_key, latest_per_key
 from tallyvane.operators.outliers import baselines, beyond_baseline
+from tallyvane.operators.reshaping import conform
 from tallyvane.operators.skew import fits_broadcast, hot_keys, salted_join
 from tallyvane.plans.weather.analytics import observation_statistics
 from tallyvane.plans.weather.store import catch_up_days, daily_table
-from tallyvane.scratch import materialize
+from tallyvane.scratch import cached, materialize
 from tallyvane.session import side_by_side
 from tallyvane.sources import folders
 from tallyvane.sources.tables import SCHEMAS
@@ -44,6 +44,7 @@ LATE_ALLOWANCE = "10 minutes"
 ROW_INTERVAL = "30 seconds"
 WINDOW_INTERVAL = "1 minute"
 
+_STORED_FIELDS = [name for name in MESSAGE_TYPES if name not in ("dt", "timezone_offset")]
 _RAW_COLUMNS = """
     city string, utc_timestamp timestamp, lat double, lon double, temp double, humidity int,
     weather_desc string, country string, local_timestamp timestamp_ntz, processed_at timestamp"""
@@ -161,19 +162,16 @@ class WeatherConsumer:
 
     def store_batch(self, messages: DataFrame) -> None:
         """Append the first message of each unseen city and time, and quarantine unfit ones."""
-        screened, storable = screen_messages(messages).persist(), F.col("reason").isNull()
-        observations = screened.where(storable).select(*MESSAGE_TYPES, *ARRIVAL_ORDER)
-        firsts = first_per_key(observations, STREAM_KEY, ARRIVAL_ORDER).withColumn(
-            "processed_at", F.current_timestamp()
-        )
-        try:
+        storable = F.col("reason").isNull()
+        with cached(screen_messages(messages)) as screened:
+            observations = screened.where(storable).select(*_STORED_FIELDS, *ARRIVAL_ORDER)
+            firsts = first_per_key(observations, STREAM_KEY, ARRIVAL_ORDER)
+            stamped = firsts.withColumn("processed_at", F.current_timestamp())
             side_by_side(
                 self.spark,
                 lambda: self.quarantine.append_unseen(screened.where(~storable), ["message_id"]),
-                lambda: self.raw.append_unseen(firsts, STREAM_KEY),
+                lambda: self.raw.append_unseen(stamped, STREAM_KEY),
             )
-        finally:
-            screened.unpersist()
 
     def store_windows(self, messages: DataFrame) -> StreamingQuery:
         """Append each window to ``windows`` once, when it closes."""
@@ -213,7 +211,7 @@ class WeatherConsumer:
     def _append_to_files(self, rows: DataFrame, output: str, every: str) -> StreamingQuery:
         path = f"{self.root}/{output}"
         folders.make_folder(self.spark, path)
-        writer = rows.select(StructType.fromDDL(_FILE_OUTPUTS[output]).names).writeStream
+        writer = conform(rows, _FILE_OUTPUTS[output]).writeStream
         return self._start(writer.format("parquet").option("path", path), output, every)
 
     def _start(self, writer: DataStreamWriter, output: str, every: str) -> StreamingQuery:

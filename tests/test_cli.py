@@ -5,15 +5,19 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyvane import cli
 from tallyvane.plans.rentals import loans, spend
+from tallyvane.plans.rentals.star import RentalStar
 from tallyvane.plans.weather import etl, lake
 from tallyvane.plans.weather.store import WeatherStore
 from tallyvane.registry import parse_arguments, table_jobs
+from tallyvane.sources.jdbc import Database
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.streaming.consumer import WeatherConsumer
-from tests.comparing import assert_rows, read_parts
+from tests.comparing import as_tuples, assert_rows, read_parts
 from tests.datasets import body, response
 
 
@@ -102,6 +106,56 @@ def test_each_export_adds_a_version_to_the_lake(spark, run, tmp_path):
     assert_rows(lake.lake_table(spark, f"{tmp_path}/lake").history(), expected)
 
 
+def test_a_normalised_rental_database_is_folded_back_into_its_star(spark, run, small_dir, tmp_path):
+    star = RentalStar.read(spark, small_dir)
+    links = star.films.select("film_id", F.explode("categories").alias("name"))
+    links = links.withColumn("category_id", F.hash("name"))
+    located = star.stores.withColumns(
+        {
+            "address_id": F.col("store_id") + 100,
+            "city_id": F.hash("city", "country"),
+            "country_id": F.hash("country"),
+        }
+    )
+    normalised = {
+        "rental": star.rentals,
+        "payment": star.payments.withColumn("staff_id", F.lit(1)),
+        "inventory": star.inventory,
+        "customer": star.rental_customers,
+        "film": star.films.drop("categories"),
+        "film_category": links.drop("name"),
+        "category": links.drop("film_id").distinct(),
+        "store": located.select("store_id", "address_id", "last_update"),
+        "address": located.select("address_id", "address", "city_id", "last_update"),
+        "city": located.select("city_id", "city", "country_id").distinct(),
+        "country": located.select("country_id", "country").distinct(),
+    }
+    source = Database.embedded(spark)
+    for name, rows in normalised.items():
+        source.replace_table(rows, name)
+    run("import-rentals --output @ --url", source.url)
+    films = star.films.withColumn("categories", F.sort_array("categories"))
+    imported = RentalStar.read(spark, str(tmp_path)).by_name()
+    for name, rows in {**star.by_name(), "films": films}.items():
+        assert_rows(imported[name], as_tuples(rows))
+
+
+def test_person_files_are_cleaned_loaded_and_summarised(spark, run, tmp_path, capsys):
+    headers = {name: ",".join(StructType.fromDDL(ddl).names) for name, ddl in SCHEMAS.items()}
+    (tmp_path / "ship.csv").write_text(f"{headers['passengers']}\n1,,,,,61,,,5,S\n2,,,,,61,,,0,S\n")
+    run("clean-passengers --csv @/ship.csv --output @/clean")
+    assert [row["age_group"] for row in read_parts(tmp_path / "clean")] == ["Senior"]
+
+    (tmp_path / "people.csv").write_text(f"{headers['people']}\n1,Ada,,,,,1990-02-28,,,\n")
+    run("load-people --csv @/people.csv --database registry --location @/registry")
+    assert "Ada" in capsys.readouterr().out
+    assert_rows(spark.table("registry.people").select("date_of_birth"), [(date(1990, 2, 28),)])
+
+    (tmp_path / "users.json").write_text('[{"id": 1, "name": "Ada", "phone": "0"}]')
+    run("summarise-users --users @/users.json --output @/users")
+    assert_rows(spark.read.text(f"{tmp_path}/users"), [('{"id":1,"name":"Ada","email":null}',)])
+
+
 def test_csv_is_queried_and_logs_are_searched(spark, run, tmp_path, capsys):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/ages.csv").write_text("name,age\nAda,30\nBo,12\n")

@@ -134,6 +134,17 @@ def test_box_figures_match_numpy_also_for_a_null_group(frame, draw):
     assert_rows(boxes, expected)
 
 
+def test_quantiles_are_exact_when_most_slices_are_dropped(frame, draw, monkeypatch):
+    monkeypatch.setattr(ordering, "_SLICE_SIZE_LOG2", 1)
+    groups = {size: [float(draw.randrange(size)) for _ in range(size)] for size in range(1, 60)}
+    rows = frame([(size, v) for size in groups for v in groups[size]], "size int, value double")
+    counts = ordering.cumulative_counts(rows, ["size"], "value", around=distributions.QUARTILES)
+    assert counts.count() < rows.distinct().count() / 2
+    quartiles = [distributions.linear_quantile("value", q) for q in distributions.QUARTILES]
+    expected = [(size, *np.quantile(groups[size], [0.25, 0.5, 0.75]).tolist()) for size in groups]
+    assert_rows(counts.groupBy("size").agg(*quartiles), expected)
+
+
 def test_histogram_edges_are_judged_exactly(frame):
     amounts = frame([(Decimal(n) / 10,) for n in (0, 1, 2, 3)], "amount decimal(18,2)")
     expected = [(1, 0.0, 0.1, 1), (2, 0.1, 0.2, 1), (3, 0.2, 0.3, 2)]

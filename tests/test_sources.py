@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
@@ -135,6 +136,20 @@ def test_a_load_that_stopped_before_its_marker_is_never_read(spark, frame, tmp_p
     assert_rows(table.history(), [(2, 0)])
 
 
+def test_a_load_that_another_writer_overtakes_is_refused(spark, frame, tmp_path, monkeypatch):
+    slow, fast = (AppendTable(spark, str(tmp_path), "id int") for _ in range(2))
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        fast.append(frame([(2,)], "id int"))
+        writer.parquet(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.append(frame([(1,)], "id int"))
+    assert_rows(slow.read(), [(2,)])
+
+
 def test_appending_unseen_rows_reads_only_their_days(spark, frame, tmp_path):
     columns = "id int, day date"
     table = AppendTable(spark, str(tmp_path), columns, F.col("day"))
@@ -197,6 +212,18 @@ def test_a_database_query_is_fetched_in_ranges(spark, frame):
     assert_rows(fetched, rows)
 
 
+def test_a_database_load_with_rows_committed_twice_is_redone(spark, frame, monkeypatch):
+    def commit_twice(writer, mode):
+        monkeypatch.undo()
+        writer.save(mode=mode)
+        writer.save(mode="append")
+
+    database = Database.embedded(spark)
+    monkeypatch.setattr(DataFrameWriter, "save", commit_twice)
+    database.replace_table(frame([(1,), (2,)], "id int"), "ids")
+    assert_rows(database.read_query(spark, "SELECT * FROM ids"), [(1,), (2,)])
+
+
 def test_compression_settings_shrink_a_regular_series(spark, tmp_path):
     start = datetime(2024, 1, 1)
     report = compare_compression(time_spine(spark, 100_000, start), "id", "ts", str(tmp_path))
@@ -207,6 +234,9 @@ def test_compression_settings_shrink_a_regular_series(spark, tmp_path):
         assert row[1:4] == (100_000, start, start + timedelta(seconds=99_999))
         assert row.bytes_on_disk == sum(part.stat().st_size for part in parts)
         assert pq.read_table(parts)["id"].to_pylist() == list(range(100_000))
+        times = [pq.read_metadata(part).row_group(0).column(1) for part in parts]
+        as_differences = {"DELTA_BINARY_PACKED" in column.encodings for column in times}
+        assert as_differences == {row.table_name == "dt_doubledelta"}
 
 
 def test_calls_keep_to_the_rate_and_failures_become_rows(spark):
