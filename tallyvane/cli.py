@@ -77,17 +77,18 @@ def _city_list(spark: SparkSession, options: Namespace) -> None:
 def _poll(spark: SparkSession, options: Namespace) -> None:
     """Look up every listed city once; optionally store or publish the observations."""
     key = os.environ.get(API_KEY_VARIABLE)
-    answers = places.poll_cities(
+    answers = places.response_table(spark, f"{options.output}/responses")
+    places.poll_cities(
         places.read_city_list(spark, options.cities),
         HttpFetcher(options.url, {options.key_parameter: key} if key else {}),
-        f"{options.output}/responses",
+        answers.path,
         calls_per_second=options.calls_per_second,
     )
     if options.store:
-        etl.run_etl(answers, options.store)
+        answers.hand_over("store", lambda new: etl.run_etl(new, options.store))
     if options.channel:
-        rejected = f"{options.output}/rejected_responses"
-        publish_responses(answers, channel_at(options.channel), rejected)
+        channel, rejected = channel_at(options.channel), f"{options.output}/rejected_responses"
+        answers.hand_over("channel", lambda new: publish_responses(new, channel, rejected))
 
 
 def _etl(spark: SparkSession, options: Namespace) -> None:

@@ -84,11 +84,6 @@ def has_key(text: Column, key: str) -> Column:
     return parse_struct(text, StructType().add(key, VariantType()))[key].isNotNull()
 
 
-def value_as_text(text: Column, key: str) -> Column:
-    """A top-level value: a string without its quotes, anything else as JSON text."""
-    return F.get_json_object(text, f"$['{key}']")
-
-
 def _parse_pair(first: Column, second: Column, element: DataType) -> Column:
     """``[first, second]`` as an array; null rather than a partial result if anything is amiss."""
     parsed = F.from_json(

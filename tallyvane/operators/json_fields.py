@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvane.functions.json_values import (
+    has_key,
     parse_struct,
     parse_variant,
     resembles_json_value,
@@ -41,6 +42,30 @@ def with_json_fields(rows: DataFrame, column: str, schema: Sequence[JsonField])
     Every text is parsed against the schema. Only one that does not plainly fit is parsed again as
     a variant, which can tell each value's own type but is several times slower.
     """
+    parsed, variant, fields = _parsing_steps(column, tuple(schema))
+    # A filter cannot be pushed below a generator. Without `inline`, Catalyst would copy the
+    # parsing into each later predicate on a field, and parse every text many times.
+    return (
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_variant", variant)
+        .withColumn("_fields", fields)
+        .select(*rows.columns, F.inline(F.array("_fields")))
+    )
+
+
+def rows_with_key(rows: DataFrame, column: str, key: str, name: str) -> DataFrame:
+    """The rows whose text is a JSON object with the top-level ``key``, even one that holds null.
+
+    Its value is added as ``name``: a string without its quotes, anything else as JSON text.
+    """
+    parsed = parse_struct(F.col(column), StructType().add(key, "string"))
+    valued = rows.withColumn(name, F.explode(F.array(parsed[key])))
+    return valued.where(F.col(name).isNotNull() | has_key(F.col(column), key))
+
+
+@cache
+def _parsing_steps(column: str, schema: tuple[JsonField, ...]) -> tuple[Column, Column, Column]:
+    """Expressions for ``_parsed``, ``_variant`` and ``_fields``; too large to rebuild per batch."""
     parsed, variant, text = F.col("_parsed"), F.col("_variant"), F.col(column)
     doubts = [resembles_json_value(_at(parsed, f)) for f in schema if f.data_type == "string"]
     fitting = [_at(parsed, field).alias(field.name) for field in schema]
@@ -48,13 +73,10 @@ def with_json_fields(rows: DataFrame, column: str, schema: Sequence[JsonField])
     fields = F.when(
         variant.isNull(), F.struct(parsed.isNotNull().alias("is_object"), *fitting)
     ).otherwise(F.struct(F.lit(True).alias("is_object"), *checked))
-    # A filter cannot be pushed below a generator. Without `inline`, Catalyst would copy the
-    # parsing into each later predicate on a field, and parse every text many times.
     return (
-        rows.withColumn("_parsed", parse_struct(text, StructType.fromDDL(_nested_type(schema))))
-        .withColumn("_variant", F.when(reduce(or_, doubts, parsed.isNull()), parse_variant(text)))
-        .withColumn("_fields", fields)
-        .select(*rows.columns, F.inline(F.array("_fields")))
+        parse_struct(text, StructType.fromDDL(_nested_type(schema))),
+        F.when(reduce(or_, doubts, parsed.isNull()), parse_variant(text)),
+        fields,
     )
 
 

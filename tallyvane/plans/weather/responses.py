@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.functions.json_values import has_key, value_as_text
 from tallyvane.functions.numbers import kelvin_to_celsius
 from tallyvane.functions.times import wall_clock
-from tallyvane.operators.json_fields import JsonField, with_json_fields
+from tallyvane.operators.json_fields import JsonField, rows_with_key, with_json_fields
 from tallyvane.operators.skew import use_all_cores
 from tallyvane.scratch import materialize, scratch_path
 from tallyvane.session import side_by_side
@@ -129,6 +128,5 @@ def weather_lookup_quality_check(spark: SparkSession, data_dir: str) -> DataFram
 def response_json_field(spark: SparkSession, data_dir: str, key: str = "visibility") -> DataFrame:
     """The answers that have a top-level key outside the declared schema, with its value as text."""
     responses = use_all_cores(read_table(spark, data_dir, "weather_responses"))
-    return responses.where(has_key(F.col("body"), key)).select(
-        "request_id", "city", value_as_text(F.col("body"), key).alias(key)
-    )
+    found = rows_with_key(responses, "body", key, "_value")
+    return found.select("request_id", "city", F.col("_value").alias(key))

@@ -5,7 +5,7 @@ A load is written to ``<table>/load_version=<n>/attempt=<id>/`` and counts once
 up, and nothing is ever overwritten. Each table expects one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -125,6 +125,18 @@ class AppendTable(_VersionedTable):
         prune = self.day is not None and self._loads()
         return unseen_rows(self.read(days=self.days_of(rows) if prune else None), rows, keys)
 
+    def hand_over(self, reader: str, use: Callable[[DataFrame], object]) -> None:
+        """Call ``use`` with the loads that the named reader has not finished with yet.
+
+        They count as handed over once it returns, so after a stop it is offered them again.
+        """
+        progress = f"{self.path}/_readers/{reader}"
+        reached = max(map(int, folders.names_in(self.spark, progress)), default=None)
+        available = self.latest_version()
+        if reached != available:
+            use(self.read(as_of=available, after=reached))
+            folders.make_marker(self.spark, f"{progress}/{available}")
+
     def next_id(self, column: str) -> int:
         """One more than the greatest id, or 1. Ids only grow, so older loads are not read."""
         for _, load in sorted(self._loads().items(), reverse=True):

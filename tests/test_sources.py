@@ -150,6 +150,18 @@ def test_a_load_that_another_writer_overtakes_is_refused(spark, frame, tmp_path,
     assert_rows(slow.read(), [(2,)])
 
 
+def test_loads_are_offered_to_a_reader_until_it_has_finished_with_them(spark, frame, tmp_path):
+    table, taken = AppendTable(spark, str(tmp_path), "id int"), []
+    table.append(frame([(1,)], "id int"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.hand_over("copier", lambda rows: failing(rows).collect())
+    for added in (2, 3):
+        table.append(frame([(added,)], "id int"))
+        for _ in range(2):
+            table.hand_over("copier", lambda rows: taken.append(sorted(as_tuples(rows))))
+    assert taken == [[(1,), (2,)], [(3,)]]
+
+
 def test_appending_unseen_rows_reads_only_their_days(spark, frame, tmp_path):
     columns = "id int, day date"
     table = AppendTable(spark, str(tmp_path), columns, F.col("day"))
