@@ -7,11 +7,12 @@ ranges overlap nothing.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvane.functions.times import parse_date
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.reshaping import expand_range
+from tallyvane.operators.skew import lookup_join, summary_join
 
 # Cell widths, in days, of the calendar grids that ranges are filed under.
 _GRID_WIDTHS = (8, 64, 512)
@@ -19,6 +20,9 @@ _GRID_WIDTHS = (8, 64, 512)
 # The grid with a single cell, for ranges that are longer still or have no end.
 _WHOLE_CALENDAR = 0
 
+# A day number after every date, at which ranges without an end are taken to end.
+_NEVER = 2**31 - 1
+
 _RANGE_TEXT = r"\A([\[(])\s*([0-9-]+)\s*,\s*([0-9-]*)\s*([\])])\z"
 
 
@@ -54,7 +58,7 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], row_id: str) -> Da
     number of overlaps rather than the square of a key's rows.
     """
     start, end = F.col("from_date"), F.col("to_date")
-    usable = ranges.where(start.isNotNull() & (end.isNull() | (start < end)))
+    usable = _non_empty(ranges)
     length = F.datediff(end, start)
     finest = F.coalesce(
         *(F.when(length <= width, width) for width in _GRID_WIDTHS), F.lit(_WHOLE_CALENDAR)
@@ -89,6 +93,58 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], row_id: str) -> Da
     )
 
 
+def overlap_counts(ranges: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """For each non-empty range, its number of ``overlaps`` with others of equal keys.
+
+    That is the ranges that start before it ends, less those that have ended when it starts, less
+    itself. No pairs are formed, so the work is linear however many ranges overlap.
+    """
+    bounds = _bounds(ranges, [*keys, row_id])
+    totals = _running_totals(bounds, keys)
+    share = F.when(F.col("is_end") == 1, F.col("started_before")).otherwise(-F.col("ended"))
+    counted = summary_join(bounds, totals, [*keys, "day"])
+    return counted.groupBy(*keys, row_id).agg((F.sum(share) - 1).alias("overlaps"))
+
+
+def daily_coverage(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many ``ranges`` of each key hold each ``date``, from its first bound to its last."""
+    totals = _running_totals(_bounds(ranges, keys).where(F.col("day") != _NEVER), keys)
+    next_change = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    steady = totals.withColumn("last_day", F.coalesce(next_change - 1, "day"))
+    return expand_range(steady, F.col("day"), F.col("last_day"), "step").select(
+        *keys,
+        F.date_from_unix_date("step").alias("date"),
+        (F.col("started") - F.col("ended")).alias("ranges"),
+    )
+
+
+def _non_empty(ranges: DataFrame) -> DataFrame:
+    start, end = F.col("from_date"), F.col("to_date")
+    return ranges.where(start.isNotNull() & (end.isNull() | (start < end)))
+
+
+def _bounds(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Two rows per non-empty range: the ``day`` number of its start, and that of its end."""
+    days = F.array(F.unix_date("from_date"), F.coalesce(F.unix_date("to_date"), F.lit(_NEVER)))
+    return _non_empty(ranges).select(*columns, F.posexplode(days).alias("is_end", "day"))
+
+
+def _running_totals(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Starts and ends up to each day. A key's window holds at most one row per calendar day."""
+    days = bounds.groupBy(*keys, "day").agg(
+        F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends")
+    )
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    started = F.sum("starts").over(so_far)
+    return days.select(
+        *keys,
+        "day",
+        started.alias("started"),
+        (started - F.col("starts")).alias("started_before"),
+        F.sum("ends").over(so_far).alias("ended"),
+    )
+
+
 def _cell(day: Column) -> Column:
     grid = F.col("_grid")
     return F.when(grid == _WHOLE_CALENDAR, 0).otherwise(F.floor(F.unix_date(day) / grid))

@@ -53,6 +53,7 @@ def cumulative_counts(
     ``group_rows`` all that have a value. If only the values ``around`` some quantiles are needed,
     the slices that hold none of them are dropped before they are shuffled again.
     """
+    # Groups may interleave within a partition: sorting by the value alone is much cheaper.
     in_order = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.times import month_label, month_start, weekday_name, weekday_number
-from tallyvane.operators.date_ranges import overlapping, overlapping_pairs
+from tallyvane.operators import date_ranges
 from tallyvane.operators.reshaping import reshape_matrix
+from tallyvane.plans.rentals.star import RentalStar
 from tallyvane.sources.tables import read_table
 
 
@@ -49,15 +50,29 @@ def rental_period_overlaps(
     end: date = date(2025, 8, 24),
 ) -> DataFrame:
     """The loans that were out on any day of ``[start, end)``."""
-    return overlapping(_loan_periods(spark, data_dir).drop("inventory_id"), start, end)
+    return date_ranges.overlapping(_loan_periods(spark, data_dir).drop("inventory_id"), start, end)
 
 
 def double_booked_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of loans that had the same copy out on the same day, with the days they share."""
-    pairs = overlapping_pairs(_loan_periods(spark, data_dir), ["inventory_id"], "rental_id")
+    loans = _loan_periods(spark, data_dir)
+    pairs = date_ranges.overlapping_pairs(loans, ["inventory_id"], "rental_id")
     return pairs.withColumnsRenamed({"id_a": "rental_a", "id_b": "rental_b"})
 
 
+def double_booked_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan that overlaps others of its copy, with their number instead of a row for each."""
+    loans = _loan_periods(spark, data_dir)
+    counts = date_ranges.overlap_counts(loans, ["inventory_id"], "rental_id")
+    return counts.where(F.col("overlaps") > 0)
+
+
+def store_loans_out_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans of each store's copies were open at the end of each day, to plan stock."""
+    loans = RentalStar.read(spark, data_dir).with_copy(_loan_periods(spark, data_dir), "store_id")
+    return date_ranges.daily_coverage(loans, ["store_id"]).withColumnRenamed("ranges", "loans_out")
+
+
 def _count_by(spark: SparkSession, data_dir: str, **keys: Column) -> DataFrame:
     named = [key.alias(name) for name, key in keys.items()]
     return read_table(spark, data_dir, "rentals").groupBy(*named).agg(F.count("*").alias("rentals"))

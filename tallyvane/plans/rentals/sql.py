@@ -198,6 +198,28 @@ FROM rentals a JOIN rentals b ON a.inventory_id = b.inventory_id AND a.rental_id
 WHERE overlap_to IS NULL OR overlap_from < overlap_to
 """
 
+OVERLAPS_PER_LOAN = f"""
+SELECT inventory_id, rental_id, count(*) AS "overlaps"
+FROM (SELECT inventory_id, unnest([rental_a, rental_b]) AS rental_id FROM ({DOUBLE_BOOKINGS}))
+GROUP BY ALL
+"""
+
+LOANS_OUT_PER_STORE_AND_DAY = """
+WITH loans AS (
+    SELECT store_id, rental_date::DATE AS from_date, return_date::DATE AS to_date
+    FROM rentals JOIN inventory USING (inventory_id) WHERE to_date IS NULL OR from_date < to_date),
+spans AS (
+    SELECT store_id, min(from_date) AS first_day, max(coalesce(to_date, from_date)) AS last_day
+    FROM loans GROUP BY store_id),
+grid AS (
+    SELECT store_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date
+    FROM spans)
+SELECT grid.*, count(from_date) AS loans_out
+FROM grid LEFT JOIN loans ON loans.store_id = grid.store_id
+    AND from_date <= date AND date < coalesce(to_date, 'infinity')
+GROUP BY ALL
+"""
+
 PAYMENT_HISTOGRAM = """
 WITH ends AS (
     SELECT CASE WHEN min(amount) = max(amount) THEN 0.5 ELSE 0 END AS pad,

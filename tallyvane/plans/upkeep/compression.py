@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from tallyvane.functions.numbers import readable_size
 from tallyvane.operators.ordering import sort_evenly
 from tallyvane.scratch import cached, scratch_path
+from tallyvane.session import session_settings
 from tallyvane.sources.parquet_files import COMPRESSION, dataset_sizes, write_compressed
 from tallyvane.sources.tables import read_table
 
+# Lets small partitions of the cached sort merge. In tiny files, footers would outweigh the data.
+_FEW_FILES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def compare_compression(rows: DataFrame, order: str, time: str, output_dir: str) -> DataFrame:
     """Store ``rows``, sorted by ``order``, under every setting; list the tables, smallest first.
 
     The row count and the range of the ``time`` column are read back from each table.
     """
+    spark = rows.sparkSession
     paths = {setting: f"{output_dir}/dt_{setting}" for setting in COMPRESSION}
     # Sorting once gives every table the same files, so sizes differ by compression alone.
-    with cached(sort_evenly(rows, order)) as in_order:
+    with session_settings(spark, _FEW_FILES), cached(sort_evenly(rows, order)) as in_order:
         tables = write_compressed(in_order, paths)
     contents = [
         stored.agg(
@@ -32,7 +37,7 @@ def compare_compression(rows: DataFrame, order: str, time: str, output_dir: str)
     ]
     return (
         reduce(DataFrame.union, contents)
-        .join(dataset_sizes(rows.sparkSession, list(paths.values())), "table_name")
+        .join(dataset_sizes(spark, list(paths.values())), "table_name")
         .withColumn("size_on_disk", readable_size(F.col("bytes_on_disk")))
         .orderBy("bytes_on_disk", "table_name")
     )

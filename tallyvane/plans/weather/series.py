@@ -64,6 +64,28 @@ def city_outages(spark: SparkSession, data_dir: str, min_hours: int = 6) -> Data
     ).where(F.col("silent_hours") >= min_hours)
 
 
+def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_readings: int = 6) -> DataFrame:
+    """Runs of local days on which a city reported one and the same temperature throughout.
+
+    A stuck sensor has no spread, so the z-score reports cannot see it.
+    """
+    measured = read_table(spark, data_dir, "weather_readings").where(F.col("temp").isNotNull())
+    flat_days = summarise_days(measured, ["city"]).where(F.col("max_temp") == F.col("min_temp"))
+    # Along consecutive days the date and its position grow together, so their difference is fixed.
+    position = F.row_number().over(Window.partitionBy("city", "max_temp").orderBy("date"))
+    return (
+        flat_days.withColumn("spell", F.unix_date("date") - position)
+        .groupBy("city", F.col("max_temp").alias("temp"), "spell")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("observations").alias("readings"),
+        )
+        .where(F.col("readings") >= min_readings)
+        .drop("spell")
+    )
+
+
 def _observed_hours(readings: DataFrame) -> DataFrame:
     """The hours, counted from the epoch, in which a city has readings, each with its successor."""
     hour = F.floor(F.unix_seconds("utc_timestamp") / _SECONDS_PER_HOUR)

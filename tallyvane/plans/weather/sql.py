@@ -293,6 +293,21 @@ SELECT city, to_timestamp((seen + 1) * 3600) AS silent_from,
 FROM resumed WHERE silent_hours >= 6
 """
 
+STUCK_SENSOR_SPELLS = """
+WITH flat AS (
+    SELECT city, local_timestamp::DATE AS date, min(temp) AS "temp", count(temp) AS readings
+    FROM weather_readings GROUP BY 1, 2 HAVING count(DISTINCT weather_readings.temp) = 1),
+marked AS (
+    SELECT *, lag((date + 1, temp)) OVER (PARTITION BY city ORDER BY date)
+        IS DISTINCT FROM (date, temp) AS opens
+    FROM flat),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY city ORDER BY date) AS spell FROM marked)
+SELECT city, temp, min(date) AS first_date, max(date) AS last_date,
+    sum(readings)::BIGINT AS readings
+FROM numbered GROUP BY city, temp, spell HAVING sum(numbered.readings) >= 6
+"""
+
 PLACE_WEATHER = """
 WITH sites AS (
     SELECT DISTINCT place_id, name AS city, coord.lat AS lat, coord.lon AS lon FROM places),

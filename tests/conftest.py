@@ -17,7 +17,7 @@ CLUSTER_LIKE = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "tests",
         # A second attempt per task lets tests make the first one fail.
@@ -25,12 +25,16 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # On inputs this small, the JVM's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.error import HTTPError
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -276,10 +277,11 @@ def test_the_http_fetcher_returns_refusals_as_answers(monkeypatch):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     saved = scratch.materialize(spark.range(3), "numbers")
     assert saved.count() == 3
-    assert all(Path(shared or "/").name in path for path in saved.inputFiles())
+    files = [Path(urlparse(path).path) for path in saved.inputFiles()]
+    assert files and all(file.is_relative_to(urlparse(shared).path) for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
