@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvane.operators.keyed import all_present
 from tallyvane.operators.ordering import sort_evenly
-from tallyvane.scratch import scratch_path
+from tallyvane.scratch import materialize, scratch_path
 from tallyvane.sources.csv_files import read_csv
 from tallyvane.sources.parquet_files import write_parquet
 from tallyvane.sources.tables import SCHEMAS, read_table
@@ -36,7 +36,9 @@ def clean_passenger_file(
 ) -> DataFrame:
     """Clean a passenger CSV, write it as Parquet sorted by fare, and return it as read back."""
     passengers = read_csv(spark, csv_path, SCHEMAS["passengers"], one_line_rows=one_line_rows)
-    return write_parquet(sort_evenly(clean(passengers), "fare", "passenger_id"), output_path)
+    # A sort samples its input first, which would otherwise parse the CSV a second time.
+    cleaned = materialize(clean(passengers), "clean-passengers")
+    return write_parquet(sort_evenly(cleaned, "fare", "passenger_id"), output_path)
 
 
 def high_fare_passengers(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyvane.operators.periods import split_at
 from tallyvane.plans.weather.responses import is_usable, screen_once
-from tallyvane.plans.weather.rollups import DAY_KEY, DAY_MEASURES
 from tallyvane.plans.weather.store import WeatherStore
 from tallyvane.scratch import scratch_path
 from tallyvane.sources import folders
@@ -57,11 +56,11 @@ def run_and_publish(
             observations = write_parquet(store.ingest(screened), f"{publish_dir}/observations")
         with _stage("daily_rollup", statuses):
             store.roll_up_days()
-            newest_first = _daily_rows(store).orderBy("city", F.desc("date"))
+            newest_first = store.daily_rows().orderBy("city", F.desc("date"))
             daily = write_parquet(newest_first, f"{publish_dir}/daily")
         with _stage("city_rollup", statuses):
             store.roll_up_cities(stamp=clock)
-            cities = write_parquet(store.cities.read().orderBy("city"), f"{publish_dir}/cities")
+            cities = write_parquet(store.city_rows().orderBy("city"), f"{publish_dir}/cities")
     finally:
         rows = [
             one_row(spark, {"executed_at": clock, "stage": stage, "status": status})
@@ -79,7 +78,7 @@ def weather_etl(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Run the job on all responses and return the stored city table."""
     responses = read_table(spark, data_dir, "weather_responses")
     store = run_etl(responses, output_dir or scratch_path(spark, "weather"))
-    return store.cities.read().drop("last_updated")
+    return store.city_rows().drop("last_updated")
 
 
 def weather_etl_scheduled_runs(
@@ -95,7 +94,7 @@ def weather_etl_scheduled_runs(
     responses = read_table(spark, data_dir, "weather_responses")
     for batch in split_at(responses, "requested_at", run_starts):
         run_etl(batch, store.root)
-    return _daily_rows(store)
+    return store.daily_rows()
 
 
 def weather_etl_run_summary(
@@ -117,10 +116,6 @@ def weather_insert_new_readings(
     return store.ingest(screen_once(read_table(spark, data_dir, "weather_responses")))
 
 
-def _daily_rows(store: WeatherStore) -> DataFrame:
-    return store.daily.read().select(*DAY_KEY, *DAY_MEASURES, "country")
-
-
 def _summarise(screened: DataFrame, clock: datetime, **published: DataFrame) -> DataFrame:
     lookups = screened.agg(
         F.count_if(is_usable()).alias("successful_fetches"),

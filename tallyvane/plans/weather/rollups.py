@@ -1,7 +1,7 @@
 """Observations rolled up per city and local day, and days rolled up per city.
 
 A *day summary* keeps humidity as a total and a count, so two summaries of one day can be merged
-exactly without going back to the observations.
+exactly without going back to the observations. *City totals* do the same for a city's days.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,9 @@ DAY_SUMMARY_COLUMNS = f"""
     {DAILY_COLUMNS}, observations bigint, humidity_total bigint, humidity_count bigint"""
 CITY_COLUMNS = """
     city string, avg_max_temp double, avg_min_temp double, avg_humidity double, country string"""
+CITY_TOTALS_TYPE = """struct<
+    country: string, max_temp_sum: double, min_temp_sum: double, avg_humidity_sum: double,
+    max_temp_days: bigint, min_temp_days: bigint, avg_humidity_days: bigint>"""
 
 
 def local_date() -> Column:
@@ -66,3 +69,25 @@ def means_over_days() -> list[Column]:
 def city_rollup(daily: DataFrame) -> DataFrame:
     """Each city's typical high, low and humidity, and its country."""
     return daily.groupBy("city").agg(*means_over_days(), F.max("country").alias("country"))
+
+
+def revise_cities(cities: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """The :func:`city_rollup`, with its ``totals``, after some daily rows gave way to others.
+
+    ``cities`` holds the earlier totals, so the days that did not change are not needed.
+    """
+    parts = cities.select("city", "totals.*")
+    parts = parts.unionByName(_as_totals(withdrawn, -1)).unionByName(_as_totals(added, 1))
+    country = F.max("country").alias("country")
+    sums = [F.sum(name).alias(name) for name in parts.drop("city", "country").columns]
+    means = [
+        F.try_divide(F.sum(f"{daily}_sum"), F.sum(f"{daily}_days")).alias(mean)
+        for daily, mean in zip(DAY_MEASURES, CITY_MEASURES)
+    ]
+    return parts.groupBy("city").agg(*means, country, F.struct(country, *sums).alias("totals"))
+
+
+def _as_totals(daily: DataFrame, sign: int) -> DataFrame:
+    sums = [(F.col(name) * sign).alias(f"{name}_sum") for name in DAY_MEASURES]
+    days = [F.when(F.col(name).isNotNull(), sign).alias(f"{name}_days") for name in DAY_MEASURES]
+    return daily.select("city", "country", *sums, *days)

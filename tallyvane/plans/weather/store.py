@@ -27,6 +27,7 @@ OBSERVATION_KEY = ("city", "utc_timestamp", "local_timestamp")
 _QUARANTINE_COLUMNS = """
     request_id bigint, requested_at timestamp, city string, reason string, field string,
     body string"""
+_CITY_COLUMNS = f"{rollups.CITY_COLUMNS}, last_updated timestamp, totals {rollups.CITY_TOTALS_TYPE}"
 
 
 def daily_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -63,9 +64,15 @@ class WeatherStore:
             spark, f"{root}/quarantine", _QUARANTINE_COLUMNS, utc_date(F.col("requested_at"))
         )
         self.daily = daily_table(spark, f"{root}/daily")
-        self.cities = SnapshotTable(
-            spark, f"{root}/cities", f"{rollups.CITY_COLUMNS}, last_updated timestamp"
-        )
+        self.cities = SnapshotTable(spark, f"{root}/cities", _CITY_COLUMNS)
+
+    def daily_rows(self) -> DataFrame:
+        """The daily table without the totals that revisions need."""
+        return self.daily.read().select(*rollups.DAY_KEY, *rollups.DAY_MEASURES, "country")
+
+    def city_rows(self) -> DataFrame:
+        """The city table without the totals that revisions need."""
+        return self.cities.read().drop("totals")
 
     def create_tables(self) -> None:
         """Create whichever tables are absent."""
@@ -96,19 +103,19 @@ class WeatherStore:
         catch_up_days(self.daily, self.observations)
 
     def roll_up_cities(self, stamp: datetime | None = None) -> None:
-        """Bring the city table up to date with the daily table.
+        """Bring the city table up to date, reading only the daily table's changed dates.
 
         A known city only has its three means updated. With a ``stamp`` its whole row is replaced
         instead, and ``last_updated`` is set to the stamp.
         """
-        available = self.daily.latest_version()
-        if self.cities.latest_version() == available:
+        reached, available = self.cities.latest_version(), self.daily.latest_version()
+        if reached == available:
             return
-        current = rollups.city_rollup(self.daily.read()).withColumn(
-            "last_updated", F.lit(stamp).cast("timestamp")
-        )
-        update = rollups.CITY_MEASURES if stamp is None else None
-        self.cities.replace(upsert(self.cities.read(), current, ["city"], update), available)
+        stored = self.cities.read()
+        revised = rollups.revise_cities(stored, *self.daily.changes(after=reached))
+        stamped = revised.withColumn("last_updated", F.lit(stamp).cast("timestamp"))
+        update = [*rollups.CITY_MEASURES, "totals"] if stamp is None else None
+        self.cities.replace(upsert(stored, stamped, ["city"], update), available)
 
     def _append_observations(self, usable: DataFrame) -> None:
         firsts = first_per_key(usable, OBSERVATION_KEY, ARRIVAL_ORDER)

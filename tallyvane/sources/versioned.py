@@ -5,6 +5,7 @@ A load is written to ``<table>/load_version=<n>/attempt=<id>/`` and counts once
 up, and nothing is ever overwritten. Each table expects one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -202,15 +203,25 @@ class SnapshotTable(_VersionedTable):
         wanted = [folder for day, folder in current.items() if days is None or day in days]
         return self._scan(wanted).drop("load_version")
 
+    def changes(self, after: int | None) -> tuple[DataFrame, DataFrame]:
+        """The partitions that have been replaced since a version: their rows then, and now."""
+        then = set() if after is None else set(dict(self._parts(after)).values())
+        now = set(dict(self._parts()).values())
+        old, new = (self._scan(part).drop("load_version") for part in (then - now, now - then))
+        return old, new
+
     def superseded_folders(self) -> list[str]:
-        """Folders that later loads have replaced, for a retention policy to clear."""
+        """Folders that later loads have replaced, for a retention policy to clear.
+
+        :meth:`changes` reads them, so clear them only once derived tables have caught up.
+        """
         parts = self._parts()
         current = set(dict(parts).values())
         return [folder for _, folder in parts if folder not in current]
 
-    def _parts(self) -> list[tuple[str | None, str]]:
-        """Every stored (partition, folder), oldest first."""
-        loads = [load for _, load in sorted(self._loads().items())]
+    def _parts(self, as_of: float = math.inf) -> list[tuple[str | None, str]]:
+        """Every stored (partition, folder) up to a version, oldest first."""
+        loads = [load for version, load in sorted(self._loads().items()) if version <= as_of]
         if self.day is None:
             return [(None, load) for load in loads]
         return [part for load in loads for part in self._day_folders(load).items()]

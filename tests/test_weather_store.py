@@ -38,7 +38,7 @@ def stop(*_, **__):
 
 def test_days_weigh_the_same_and_a_rerun_changes_nothing(first_batch, tmp_path):
     store = etl.run_etl(first_batch, str(tmp_path))
-    assert_rows(store.cities.read(), [("Alba", 35.0, 25.0, 30.0, "IN", None)])
+    assert_rows(store.city_rows(), [("Alba", 35.0, 25.0, 30.0, "IN", None)])
     assert_rows(store.quarantine.read().select("request_id", "reason"), [(6, "malformed")])
     written = files_below(tmp_path)
     etl.run_etl(first_batch, str(tmp_path))
@@ -55,7 +55,7 @@ def test_a_run_stopped_between_stages_is_finished_by_its_retry(
     store = etl.run_etl(first_batch, str(tmp_path))
     assert_rows(store.observations.read().select("reading_id"), [(1,), (2,), (3,), (4,)])
     assert_rows(store.daily.read().select("observations"), [(3,), (1,)])
-    assert_rows(store.cities.read(), [("Alba", 35.0, 25.0, 30.0, "IN", None)])
+    assert_rows(store.city_rows(), [("Alba", 35.0, 25.0, 30.0, "IN", None)])
     assert store.quarantine.read().count() == 1
 
 
@@ -66,8 +66,29 @@ def test_a_late_observation_revises_its_day_alone(answers, first_batch, tmp_path
     days = store.daily.read().select("date", *rollups.DAY_MEASURES, "country")
     revised = (date(2025, 4, 14), 30.0, 0.0, 20.0, "NP")
     assert_rows(days, [revised, (date(2025, 4, 15), 40.0, 40.0, 50.0, "IN")])
+    assert [part.count() for part in store.daily.changes(after=0)] == [1, 1]
     assert [folder[-10:] for folder in store.daily.superseded_folders()] == ["2025-04-14"]
-    assert_rows(store.cities.read(), [("Alba", 35.0, 20.0, 35.0, "IN", None)])
+    assert_rows(store.city_rows(), [("Alba", 35.0, 20.0, 35.0, "IN", None)])
+
+
+def test_cities_revised_run_by_run_equal_a_rollup_of_all_days(spark, awkward_dir, tmp_path):
+    daily = etl.weather_etl_scheduled_runs(spark, awkward_dir, str(tmp_path))
+    means = ["city", *rollups.CITY_MEASURES]
+    revised = WeatherStore(spark, str(tmp_path)).city_rows().select(means)
+    assert_rows(revised, as_tuples(rollups.city_rollup(daily).select(means)))
+
+
+def test_the_city_table_catches_up_with_several_missed_runs(answers, tmp_path, monkeypatch):
+    def batch(n, country):
+        return answers(response(n, body(10.0 * n, 10 * n, NOON + timedelta(minutes=n), country)))
+
+    etl.run_etl(batch(1, "IN"), str(tmp_path))
+    with monkeypatch.context() as patched:
+        patched.setattr(WeatherStore, "roll_up_cities", lambda _: None)
+        etl.run_etl(batch(2, "NP"), str(tmp_path))
+        store = etl.run_etl(batch(3, "BD"), str(tmp_path))
+    store.roll_up_cities(stamp=NOON)
+    assert_rows(store.city_rows(), [("Alba", 30.0, 10.0, 20.0, "NP", NOON)])
 
 
 def test_a_published_run_is_sorted_stamped_and_never_overwritten(answers, first_batch, tmp_path):
@@ -159,4 +180,4 @@ def test_a_poll_stores_every_outcome_and_feeds_the_batch_job(frame, tmp_path):
         outcomes = sorted(as_tuples(polled.select("request_id", "http_status", "error")))
         expected = [(200, None), (None, "TimeoutError"), (None, "NoCoordinates")]
         assert outcomes == [(first_id + n, *outcome) for n, outcome in enumerate(expected)]
-    assert_rows(etl.run_etl(polled, f"{tmp_path}/store").cities.read().select("city"), [("Alba",)])
+    assert_rows(etl.run_etl(polled, f"{tmp_path}/store").city_rows().select("city"), [("Alba",)])
