@@ -5,6 +5,7 @@ name at it, so readers never see half a table, a failed write leaves the old cop
 table can be rebuilt from its own rows. Folders of earlier copies are left where they are.
 """
 
+import atexit
 from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,9 +19,12 @@ from tallyvane.sources import folders
 def ensure_database(
     spark: SparkSession, name: str | None = None, location: str | None = None
 ) -> str:
-    """Create a database if it is absent. Without a name, make a new one in scratch space."""
+    """Create a database if it is absent, and return its name.
+
+    Without a name, make a new one in scratch space that lasts as long as the application.
+    """
     if name is None:
-        name, location = f"scratch_{uuid4().hex}", scratch_path(spark, "database")
+        return _scratch_database(spark)
     placed = f" LOCATION {_text(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{placed}")
     return name
@@ -110,6 +114,19 @@ class StoredSummary:
         return self.table.read()
 
 
+def _scratch_database(spark: SparkSession) -> str:
+    name = ensure_database(spark, f"scratch_{uuid4().hex}", scratch_path(spark, "database"))
+
+    def unregister() -> None:
+        if SparkSession.getActiveSession():
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+    # A metastore would go on listing the database after its scratch folder has gone.
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(unregister)
+    return name
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -1,5 +1,6 @@
 """Round trips and failure handling. Keys, addresses and broken files are made up for the tests."""
 
+import atexit
 import io
 import json
 from datetime import UTC, date, datetime, timedelta
@@ -208,6 +209,17 @@ def test_a_named_table_survives_a_failed_replacement(spark, frame):
     assert sizes == {"numbers": 1}
 
 
+def test_only_scratch_databases_leave_a_metastore_at_exit(spark, tmp_path, monkeypatch):
+    at_exit, with_metastore = [], {**spark.conf.getAll, "spark.sql.catalogImplementation": "hive"}
+    with monkeypatch.context() as patched:
+        patched.setattr(atexit, "register", at_exit.append)
+        patched.setattr(spark.conf, "get", with_metastore.get)
+        names = [ensure_database(spark), ensure_database(spark, "lasting", str(tmp_path))]
+    for step in at_exit:
+        step()
+    assert [spark.catalog.databaseExists(name) for name in names] == [False, True]
+
+
 def test_a_managed_table_is_not_replaced(spark, frame):
     database = ensure_database(spark)
     frame([(1,)], "id int").write.saveAsTable(f"{database}.owned")
