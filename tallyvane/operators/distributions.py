@@ -13,8 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tallyvane.functions.numbers import whole_quotient
 from tallyvane.operators.ordering import cumulative_counts
-from tallyvane.operators.skew import lookup_join
-from tallyvane.scratch import materialize
+from tallyvane.operators.skew import lookup_join, measured
 
 QUARTILES = (Decimal("0.25"), Decimal("0.5"), Decimal("0.75"))
 
@@ -46,7 +45,7 @@ def box_stats(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """
     # As a struct, the join key also matches groups that are null.
     placed = cumulative_counts(rows, group, value).withColumn("_group", F.struct(*group))
-    counts = materialize(placed, "placed-values")
+    counts = measured(placed, "placed-values")
     quartiles = [
         linear_quantile(value, q).alias(name) for name, q in zip(("q1", "median", "q3"), QUARTILES)
     ]

@@ -1,4 +1,4 @@
-"""Sorting, numbering and ranking that never bring a whole table or group into one task.
+"""Sorting, numbering and ranking that never bring a large table or group into one task.
 
 Rows are range-partitioned into ordered slices. Each slice is numbered on its own, and a small
 table of slice totals supplies the offsets.
@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvane.operators.skew import summary_join
+from tallyvane.operators.skew import fits_one_task, summary_join
 from tallyvane.scratch import materialize
 
 # A running total is kept over at most 2^16 distinct values at a time.
@@ -51,35 +51,18 @@ def cumulative_counts(
 
     ``copies`` counts the rows with that value, ``rows_below`` those with a smaller one and
     ``group_rows`` all that have a value. If only the values ``around`` some quantiles are needed,
-    the slices that hold none of them are dropped before they are shuffled again.
+    others may be left out.
+
+    Prices and the like have few distinct values however many rows there are. The counts are
+    therefore measured first, and only cut into slices if they are too many for one task.
     """
-    # Groups may interleave within a partition: sorting by the value alone is much cheaper.
-    in_order = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count("*").alias("copies"))
-        .repartitionByRange(*group, value)
-        .sortWithinPartitions(value)
-    )
-    number = F.shiftright(F.monotonically_increasing_id(), _SLICE_SIZE_LOG2)
-    sliced = materialize(in_order.withColumn("_slice", number), "value-counts")
-    # As a struct, the join key also matches groups that are null.
-    part = F.struct(*group, "_slice")
-    slices_of_group = Window.partitionBy(*group)
-    before = F.sum("_size").over(slices_of_group.orderBy("_slice")) - F.col("_size")
-    total = F.sum("_size").over(slices_of_group)
-    slices = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.sum("copies").alias("_size"))
-        .withColumns({"_part": part, "_before": before, "group_rows": total})
-        .drop(*group, "_slice")
-    )
-    if around:
-        slices = slices.where(reduce(or_, map(_slice_borders_on, around)))
-    within = F.sum("copies").over(Window.partitionBy("_part").orderBy(value)) - F.col("copies")
-    return summary_join(sliced.withColumn("_part", part), slices, ["_part"]).select(
-        *group, value, "copies", (F.col("_before") + within).alias("rows_below"), "group_rows"
-    )
+    present = rows.where(F.col(value).isNotNull())
+    counts = present.groupBy(*group, value).agg(F.count("*").alias("copies"))
+    if not fits_one_task(counts):
+        counts = materialize(counts, "value-counts")
+    if fits_one_task(counts):
+        return _place_whole_groups(counts, group, value)
+    return _place_in_slices(counts, group, value, around)
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], score: str, name: str) -> DataFrame:
@@ -121,6 +104,40 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFram
     return rows.orderBy(*order).limit(n).select(position.alias("position"), "*")
 
 
+def _place_whole_groups(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    whole_group = Window.partitionBy(*group)
+    below = F.sum("copies").over(whole_group.orderBy(value)) - F.col("copies")
+    total = F.sum("copies").over(whole_group)
+    return counts.withColumns({"rows_below": below, "group_rows": total})
+
+
+def _place_in_slices(
+    counts: DataFrame, group: Sequence[str], value: str, around: Sequence[Decimal]
+) -> DataFrame:
+    """Slices that hold none of the wanted quantiles are dropped before they are shuffled again."""
+    # Groups may interleave within a partition: sorting by the value alone is much cheaper.
+    in_order = counts.repartitionByRange(*group, value).sortWithinPartitions(value)
+    number = F.shiftright(F.monotonically_increasing_id(), _SLICE_SIZE_LOG2)
+    sliced = materialize(in_order.withColumn("_slice", number), "sliced-counts")
+    # As a struct, the join key also matches groups that are null.
+    part = F.struct(*group, "_slice")
+    slices_of_group = Window.partitionBy(*group)
+    before = F.sum("_size").over(slices_of_group.orderBy("_slice")) - F.col("_size")
+    total = F.sum("_size").over(slices_of_group)
+    slices = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.sum("copies").alias("_size"))
+        .withColumns({"_part": part, "_before": before, "group_rows": total})
+        .drop(*group, "_slice")
+    )
+    if around:
+        slices = slices.where(reduce(or_, map(_slice_borders_on, around)))
+    within = F.sum("copies").over(Window.partitionBy("_part").orderBy(value)) - F.col("copies")
+    return summary_join(sliced.withColumn("_part", part), slices, ["_part"]).select(
+        *group, value, "copies", (F.col("_before") + within).alias("rows_below"), "group_rows"
+    )
+
+
 def _slice_borders_on(q: Decimal) -> Column:
     """Whether a slice holds the row on either side of position ``(n - 1) q`` of its group."""
     position = (F.col("group_rows") - 1) * F.lit(q)

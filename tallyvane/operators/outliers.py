@@ -108,10 +108,13 @@ def _peel_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) ->
         std = F.col("std")
         return (std > 0) & (F.abs(F.col(name) - F.col("mean")) > std * threshold)
 
+    # What remains of a group is always one interval of its values, so a pass only filters the
+    # saved values by the previous pass's figures and never writes them again.
+    in_interval = F.col("value").between(F.col("least"), F.col("greatest")) & ~outlying("value")
+    remaining = values = materialize(values, "values-to-peel")
     tests = []
     for passes in count():
-        values = materialize(values, "remaining-values")
-        moments = values.groupBy(*keys).agg(
+        moments = remaining.groupBy(*keys).agg(
             F.count("*").alias("kept"),
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("std"),
@@ -122,8 +125,7 @@ def _peel_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) ->
         unsettled = tests[-1].where(outlying("least") | outlying("greatest"))
         if unsettled.isEmpty():
             break
-        values = lookup_join(values, unsettled, keys).where(~outlying("value"))
-        values = values.select(*keys, "value")
+        remaining = lookup_join(values, unsettled, keys).where(in_interval)
     return (
         reduce(DataFrame.unionByName, tests)
         .groupBy(*keys)

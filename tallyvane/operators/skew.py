@@ -21,6 +21,9 @@ _PIECES_PER_PARTITION = 4
 # Less input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 128 * 1024
 
+# Adaptive execution merges a shuffle of up to this size into one partition in any case.
+_ONE_TASK_BYTES = 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for scans, and very large after a join."""
@@ -32,6 +35,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so small that splitting it would cost more than it saves."""
+    return estimated_bytes(rows) <= _ONE_TASK_BYTES and fits_broadcast(rows)
+
+
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, saved first unless known to be small, so that it is cheap to size and to reuse."""
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
 def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread an input that is smaller than one file split, ahead of costly work on each row.
 
@@ -65,9 +78,7 @@ def summary_join(
 
     The summary is saved first. If its files turn out small, the facts are not shuffled at all.
     """
-    if not fits_broadcast(summary):
-        summary = materialize(summary, "summary")
-    return lookup_join(facts, summary, keys, how)
+    return lookup_join(facts, measured(summary, "summary"), keys, how)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyvane.operators.keyed import upsert
 from tallyvane.operators.periods import split_at
+from tallyvane.operators.skew import measured
 from tallyvane.plans.weather import rollups
-from tallyvane.scratch import scratch_path
+from tallyvane.scratch import materialize, scratch_path
 from tallyvane.sources.tables import read_table
 from tallyvane.sources.versioned import SnapshotTable
 
@@ -25,22 +26,20 @@ def replace_touched_days(daily: SnapshotTable, archive: DataFrame, arrived: Data
 
     ``archive`` includes the arrivals. Only the partitions of the touched dates are rewritten.
     """
-    touched = arrived.select("city", rollups.local_date().alias("date"))
+    day = rollups.local_date()
+    touched = measured(arrived.select("city", day.alias("date")).distinct(), "touched-days")
     dates = daily.days_of(touched)
     if not dates:
         return
     # The range adds nothing to the list, but unlike the list it reaches the scan.
-    day = rollups.local_date()
     on_those_dates = archive.where(day.between(min(dates), max(dates)) & day.isin(*dates))
-    revised = rollups.daily_rollup(on_those_dates).join(
-        touched.distinct(), list(rollups.DAY_KEY), "left_semi"
-    )
+    revised = rollups.daily_rollup(on_those_dates).join(touched, list(rollups.DAY_KEY), "left_semi")
     daily.replace(upsert(daily.read(dates).drop("action"), revised, rollups.DAY_KEY))
 
 
-def upsert_cities(cities: SnapshotTable, readings: DataFrame) -> None:
-    """Insert the new cities of ``readings``; update the means, and nothing else, of known ones."""
-    current = rollups.city_rollup(rollups.daily_rollup(readings))
+def upsert_cities(cities: SnapshotTable, daily: DataFrame) -> None:
+    """Insert the new cities of ``daily``; update the means, and nothing else, of known ones."""
+    current = rollups.city_rollup(daily)
     stored = cities.read().drop("action")
     cities.replace(upsert(stored, current, ["city"], update=rollups.CITY_MEASURES))
 
@@ -66,10 +65,15 @@ def city_weather_upsert(
     output_dir: str | None = None,
     new_from: datetime = NEW_READINGS_FROM,
 ) -> DataFrame:
-    """Store the cities of the older readings, upsert those of all, and return the city table."""
+    """Store the cities of the older readings, upsert those of all, and return the city table.
+
+    Day summaries can be merged, so one scan of the archive serves both loads.
+    """
     path = output_dir or scratch_path(spark, "cities")
     cities = SnapshotTable(spark, path, f"{rollups.CITY_COLUMNS}, action string")
     readings = read_table(spark, data_dir, "weather_readings")
-    upsert_cities(cities, readings.where(F.col("utc_timestamp") < new_from))
-    upsert_cities(cities, readings)
+    marked = readings.withColumn("is_older", F.col("utc_timestamp") < new_from)
+    days = materialize(rollups.summarise_days(marked, ["city", "country", "is_older"]), "days")
+    upsert_cities(cities, rollups.merge_days(days.where("is_older")))
+    upsert_cities(cities, rollups.merge_days(days))
     return cities.read()

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -21,7 +22,7 @@ from tallyvane.scratch import materialize
 from tallyvane.session import session_settings
 from tallyvane.sources.tables import read_table
 from tallyvane.streaming.messages import screen_messages, valid_messages
-from tests.comparing import assert_rows
+from tests.comparing import as_tuples, assert_rows
 
 REPORT_MODULES = {
     module.__name__
@@ -100,6 +101,18 @@ def test_facts_are_not_shuffled_to_meet_a_small_summary(too_large_to_broadcast):
     assert steps(joined, "Exchange") == 0 and joined.count() == 50_000
 
 
+@pytest.mark.parametrize(("value", "sliced"), [("key", False), ("id", True)])
+def test_values_are_sliced_only_if_many_are_distinct(too_large_to_broadcast, value, sliced):
+    rows = too_large_to_broadcast.withColumn("group", F.lit("all"))
+    placed = ordering.cumulative_counts(rows, ["group"], value)
+    assert ("_slice" in plan_of(placed)) == sliced
+    expected, below = [], 0
+    for distinct, copies in sorted(Counter(as_tuples(rows.select(value))).items()):
+        expected.append(("all", *distinct, copies, below, 50_000))
+        below += copies
+    assert_rows(placed, expected)
+
+
 def test_a_large_lookup_is_never_broadcast_nor_salted_without_need(too_large_to_broadcast):
     facts = too_large_to_broadcast
     joined = skew.lookup_join(facts, facts.select("id"), ["id"])
