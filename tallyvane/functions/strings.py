@@ -1,5 +1,7 @@
 """Names, addresses, words and key-value text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,12 @@ def parse_key_values(text: Column) -> Column:
     pairs = F.regexp_extract_all(text, F.lit(_PAIR), 0)
     nothing = F.create_map().cast("map<string,string>")
     return F.when(well_formed, F.aggregate(pairs, nothing, add_if_new))
+
+
+def value_of_key(text: Column, key: str) -> Column:
+    """What :func:`parse_key_values` holds under ``key``, found without building the map."""
+    if '"' in key:
+        return F.lit(None).cast("string")
+    wanted = f'"{re.escape(key)}"=>'
+    pattern = rf'\A(?:(?!{wanted}){_PAIR}, )*+{wanted}"([^"]*+)"(?:, {_PAIR})*+\z'
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

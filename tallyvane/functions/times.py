@@ -14,6 +14,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # First and last hour of the day that count as daytime.
 DAYTIME_HOURS = (6, 17)
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 _DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -38,7 +39,17 @@ def utc_instant(clock: Column) -> Column:
 
 def utc_date(instant: Column) -> Column:
     """The calendar date in UTC."""
-    return wall_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def epoch_hour(instant: Column) -> Column:
+    """The number of whole hours from 1970 to ``instant``, rounded down."""
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
+
+
+def utc_hour(instant: Column) -> Column:
+    """The hour of the day in UTC, from 0 to 23."""
+    return F.pmod(epoch_hour(instant), F.lit(24)).cast("int")
 
 
 def parse_date(text: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.functions.strings import full_name, is_email, parse_key_values
+from tallyvane.functions.strings import full_name, is_email, value_of_key
 from tallyvane.functions.times import completed_years, parse_date
 from tallyvane.operators.ordering import top_rows
 from tallyvane.operators.skew import lookup_join
@@ -104,7 +104,7 @@ def email_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_lookup(spark: SparkSession, data_dir: str, key: str = "theme") -> DataFrame:
     """One setting from each person's key-value preferences, as ``<key>_pref``."""
-    setting = F.try_element_at(parse_key_values(F.col("preferences")), F.lit(key))
+    setting = value_of_key(F.col("preferences"), key)
     people = read_table(spark, data_dir, "people")
     return people.select("person_id", "email", setting.alias(f"{key}_pref"))
 

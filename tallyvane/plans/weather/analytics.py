@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvane.functions.times import time_of_day, wall_clock
+from tallyvane.functions.times import time_of_day, utc_hour
 
 
 def observation_statistics() -> list[Column]:
@@ -31,7 +31,7 @@ def city_statistics(observations: DataFrame) -> DataFrame:
 def hourly_profile(observations: DataFrame) -> DataFrame:
     """Mean temperature, mean humidity and row count per UTC hour of the day, in order."""
     return (
-        observations.groupBy(F.hour(wall_clock(F.col("utc_timestamp"))).alias("hour"))
+        observations.groupBy(utc_hour(F.col("utc_timestamp")).alias("hour"))
         .agg(
             F.avg("temp").alias("avg_temp_by_hour"),
             F.avg("humidity").alias("avg_humidity_by_hour"),

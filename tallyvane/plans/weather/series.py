@@ -7,14 +7,13 @@ holds at most one row per calendar step, however many readings the city has.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvane.functions.times import SECONDS_PER_HOUR, epoch_hour
 from tallyvane.operators.ordering import rank_descending
 from tallyvane.operators.reshaping import expand_range
 from tallyvane.plans.weather.rollups import summarise_days
 from tallyvane.scratch import materialize
 from tallyvane.sources.tables import read_table
 
-_SECONDS_PER_HOUR = 3600
-
 
 def city_temperature_trend(
     spark: SparkSession, data_dir: str, city: str = "Velmarapur"
@@ -46,7 +45,7 @@ def hourly_series_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = F.col("step") == F.col("hour")
     return expand_range(hours, F.col("hour"), last_covered, "step").select(
         "city",
-        F.timestamp_seconds(F.col("step") * _SECONDS_PER_HOUR).alias("hour_start"),
+        F.timestamp_seconds(F.col("step") * SECONDS_PER_HOUR).alias("hour_start"),
         F.when(observed, F.col("readings")).otherwise(0).alias("readings"),
         F.when(observed, F.col("avg_temp")).alias("avg_temp"),
         "filled_temp",
@@ -58,8 +57,8 @@ def city_outages(spark: SparkSession, data_dir: str, min_hours: int = 6) -> Data
     hours = _observed_hours(read_table(spark, data_dir, "weather_readings"))
     return hours.select(
         "city",
-        F.timestamp_seconds((F.col("hour") + 1) * _SECONDS_PER_HOUR).alias("silent_from"),
-        F.timestamp_seconds(F.col("next_hour") * _SECONDS_PER_HOUR).alias("silent_until"),
+        F.timestamp_seconds((F.col("hour") + 1) * SECONDS_PER_HOUR).alias("silent_from"),
+        F.timestamp_seconds(F.col("next_hour") * SECONDS_PER_HOUR).alias("silent_until"),
         (F.col("next_hour") - F.col("hour") - 1).alias("silent_hours"),
     ).where(F.col("silent_hours") >= min_hours)
 
@@ -88,7 +87,7 @@ def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_readings: int =
 
 def _observed_hours(readings: DataFrame) -> DataFrame:
     """The hours, counted from the epoch, in which a city has readings, each with its successor."""
-    hour = F.floor(F.unix_seconds("utc_timestamp") / _SECONDS_PER_HOUR)
+    hour = epoch_hour(F.col("utc_timestamp"))
     in_order = Window.partitionBy("city").orderBy("hour")
     return (
         readings.groupBy("city", hour.alias("hour"))

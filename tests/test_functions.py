@@ -50,6 +50,15 @@ def test_clocks_convert_without_the_session_zone(check):
     check(lambda value: times.wall_clock(value, -12_600), "timestamp", west)
 
 
+def test_utc_days_and_hours_round_down_also_before_1970(check):
+    moments = [
+        datetime(*fields, tzinfo=UTC)
+        for fields in ((1969, 12, 31, 23, 59, 59, 999_999), (1970, 1, 1), (9998, 12, 31, 23, 59))
+    ]
+    check(times.utc_date, "timestamp", {moment: moment.date() for moment in moments})
+    check(times.utc_hour, "timestamp", {None: None, **{moment: moment.hour for moment in moments}})
+
+
 def test_day_runs_from_six_to_eighteen(check):
     hours = {(5, 59): "Night", (6, 0): "Day", (17, 59): "Day", (18, 0): "Night"}
     cases = {datetime(2025, 1, 1, *clock): label for clock, label in hours.items()}
@@ -104,6 +113,18 @@ def test_key_values_keep_the_first_of_a_repeated_key(check):
     check(strings.parse_key_values, "string", cases)
 
 
+@pytest.mark.parametrize("key", ["a", "", ", ", ".", "\\E", 'a"=>"", "a'])
+def test_one_key_is_found_as_in_the_whole_map(frame, key):
+    pairs = [f'"{k}"=>{v}' for k in ("a", "", ", ", "\\E") for v in ('""', '"=>"', "NULL", "1")]
+    texts = [None, "", *pairs, *(f"{first}, {second}" for first in pairs for second in pairs)]
+    text = F.col("text")
+    both = frame([(value,) for value in texts], "text string").select(
+        strings.value_of_key(text, key),
+        F.try_element_at(strings.parse_key_values(text), F.lit(key)),
+    )
+    assert all(direct == from_map for direct, from_map in as_tuples(both))
+
+
 def test_range_text_becomes_half_open(check):
     def days(first, last):
         return {"from_date": date(2025, 8, first), "to_date": last and date(2025, 8, last)}
