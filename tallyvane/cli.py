@@ -83,6 +83,8 @@ def _poll(spark: SparkSession, options: Namespace) -> None:
         HttpFetcher(options.url, {options.key_parameter: key} if key else {}),
         answers.path,
         calls_per_second=options.calls_per_second,
+        workers=options.workers,
+        retries=options.retries,
     )
     if options.store:
         answers.hand_over("store", lambda new: etl.run_etl(new, options.store))
@@ -195,6 +197,8 @@ def _parser() -> ArgumentParser:
 
     poll = command("poll", _poll, cities="city list", url="service address", output="folder")
     poll.add_argument("--calls-per-second", type=float, default=1.0)
+    poll.add_argument("--workers", type=int, default=8, help="calls that may be open at once")
+    poll.add_argument("--retries", type=int, default=0, help="repeats of a call that may yet work")
     poll.add_argument("--key-parameter", default="appid", help=f"carries ${API_KEY_VARIABLE}")
     poll.add_argument("--store", help="folder of weather tables to update")
     poll.add_argument("--channel", help=_CHANNEL_HELP)

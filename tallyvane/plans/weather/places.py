@@ -63,6 +63,7 @@ def poll_cities(
     units: str = "metric",
     calls_per_second: float = 1.0,
     workers: int = 8,
+    retries: int = 0,
 ) -> DataFrame:
     """Look every city up once, store each answer or error, and return this poll's rows.
 
@@ -77,7 +78,7 @@ def poll_cities(
     )
     located = all_present(["lat", "lon"])
     answered = fetch_each(
-        requests.where(located), ["lat", "lon", "units"], fetch, calls_per_second, workers
+        requests.where(located), ["lat", "lon", "units"], fetch, calls_per_second, workers, retries
     )
     skipped = requests.where(~located).withColumns(
         {"requested_at": F.current_timestamp(), "error": F.lit("NoCoordinates")}

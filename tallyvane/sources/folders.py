@@ -23,7 +23,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     store, location = _resolve(spark, folder)
     if not store.exists(location):
         return []
-    return [status.getPath().getName() for status in store.listStatus(location)]
+    # Fetched as one text, since a table that a stream feeds gains thousands of entries a day and
+    # asking the JVM for each name takes three calls.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

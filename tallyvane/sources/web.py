@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes the parameters of a request and returns the answer's status and body.
 Fetcher = Callable[[Mapping[str, Any]], tuple[int, str]]
 
+# Outcomes that may pass: no answer, too many requests, and a failing or overloaded service.
+_TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
+
 _ANSWER_COLUMNS = "requested_at timestamp, http_status int, body string, error string"
 _ANSWER_TYPES = (pa.timestamp("us", tz="UTC"), pa.int32(), pa.string(), pa.string())
 
@@ -48,6 +51,8 @@ def fetch_each(
     fetch: Fetcher,
     calls_per_second: float,
     workers: int,
+    retries: int = 0,
+    backoff_seconds: float = 1.0,
 ) -> DataFrame:
     """Call ``fetch`` with the ``parameters`` columns of each row.
 
@@ -55,6 +60,10 @@ def fetch_each(
     with the exception's type as its error; the message is dropped, as it may quote a key. Each of
     the ``workers`` tasks keeps to an equal share of the rate. Every action on the result repeats
     the calls, so write it before using it.
+
+    A call that fails in a way that may pass is repeated up to ``retries`` times, and its last
+    outcome is kept. The wait starts at ``backoff_seconds`` and doubles; repeats count towards the
+    rate.
     """
     pause = workers / calls_per_second
 
@@ -71,10 +80,15 @@ def fetch_each(
         for batch in batches:
             answers = []
             for request in batch.select(list(parameters)).to_pylist():
-                if (wait := allowed_at - time.monotonic()) > 0:
-                    time.sleep(wait)
-                allowed_at = time.monotonic() + pause
-                answers.append(call(request))
+                for retried in range(retries + 1):
+                    if (wait := allowed_at - time.monotonic()) > 0:
+                        time.sleep(wait)
+                    allowed_at = time.monotonic() + pause
+                    requested_at, status, body, error = call(request)
+                    if status not in _TRANSIENT_STATUSES or retried == retries:
+                        break
+                    allowed_at = max(allowed_at, time.monotonic() + backoff_seconds * 2**retried)
+                answers.append((requested_at, status, body, error))
             added = [
                 pa.array([answer[index] for answer in answers], kind)
                 for index, kind in enumerate(_ANSWER_TYPES)

@@ -3,6 +3,7 @@
 import atexit
 import io
 import json
+import time
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.plans.upkeep.compression import compare_compression
 from tallyvane.session import session_settings
-from tallyvane.sources import web
+from tallyvane.sources import folders, web
 from tallyvane.sources.catalog import NamedTable, ensure_database, load_tables
 from tallyvane.sources.csv_files import query_csv, read_csv, write_csv
 from tallyvane.sources.generated import time_spine
@@ -278,6 +279,30 @@ def test_calls_keep_to_the_rate_and_failures_become_rows(spark):
     assert len(times) == 12 and times[-1] - times[0] >= timedelta(seconds=0.49)
 
 
+def test_only_failures_that_may_pass_are_retried_and_after_a_wait(frame):
+    made_at = {}
+
+    def service(request):
+        calls = made_at.setdefault(request["script"], [])
+        calls.append(time.monotonic())
+        return int(request["script"].split()[len(calls) - 1]), str(calls[-1] - calls[0])
+
+    last_status = {"200 500": 200, "401 200": 401, "429 hang-up 200": 200, "502 502 503 200": 503}
+    scripts = frame([(script,) for script in last_status], "script string")
+    answers = web.fetch_each(scripts, ["script"], service, 1000, 1, retries=2, backoff_seconds=0.05)
+    found = {row.script: row for row in answers.collect()}
+    assert {script: row.http_status for script, row in found.items()} == last_status
+    assert float(found["429 hang-up 200"].body) >= 0.05 + 0.1
+
+
+def test_a_folder_lists_its_entries_whatever_their_names(spark, tmp_path):
+    assert folders.names_in(spark, str(tmp_path)) == folders.names_in(spark, f"{tmp_path}/no") == []
+    names = ["a, b", "line\nbreak", "50%25", "Zoë"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(folders.names_in(spark, str(tmp_path))) == sorted(names)
+
+
 def test_the_http_fetcher_returns_refusals_as_answers(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too many", {}, io.BytesIO(url.encode()))
