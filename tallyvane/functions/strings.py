@@ -21,6 +21,11 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case. Plain ``lower`` would follow the JVM's locale for non-ASCII text."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def is_email(text: Column) -> Column:
     """Whether the whole text has the form ``a@b.c`` without white space."""
     return text.rlike(_EMAIL)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane.operators.skew import lookup_join, summary_join
+from tallyvane.operators.skew import compact, lookup_join, summary_join
 from tallyvane.scratch import materialize
 
 
@@ -46,10 +46,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("node") != F.col("parent")).select(
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
-    edges = materialize(downward.distinct(), "edges")
+    edges = compact(materialize(downward.distinct(), "edges"))
     while not _forms_stars(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
+        edges = compact(materialize(_large_star(edges), "edges"))
+        edges = compact(materialize(_small_star(edges), "edges"))
     return edges
 
 

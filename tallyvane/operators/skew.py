@@ -45,6 +45,11 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """A saved table that is too small to split, as one partition, so that it needs no shuffles."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= _ONE_TASK_BYTES else rows
+
+
 def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread an input that is smaller than one file split, ahead of costly work on each row.
 
@@ -93,8 +98,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = frequent_items(rows, F.xxhash64(*keys), share, tolerance=share / 2).select(
         F.col("item").alias("_key_hash"), F.ceil(pieces).cast("int").alias("_pieces")
     )
-    # Holding the short list as constants means that both sides of a join see the same one.
-    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+    # Saving the short list means that both sides of a join see the same one.
+    return materialize(hot, "hot-keys")
 
 
 def salted_join(

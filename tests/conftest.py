@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvane.operators import skew
 from tallyvane.session import build_session, session_settings
 from tests import datasets
 
@@ -37,7 +38,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def cluster_like(spark) -> Iterator[None]:
+def cluster_like(spark, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr(skew, "_ONE_TASK_BYTES", 0)
     with session_settings(spark, CLUSTER_LIKE):
         yield
 
