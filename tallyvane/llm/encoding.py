@@ -20,7 +20,8 @@ _ENCODED = """
 def encode_documents(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, ``score``, ``alternatives`` and ``round_trip``.
 
-    ``token_ids`` is the segmentation of the whole text with the highest sum of piece scores.
+    ``token_ids`` is the segmentation of the whole text with the highest sum of piece scores; a
+    character without a piece counts 10 less than the worst piece, as in SentencePiece.
     ``alternatives`` are the next ``n_best - 1``, best first. They differ from it in a few places,
     so they are stored as edits; :func:`alternative_ids` spells one out. ``round_trip`` says whether
     decoding the ids gives the text back. That always holds for a model with byte pieces and no
