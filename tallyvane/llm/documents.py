@@ -1,17 +1,26 @@
 """Column expressions and small steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane.operators.skew import salted_join
 from tallyvane.scratch import materialize
 from tallyvane.session import session_settings
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A larger group is salted into pieces of this many rows when it is joined.
+_PIECE_ROWS = 500_000
+
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def whole_text(name: str = "text") -> Column:
@@ -43,10 +52,40 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(identity(), whole_text().alias("text"))
 
 
+def join_by_document(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring per-document ``findings`` to their texts.
+
+    Findings grow with the corpus and compress far too well for their file size to say what they
+    take in memory, so they are never broadcast.
+    """
+    return texts.join(findings.hint("merge"), "doc", how)
+
+
+def join_back(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to the ``groups`` that were summed up from them and count their ``members``.
+
+    The counts say which keys to salt, without another pass. At most one group per 500,000 rows is
+    that large, which bounds the list that is broadcast.
+    """
+    groups, size = save(groups, "groups"), F.col("members")
+    hot = groups.where(size > _PIECE_ROWS).select(
+        F.xxhash64(*keys).alias("_key_hash"),
+        F.ceil(size / _PIECE_ROWS).cast("int").alias("_pieces"),
+    )
+    return salted_join(rows, groups.drop("members"), keys, hot, how)
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc`` in ``chosen``."""
     packed = docs.select(identity(), F.struct("*").alias("row"))
-    return packed.join(chosen, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return join_by_document(packed, chosen, "left_semi").dropDuplicates(["doc"]).select("row.*")
+
+
+def members() -> Column:
+    """The aggregate that :func:`join_back` needs."""
+    return F.count("*").alias("members")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,6 +94,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def save(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and free the shuffle files that went into them."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Write ``rows`` to shared scratch space, splitting skewed joins and freeing shuffle files."""
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)

@@ -13,9 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyvane.llm.documents import SPACE, identified_texts, keep_documents, save
+from tallyvane.llm.documents import (
+    SPACE,
+    identified_texts,
+    join_back,
+    join_by_document,
+    keep_documents,
+    members,
+    save,
+)
 from tallyvane.llm.quotient_filter import FINGERPRINT_BITS, CountingQuotientFilter
-from tallyvane.operators.skew import lookup_join
 from tallyvane.session import shuffle_partitions
 
 # The fingerprint space is cut into regions with a filter each. A region gets about this many
@@ -73,17 +80,16 @@ def _groups(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     texts = identified_texts(docs)
     body = F.regexp_replace("text", f"{SPACE}+", "")
     digests = save(texts.select("doc", _digest(body)), "digests")
-    suspects = save(_suspects(digests, fingerprint_bits), "suspects")
     precedence = F.struct((-F.length("text")).alias("shortness"), "doc")
     # Grouping by the text itself is the byte comparison. Each task sends on one row per group.
     verified = (
-        texts.join(suspects, "doc", "left_semi")
+        join_by_document(texts, _suspects(digests, fingerprint_bits), "left_semi")
         .groupBy(body.alias("body"))
-        .agg(F.min(precedence)["doc"].alias("keeper"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-        .select(_digest(F.col("body")), "keeper", "group_size")
+        .agg(F.min(precedence)["doc"].alias("keeper"), members())
+        .where(F.col("members") > 1)
+        .select(_digest(F.col("body")), "keeper", "members", F.col("members").alias("group_size"))
     )
-    return lookup_join(digests, save(verified, "verified-groups"), ["digest"], "left").select(
+    return join_back(digests, verified, ["digest"], "left").select(
         "doc",
         "digest",
         F.coalesce("keeper", "doc").alias("keeper"),
@@ -109,10 +115,9 @@ def _suspects(digests: DataFrame, fingerprint_bits: int) -> DataFrame:
         printed.drop("doc")
         .mapInArrow(_build_filters, from_arrow_schema(_FILTERS))
         .groupBy("region")
-        .applyInArrow(_repeated_fingerprints, "region long, fingerprint long")
+        .applyInArrow(_repeated_fingerprints, "region long, fingerprint long, members long")
     )
-    keys = ["region", "fingerprint"]
-    return lookup_join(printed, save(repeated, "repeated-prints"), keys, "left_semi").select("doc")
+    return join_back(printed, repeated, ["region", "fingerprint"], "left_semi").select("doc")
 
 
 def _build_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,4 +148,4 @@ def _repeated_fingerprints(filters: pa.Table) -> pa.Table:
     fingerprints, counts = CountingQuotientFilter.merge(parts).entries()
     repeated = fingerprints[counts > 1]
     region = np.full(len(repeated), filters["region"][0].as_py(), np.int64)
-    return pa.table({"region": region, "fingerprint": repeated})
+    return pa.table({"region": region, "fingerprint": repeated, "members": counts[counts > 1]})

@@ -81,7 +81,7 @@ def mix_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as :func:`plan_mix` takes it."""
     uses = _plan(docs, curriculum).select("doc", "origin", F.explode("positions").alias("position"))
     packed = docs.select(identity(), _origin(), F.struct("*").alias("row"))
-    used = packed.dropDuplicates(["doc", "origin"]).join(uses, ["doc", "origin"])
+    used = packed.dropDuplicates(["doc", "origin"]).join(uses.hint("merge"), ["doc", "origin"])
     return used.orderBy("position", "doc").select("row.*")
 
 

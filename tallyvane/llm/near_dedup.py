@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyvane.llm.batches import compute_columns
-from tallyvane.llm.documents import identity, keep_documents, save, whole_text
+from tallyvane.llm.documents import identity, join_back, keep_documents, members, save, whole_text
 from tallyvane.llm.hamming import BITS, close_fingerprints, close_groups
-from tallyvane.operators.skew import lookup_join
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -67,15 +66,15 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     inputs = [whole_text().cast("binary")]
     printed = compute_columns(docs, [identity()], inputs, fingerprints, "fingerprint long")
     printed = save(printed, "fingerprints")
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc").alias("node"), F.count("*").alias("n"))
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc").alias("node"), members())
     distinct = save(distinct, "distinct-fingerprints")
     close = close_fingerprints(distinct, max_distance).distinct()
     nodes = save(distinct.join(close, "fingerprint", "left_semi"), "nodes")
     groups = (
         distinct.join(close_groups(nodes, max_distance).drop("node"), "fingerprint", "left")
-        .where((F.col("n") > 1) | F.col("group").isNotNull())
-        .select("fingerprint", F.coalesce("group", "node").alias("group"))
+        .where((F.col("members") > 1) | F.col("group").isNotNull())
+        .select("fingerprint", F.coalesce("group", "node").alias("group"), "members")
     )
-    return lookup_join(printed, save(groups, "groups"), ["fingerprint"], "left").select(
+    return join_back(printed, groups, ["fingerprint"], "left").select(
         "doc", "fingerprint", F.coalesce("group", "doc").alias("group")
     )
