@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane.operators.keyed import all_present
-from tallyvane.operators.skew import lookup_join, summary_join
+from tallyvane.operators.skew import compact, lookup_join, summary_join
 from tallyvane.scratch import materialize
 
+# A value this close to the threshold, relatively, lies on it: the difference is rounding.
+_ROUNDING = 1e-10
+
 
 def baselines(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``mean_<value>`` and sample ``std_<value>`` of each group whose values are not all equal."""
@@ -44,90 +45,40 @@ def zscore_anomalies(
 
 
 def peel_outliers(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    threshold: float = 3.0,
-    values_per_task: int = 100_000,
+    rows: DataFrame, keys: Sequence[str], value: str, threshold: float = 3.0
 ) -> DataFrame:
     """Remove each group's outliers again and again until none is left.
 
     Returns the keys, the numbers ``kept`` and ``removed``, the ``passes`` that removed something,
-    and the ``mean`` and ``std`` of what is kept. Rows with a null key or value are ignored.
+    and the ``mean`` and ``std`` of what is kept. A value exactly ``threshold`` deviations from the
+    mean stays. Rows with a null key or value are ignored.
 
-    A group with at most ``values_per_task`` distinct values is finished in one step from its value
-    counts, however many rows it has. Larger groups stay spread out and take one job per pass.
+    Every pass works on the counts of distinct values, spread over the cluster, and hands on only
+    the groups that lost something.
     """
     if threshold < 1:
         raise ValueError("A threshold below 1 could remove every value of a group.")
-    values = rows.where(all_present([*keys, value])).select(
-        *keys, F.col(value).cast("double").alias("value")
-    )
-    counts = materialize(values.groupBy(*keys, "value").count(), "value-counts")
-    sizes = counts.groupBy(*keys).agg(F.count("*").alias("distinct_values"))
-    large = materialize(
-        sizes.where(F.col("distinct_values") > values_per_task).select(*keys), "large-groups"
-    )
-    if large.isEmpty():
-        return _peel_in_memory(counts, keys, threshold)
-    small_peeled = _peel_in_memory(lookup_join(counts, large, keys, "left_anti"), keys, threshold)
-    large_peeled = _peel_in_passes(lookup_join(values, large, keys, "left_semi"), keys, threshold)
-    return small_peeled.unionByName(large_peeled)
-
-
-def _peel_in_memory(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    def peel(values: np.ndarray, copies: np.ndarray) -> tuple:
-        total = copies.sum()
-        for passes in count():
-            kept = copies.sum()
-            if len(values) == 1:
-                return kept, total - kept, passes, values[0], 0.0 if kept > 1 else None
-            mean = (values * copies).sum() / kept
-            std = np.sqrt(((values - mean) ** 2 * copies).sum() / (kept - 1))
-            outlying = np.abs(values - mean) > threshold * std
-            if std == 0 or not outlying.any():
-                return kept, total - kept, passes, mean, std
-            values, copies = values[~outlying], copies[~outlying]
-
-    @F.pandas_udf("kept bigint, removed bigint, passes int, mean double, std double")
-    def peel_each(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(peel, values, copies))
-
-    # Sorting fixes the order of the sums, and with it the last bits of the results.
-    entries = F.sort_array(F.collect_list(F.struct("value", "count")))
-    return (
-        counts.groupBy(*keys)
-        .agg(entries.alias("entries"))
-        .select(*keys, peel_each("entries.value", "entries.count").alias("peeled"))
-        .select(*keys, "peeled.*")
-    )
 
+    def saved(table: DataFrame) -> DataFrame:
+        return compact(materialize(table, "peeling"))
 
-def _peel_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     def outlying(name: str) -> Column:
-        std = F.col("std")
-        return (std > 0) & (F.abs(F.col(name) - F.col("mean")) > std * threshold)
-
-    # What remains of a group is always one interval of its values, so a pass only filters the
-    # saved values by the previous pass's figures and never writes them again.
-    in_interval = F.col("value").between(F.col("least"), F.col("greatest")) & ~outlying("value")
-    remaining = values = materialize(values, "values-to-peel")
-    tests = []
+        limit = F.col("std") * (threshold * (1 + _ROUNDING))
+        return F.coalesce((limit > 0) & (F.abs(F.col(name) - F.col("mean")) > limit), F.lit(False))
+
+    present = rows.where(all_present([*keys, value]))
+    counts = present.groupBy(*keys, F.col(value).cast("double").alias("value")).count()
+    unsettled, finished = outlying("least") | outlying("greatest"), []
     for passes in count():
-        moments = remaining.groupBy(*keys).agg(
-            F.count("*").alias("kept"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-        )
-        tests.append(materialize(moments.withColumn("passes", F.lit(passes)), "moments"))
-        unsettled = tests[-1].where(outlying("least") | outlying("greatest"))
-        if unsettled.isEmpty():
+        counts = saved(counts)
+        moments = saved(_moments(counts, keys))
+        finished.append(moments.withColumn("passes", F.lit(passes)))
+        if moments.where(unsettled).isEmpty():
             break
-        remaining = lookup_join(values, unsettled, keys).where(in_interval)
+        tested = lookup_join(counts, moments.where(unsettled), keys)
+        counts = tested.where(~outlying("value")).select(counts.columns)
     return (
-        reduce(DataFrame.unionByName, tests)
+        reduce(DataFrame.unionByName, finished)
         .groupBy(*keys)
         .agg(
             F.min("kept").alias("kept"),
@@ -137,3 +88,18 @@ def _peel_in_passes(values: DataFrame, keys: Sequence[str], threshold: float) ->
             F.max_by("std", "passes").alias("std"),
         )
     )
+
+
+def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mean comes first and the squared deviations from it second, so nothing cancels out."""
+    value, copies = F.col("value"), F.col("count")
+    least, greatest, kept = F.min(value), F.max(value), F.sum(copies)
+    mean = F.when(least == greatest, least).otherwise(F.sum(value * copies) / kept)
+    centred = summary_join(counts, counts.groupBy(*keys).agg(mean.alias("mean")), keys)
+    squares = F.sum(F.pow(value - F.col("mean"), 2) * copies)
+    return centred.groupBy(*keys, "mean").agg(
+        kept.alias("kept"),
+        F.sqrt(F.try_divide(squares, kept - 1)).alias("std"),
+        least.alias("least"),
+        greatest.alias("greatest"),
+    )
