@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyvane.functions.times import parse_date
 from tallyvane.operators.reshaping import expand_range
-from tallyvane.operators.skew import lookup_join, summary_join
+from tallyvane.operators.skew import pairing_join, summary_join
 
 # Cell widths, in days, of the calendar grids that ranges are filed under.
 _GRID_WIDTHS = (8, 64, 512)
@@ -55,7 +55,8 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], row_id: str) -> Da
     Two ranges overlap when the later start lies inside the other range. Each range is filed under
     the one or two cells it touches in the finest grid that fits it, and each start looks up its
     own cell in every grid. Only rows that are close in time ever meet, so the work follows the
-    number of overlaps rather than the square of a key's rows.
+    number of overlaps rather than the square of a key's rows. The pairs of a crowded cell are
+    made by many tasks.
     """
     start, end = F.col("from_date"), F.col("to_date")
     usable = _non_empty(ranges)
@@ -81,7 +82,7 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], row_id: str) -> Da
     )
     starts_inside = F.col("earlier_to").isNull() | (start < F.col("earlier_to"))
     return (
-        lookup_join(later, earlier, [*keys, "_grid", "_cell"])
+        pairing_join(later, earlier, [*keys, "_grid", "_cell"], F.col(row_id))
         .where(starts_after & starts_inside)
         .select(
             *keys,
@@ -106,11 +107,12 @@ def overlap_counts(ranges: DataFrame, keys: Sequence[str], row_id: str) -> DataF
     return counted.groupBy(*keys, row_id).agg((F.sum(share) - 1).alias("overlaps"))
 
 
-def daily_coverage(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many ``ranges`` of each key hold each ``date``, from its first bound to its last."""
-    totals = _running_totals(_bounds(ranges, keys).where(F.col("day") != _NEVER), keys)
+def daily_coverage(ranges: DataFrame, keys: Sequence[str], last: date | None) -> DataFrame:
+    """How many ``ranges`` of each key hold each ``date``, from its first start up to ``last``."""
+    last_day = F.unix_date(F.lit(last).cast("date"))
+    totals = _running_totals(_bounds(ranges, keys).where(F.col("day") <= last_day), keys)
     next_change = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    steady = totals.withColumn("last_day", F.coalesce(next_change - 1, "day"))
+    steady = totals.withColumn("last_day", F.coalesce(next_change - 1, last_day))
     return expand_range(steady, F.col("day"), F.col("last_day"), "step").select(
         *keys,
         F.date_from_unix_date("step").alias("date"),

@@ -18,6 +18,11 @@ _MIN_HOT_SHARE = 1e-4
 # A hot key is cut into pieces of about a quarter of a partition, which hashing spreads evenly.
 _PIECES_PER_PARTITION = 4
 
+# A join that multiplies rows is dealt out in pieces of at least this many pairs, and at most this
+# many pieces per partition.
+_MIN_PIECE_PAIRS = 50_000
+_PAIR_PIECES_PER_PARTITION = 16
+
 # Less input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 128 * 1024
 
@@ -86,6 +91,35 @@ def summary_join(
     return lookup_join(facts, measured(summary, "summary"), keys, how)
 
 
+def pairing_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """An inner join with many rows per key on both sides, whose output is spread evenly.
+
+    A key with few rows can still make most of the pairs, so keys are split by the pairs they make.
+    At most 16 keys per partition can exceed a piece, which bounds the list that is broadcast.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    sides = left.select(*keys, F.lit(1).alias("_left")).union(right.select(*keys, F.lit(0)))
+    pairs = F.sum("_left").cast("double") * F.sum(1 - F.col("_left"))
+    sizes = sides.groupBy(*keys).agg(pairs.alias("_pairs"))
+    large = materialize(sizes.where(F.col("_pairs") > _MIN_PIECE_PAIRS), "pairs-per-key")
+    total = large.agg(F.sum("_pairs")).first()[0]
+    if not total:
+        return left.join(right, list(keys))
+    piece = max(total / (partitions * _PAIR_PIECES_PER_PARTITION), _MIN_PIECE_PAIRS)
+    hot = large.where(F.col("_pairs") > piece).select(
+        F.xxhash64(*keys).alias("_key_hash"),
+        F.ceil(F.col("_pairs") / piece).cast("int").alias("_pieces"),
+    )
+    # A stated number of partitions holds even if the input is small enough to merge or broadcast.
+    salted = [*keys, "_salt"]
+    split, repeated = (
+        side.repartition(partitions, *salted) for side in _salt(left, right, keys, hot, spread_by)
+    )
+    return split.join(repeated.hint("merge"), salted).drop("_salt")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill half a shuffle partition or more, and how far to split each.
 
@@ -119,9 +153,20 @@ def salted_join(
         raise ValueError(f"A {how} join cannot be salted; use one of {_SALTABLE}.")
     if hot.isEmpty():
         return facts.join(lookup, list(keys), how)
+    split, repeated = _salt(facts, lookup, keys, hot, spread_by)
+    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
 
+def _salt(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    spread_by: Column | None,
+) -> tuple[DataFrame, DataFrame]:
     def with_pieces(side: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+        types = facts.schema.toNullable()
+        key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
         marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
         return marked.select(*side.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
@@ -129,7 +174,7 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     split = with_pieces(facts).withColumn("_salt", F.pmod(origin, "_pieces")).drop("_pieces")
     repeated = with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
-    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return split, repeated
 
 
 def _sql_settings(rows: DataFrame):

@@ -68,9 +68,14 @@ def double_booked_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_loans_out_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many loans of each store's copies were open at the end of each day, to plan stock."""
-    loans = RentalStar.read(spark, data_dir).with_copy(_loan_periods(spark, data_dir), "store_id")
-    return date_ranges.daily_coverage(loans, ["store_id"]).withColumnRenamed("ranges", "loans_out")
+    """How many loans of each store's copies were open at the end of each day, to plan stock.
+
+    Every known store's series runs from its first loan to the last date of any rental or return.
+    """
+    star, periods = RentalStar.read(spark, data_dir), _loan_periods(spark, data_dir)
+    last = periods.agg(F.max(F.greatest("from_date", "to_date"))).first()[0]
+    days = date_ranges.daily_coverage(star.with_copy(periods, "store_id"), ["store_id"], last)
+    return days.join(star.stores, "store_id", "left_semi").withColumnRenamed("ranges", "loans_out")
 
 
 def _count_by(spark: SparkSession, data_dir: str, **keys: Column) -> DataFrame:

@@ -209,8 +209,9 @@ WITH loans AS (
     SELECT store_id, rental_date::DATE AS from_date, return_date::DATE AS to_date
     FROM rentals JOIN inventory USING (inventory_id) WHERE to_date IS NULL OR from_date < to_date),
 spans AS (
-    SELECT store_id, min(from_date) AS first_day, max(coalesce(to_date, from_date)) AS last_day
-    FROM loans GROUP BY store_id),
+    SELECT store_id, min(from_date) AS first_day,
+        (SELECT max(greatest(rental_date, return_date))::DATE FROM rentals) AS last_day
+    FROM loans SEMI JOIN stores USING (store_id) GROUP BY store_id),
 grid AS (
     SELECT store_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date
     FROM spans)
@@ -220,6 +221,23 @@ FROM grid LEFT JOIN loans ON loans.store_id = grid.store_id
 GROUP BY ALL
 """
 
+FILMS_WITH_SHARED_AUDIENCES = """
+WITH audiences AS (
+    SELECT *, count(*) OVER (PARTITION BY film_id) AS size FROM (
+        SELECT DISTINCT film_id, customer_id
+        FROM rentals JOIN inventory USING (inventory_id) JOIN films USING (film_id))),
+pairs AS (
+    SELECT a.film_id, b.film_id AS other_film_id, count(*) AS shared_customers,
+        count(*) / (a.size + b.size - count(*)) AS similarity
+    FROM audiences a JOIN audiences b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id
+    GROUP BY a.film_id, b.film_id, a.size, b.size)
+SELECT film_id,
+    (row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, other_film_id))::INTEGER
+        AS "position",
+    other_film_id, shared_customers, similarity
+FROM pairs QUALIFY "position" <= 5
+"""
+
 PAYMENT_HISTOGRAM = """
 WITH ends AS (
     SELECT CASE WHEN min(amount) = max(amount) THEN 0.5 ELSE 0 END AS pad,
