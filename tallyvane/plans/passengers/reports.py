@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.operators.profiling import profile
-from tallyvane.sources.tables import read_table
+from tallyvane.sources.tables import read_table, read_whole_table
 
 
 def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, counts, moments, extremes and exact quartiles of every column."""
-    return profile(read_table(spark, data_dir, "passengers"))
+    return profile(read_whole_table(spark, data_dir, "passengers"))
 
 
 def passengers_over_40_by_sex(spark: SparkSession, data_dir: str, above: float = 40.0) -> DataFrame:

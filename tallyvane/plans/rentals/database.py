@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyvane.plans.rentals.star import RentalStar
 from tallyvane.session import side_by_side
 from tallyvane.sources.catalog import NamedTable, ensure_database, load_tables
+from tallyvane.sources.tables import read_whole_table
 
 
 def table_shapes(spark: SparkSession, database: str) -> DataFrame:
@@ -29,8 +30,8 @@ def rental_database_load(
     """Store the six tables in a database, replacing earlier copies, and report what it holds."""
     database = ensure_database(spark, database)
     loads = [
-        partial(NamedTable(spark, database, name).replace, rows)
-        for name, rows in RentalStar.read(spark, data_dir).by_name().items()
+        partial(NamedTable(spark, database, name).replace, read_whole_table(spark, data_dir, name))
+        for name in RentalStar.read(spark, data_dir).by_name()
     ]
     side_by_side(spark, *loads)
     return table_shapes(spark, database)

@@ -1,21 +1,32 @@
 """Searching many plain-text logs at once."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.scratch import materialize
 from tallyvane.sources import folders
 
+# What a log file's name may end in: a text extension, a compression extension, or both.
+_EXTENSIONS = r"(?i)(\.(log|txt|out|err|csv|jsonl?))?(\.(gz|bz2|deflate|lz4|snappy|zst))?\z"
+
+_HIDDEN = re.compile(r"/(?!_SUCCESS$|\.[^/]*\.crc$)[_.][^/]*$")
+
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` below ``folder``, with the ``log_name`` it came from.
 
-    Each entry of the folder is one log: a file, named without its extensions, or a folder of parts.
+    Each entry of the folder is one log: a folder of parts, or a file, named without extensions such
+    as ``.log`` and ``.gz``. Spark cannot read names that start with ``_`` or ``.``, so they are an
+    error unless they are a writer's own bookkeeping.
     """
+    if hidden := _hidden_entries(spark, folder):
+        raise ValueError(f"Rename these logs, which would be skipped: {', '.join(hidden)}")
     lines = spark.read.text(folder, recursiveFileLookup=True)
     prefix = f"{folders.uri(spark, folder)}/"
     below_folder = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
-    entry = F.regexp_extract(below_folder, r"^([^/]+(?=/)|[^/.]+)", 1)
+    entry = F.substring_index(F.regexp_replace(below_folder, _EXTENSIONS, ""), "/", 1)
     # Paths are percent-encoded, but a plus sign in them is not a space.
     name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     return lines.select(name.alias("log_name"), F.col("value").alias("line"))
@@ -29,3 +40,11 @@ def summarise_errors(
     found = materialize(matches, "matching-lines")
     found.select(F.concat_ws(":", "log_name", "line")).write.text(summary_path)
     return found
+
+
+def _hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    hidden, pattern = [], f"{folder}/*"
+    while paths := folders.matching(spark, pattern):
+        hidden += [path for path in paths if _HIDDEN.search(path)]
+        pattern += "/*"
+    return hidden

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvane.operators.constraints import Constraints, violations
 from tallyvane.operators.profiling import profile
 from tallyvane.plans.weather.store import OBSERVATION_KEY
-from tallyvane.sources.tables import read_table
+from tallyvane.sources.tables import read_table, read_whole_table
 
 RULES = {
     "places": Constraints("place_id", primary_key=True, not_null=["name"]),
@@ -27,7 +27,7 @@ RULES = {
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "weather_readings") -> DataFrame:
     """Nulls, extremes and exact quartiles of each column of a table, to vet it before a load."""
-    return profile(read_table(spark, data_dir, table))
+    return profile(read_whole_table(spark, data_dir, table))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

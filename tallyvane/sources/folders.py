@@ -1,7 +1,9 @@
 """File-system calls that work on every store Spark can read: local disk, HDFS, object stores."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,11 +25,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     store, location = _resolve(spark, folder)
     if not store.exists(location):
         return []
-    # Fetched as one text, since a table that a stream feeds gains thousands of entries a day and
-    # asking the JVM for each name takes three calls.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(location))
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+    return [path.rpartition("/")[2] for path in _paths(spark, store.listStatus(location))]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    store, location = _resolve(spark, pattern)
+    found = store.globStatus(location)
+    return [] if found is None else _paths(spark, found)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -42,6 +47,42 @@ def make_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder; False if it is gone or the name is taken, also by a racing job."""
+    store, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if not store.exists(origin) or store.exists(destination):
+        return False
+    store.mkdirs(destination.getParent())
+    try:
+        moved = store.rename(origin, destination)
+    except Py4JJavaError:
+        if store.exists(origin):
+            raise
+        return False
+    if not moved and not store.exists(destination):
+        raise OSError(f"Could not rename {source} to {target}.")
+    # If another job took the name just now, Hadoop has put the source inside its folder.
+    return moved and not exists(spark, f"{target}/{origin.getName()}")
+
+
+def hidden_path(folder: str) -> str:
+    """An unused path below ``folder`` that readers of the folder pass over."""
+    return f"{folder}/_staging/_{uuid4().hex}"
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Unless ``path`` exists, have ``write`` fill a folder beside it and give that the name.
+
+    The folder thus appears complete or not at all, and a stopped job can simply be repeated.
+    """
+    store, location = _resolve(spark, path)
+    if not store.exists(location):
+        staged = f"{store.makeQualified(location).getParent().toString()}/_{uuid4().hex}"
+        write(staged)
+        move(spark, staged, path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder under ``parent``. That folder alone is removed when the JVM exits."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
@@ -51,6 +92,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    # Fetched as one text, since a table that a stream feeds gains thousands of entries a day and
+    # asking the JVM for each name takes three calls.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return [path for path in listing.split("\0") if path]
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -44,11 +44,16 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table. One without a declared schema takes it from its files."""
+    """Scan a table's declared columns. One without a declared schema takes it from its files."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan every column that any of a table's files has, declared or not."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True)
+
+
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add a table to a data folder, with its declared columns and types."""
     conform(rows, SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet")
