@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 # The variant types that each declared column type accepts.
 _ACCEPTED = {
@@ -23,6 +23,9 @@ _ACCEPTED = {
 # How the JSON text of anything but a string can look. A number that overflows comes out in quotes.
 _NOT_A_STRING = r'\A(?:[\[{"]|(?:-?[0-9.]++(?:[eE][-+]?[0-9]++)?|true|false)\z)'
 
+# All up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+0-9.eE]*+)'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,13 +38,30 @@ def parse_struct(text: Column, schema: StructType) -> Column:
 
     A string field accepts any value and holds its JSON text; see :func:`resembles_json_value`.
     """
-    checksum = F.xxhash64(text)
+    checksum = F.xxhash64(text).cast("string")
+    # The marker is no field of the schema. As a string it also fits any key of that name in the data.
+    marker = "_checksum" + "_" * max(map(len, schema.names))
 
     def unframe(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["_checksum"] == checksum, pair[0].dropFields("_checksum"))
+        return F.when(F.get(pair, 1)[marker] == checksum, pair[0].dropFields(marker))
+
+    element = StructType(list(schema)).add(marker, "string")
+    return _once(_parse_pair(text, _joined(f'{{"{marker}":"', checksum, '"}'), element), unframe)
+
+
+def value_text(text: Column, key: str) -> Column:
+    """A well-formed object's top-level value: a string unquoted, anything else as JSON text.
+
+    Spark would pass numbers through a double. To keep their digits, they are put in quotes between
+    marks that the text cannot contain by chance, and freed again afterwards.
+    """
+
+    def marked(mark: Column) -> Column:
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, _joined('$1"', mark, "$2", mark, '"'))
+        value = parse_struct(quoted, StructType().add(key, "string"))[key]
+        return F.replace(F.replace(F.replace(value, _joined('"', mark)), _joined(mark, '"')), mark)
 
-    element = StructType(list(schema)).add("_checksum", "long")
-    return _once(_parse_pair(text, _joined('{"_checksum":', checksum, "}"), element), unframe)
+    return _once(_joined("<", F.xxhash64(text), ">"), marked)
 
 
 def parse_map(text: Column, value_type: DataType) -> Column:
@@ -81,7 +101,8 @@ def resembles_json_value(text: Column) -> Column:
 
 def has_key(text: Column, key: str) -> Column:
     """Whether ``text`` is a JSON object with this top-level key, even one that holds null."""
-    return parse_struct(text, StructType().add(key, VariantType()))[key].isNotNull()
+    well_formed = parse_struct(text, StructType().add(key, "string")).isNotNull()
+    return well_formed & F.array_contains(F.json_object_keys(text), key)
 
 
 def _parse_pair(first: Column, second: Column, element: DataType) -> Column:

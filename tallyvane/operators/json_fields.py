@@ -17,6 +17,7 @@ from tallyvane.functions.json_values import (
     parse_variant,
     resembles_json_value,
     typed_value,
+    value_text,
 )
 
 
@@ -56,11 +57,10 @@ def with_json_fields(rows: DataFrame, column: str, schema: Sequence[JsonField])
 def rows_with_key(rows: DataFrame, column: str, key: str, name: str) -> DataFrame:
     """The rows whose text is a JSON object with the top-level ``key``, even one that holds null.
 
-    Its value is added as ``name``: a string without its quotes, anything else as JSON text.
+    Its value is added as ``name``: a string without its quotes, anything else as JSON text in
+    which numbers stand as they were written.
     """
-    parsed = parse_struct(F.col(column), StructType().add(key, "string"))
-    valued = rows.withColumn(name, F.explode(F.array(parsed[key])))
-    return valued.where(F.col(name).isNotNull() | has_key(F.col(column), key))
+    return rows.where(has_key(F.col(column), key)).withColumn(name, value_text(F.col(column), key))
 
 
 @cache

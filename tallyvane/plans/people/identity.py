@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvane.functions.strings import lower_case
 from tallyvane.operators.components import linked_groups
 from tallyvane.operators.skew import summary_join
 from tallyvane.scratch import materialize
@@ -17,7 +18,7 @@ def claim_addresses(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the accepted users with the number ``rejected`` in their favour, and the rejected users
     with the ``kept_person_id`` who holds their address. Users without an address never clash.
     """
-    addressed = users.withColumn("_address", F.lower("email"))
+    addressed = users.withColumn("_address", lower_case("email"))
     contested = (
         addressed.groupBy("_address")
         .agg(F.min("person_id").alias("kept_person_id"), (F.count("*") - 1).alias("rejected"))
@@ -43,5 +44,5 @@ def unique_emails_ignore_case(
 
 def people_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's group, following chains of shared e-mail addresses, in any case, and phones."""
-    links = [F.nullif(value, F.lit("")) for value in (F.lower("email"), F.col("phone"))]
+    links = [F.nullif(value, F.lit("")) for value in (lower_case("email"), F.col("phone"))]
     return linked_groups(read_table(spark, data_dir, "people"), "person_id", links)
