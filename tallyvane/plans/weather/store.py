@@ -18,7 +18,7 @@ from tallyvane.plans.weather import rollups
 from tallyvane.plans.weather.responses import ARRIVAL_ORDER, observations_in, rejections
 from tallyvane.session import side_by_side
 from tallyvane.sources.tables import SCHEMAS
-from tallyvane.sources.versioned import AppendTable, SnapshotTable
+from tallyvane.sources.versioned import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +30,16 @@ _QUARANTINE_COLUMNS = """
 _CITY_COLUMNS = f"{rollups.CITY_COLUMNS}, last_updated timestamp, totals {rollups.CITY_TOTALS_TYPE}"
 
 
-def daily_table(spark: SparkSession, path: str) -> SnapshotTable:
+def daily_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of day summaries, partitioned by date."""
-    return SnapshotTable(spark, path, rollups.DAY_SUMMARY_COLUMNS, F.col("date"))
+    return KeyedTable(spark, path, rollups.DAY_SUMMARY_COLUMNS, F.col("date"), keys=rollups.DAY_KEY)
 
 
-def catch_up_days(daily: SnapshotTable, observations: AppendTable) -> None:
+def catch_up_days(daily: KeyedTable, observations: AppendTable) -> None:
     """Insert or replace the days touched by loads that ``daily`` does not reflect yet.
 
-    Only the new observations and the stored summaries of their dates are read, so the cost does
-    not grow with the history, however late an observation is.
+    Only the new observations and the stored summaries of their dates are read, and only their own
+    cities are written, so the cost does not grow with the history, however late an observation is.
     """
     reached, available = daily.latest_version(), observations.latest_version()
     if reached == available:
@@ -48,8 +48,9 @@ def catch_up_days(daily: SnapshotTable, observations: AppendTable) -> None:
     summaries = rollups.summarise_days(arrived)
     if reached is not None:
         touched = daily.days_of(arrived.select(rollups.local_date().alias("date")))
-        summaries = summaries.unionByName(daily.read(touched).drop("avg_humidity"))
-    daily.replace(rollups.merge_days(summaries), version=available)
+        stored = daily.read(touched).join(summaries, list(rollups.DAY_KEY), "left_semi")
+        summaries = summaries.unionByName(stored.drop("avg_humidity"))
+    daily.upsert(rollups.merge_days(summaries), available)
 
 
 class WeatherStore:
@@ -64,7 +65,7 @@ class WeatherStore:
             spark, f"{root}/quarantine", _QUARANTINE_COLUMNS, utc_date(F.col("requested_at"))
         )
         self.daily = daily_table(spark, f"{root}/daily")
-        self.cities = SnapshotTable(spark, f"{root}/cities", _CITY_COLUMNS)
+        self.cities = KeyedTable(spark, f"{root}/cities", _CITY_COLUMNS, keys=["city"])
 
     def daily_rows(self) -> DataFrame:
         """The daily table without the totals that revisions need."""
@@ -103,7 +104,7 @@ class WeatherStore:
         catch_up_days(self.daily, self.observations)
 
     def roll_up_cities(self, stamp: datetime | None = None) -> None:
-        """Bring the city table up to date, reading only the daily table's changed dates.
+        """Bring the city table up to date, writing only the cities whose days have changed.
 
         A known city only has its three means updated. With a ``stamp`` its whole row is replaced
         instead, and ``last_updated`` is set to the stamp.
@@ -111,14 +112,16 @@ class WeatherStore:
         reached, available = self.cities.latest_version(), self.daily.latest_version()
         if reached == available:
             return
-        stored = self.cities.read()
-        revised = rollups.revise_cities(stored, *self.daily.changes(after=reached))
+        withdrawn, added = self.daily.changes(reached, available)
+        stored = self.cities.read().join(added, "city", "left_semi")
+        revised = rollups.revise_cities(stored, withdrawn, added)
         stamped = revised.withColumn("last_updated", F.lit(stamp).cast("timestamp"))
         update = [*rollups.CITY_MEASURES, "totals"] if stamp is None else None
-        self.cities.replace(upsert(stored, stamped, ["city"], update), available)
+        self.cities.upsert(upsert(stored, stamped, ["city"], update), available)
 
     def _append_observations(self, usable: DataFrame) -> None:
+        version = self.observations.next_version()
         firsts = first_per_key(usable, OBSERVATION_KEY, ARRIVAL_ORDER)
         unseen = self.observations.unseen(firsts, OBSERVATION_KEY)
         first_id = self.observations.next_id("reading_id")
-        self.observations.append(assign_ids(unseen, ARRIVAL_ORDER, "reading_id", first_id))
+        self.observations.append(assign_ids(unseen, ARRIVAL_ORDER, "reading_id", first_id), version)

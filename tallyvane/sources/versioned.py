@@ -1,30 +1,46 @@
-"""Tables kept as numbered loads of plain Parquet, for jobs that may stop and run again.
+"""Tables kept as numbered loads of partitioned Parquet, for jobs that may stop and run again.
 
-A load is written to ``<table>/load_version=<n>/attempt=<id>/`` and counts once the empty marker
-``<table>/_loads/<n>-<id>`` exists. A stopped job therefore leaves nothing that a reader would pick
-up, and nothing is ever overwritten. Each table expects one writer at a time.
+Rows lie in ``<table>/partition_day=<date>/load_version=<n>/``, so reading a day lists that day
+alone. A load is written aside and counts once its folder has been renamed to ``_loads/<n>``, which
+only one writer can achieve. Its days are then moved into place, by whoever next uses the table if
+the writer stops first. Nothing is ever overwritten or deleted.
 """
 
 import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
-from uuid import uuid4
+from datetime import date
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyvane.operators.keyed import unseen_rows
+from tallyvane.operators.keyed import latest_per_key, unseen_rows
 from tallyvane.operators.reshaping import conform
 from tallyvane.session import shuffle_partitions
 from tallyvane.sources import folders
 from tallyvane.sources.generated import no_rows
 
-_DAY_PREFIX = "partition_day="
+_DAY = "partition_day"
+
+# A partition holds a folder per load, and may hold one that stands for all loads up to a version.
+_LOAD, _MERGED = "load_version", "merged_to"
 
 # With fewer shuffle buckets than this, several days often share one and its task lags behind.
 _MIN_DAY_BUCKETS = 200
 
+# A keyed partition is rewritten whole once it consists of more folders than this.
+_MAX_REVISIONS = 20
+
+
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+    path: str
+
 
 @dataclass(frozen=True, eq=False)
 class _VersionedTable:
@@ -34,7 +50,7 @@ class _VersionedTable:
     path: str
     columns: str
     day: Column | None = None
-    _listed: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
+    _in_place: dict[int, list[str | None]] = field(default_factory=dict, init=False, repr=False)
 
     def create_if_absent(self) -> None:
         """Create the table's folder. A table without loads reads as empty."""
@@ -42,61 +58,106 @@ class _VersionedTable:
 
     def latest_version(self) -> int | None:
         """The number of the last finished load, if there is one."""
-        return max(self._loads(), default=None)
+        return max(self._versions(), default=None)
+
+    def next_version(self) -> int:
+        """The number that the next load will have."""
+        return max(self._versions(), default=-1) + 1
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to: at most one value per calendar day."""
         days = rows.select(self.day.alias("day")).distinct()
         return {row.day for row in days.select(F.col("day").cast("string")).collect()}
 
-    def _loads(self) -> dict[int, str]:
-        """The folder of each finished load, by version."""
-        markers = (name.split("-") for name in folders.names_in(self.spark, f"{self.path}/_loads"))
-        return {int(version): self._folder(version, attempt) for version, attempt in markers}
+    def superseded_folders(self) -> list[str]:
+        """Folders that later ones have replaced, for a retention policy to clear.
 
-    def _folder(self, version: int | str, attempt: str) -> str:
-        return f"{self.path}/load_version={version}/attempt={attempt}"
+        Clear them only when no job is running and derived tables have caught up.
+        """
+        latest = self.latest_version()
+        return [
+            folder.path
+            for day in self._days_in(self.path)
+            for folder in sorted(set(self._folders(day)) - set(self._in_use(day, latest)))
+        ]
 
-    def _next_version(self) -> int:
-        return max(self._loads(), default=-1) + 1
+    def _versions(self) -> list[int]:
+        versions = sorted(map(int, folders.names_in(self.spark, f"{self.path}/_loads")))
+        if versions:
+            self._put_in_place(versions[-1])
+        return versions
+
+    def _put_in_place(self, version: int) -> list[str | None]:
+        """Move what is left of a finished load to its days, and return these."""
+        if version not in self._in_place:
+            load, name = f"{self.path}/_loads/{version}", f"{_LOAD}={version}"
+            days = self._days_in(load)
+            for day in days:
+                folders.move(self.spark, _below(load, day, name), _below(self.path, day, name))
+            self._in_place[version] = days
+        return self._in_place[version]
+
+    def _days_in(self, folder: str) -> list[str | None]:
+        """The partitions below a folder. A table without a day has the one partition None."""
+        if self.day is None:
+            return [None]
+        entries = (name.partition("=") for name in folders.names_in(self.spark, folder))
+        return sorted(value for key, _, value in entries if key == _DAY)
+
+    def _days_since(self, after: int | None) -> Collection[str | None]:
+        if after is None or self.day is None:
+            return self._days_in(self.path)
+        later = (version for version in self._versions() if version > after)
+        return {day for version in later for day in self._put_in_place(version)}
+
+    def _folders(self, day: str | None) -> list[_Folder]:
+        partition = _below(self.path, day)
+        entries = (name.partition("=") for name in folders.names_in(self.spark, partition))
+        return sorted(
+            _Folder(int(version), kind, f"{partition}/{kind}={version}")
+            for kind, _, version in entries
+            if kind in (_LOAD, _MERGED)
+        )
 
-    def _day_folders(self, load: str) -> dict[str, str]:
-        """A load's folders by day. A written load never changes, so it is listed only once."""
-        if load not in self._listed:
-            self._listed[load] = {
-                name.removeprefix(_DAY_PREFIX): f"{load}/{name}"
-                for name in folders.names_in(self.spark, load)
-                if name.startswith(_DAY_PREFIX)
-            }
-        return self._listed[load]
+    def _in_use(self, day: str | None, as_of: int | None) -> list[_Folder]:
+        """The folders that make up a partition at a version: from the last merged one on."""
+        stored = [] if as_of is None else [f for f in self._folders(day) if f.version <= as_of]
+        merged = (place for place, folder in enumerate(stored) if folder.kind == _MERGED)
+        return stored[max(merged, default=0) :]
 
     def _write(self, rows: DataFrame, version: int) -> None:
         """Store a load, cast to the table's types. A load without partitions is not counted."""
-        typed = conform(rows, self.columns)
-        attempt = uuid4().hex
-        load = self._folder(version, attempt)
-        if self.day is None:
-            typed.write.parquet(load)
-        else:
+        typed, staged = conform(rows, self.columns), folders.hidden_path(self.path)
+        if self.day is not None:
             # Rebalancing gathers each day into few files and splits a day that is too large.
             buckets = max(shuffle_partitions(self.spark), _MIN_DAY_BUCKETS)
-            dated = typed.withColumn("partition_day", self.day)
-            by_day = dated.hint("rebalance", buckets, "partition_day")
-            by_day.write.partitionBy("partition_day").parquet(load)
-            if not self._day_folders(load):
-                return
-        if version < self._next_version():
+            typed = typed.withColumn(_DAY, self.day).hint("rebalance", buckets, _DAY)
+        self._stage(typed, staged, _LOAD, version)
+        if not self._days_in(staged):
+            return
+        # A local rename would replace an empty folder, so a load's folder always keeps a file.
+        folders.make_marker(self.spark, f"{staged}/_TAKEN")
+        claim = f"{self.path}/_loads/{version}"
+        if version < self.next_version() or not folders.move(self.spark, staged, claim):
             raise RuntimeError(f"Another job has written to {self.path} meanwhile; run again.")
-        folders.make_marker(self.spark, f"{self.path}/_loads/{version}-{attempt}")
+        self._put_in_place(version)
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.columns}, load_version int")
-        paths = list(paths)
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.option("basePath", self.path)
-        stored = reader.schema(f"{self.columns}, load_version int, attempt string").parquet(*paths)
-        return stored.select(schema.names)
+    def _stage(self, rows: DataFrame, staged: str, kind: str, version: int) -> None:
+        if self.day is None:
+            rows.write.parquet(f"{staged}/{kind}={version}")
+        else:
+            rows.withColumn(kind, F.lit(version)).write.partitionBy(_DAY, kind).parquet(staged)
+
+    def _scan(self, stored: Iterable[_Folder], root: str | None = None) -> DataFrame:
+        schema, stored = StructType.fromDDL(f"{self.columns}, {_LOAD} int"), list(stored)
+        scans = [
+            self.spark.read.schema(schema)
+            .option("basePath", root or self.path)
+            .parquet(*(folder.path for folder in stored if folder.kind == kind))
+            .select(schema.names)
+            for kind in sorted({folder.kind for folder in stored})
+        ]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, schema)
 
 
 class AppendTable(_VersionedTable):
@@ -104,26 +165,30 @@ class AppendTable(_VersionedTable):
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0. Fails if the table already holds a load."""
-        if self._loads():
+        if self._versions():
             raise FileExistsError(f"The table at {self.path} already exists.")
         self._write(rows, 0)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as the next version."""
-        self._write(rows, self._next_version())
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` as the next version.
+
+        If they depend on the stored rows, pass the :meth:`next_version` from before those were
+        read. A load that another job has added in between then makes this one fail.
+        """
+        self._write(rows, self.next_version() if version is None else version)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the :meth:`unseen` rows, so that repeating the call changes nothing."""
-        days = None if self.day is None else self.days_of(rows)
+        version, days = self.next_version(), None if self.day is None else self.days_of(rows)
         if days != set():
-            self.append(unseen_rows(self.read(days=days), rows, keys))
+            self.append(unseen_rows(self.read(days=days), rows, keys), version)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet.
 
         A key must determine its row's partition: only the partitions of ``rows`` are searched.
         """
-        prune = self.day is not None and self._loads()
+        prune = self.day is not None and self._versions()
         return unseen_rows(self.read(days=self.days_of(rows) if prune else None), rows, keys)
 
     def hand_over(self, reader: str, use: Callable[[DataFrame], object]) -> None:
@@ -140,8 +205,8 @@ class AppendTable(_VersionedTable):
 
     def next_id(self, column: str) -> int:
         """One more than the greatest id, or 1. Ids only grow, so older loads are not read."""
-        for _, load in sorted(self._loads().items(), reverse=True):
-            greatest = self._scan([load]).agg(F.max(column)).first()[0]
+        for version in reversed(self._versions()):
+            greatest = self.read(version, version - 1).agg(F.max(column)).first()[0]
             if greatest is not None:
                 return greatest + 1
         return 1
@@ -157,22 +222,18 @@ class AppendTable(_VersionedTable):
         ``as_of`` is the last version to include, ``after`` the last one to leave out, and ``days``
         narrows the scan to those partitions.
         """
-        loads = self._loads()
-        if as_of is not None and as_of not in loads:
+        versions = self._versions()
+        if as_of is not None and as_of not in versions:
             raise ValueError(f"The table at {self.path} has no version {as_of}.")
-        chosen = [
-            load
-            for version, load in loads.items()
-            if (as_of is None or version <= as_of) and (after is None or version > after)
-        ]
-        if days is None:
-            return self._scan(chosen)
-        return self._scan(
+        latest = max(versions, default=None)
+        first, last = 0 if after is None else after + 1, latest if as_of is None else as_of
+        rows = self._scan(
             folder
-            for load in chosen
-            for day, folder in self._day_folders(load).items()
-            if day in days
+            for day in (self._days_since(after) if days is None else days)
+            for folder in self._in_use(day, latest)
+            if first <= folder.version and (folder.version <= last or folder.kind == _MERGED)
         )
+        return rows if (first, last) == (0, latest) else rows.where(rows[_LOAD].between(first, last))
 
     def read(
         self,
@@ -181,7 +242,53 @@ class AppendTable(_VersionedTable):
         days: Collection[str] | None = None,
     ) -> DataFrame:
         """:meth:`history` with the table's own columns only."""
-        return self.history(as_of, after, days).drop("load_version")
+        return self.history(as_of, after, days).drop(_LOAD)
+
+    def files_per_day(self) -> DataFrame:
+        """Each ``day`` with the number of ``files`` in use and their ``bytes``, from a listing."""
+        latest = self.latest_version()
+        paths = [f.path for day in self._days_in(self.path) for f in self._in_use(day, latest)]
+        if not paths:
+            return no_rows(self.spark, StructType.fromDDL("day date, files bigint, bytes bigint"))
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        day = F.regexp_extract("path", rf"{_DAY}=([^/]+)/[^/]+/[^/]+$", 1).cast("date")
+        return files.groupBy(day.alias("day")).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
+    def compact(self, before: date, file_bytes: int) -> None:
+        """Merge the files of each day ``before`` a date into one per ``file_bytes`` of them.
+
+        A day's new files take over in one step, and only if they hold the same rows. Rows keep
+        their versions. Days that have few enough files, or have been merged and gained nothing
+        since, are not touched. The old files join the :meth:`superseded_folders`.
+        """
+        latest, wanted = self.latest_version(), {}
+        for day, files, size in self.files_per_day().where(F.col("day") < before).collect():
+            target = math.ceil(size / file_bytes)
+            if files > target and self._in_use(str(day), latest)[-1].kind != _MERGED:
+                wanted[str(day)] = target
+        if not wanted:
+            return
+
+        def of_day(values: Iterable[int]) -> Column:
+            return F.map_from_arrays(F.lit(list(wanted)), F.lit(list(values)))[F.col(_DAY)]
+
+        old = self.history(latest, days=wanted)
+        file = of_day(accumulate(wanted.values())) - 1 - F.pmod(F.hash("*"), of_day(wanted.values()))
+        dated = old.withColumn(_DAY, self.day.cast("string")).withColumn("_file", file)
+        staged, name = folders.hidden_path(self.path), f"{_MERGED}={latest}"
+        dealt = dated.repartitionById(sum(wanted.values()), "_file").drop("_file")
+        self._stage(dealt, staged, _MERGED, latest)
+        merged = {day: _Folder(latest, _MERGED, _below(staged, day, name)) for day in wanted}
+        if self._checksums(self._scan(merged.values(), staged)) != self._checksums(old):
+            raise RuntimeError(f"The merged files of {self.path} differ; the old ones stay in use.")
+        for day, folder in merged.items():
+            folders.move(self.spark, folder.path, _below(self.path, day, name))
+
+    def _checksums(self, rows: DataFrame) -> set[tuple]:
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        return set(rows.groupBy(self.day).agg(F.count("*"), checksum).collect())
 
 
 class SnapshotTable(_VersionedTable):
@@ -193,35 +300,66 @@ class SnapshotTable(_VersionedTable):
         A table derived from another passes that table's ``version``, which records how far it has
         caught up. Storing a version that has been reached already does nothing.
         """
-        upcoming = self._next_version()
+        upcoming = self.next_version()
         if version is None or version >= upcoming:
             self._write(rows, upcoming if version is None else version)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        current = dict(self._parts())
-        wanted = [folder for day, folder in current.items() if days is None or day in days]
-        return self._scan(wanted).drop("load_version")
+        latest, days = self.latest_version(), self._days_in(self.path) if days is None else days
+        return self._scan(f for day in days for f in self._in_use(day, latest)).drop(_LOAD)
 
-    def changes(self, after: int | None) -> tuple[DataFrame, DataFrame]:
-        """The partitions that have been replaced since a version: their rows then, and now."""
-        then = set() if after is None else set(dict(self._parts(after)).values())
-        now = set(dict(self._parts()).values())
-        old, new = (self._scan(part).drop("load_version") for part in (then - now, now - then))
-        return old, new
+    def _in_use(self, day: str | None, as_of: int | None) -> list[_Folder]:
+        return super()._in_use(day, as_of)[-1:]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that later loads have replaced, for a retention policy to clear.
 
-        :meth:`changes` reads them, so clear them only once derived tables have caught up.
+@dataclass(frozen=True, eq=False)
+class KeyedTable(_VersionedTable):
+    """A table with one row per key. A load holds only the rows that changed, and the newest wins."""
+
+    keys: Sequence[str] = field(kw_only=True)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace ``rows`` as a version that is later than all before.
+
+        A table derived from another passes that table's version, which records how far it has
+        caught up.
         """
-        parts = self._parts()
-        current = set(dict(parts).values())
-        return [folder for _, folder in parts if folder not in current]
+        self._write(rows, version)
+        name = f"{_MERGED}={version}"
+        for day in self._in_place.get(version, []):
+            if len(self._in_use(day, version)) > _MAX_REVISIONS:
+                whole = self._rows([day], version).withColumn(_LOAD, F.lit(version))
+                folders.write_once(self.spark, _below(self.path, day, name), whole.write.parquet)
 
-    def _parts(self, as_of: float = math.inf) -> list[tuple[str | None, str]]:
-        """Every stored (partition, folder) up to a version, oldest first."""
-        loads = [load for version, load in sorted(self._loads().items()) if version <= as_of]
-        if self.day is None:
-            return [(None, load) for load in loads]
-        return [part for load in loads for part in self._day_folders(load).items()]
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        latest = self.latest_version()
+        return self._rows(self._days_in(self.path) if days is None else days, latest)
+
+    def changes(self, after: int | None, as_of: int) -> tuple[DataFrame, DataFrame]:
+        """The keys that were stored between two versions: their rows at the first and the second."""
+        days = self._days_since(after)
+        if after is None:
+            return self._rows([], None), self._rows(days, as_of)
+        stored = (folder for day in days for folder in self._folders(day))
+        loads = [f for f in stored if f.kind == _LOAD and after < f.version <= as_of]
+        changed = self._scan(loads).select(*self.keys)
+        old = self._rows(days, after)
+        return old.join(changed, list(self.keys), "left_semi").select(old.columns), self._newest(loads)
+
+    def _rows(self, days: Iterable[str | None], as_of: int | None) -> DataFrame:
+        """A partition that consists of one folder is read without a shuffle."""
+        partitions = [self._in_use(day, as_of) for day in days]
+        plain = self._scan(stored[0] for stored in partitions if len(stored) == 1).drop(_LOAD)
+        revised = [folder for stored in partitions if len(stored) > 1 for folder in stored]
+        return plain.union(self._newest(revised)) if revised else plain
+
+    def _newest(self, stored: Sequence[_Folder]) -> DataFrame:
+        rows = self._scan(stored)
+        several = len({folder.version for folder in stored}) > 1
+        return (latest_per_key(rows, self.keys, [_LOAD]) if several else rows).drop(_LOAD)
+
+
+def _below(folder: str, day: str | None, *names: str) -> str:
+    return "/".join([folder, *([] if day is None else [f"{_DAY}={day}"]), *names])
