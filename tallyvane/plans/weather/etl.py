@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.operators.periods import split_at
-from tallyvane.plans.weather.responses import is_usable, screen_once
-from tallyvane.plans.weather.store import WeatherStore
+from tallyvane.plans.weather.responses import is_usable, observations_in, screen_once
+from tallyvane.plans.weather.store import OBSERVATION_KEY, WeatherStore
 from tallyvane.scratch import scratch_path
 from tallyvane.sources import folders
 from tallyvane.sources.generated import one_row
-from tallyvane.sources.parquet_files import write_parquet
 from tallyvane.sources.tables import read_table
 
 RUN_STARTS = (datetime(2025, 4, 16, tzinfo=UTC), datetime(2025, 4, 17, tzinfo=UTC))
@@ -41,37 +40,49 @@ def run_and_publish(
 
     ``publish_dir`` is new for each run. It receives this run's ``observations``, the sorted
     ``daily`` and ``cities`` tables, the ``summary`` and, even if the run fails, the status of its
-    ``stages``. The summary counts the published files.
+    ``stages``. The summary counts the published files. Until it exists, repeating the call
+    finishes the run as a further ``attempt``.
     """
     spark = responses.sparkSession
-    if folders.exists(spark, publish_dir):
-        raise FileExistsError(f"Another run has published to {publish_dir}.")
+    if folders.exists(spark, f"{publish_dir}/summary"):
+        raise FileExistsError(f"A finished run has published to {publish_dir}.")
+
+    def publish(rows: DataFrame, name: str) -> DataFrame:
+        folders.write_once(spark, f"{publish_dir}/{name}", rows.write.parquet)
+        return spark.read.schema(rows.schema).parquet(f"{publish_dir}/{name}")
+
     store = WeatherStore(spark, store_dir)
+    attempt, first_version = _begin_attempt(store, publish_dir)
     statuses: dict[str, str] = {}
     try:
         with _stage("create_tables", statuses):
             store.create_tables()
         with _stage("ingest", statuses):
             screened = screen_once(responses)
-            observations = write_parquet(store.ingest(screened), f"{publish_dir}/observations")
+            added = store.ingest(screened)
+            if attempt > 1:
+                since = store.observations.read(after=first_version - 1)
+                own = since.join(observations_in(screened), list(OBSERVATION_KEY), "left_semi")
+                added = own.select(since.columns)
+            observations = publish(added, "observations")
         with _stage("daily_rollup", statuses):
             store.roll_up_days()
             newest_first = store.daily_rows().orderBy("city", F.desc("date"))
-            daily = write_parquet(newest_first, f"{publish_dir}/daily")
+            daily = publish(newest_first, "daily")
         with _stage("city_rollup", statuses):
             store.roll_up_cities(stamp=clock)
-            cities = write_parquet(store.city_rows().orderBy("city"), f"{publish_dir}/cities")
+            cities = publish(store.city_rows().orderBy("city"), "cities")
     finally:
         rows = [
-            one_row(spark, {"executed_at": clock, "stage": stage, "status": status})
-            for stage, status in statuses.items()
+            one_row(spark, {"executed_at": clock, "attempt": attempt, "stage": name, "status": end})
+            for name, end in statuses.items()
         ]
-        write_parquet(reduce(DataFrame.union, rows), f"{publish_dir}/stages")
+        reduce(DataFrame.union, rows).write.parquet(f"{publish_dir}/stages", mode="append")
 
     summary = _summarise(
         screened, clock, stored_observations=observations, daily_records=daily, city_records=cities
     )
-    return write_parquet(summary, f"{publish_dir}/summary")
+    return publish(summary, "summary")
 
 
 def weather_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,6 +127,15 @@ def weather_insert_new_readings(
     return store.ingest(screen_once(read_table(spark, data_dir, "weather_responses")))
 
 
+def _begin_attempt(store: WeatherStore, publish_dir: str) -> tuple[int, int]:
+    """This attempt's number, and the first version of the observations that can be the run's."""
+    spark, record = store.observations.spark, f"{publish_dir}/_attempts"
+    earlier = [int(name.partition("-")[2]) for name in folders.names_in(spark, record)]
+    version = store.observations.next_version()
+    folders.make_marker(spark, f"{record}/{len(earlier) + 1}-{version}")
+    return len(earlier) + 1, min([*earlier, version])
+
+
 def _summarise(screened: DataFrame, clock: datetime, **published: DataFrame) -> DataFrame:
     lookups = screened.agg(
         F.count_if(is_usable()).alias("successful_fetches"),

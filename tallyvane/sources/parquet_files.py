@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.session import session_settings
+from tallyvane.sources import folders
 
 # Writer options by compression setting. Without a dictionary, version 2 pages store integers and
 # timestamps as bit-packed differences.
@@ -29,6 +30,23 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_once(rows: DataFrame, path: str, batch: str) -> None:
+    """Add the files of a named batch to a Parquet folder that a stream may be watching.
+
+    Repeating the call, after a stop at any point, adds exactly the files that are still missing.
+    """
+    spark, staged = rows.sparkSession, f"{path}/_batches/{batch}"
+    folders.write_once(spark, staged, rows.write.parquet)
+    for name in folders.names_in(spark, staged):
+        if name.endswith(".parquet"):
+            folders.move(spark, f"{staged}/{name}", f"{path}/{name}")
+
+
+def batches_in(spark: SparkSession, path: str) -> list[str]:
+    """The batches that :func:`append_once` has begun to add to a folder."""
+    return [name for name in folders.names_in(spark, f"{path}/_batches") if name[0] != "_"]
+
+
 def write_compressed(rows: DataFrame, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Write one copy of ``rows`` per ``COMPRESSION`` setting in ``paths``; return their scans."""
     as_integers = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}

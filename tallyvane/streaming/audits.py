@@ -9,7 +9,7 @@ from tallyvane.operators.skew import summary_join, use_all_cores
 from tallyvane.scratch import materialize
 from tallyvane.sources.tables import read_table
 from tallyvane.streaming.consumer import STREAM_KEY
-from tallyvane.streaming.messages import ARRIVAL_ORDER, valid_messages
+from tallyvane.streaming.messages import ARRIVAL_ORDER, unpack_messages, valid_messages
 
 # Upper ends, in minutes, of the bands in which delays are counted.
 DELAY_BANDS = (0, 1, 5, 10, 30, 60, 360, 1440)
@@ -74,3 +74,12 @@ def _band(seconds: Column) -> Column:
 
 def _valid(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return valid_messages(use_all_cores(read_table(spark, data_dir, "weather_messages")), names)
+
+
+def calls_with_messages(answers: DataFrame, messages: DataFrame) -> DataFrame:
+    """Account for every call of a poll: whether it was ``published``, and what its message says."""
+    fields = ["temp", "humidity", "utc_timestamp"]
+    sent = unpack_messages(messages, fields).select("message_id", "message_key", *fields)
+    published = F.col("message_id").isNotNull().alias("published")
+    joined = answers.join(sent, F.col("request_id") == F.col("message_id"), "left")
+    return joined.select("poll_round", "place_id", "city", published, "message_key", *fields)

@@ -7,12 +7,13 @@ Both carry ``message_id``, ``arrived_at``, ``topic_partition``, ``message_key``
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyvane.sources import folders
+from tallyvane.sources.parquet_files import append_once
 from tallyvane.sources.tables import SCHEMAS
 
 # An offset is only unique within its partition, so an id holds the partition in its low bits.
@@ -21,17 +22,13 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class FolderChannel:
-    """Messages as Parquet files in a shared folder, fed either by batches or by one stream."""
+    """Messages as Parquet files in a shared folder."""
 
     path: str
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send a batch of messages."""
-        messages.write.mode("append").parquet(self.path)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages exactly once."""
-        return messages.writeStream.format("parquet").option("path", self.path)
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Send messages; exactly once, however often this is repeated, if the batch is named."""
+        append_once(messages, self.path, batch or uuid4().hex)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
@@ -55,14 +52,10 @@ class KafkaChannel:
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send a batch of messages."""
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Send messages at least once. The connector has no way to recognise a repeated batch."""
         to_kafka_records(messages).write.format("kafka").save(**self.sink_options())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages at least once."""
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self.sink_options())
-
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
         records = spark.readStream.format("kafka").load(**self.source_options(spark))

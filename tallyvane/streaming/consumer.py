@@ -8,6 +8,9 @@ An output takes messages either as they arrive or from :meth:`WeatherConsumer.de
 which several outputs share one read of the channel and one parse.
 """
 
+import math
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,15 +18,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import first_per_key, latest_per_key
 from tallyvane.operators.outliers import baselines, beyond_baseline
+from tallyvane.operators.periods import split_at
 from tallyvane.operators.reshaping import conform
-from tallyvane.operators.skew import fits_broadcast, hot_keys, salted_join
+from tallyvane.operators.skew import lookup_join
 from tallyvane.plans.weather.analytics import observation_statistics
 from tallyvane.plans.weather.store import catch_up_days, daily_table
 from tallyvane.scratch import cached, materialize
-from tallyvane.session import side_by_side
+from tallyvane.session import session_settings, side_by_side
 from tallyvane.sources import folders
+from tallyvane.sources.parquet_files import append_once
 from tallyvane.sources.tables import SCHEMAS
-from tallyvane.sources.versioned import AppendTable, SnapshotTable
+from tallyvane.sources.versioned import AppendTable, KeyedTable
 from tallyvane.streaming.messages import (
     ARRIVAL_ORDER,
     MESSAGE_TYPES,
@@ -44,6 +49,17 @@ LATE_ALLOWANCE = "10 minutes"
 ROW_INTERVAL = "30 seconds"
 WINDOW_INTERVAL = "1 minute"
 
+# A backlog is stored in slices of about this many messages, each cached while it is sorted out.
+SLICE_MESSAGES = 20_000_000
+
+# Open windows grow with the cities and the backlog, so they are kept on disk, not on the heap.
+_WINDOW_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _STORED_FIELDS = [name for name in MESSAGE_TYPES if name not in ("dt", "timezone_offset")]
 _RAW_COLUMNS = """
     city string, utc_timestamp timestamp, lat double, lon double, temp double, humidity int,
@@ -55,7 +71,7 @@ _FILE_OUTPUTS = {
     "windows": """
         window_start timestamp, window_end timestamp, city string, country string, avg_temp double,
         avg_humidity double, max_temp double, min_temp double, record_count bigint,
-        last_updated timestamp""",
+        last_updated timestamp, processed_at timestamp""",
     "monitor": f"""
         {SCHEMAS["weather_messages"]}, city string, country string, lat double, lon double,
         temp double, humidity int, weather_desc string, utc_timestamp timestamp,
@@ -93,20 +109,16 @@ def sliding_city_stats(messages: DataFrame) -> DataFrame:
     )
 
 
-def temperature_alerts(messages: DataFrame, history: DataFrame, threshold: float) -> DataFrame:
-    """The messages whose temperature is far from their city's ``history``.
-
-    The baselines are computed once, not for each batch. If they are too large to broadcast, the
-    cities that dominate the history are salted.
-    """
-    temperatures = valid_messages(messages, ["temp"])
-    known = materialize(baselines(history, ["city"], "temp"), "baselines")
-    if fits_broadcast(known):
-        joined = temperatures.join(F.broadcast(known), "city")
-    else:
-        hot = hot_keys(history, ["city"])
-        joined = salted_join(temperatures, known, ["city"], hot, spread_by=F.col("message_id"))
-    return beyond_baseline(joined, "temp", threshold)
+def arrival_slices(messages: DataFrame, size: int) -> list[DataFrame]:
+    """A batch cut by arrival time into parts of about ``size`` messages, the earliest first."""
+    parts = math.ceil(messages.count() / size)
+    if parts <= 1:
+        return [messages]
+    shares = [number / parts for number in range(1, parts)]
+    cuts = messages.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares)).first()[0]
+    epoch = datetime.fromtimestamp(0, UTC)
+    starts = [epoch + timedelta(microseconds=cut) for cut in sorted(set(cuts or []))]
+    return split_at(messages, "arrived_at", starts)
 
 
 class WeatherConsumer:
@@ -125,7 +137,7 @@ class WeatherConsumer:
             utc_date(F.col("arrived_at")),
         )
         self.daily = daily_table(spark, f"{root}/daily")
-        self.current = SnapshotTable(spark, f"{root}/current", _CURRENT_COLUMNS)
+        self.current = KeyedTable(spark, f"{root}/current", _CURRENT_COLUMNS, keys=["city"])
 
     def start_all(self, messages: DataFrame, roll_up: bool = False) -> list[StreamingQuery]:
         """The standard consumer: the monitor, which feeds the raw table and the windows."""
@@ -152,7 +164,8 @@ class WeatherConsumer:
         """
 
         def store(batch: DataFrame, _: int) -> None:
-            self.store_batch(batch)
+            for part in arrival_slices(batch, SLICE_MESSAGES):
+                self.store_batch(part)
             if roll_up:
                 catch_up_days(self.daily, self.raw)
 
@@ -175,7 +188,9 @@ class WeatherConsumer:
 
     def store_windows(self, messages: DataFrame) -> StreamingQuery:
         """Append each window to ``windows`` once, when it closes."""
-        return self._append_to_files(sliding_city_stats(messages), "windows", WINDOW_INTERVAL)
+        closed = sliding_city_stats(messages).withColumn("processed_at", F.current_timestamp())
+        with session_settings(self.spark, _WINDOW_STATE):
+            return self._append_to_files(closed, "windows", WINDOW_INTERVAL)
 
     def echo(self, messages: DataFrame, rows: int = 20) -> StreamingQuery:
         """Print the first decoded ``rows`` of each batch, untruncated, for someone watching.
@@ -189,17 +204,33 @@ class WeatherConsumer:
     def raise_alerts(
         self, messages: DataFrame, history: DataFrame, threshold: float = 2.0
     ) -> StreamingQuery:
-        """Append the :func:`temperature_alerts` to ``alerts``."""
-        alerts = temperature_alerts(messages, history, threshold)
-        return self._append_to_files(alerts, "alerts", ROW_INTERVAL)
+        """Append the messages whose temperature is far from their city's ``history`` to ``alerts``.
+
+        The baselines are computed once. If they are too large to broadcast, the cities that
+        dominate a batch are salted.
+        """
+        known = materialize(baselines(history, ["city"], "temp"), "baselines")
+
+        def check(batch: DataFrame, number: int) -> None:
+            alerts = beyond_baseline(lookup_join(batch, known, ["city"]), "temp", threshold)
+            append_once(conform(alerts, _FILE_OUTPUTS["alerts"]), path, str(number))
+
+        path = f"{self.root}/alerts"
+        folders.make_folder(self.spark, path)
+        writer = valid_messages(messages, ["temp"]).writeStream.foreachBatch(check)
+        return self._start(writer, "alerts", ROW_INTERVAL)
 
     def keep_current(self, messages: DataFrame) -> StreamingQuery:
         """Keep each city's newest observation in ``current``; late messages never roll it back."""
 
         def update(batch: DataFrame, _: int) -> None:
-            candidates = self.current.read().unionByName(batch)
-            newest_last = ["utc_timestamp", *ARRIVAL_ORDER]
-            self.current.replace(latest_per_key(candidates, ["city"], newest_last))
+            version, stored = self.current.next_version(), self.current.read()
+            candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
+                batch.withColumn("is_stored", F.lit(False))
+            )
+            newest_last = ["utc_timestamp", *ARRIVAL_ORDER, "is_stored"]
+            newest = latest_per_key(candidates, ["city"], newest_last)
+            self.current.upsert(newest.where(~F.col("is_stored")), version)
 
         conditions = valid_messages(messages, ["country", "temp", "humidity", "weather_desc"])
         return self._start(conditions.writeStream.foreachBatch(update), "current", ROW_INTERVAL)

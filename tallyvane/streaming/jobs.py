@@ -35,8 +35,8 @@ def run_producer_and_consumer(
     every = ROW_INTERVAL if consumer.live else None
     producing = start_producer(responses, channel, consumer.root, every)
     if not consumer.live:
-        await_all(*producing)
-    await_all(*producing, consumer.store_raw(channel.subscribe(consumer.spark)))
+        await_all(producing)
+    await_all(producing, consumer.store_raw(channel.subscribe(consumer.spark)))
 
 
 def weather_stream_end_to_end(
@@ -55,7 +55,7 @@ def weather_stream_consumer(
     """Run the standard consumer over all messages at once and return the closed windows."""
     consumer = _consumer(spark, output_dir)
     await_all(*consumer.start_all(stream_table(spark, data_dir, "weather_messages")))
-    return consumer.read("windows")
+    return consumer.read("windows").drop("processed_at")
 
 
 def stream_decode_messages(
@@ -101,7 +101,7 @@ def stream_late_data_windows(
     consumer = _consumer(spark, output_dir)
     for messages in _replay_messages(consumer, data_dir, starts):
         await_all(consumer.store_windows(messages))
-    return consumer.read("windows")
+    return consumer.read("windows").drop("processed_at")
 
 
 def stream_daily_weather_upsert(

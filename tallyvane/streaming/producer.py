@@ -1,17 +1,21 @@
 """The producer: usable service answers become messages, and the others are set aside."""
 
+from uuid import NAMESPACE_URL, uuid4, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyvane.operators.skew import use_all_cores
 from tallyvane.plans.weather.responses import (
     OBSERVATION_FIELDS,
     POSITION_FIELDS,
     observations_in,
     rejections,
-    screen_once,
     screen_responses,
 )
-from tallyvane.scratch import scratch_path
+from tallyvane.scratch import cached, scratch_path
+from tallyvane.sources import folders
+from tallyvane.sources.parquet_files import append_once
 from tallyvane.sources.tables import read_table
 from tallyvane.streaming.channels import Channel, FolderChannel
 from tallyvane.streaming.messages import MESSAGE_TYPES, encode_messages, unpack_messages
@@ -21,28 +25,28 @@ from tallyvane.streaming.running import start
 _REQUIRED = (*OBSERVATION_FIELDS, *POSITION_FIELDS)
 
 
-def publish_responses(responses: DataFrame, channel: Channel, rejected_path: str) -> None:
-    """Publish a batch of responses, appending the unusable ones to ``rejected_path``."""
-    screened = screen_once(responses, _REQUIRED)
-    rejections(screened).write.mode("append").parquet(rejected_path)
-    channel.publish(encode_messages(observations_in(screened)))
+def publish_responses(
+    responses: DataFrame, channel: Channel, root: str, batch: str | None = None
+) -> None:
+    """Publish responses, parsing each once; unusable ones go to ``<root>/rejected_responses``.
+
+    A ``batch`` that has a name among those of ``root`` is not added twice to either folder.
+    """
+    sender = folders.uri(responses.sparkSession, root)
+    name = (uuid5(NAMESPACE_URL, f"{sender}#{batch}") if batch else uuid4()).hex
+    with cached(screen_responses(responses, _REQUIRED)) as screened:
+        append_once(rejections(screened), f"{root}/rejected_responses", name)
+        channel.publish(encode_messages(observations_in(screened)), name)
 
 
 def start_producer(
     responses: DataFrame, channel: Channel, root: str, every: str | None = None
-) -> list[StreamingQuery]:
-    """Publish a stream of responses, appending the unusable ones to ``rejected_responses``."""
-    screened = screen_responses(responses, _REQUIRED)
-    messages = channel.writer(encode_messages(observations_in(screened)))
-    rejected = rejections(screened).writeStream.format("parquet")
-    return [
-        start(messages, f"{root}/checkpoints/producer", every),
-        start(
-            rejected.option("path", f"{root}/rejected_responses"),
-            f"{root}/checkpoints/rejected_responses",
-            every,
-        ),
-    ]
+) -> StreamingQuery:
+    """:func:`publish_responses` for each batch of a stream."""
+    writer = responses.writeStream.foreachBatch(
+        lambda batch, number: publish_responses(batch, channel, root, f"stream-{number}")
+    )
+    return start(writer, f"{root}/checkpoints/producer", every)
 
 
 def weather_message_producer(
@@ -51,7 +55,7 @@ def weather_message_producer(
     """Publish all responses to a folder channel and return the messages as read back."""
     output_dir = output_dir or scratch_path(spark, "producer")
     channel = FolderChannel(f"{output_dir}/messages")
-    responses = read_table(spark, data_dir, "weather_responses")
-    publish_responses(responses, channel, f"{output_dir}/rejected_responses")
+    responses = use_all_cores(read_table(spark, data_dir, "weather_responses"))
+    publish_responses(responses, channel, output_dir, data_dir)
     published = unpack_messages(channel.read(spark)).withColumnRenamed("message_id", "request_id")
     return published.select("request_id", "message_key", *MESSAGE_TYPES)

@@ -5,6 +5,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyvane.sources.parquet_files import append_once, batches_in
+
 _POLL_SECONDS = 1
 
 
@@ -30,11 +32,12 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def replay(deliveries: Sequence[DataFrame], inbox: str) -> Iterator[DataFrame]:
-    """Drop each delivery into a new ``inbox`` folder in turn, and yield the stream of the inbox.
+    """Drop each delivery into the ``inbox`` folder in turn, and yield the stream of the inbox.
 
     Running a job to its end at each step reproduces the batches, watermarks and restarts that it
-    would have met live.
+    would have met live. A replay that was stopped carries on with the delivery it had reached.
     """
-    for number, delivery in enumerate(deliveries):
-        delivery.write.mode("append" if number else "errorifexists").parquet(inbox)
+    reached = max(map(int, batches_in(deliveries[0].sparkSession, inbox)), default=0)
+    for number, delivery in enumerate(deliveries[reached:], reached):
+        append_once(delivery, inbox, str(number))
         yield delivery.sparkSession.readStream.schema(delivery.schema).parquet(inbox)
