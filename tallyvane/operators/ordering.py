@@ -75,26 +75,6 @@ def rank_descending(rows: DataFrame, group: Sequence[str], score: str, name: str
     return summary_join(rows, ranks, [*group, score]).select(*rows.columns, name)
 
 
-def top_ranked(rows: DataFrame, group: Sequence[str], score: str, k: int, name: str) -> DataFrame:
-    """The rows whose descending rank in their group is at most ``k``, ties included.
-
-    Only distinct scores are ranked, and each task passes on no more than its ``k`` best per group,
-    so neither a large group nor a mass tie meets in one task. Rows with a null group or score are
-    left out. ``rows`` is read twice.
-    """
-    best_first = Window.partitionBy(*group).orderBy(F.desc(score))
-    ranks = (
-        rows.groupBy(*group, score)
-        .agg(F.count("*").alias("_tied"))
-        .withColumn("_place", F.row_number().over(best_first))
-        .where(F.col("_place") <= k)
-        .withColumn(name, F.sum("_tied").over(best_first) - F.col("_tied") + 1)
-        .where(F.col(name) <= k)
-        .select(*group, score, F.col(name).cast("int"))
-    )
-    return summary_join(rows, ranks, [*group, score]).select(*rows.columns, name)
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in the given order, led by their ``position`` from 1.
 

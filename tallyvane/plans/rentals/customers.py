@@ -1,11 +1,11 @@
 """Who rents and who pays. Customers are told apart by id, never by name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvane.functions.strings import full_name
 from tallyvane.operators.keyed import most_frequent
-from tallyvane.operators.ordering import top_ranked, top_rows
+from tallyvane.operators.ordering import top_rows
 from tallyvane.operators.skew import lookup_join
 from tallyvane.plans.rentals.star import MONEY_TOTAL, RentalStar
 from tallyvane.scratch import materialize, scratch_path
@@ -15,13 +15,12 @@ from tallyvane.sources.csv_files import write_csv
 def top_customers_by_rentals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` customers with the most rentals, with their names where known."""
     star = RentalStar.read(spark, data_dir)
-    counts = (
-        star.rentals.groupBy("customer_id")
-        .agg(F.count("*").alias("rental_count"))
-        .join(star.rental_customers, "customer_id", "left")
-        .select("customer_id", "first_name", "last_name", "rental_count")
-    )
-    return top_rows(counts, [F.desc("rental_count"), "customer_id"], n)
+    counts = star.rentals.groupBy("customer_id").agg(F.count("*").alias("rental_count"))
+    best = materialize(top_rows(counts, [F.desc("rental_count"), "customer_id"], n), "best")
+    # The few winners pick their names out of the scan, so the customers are never shuffled.
+    names = star.rental_customers.join(best, "customer_id", "left_semi")
+    named = best.join(names, "customer_id", "left").orderBy("position")
+    return named.select("position", "customer_id", "first_name", "last_name", "rental_count")
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -48,9 +47,9 @@ def top_customers_per_country_export(
         .join(lookup_join(_named_customers(star), countries, ["store_id"]), "customer_id")
         .select("country", "customer_id", "customer_name", "total_payment")
     )
-    ranked = top_ranked(
-        materialize(totals, "customer-totals"), ["country"], "total_payment", k, "country_rank"
-    )
+    # Spark cuts each task's rows down to the k best ranks before the countries are gathered.
+    rank = F.rank().over(Window.partitionBy("country").orderBy(F.desc("total_payment")))
+    ranked = totals.withColumn("country_rank", rank).where(F.col("country_rank") <= k)
     best = materialize(ranked, "best-customers")
     in_order = best.orderBy("country", F.desc("total_payment"), "customer_id")
     write_csv(

@@ -7,6 +7,8 @@ once, see :func:`tallyvane.plans.rentals.films.film_revenue`.
 A report reads the export at ``export_dir``. Without one it writes its own, unsorted, first.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tallyvane.plans.rentals.star import RentalStar, each_category
 from tallyvane.scratch import materialize, scratch_path
 from tallyvane.sources.csv_files import read_csv, write_csv
 
+_SORTED_PART_ROWS = 500_000
+
 EXPORT_COLUMNS = """
     film_title string, category_name string, customer_name string, rental_date timestamp_ntz,
     total_amount_paid decimal(28,2)"""
@@ -41,7 +45,12 @@ def spend_rows(star: RentalStar, in_order: bool = False) -> DataFrame:
     films = star.films.select("film_id", "title", each_category())
     rows = lookup_join(spent, films, ["film_id"])
     if in_order:
-        rows = rows.orderBy("title", F.asc_nulls_last("last_name"), "rental_date", "rental_id")
+        # Saved first, as choosing the ranges would otherwise run the last join twice. Stating the
+        # number of parts keeps them even however well some titles compress.
+        order = ["title", F.asc_nulls_last("last_name"), "rental_date", "rental_id"]
+        rows = materialize(rows.drop("customer_id", "film_id"), "spend")
+        parts = max(math.ceil(rows.count() / _SORTED_PART_ROWS), 1)
+        rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return rows.select(
         F.col("title").alias("film_title"),
         F.col("category").alias("category_name"),
