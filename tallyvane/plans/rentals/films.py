@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvane.functions.numbers import rounded_ratio
 from tallyvane.functions.times import elapsed_days, month_label, month_start
 from tallyvane.operators.ordering import top_rows
 from tallyvane.operators.reshaping import sum_matrix
+from tallyvane.operators.skew import lookup_join, pairing_join
 from tallyvane.plans.rentals.star import MONEY_TOTAL, RentalStar, each_category
+from tallyvane.scratch import materialize
 
 # The categories that get a column of their own in the monthly matrix.
 GENRES = (
@@ -50,6 +52,38 @@ def film_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_film(star, copies).select("film_id", "title", "rentals", revenue)
 
 
+def films_rented_together(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each film, the ``n`` whose audiences overlap most with its own: "customers also rented".
+
+    ``similarity`` is the customers who rented both films divided by those who rented either. Pairs
+    are counted where they are made, and those of a customer who rented everything by many tasks.
+    """
+    star = RentalStar.read(spark, data_dir)
+    rented = star.with_copy(star.rentals.select("inventory_id", "customer_id"), "film_id")
+    known = lookup_join(rented, star.films.select("film_id"), ["film_id"], "left_semi")
+    audiences = materialize(known.select("customer_id", "film_id").distinct(), "audiences")
+    sizes = materialize(audiences.groupBy("film_id").count(), "audience-sizes")
+    others = audiences.withColumnRenamed("film_id", "other_film_id")
+    pairs = (
+        pairing_join(audiences, others, ["customer_id"], F.col("film_id"))
+        .where(F.col("film_id") < F.col("other_film_id"))
+        .groupBy("film_id", "other_film_id")
+        .agg(F.count("*").alias("shared_customers"))
+        .join(sizes.toDF("film_id", "own"), "film_id")
+        .join(sizes.toDF("other_film_id", "other"), "other_film_id")
+    )
+    shared = F.col("shared_customers")
+    both_ways = F.stack(F.lit(2), "film_id", "other_film_id", "other_film_id", "film_id")
+    closest_first = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "other_film_id")
+    return (
+        pairs.withColumn("similarity", shared / (F.col("own") + F.col("other") - shared))
+        .select(both_ways.alias("film_id", "other_film_id"), shared, "similarity")
+        .withColumn("position", F.row_number().over(closest_first))
+        .where(F.col("position") <= n)
+        .select("film_id", "position", "other_film_id", shared, "similarity")
+    )
+
+
 def category_rental_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals per category and their percentage of all categories' rentals, largest first."""
     star = RentalStar.read(spark, data_dir)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.functions.numbers import kelvin_to_celsius
-from tallyvane.functions.times import wall_clock
+from tallyvane.functions.times import utc_date, wall_clock
 from tallyvane.operators.json_fields import JsonField, rows_with_key, with_json_fields
-from tallyvane.operators.skew import use_all_cores
+from tallyvane.operators.json_paths import ROOT, path_counts
+from tallyvane.operators.skew import summary_join, use_all_cores
 from tallyvane.scratch import materialize, scratch_path
 from tallyvane.session import side_by_side
 from tallyvane.sources.parquet_files import write_parquet
@@ -125,6 +126,22 @@ def weather_lookup_quality_check(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and value types each day's answers hold, to notice when the format changes."""
+    answered = read_table(spark, data_dir, "weather_responses").where(F.col("http_status") == 200)
+    bodies = use_all_cores(answered).select(utc_date(F.col("requested_at")).alias("day"), "body")
+    counts = materialize(path_counts(bodies, "day", "body"), "path-counts")
+    is_root = F.col("path") == ROOT
+    totals = counts.where(is_root).select("day", F.col("documents").alias("total"))
+    return summary_join(counts.where(~is_root), totals, ["day"]).select(
+        "day",
+        "path",
+        "json_type",
+        F.col("documents").alias("responses"),
+        (F.col("documents") / F.col("total")).alias("share"),
+    )
+
+
 def response_json_field(spark: SparkSession, data_dir: str, key: str = "visibility") -> DataFrame:
     """The answers that have a top-level key outside the declared schema, with its value as text."""
     responses = use_all_cores(read_table(spark, data_dir, "weather_responses"))

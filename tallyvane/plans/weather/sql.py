@@ -14,8 +14,10 @@ def json_value(path: str, sql_type: str) -> str:
         THEN try_cast(json_extract_string(doc, '$.{path}') AS {sql_type}) END"""
 
 
-SCREENED_RESPONSES = f"""
-parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM weather_responses),
+def screened(responses: str) -> str:
+    """Common table expressions that end in the ``screened`` and the ``usable`` responses."""
+    return f"""
+parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM {responses}),
 flat AS (
     SELECT *,
         {json_value("main.temp", "DOUBLE")} AS reported_temp,
@@ -49,6 +51,9 @@ usable AS (
     FROM screened WHERE reason IS NULL)
 """
 
+
+SCREENED_RESPONSES = screened("weather_responses")
+
 _FIRST_ARRIVALS = f"""
 {SCREENED_RESPONSES},
 firsts AS (
@@ -140,6 +145,47 @@ SELECT request_id, city, json_extract_string(doc, '$.visibility') AS visibility
 FROM parsed WHERE list_contains(json_keys(doc), 'visibility')
 """
 
+RESPONSE_PATHS_PER_DAY = """
+WITH RECURSIVE taken AS (
+    SELECT request_id, (requested_at AT TIME ZONE 'UTC')::DATE AS day,
+        CASE WHEN json_valid(body) THEN body::JSON END AS doc
+    FROM weather_responses WHERE http_status = 200 AND json_type(doc) = 'OBJECT'),
+walked AS (
+    SELECT request_id, day, '$' AS path, doc FROM taken
+    UNION ALL
+    SELECT request_id, day, path || coalesce('.' || unnest(json_keys(doc)), '[]'),
+        unnest(json_extract(doc, '$.*') || json_extract(doc, '$[*]'))
+    FROM walked)
+SELECT day, path,
+    CASE WHEN json_type(doc) = 'VARCHAR' THEN 'string'
+        WHEN json_type(doc) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE coalesce(lower(json_type(doc)), 'null') END AS json_type,
+    count(DISTINCT request_id) AS responses, responses / any_value(total) AS share
+FROM walked JOIN (SELECT day, count(*) AS total FROM taken GROUP BY day) USING (day)
+WHERE path <> '$' GROUP BY 1, 2, 3
+"""
+
+NEAREST_STATIONS = """
+WITH points AS (
+    SELECT place_id, coord.lat, coord.lon FROM places
+    WHERE abs(coord.lat) <= 90 AND abs(coord.lon) <= 180
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY coord.lat, coord.lon) = 1),
+stations AS (
+    SELECT * FROM weather_readings WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND temp IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY lat, lon ORDER BY utc_timestamp DESC, reading_id DESC) = 1),
+closest AS (
+    SELECT place_id, s.lat AS station_lat, s.lon AS station_lon,
+        2 * 6371 * asin(least(1, sqrt(sin(radians(s.lat - p.lat) / 2) ** 2
+            + cos(radians(s.lat)) * cos(radians(p.lat)) * sin(radians(s.lon - p.lon) / 2) ** 2)))
+            AS distance_km,
+        city AS station_city, temp, utc_timestamp
+    FROM points p, stations s
+    QUALIFY distance_km <= min(distance_km) OVER (PARTITION BY place_id) + 0.000001)
+SELECT * FROM closest
+QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY station_lat, station_lon) = 1
+"""
+
 MERGED_DAYS = f"""
 WITH ages AS (
     SELECT city, local_timestamp::DATE AS date,
