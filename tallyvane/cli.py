@@ -5,7 +5,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from tallyvane.plans.rentals.importing import import_rentals
 from tallyvane.plans.text.logs import summarise_errors
 from tallyvane.plans.text.tagging import load_spacy_tagger, tag_documents
 from tallyvane.plans.weather import etl, lake, places
+from tallyvane.plans.weather.compaction import FILE_BYTES
+from tallyvane.plans.weather.polling import Poller
+from tallyvane.plans.weather.store import WeatherStore
 from tallyvane.registry import job_parameters, parse_arguments, table_jobs
 from tallyvane.session import build_session
 from tallyvane.sources.catalog import NamedTable, ensure_database
@@ -75,22 +78,28 @@ def _city_list(spark: SparkSession, options: Namespace) -> None:
 
 
 def _poll(spark: SparkSession, options: Namespace) -> None:
-    """Look up every listed city once; optionally store or publish the observations."""
+    """Look up every listed city, resuming a stopped round; optionally store or publish answers."""
     key = os.environ.get(API_KEY_VARIABLE)
-    answers = places.response_table(spark, f"{options.output}/responses")
-    places.poll_cities(
-        places.read_city_list(spark, options.cities),
+    poller = Poller(
         HttpFetcher(options.url, {options.key_parameter: key} if key else {}),
-        answers.path,
         calls_per_second=options.calls_per_second,
+        round_pause_seconds=options.round_pause,
         workers=options.workers,
         retries=options.retries,
     )
-    if options.store:
-        answers.hand_over("store", lambda new: etl.run_etl(new, options.store))
-    if options.channel:
-        channel, rejected = channel_at(options.channel), f"{options.output}/rejected_responses"
-        answers.hand_over("channel", lambda new: publish_responses(new, channel, rejected))
+    cities = places.read_city_list(spark, options.cities)
+    channel = channel_at(options.channel) if options.channel else None
+    poller.poll(cities, options.output, options.last_round, options.store, channel)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of finished days in the observation and quarantine tables."""
+    store, stream = WeatherStore(spark, options.store), WeatherConsumer(spark, options.store)
+    tables = [store.observations, store.quarantine]
+    if stream.raw.latest_version() is not None:
+        tables = [stream.raw, stream.quarantine]
+    for table in tables:
+        table.compact(date.fromisoformat(options.before), options.file_bytes)
 
 
 def _etl(spark: SparkSession, options: Namespace) -> None:
@@ -112,7 +121,7 @@ def _produce(spark: SparkSession, options: Namespace) -> None:
     """Publish the service answers that arrive in a folder."""
     responses = spark.readStream.schema(SCHEMAS["weather_responses"]).parquet(options.responses)
     every = ROW_INTERVAL if options.live else None
-    await_all(*start_producer(responses, channel_at(options.channel), options.output, every))
+    await_all(start_producer(responses, channel_at(options.channel), options.output, every))
 
 
 def _consume(spark: SparkSession, options: Namespace) -> None:
@@ -141,9 +150,11 @@ def _clean_passengers(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load_people(spark: SparkSession, options: Namespace) -> None:
-    """Load a people CSV into the table `people` and show its first rows."""
+    """Load a people CSV into the table `people` and show its shape and first rows."""
     table = NamedTable(spark, ensure_database(spark, options.database, options.location), "people")
-    preview(load_people_csv(options.csv, table, options.one_line_rows)).show()
+    people = load_people_csv(options.csv, table, options.one_line_rows)
+    print(f"{people.count()} rows of {len(people.columns)} columns")
+    preview(people).show()
 
 
 def _summarise_users(spark: SparkSession, options: Namespace) -> None:
@@ -197,12 +208,17 @@ def _parser() -> ArgumentParser:
 
     poll = command("poll", _poll, cities="city list", url="service address", output="folder")
     poll.add_argument("--calls-per-second", type=float, default=1.0)
+    poll.add_argument("--last-round", type=int, help="go on until this round; otherwise do one")
+    poll.add_argument("--round-pause", type=float, default=300.0, help="seconds between rounds")
     poll.add_argument("--workers", type=int, default=8, help="calls that may be open at once")
     poll.add_argument("--retries", type=int, default=0, help="repeats of a call that may yet work")
     poll.add_argument("--key-parameter", default="appid", help=f"carries ${API_KEY_VARIABLE}")
     poll.add_argument("--store", help="folder of weather tables to update")
     poll.add_argument("--channel", help=_CHANNEL_HELP)
 
+    compact = command("compact", _compact, store="batch or stream folder", before="first date kept")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES)
+
     batch = command("etl", _etl, responses="Parquet answers", store="folder of weather tables")
     batch.add_argument("--publish", help="new folder for this run's datasets and summary")
     command("lake-append", _lake_append, csv="hourly export", table="folder of the table")

@@ -68,8 +68,6 @@ FROM people WHERE email IS NOT NULL GROUP BY lower(email)
 UNION ALL SELECT person_id, email, 0 FROM people WHERE email IS NULL
 """
 
-DATABASE_PEOPLE = "SELECT person_id, first_name, last_name, job_title, salary FROM people"
-
 UPDATED_USER_SETTINGS = """
 SELECT person_id, email, coalesce(lower(email) LIKE '%@example.org', false) AS has_preferences,
     CASE WHEN has_preferences THEN 'dark' END AS theme,

@@ -1,21 +1,20 @@
-"""The gazetteer: the list of cities to poll, their lookups, and weather per place."""
+"""The gazetteer: the list of cities to poll, and weather per place."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.operators.keyed import all_present
-from tallyvane.operators.ordering import assign_ids
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.keyed import first_per_key, latest_per_key
+from tallyvane.operators.nearest import nearest_sites, on_the_globe
+from tallyvane.operators.skew import lookup_join, summary_join
 from tallyvane.plans.weather.rollups import means_over_days, merge_days, summarise_days
 from tallyvane.scratch import materialize
 from tallyvane.sources import folders
 from tallyvane.sources.csv_files import read_csv, write_csv
 from tallyvane.sources.json_files import read_json_arrays
-from tallyvane.sources.tables import SCHEMAS, read_table
-from tallyvane.sources.versioned import AppendTable
-from tallyvane.sources.web import Fetcher, fetch_each
+from tallyvane.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,9 @@ def city_list(gazetteer: DataFrame, country: str = "IN") -> DataFrame:
 
 
 def read_city_list(spark: SparkSession, path: str) -> DataFrame:
-    """A city list from CSV, with numeric coordinates."""
+    """A city list from CSV, with numeric coordinates. A half-written one is refused."""
+    if folders.exists(spark, f"{path}/_temporary"):
+        raise RuntimeError(f"The city list at {path} was never finished; export it to a new path.")
     return read_csv(spark, path, CITY_LIST_COLUMNS)
 
 
@@ -46,45 +47,33 @@ def export_city_list(
         log.info("Keeping the existing city list at %s", list_path)
     else:
         gazetteer = read_json_arrays(spark, gazetteer_path, GAZETTEER_COLUMNS)
-        # Reading to the end first keeps a malformed file from leaving an empty list behind.
-        write_csv(materialize(city_list(gazetteer, country), "city-list"), list_path)
+        folders.write_once(spark, list_path, partial(write_csv, city_list(gazetteer, country)))
     return read_city_list(spark, list_path)
 
 
-def response_table(spark: SparkSession, path: str) -> AppendTable:
-    """The stored answers of the weather service, one version per poll."""
-    return AppendTable(spark, path, f"{SCHEMAS['weather_responses']}, error string")
-
-
-def poll_cities(
-    cities: DataFrame,
-    fetch: Fetcher,
-    responses_path: str,
-    units: str = "metric",
-    calls_per_second: float = 1.0,
-    workers: int = 8,
-    retries: int = 0,
-) -> DataFrame:
-    """Look every city up once, store each answer or error, and return this poll's rows.
-
-    ``fetch`` receives ``lat``, ``lon`` and ``units``. A city without coordinates is not sent but
-    still gets a row. Request ids carry on from earlier polls.
-    """
-    responses = response_table(cities.sparkSession, responses_path)
-    before = responses.latest_version()
-    requests = cities.select("city", "lat", "lon").distinct().withColumn("units", F.lit(units))
-    requests = assign_ids(
-        requests, ["city", "lat", "lon"], "request_id", responses.next_id("request_id")
-    )
-    located = all_present(["lat", "lon"])
-    answered = fetch_each(
-        requests.where(located), ["lat", "lon", "units"], fetch, calls_per_second, workers, retries
+def place_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place, polled or not, the latest temperature of the nearest observed location."""
+    position = ["lat", "lon"]
+    entries = read_table(spark, data_dir, "places").select("place_id", "coord.lat", "coord.lon")
+    places = first_per_key(entries.where(on_the_globe()), ["place_id"], position)
+    readings = (
+        read_table(spark, data_dir, "weather_readings")
+        .where(on_the_globe() & F.col("temp").isNotNull())
+        .select(*position, "city", "temp", "utc_timestamp", "reading_id")
     )
-    skipped = requests.where(~located).withColumns(
-        {"requested_at": F.current_timestamp(), "error": F.lit("NoCoordinates")}
+    stations = latest_per_key(readings, position, ["utc_timestamp", "reading_id"])
+    places, stations = materialize(places, "places"), materialize(stations, "stations")
+    matched = summary_join(places, nearest_sites(places, stations), position)
+    sites = stations.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
+    return summary_join(matched, sites, ["site_lat", "site_lon"]).select(
+        "place_id",
+        F.col("site_lat").alias("station_lat"),
+        F.col("site_lon").alias("station_lon"),
+        F.col("km").alias("distance_km"),
+        F.col("city").alias("station_city"),
+        "temp",
+        "utc_timestamp",
     )
-    responses.append(answered.unionByName(skipped, allowMissingColumns=True))
-    return responses.read(after=before)
 
 
 def place_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
