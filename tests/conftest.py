@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +46,34 @@ def cluster_like(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stopping(monkeypatch) -> Callable:
+    """A ``with`` block that must be cut short by a function, once it has run ``after`` times."""
+
+    @contextmanager
+    def block(owner: object, name: str, after: int = 0) -> Iterator[None]:
+        calls, real = count(), getattr(owner, name)
+
+        def stop(*arguments, **options):
+            if next(calls) >= after:
+                raise InterruptedError("made-up stop")
+            return real(*arguments, **options)
+
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up stop"):
+            patched.setattr(owner, name, stop)
+            yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -82,3 +104,9 @@ def tables(small_dir, tmp_path_factory) -> Callable[..., str]:
 def frame(spark) -> Callable[[Sequence[Sequence], str], DataFrame]:
     """Makes a frame from tuples and column DDL."""
     return lambda rows, columns: datasets.make_frame(spark, rows, columns)
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", 2)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -90,6 +90,15 @@ def test_saved_answers_are_loaded_and_published(spark, frame, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/bus").select("message_key"), [("Alba",)])
 
 
+def test_finished_days_of_a_store_are_compacted(spark, frame, run, tmp_path):
+    for n in (1, 2):
+        answers = frame([response(n, body(), city=str(n))], SCHEMAS["weather_responses"])
+        store = etl.run_etl(answers, str(tmp_path))
+    run("compact --store @ --before 2025-04-15")
+    assert len(store.observations.read().inputFiles()) == 1
+    assert store.observations.next_id("reading_id") == 3
+
+
 def test_each_export_adds_a_version_to_the_lake(spark, run, tmp_path):
     header = "reading_id,city,lat,lon,temp,humidity,weather,utc_timestamp,country,local_timestamp"
     for day in (1, 2):
@@ -142,7 +151,8 @@ def test_person_files_are_cleaned_loaded_and_summarised(spark, run, tmp_path, ca
 
     (tmp_path / "people.csv").write_text(f"{headers['people']}\n1,Ada,,,,,1990-02-28,,,\n")
     run("load-people --csv @/people.csv --database registry --location @/registry")
-    assert "Ada" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "1 rows of 10 columns" in printed and "Ada" in printed
     assert_rows(spark.table("registry.people").select("date_of_birth"), [(date(1990, 2, 28),)])
 
     (tmp_path / "users.json").write_text('[{"id": 1, "name": "Ada", "phone": "0"}]')

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tallyvane.operators import distributions, keyed, ordering, reshaping, skew
 from tallyvane.operators.components import linked_groups
 from tallyvane.operators.date_ranges import overlapping, overlapping_pairs
+from tallyvane.operators.json_fields import rows_with_key
+from tallyvane.operators.json_paths import typed_paths
+from tallyvane.operators.nearest import nearest_sites
 from tallyvane.operators.outliers import peel_outliers, zscore_anomalies
 from tallyvane.operators.periods import split_at
 from tallyvane.operators.profiling import profile
@@ -111,14 +114,6 @@ def test_ranks_count_the_greater_scores(frame, draw):
     ranked = [(*row, 1 + sum(g == row[0] and s > row[1] for g, s in rows)) for row in rows]
     scores = frame([*rows, ("a", None)], "team string, score int")
     assert_rows(ordering.rank_descending(scores, ["team"], "score", "rank"), ranked)
-    best = ordering.top_ranked(scores, ["team"], "score", 5, "rank")
-    assert_rows(best, [row for row in ranked if row[2] <= 5])
-
-
-def test_ties_can_give_more_rows_than_the_rank_limit(frame):
-    scores = frame([("a", score) for score in (9, 8, 7, 7, 6)], "team string, score int")
-    best = ordering.top_ranked(scores, ["team"], "score", 3, "rank").drop("team")
-    assert_rows(best, [(9, 1), (8, 2), (7, 3), (7, 3)])
 
 
 def test_box_figures_match_numpy_also_for_a_null_group(frame, draw):
@@ -171,8 +166,8 @@ def test_groups_without_spread_have_no_anomalies(frame):
     assert zscore_anomalies(rows, ["key"], "value", threshold=0).isEmpty()
 
 
-@pytest.mark.parametrize("values_per_task", [100_000, 10, 0])
-def test_peeling_gives_one_answer_however_groups_are_processed(frame, draw, values_per_task):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_peeling_gives_one_answer_under_any_partitioning(frame, draw, partitions):
     rows = [
         *(("spiky", draw.gauss(20, 1)) for _ in range(300)),
         *(("spiky", 20 + (-6.0) ** power) for power in range(1, 6)),
@@ -183,10 +178,70 @@ def test_peeling_gives_one_answer_however_groups_are_processed(frame, draw, valu
         (None, 1.0),
     ]
     values = frame(rows, "key string, value double")
-    peeled = peel_outliers(values, ["key"], "value", values_per_task=values_per_task)
+    peeled = peel_outliers(values.repartition(partitions), ["key"], "value")
     assert_rows(peeled, brute_force.peel(rows))
 
 
+def test_values_exactly_three_deviations_away_are_not_peeled(frame):
+    centres = [round(20 + tenths / 10, 1) for tenths in range(20)]
+    rows = [(c, round(c + offset, 1)) for c in centres for offset in [*[0] * 17, -1.5, 1.5]]
+    peeled = peel_outliers(frame(rows, "key double, value double").repartition(5), ["key"], "value")
+    assert_rows(peeled, [(centre, 19, 0, 0, centre, 0.5) for centre in centres])
+
+
+def test_nearest_sites_match_a_comparison_of_all_pairs(frame, draw):
+    def scatter(count, lat, lon, spread):
+        offsets = [(draw.uniform(-1, 1), draw.uniform(-2, 2)) for _ in range(count)]
+        return [(lat + north * spread, lon + east * spread) for north, east in offsets]
+
+    def km(here, there):
+        (lat, lon), (other_lat, other_lon) = np.radians(here), np.radians(there)
+        across = np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2
+        return float(2 * 6371 * np.arcsin(np.sqrt(np.sin((lat - other_lat) / 2) ** 2 + across)))
+
+    edges = [(90.0, 10.0), (90.0, -170.0), (5.0, 180.0), (5.0, -180.0), (-40.0, 179.9)]
+    ties = [(0.0, -31.0), (0.0, -29.0), (1e-300, 0.0), (2e-300, 0.0)]
+    sites = [*scatter(150, 20, 75, 3), *scatter(40, 20, 75, 1e-6), *edges, *ties]
+    points = [*scatter(80, 0, 0, 90), *scatter(40, 20, 75, 1e-5), *sites[140:]]
+    points += [(-40.0, -179.9), (0.0, -30.0)]
+    expected = []
+    for point in points:
+        least = min(km(point, site) for site in sites)
+        site = min(site for site in sites if km(point, site) <= least + 1e-6)
+        expected.append((*point, *site, km(point, site)))
+    columns = "lat double, lon double"
+    found = nearest_sites(frame(points * 2, columns), frame(sites * 2, columns))
+    assert_rows(found.orderBy("lat", "lon"), sorted(expected), in_order=True)
+
+
+def test_json_values_keep_their_digits_and_any_key_may_occur(frame):
+    cases = {
+        '{"k":6,"_checksum":"abc","_checksum_":[1]}': "6",
+        '{"k": 1e400}': "1e400",
+        '{"a\\"1":2,"k":-0.12345678901234567890123}': "-0.12345678901234567890123",
+        '{"k": [1.10, {"a": "7", "b": 1E-400}, true]}': '[1.10,{"a":"7","b":1E-400},true]',
+        '{"k":"5 \\"km\\" \\u00e9"}': '5 "km" é',
+        '{"k":null}': None,
+    }
+    others = ['{"k":01}', '{"k":1} 2', '{"a":{"k":1}}', '[{"k":1}]', '{"K":1}', "{k:1}", None]
+    texts = frame([(text,) for text in [*cases, *others]], "text string")
+    assert_rows(rows_with_key(texts, "text", "k", "value"), cases.items())
+    assert_rows(rows_with_key(texts, "text", "_checksum", "value").select("value"), [("abc",)])
+
+
+def test_json_paths_are_found_at_any_depth_in_objects_only():
+    found = typed_paths('{"a": [[1], "2", {"b": null}], "a[]": "x", "\\u0041": true}')
+    assert found == {
+        ("$", "object"),
+        ("$.A", "boolean"),
+        ("$.a", "array"),
+        *(("$.a[]", kind) for kind in ("array", "string", "object")),
+        ("$.a[][]", "number"),
+        ("$.a[].b", "null"),
+    }
+    assert not any(map(typed_paths, [None, "", "[{}]", '{"a": NaN}', "{} {}", '{"a": 1,}']))
+
+
 def test_groups_follow_long_chains_and_hubs(frame, draw):
     ids = draw.sample(range(-500, 500), 300)
     chain = [(ids[n], f"mail{n // 2}", f"phone{(n + 1) // 2}") for n in range(150)]

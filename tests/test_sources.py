@@ -6,7 +6,9 @@ import json
 import time
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import urlparse
 
@@ -21,17 +23,18 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.plans.upkeep.compression import compare_compression
 from tallyvane.session import session_settings
-from tallyvane.sources import folders, web
+from tallyvane.sources import folders, versioned, web
 from tallyvane.sources.catalog import NamedTable, ensure_database, load_tables
 from tallyvane.sources.csv_files import query_csv, read_csv, write_csv
 from tallyvane.sources.generated import time_spine
 from tallyvane.sources.jdbc import Database
 from tallyvane.sources.json_files import read_json_arrays, read_keyed_json, write_json_lines
-from tallyvane.sources.versioned import AppendTable, SnapshotTable
-from tests.comparing import as_tuples, assert_rows
+from tallyvane.sources.versioned import AppendTable, KeyedTable, SnapshotTable
+from tests.comparing import as_tuples, assert_rows, read_parts
 from tests.datasets import TRICKY_TEXTS
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
+DATED = "id int, day date"
 
 AWKWARD_CELLS = st.none() | st.text('a",\\\r\n\t #\0é', max_size=6)
 
@@ -131,9 +134,10 @@ def test_an_append_table_keeps_its_versions_and_types(spark, frame, tmp_path):
         table.read(as_of=2)
 
 
-def test_a_load_that_stopped_before_its_marker_is_never_read(spark, frame, tmp_path):
+def test_a_load_that_stopped_before_it_counted_is_never_read(spark, frame, tmp_path, stopping):
     table = AppendTable(spark, str(tmp_path), "id int")
-    frame([(1,)], "id int").write.parquet(f"{tmp_path}/load_version=0/attempt=stopped")
+    with stopping(folders, "move"):
+        table.append(frame([(1,)], "id int"))
     assert table.latest_version() is None and table.read().isEmpty()
     table.append(frame([(2,)], "id int"))
     assert_rows(table.history(), [(2, 0)])
@@ -182,7 +186,7 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp
     rows = spark.range(100_000, numPartitions=8).withColumn("day", day)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         AppendTable(spark, str(tmp_path), "id bigint, day date", F.col("day")).append(rows)
-    quiet, hot = (list(tmp_path.glob(f"*/*/*={day}/*.parquet")) for day in (MONDAY, TUESDAY))
+    quiet, hot = (list(tmp_path.glob(f"*={day}/*/*.parquet")) for day in (MONDAY, TUESDAY))
     assert len(quiet) == 1 and len(hot) > 3
 
 
@@ -194,7 +198,108 @@ def test_a_snapshot_replaces_only_the_days_it_holds(spark, frame, tmp_path):
     table.replace(frame([(4, TUESDAY)], columns), version=10)
     assert_rows(table.read(), [(1, MONDAY), (3, TUESDAY)])
     (superseded,) = table.superseded_folders()
-    assert "load_version=0" in superseded and superseded.endswith(str(TUESDAY))
+    assert superseded.endswith(f"{TUESDAY}/load_version=0")
+
+
+def test_a_load_that_stopped_between_its_days_is_read_whole(spark, frame, tmp_path, stopping):
+    rows = [(1, MONDAY), (2, TUESDAY)]
+    with stopping(folders, "move", after=2):
+        AppendTable(spark, str(tmp_path), DATED, F.col("day")).append(frame(rows, DATED))
+    assert_rows(AppendTable(spark, str(tmp_path), DATED, F.col("day")).read(), rows)
+
+
+@pytest.mark.parametrize("racing_at", ["check", "rename"])
+def test_of_two_writers_that_pass_the_check_together_one_fails(
+    spark, frame, tmp_path, monkeypatch, racing_at
+):
+    slow, fast = (AppendTable(spark, str(tmp_path), "id int") for _ in range(2))
+    move, resolve = folders.move, folders._resolve
+
+    def overtaken(step):
+        def run(*arguments):
+            monkeypatch.undo()
+            fast.append(frame([(2,)], "id int"))
+            return step(*arguments)
+
+        return run
+
+    def with_slow_rename(session, path):
+        store, location = resolve(session, path)
+        calls = {name: getattr(store, name) for name in ("exists", "mkdirs", "listStatus")}
+        return SimpleNamespace(**calls, rename=overtaken(store.rename)), location
+
+    patch = ("move", overtaken(move)) if racing_at == "check" else ("_resolve", with_slow_rename)
+    monkeypatch.setattr(folders, *patch)
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.append(frame([(1,)], "id int"))
+    assert_rows(slow.read(), [(2,)])
+
+
+def test_reading_a_day_takes_as_many_listings_at_any_age(spark, frame, tmp_path, monkeypatch):
+    AppendTable(spark, str(tmp_path), DATED, F.col("day")).append(frame([(1, MONDAY)], DATED))
+    listed, names_in = [], folders.names_in
+    monkeypatch.setattr(folders, "names_in", lambda *at: listed.append(at) or names_in(*at))
+    listings = []
+    for loads in (3, 3000):
+        for version in range(1, loads + 1):
+            day = f"partition_day={TUESDAY + timedelta(version // 100)}"
+            for folder in (f"_loads/{version}/{day}", f"{day}/load_version={version}"):
+                (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        listed.clear()
+        table = AppendTable(spark, str(tmp_path), DATED, F.col("day"))
+        assert_rows(table.read(days=[str(MONDAY)]), [(1, MONDAY)])
+        listings.append(len(listed))
+    assert listings == [3, 3]
+
+
+def test_a_keyed_table_writes_changed_keys_and_merges_them_in_time(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "_MAX_REVISIONS", 2)
+    columns = f"{DATED}, value int"
+    table = KeyedTable(spark, str(tmp_path), columns, F.col("day"), keys=["id", "day"])
+    others = [(2, MONDAY, 0), (1, TUESDAY, 0)]
+    table.upsert(frame([(1, MONDAY, 0), *others], columns), 0)
+    for before, version in pairwise([0, 3, 4, 9]):
+        table.upsert(frame([(1, MONDAY, version)], columns), version)
+        assert_rows(table.read(), [(1, MONDAY, version), *others])
+        changes = [as_tuples(rows) for rows in table.changes(before, version)]
+        assert changes == [[(1, MONDAY, before)], [(1, MONDAY, version)]]
+    assert len(table.superseded_folders()) == 3
+    assert len(read_parts(tmp_path / f"partition_day={MONDAY}/load_version=9")) == 1
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.upsert(frame(others, columns), 9)
+
+
+def test_compaction_keeps_rows_and_versions_through_stops_and_reruns(
+    spark, frame, tmp_path, stopping, monkeypatch
+):
+    table = AppendTable(spark, str(tmp_path), DATED, F.col("day"))
+    wednesday, stage = date(2025, 1, 8), AppendTable._stage
+    rows = [(n, day, n) for n in range(3) for day in [MONDAY, TUESDAY, wednesday] * 2]
+    for version in range(3):
+        table.append(frame([row[:2] for row in rows if row[2] == version], DATED))
+
+    def files() -> list[int]:
+        assert_rows(table.history(), rows)
+        return [row.files for row in table.files_per_day().orderBy("day").collect()]
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="differ"):
+        patched.setattr(AppendTable, "_stage", lambda t, new, *at: stage(t, new.distinct(), *at))
+        table.compact(wednesday, 2**20)
+    assert files() == [3, 3, 3]
+    with stopping(folders, "move", after=1):
+        table.compact(wednesday, 2**20)
+    assert sorted(files()) == [1, 3, 3]
+    table.compact(wednesday, 2**20)
+    assert files() == [1, 1, 3] and len(table.superseded_folders()) == 6
+    written = set(tmp_path.rglob("*.parquet"))
+    table.compact(wednesday, 2**20)
+    assert set(tmp_path.rglob("*.parquet")) == written
+    assert_rows(table.history(as_of=1, after=0), [row for row in rows if row[2] == 1])
+    table.append(frame([(3, MONDAY)], DATED))
+    rows.append((3, MONDAY, 3))
+    assert files() == [2, 1, 3]
 
 
 def test_a_named_table_survives_a_failed_replacement(spark, frame):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyvane.sources import folders
 from tallyvane.sources.tables import SCHEMAS
 from tallyvane.streaming import channels, jobs, producer, sql, totals
 from tallyvane.streaming import consumer as consuming
@@ -59,6 +60,52 @@ def test_the_raw_table_holds_each_first_message_across_a_restart(spark, any_dir)
     assert_matches_sql(stored.drop("processed_at"), any_dir, sql.RAW_OBSERVATIONS)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (jobs.stream_raw_store_restart, sql.RAW_OBSERVATIONS),
+        (jobs.stream_late_data_windows, sql.CLOSED_WINDOWS_WITHOUT_LATE_MESSAGES),
+        (jobs.stream_daily_weather_upsert, sql.STREAMED_DAYS),
+        (jobs.stream_current_conditions, sql.CURRENT_CONDITIONS),
+        (totals.stream_live_totals, sql.LIVE_TOTALS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_replay_stopped_in_its_second_delivery_resumes(
+    spark, small_dir, tmp_path, monkeypatch, job, statement
+):
+    def move_or_stop(session, source, target):
+        if "/inbox/_batches/1/" in source:
+            monkeypatch.undo()
+            raise InterruptedError
+        return move(session, source, target)
+
+    move = folders.move
+    monkeypatch.setattr(folders, "move", move_or_stop)
+    with pytest.raises(InterruptedError):
+        job(spark, small_dir, str(tmp_path))
+    resumed = job(spark, small_dir, str(tmp_path))
+    assert_matches_sql(resumed.drop("processed_at"), small_dir, statement)
+
+
+def test_windows_keep_their_state_off_the_heap_and_are_stamped(consumer, send):
+    query = consumer.store_windows(send(at_minute(0), at_minute(30)))
+    await_all(query)
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert consumer.read("windows").where(F.col("processed_at").isNotNull()).count() == 5
+
+
+def test_a_backlog_is_stored_in_slices_and_the_first_arrival_still_wins(
+    spark, frame, channel, consumer, monkeypatch
+):
+    monkeypatch.setattr(consuming, "SLICE_MESSAGES", 4)
+    rows = [message(n, at_minute(n // 5, temp=float(n)), NOON + n * MINUTE) for n in range(12)]
+    channel.publish(frame(rows[::-1], SCHEMAS["weather_messages"]))
+    await_all(consumer.store_raw(channel.subscribe(spark)))
+    stored = consumer.raw.history().select("temp", "load_version")
+    assert_rows(stored, [(0.0, 0), (5.0, 1), (10.0, 2)])
+
+
 def test_a_late_message_counts_only_in_its_open_windows_but_is_always_stored(consumer, send):
     deliveries = {
         (0, 13): [(1, 1), (2, 1), (3, 1)],
@@ -108,6 +155,7 @@ def test_current_conditions_never_roll_back(consumer, send):
     await_all(consumer.keep_current(send(at_minute(4), at_minute(0, city="Bex"))))
     current = consumer.current.read().select("city", "message_id", "temp")
     assert_rows(current, [("Alba", 1, None), ("Bex", 3, 20.0)])
+    assert_rows(consumer.current.changes(0, 1)[1].select("city"), [("Bex",)])
 
 
 @pytest.mark.usefixtures("cluster_like")
@@ -159,7 +207,7 @@ def test_producer_and_consumer_resume_together(spark, frame, channel, consumer,
 
 def test_a_message_is_keyed_by_city_and_holds_exactly_its_fields(spark, frame, channel, tmp_path):
     answers = frame([response(1, body(), city="Zoë")], SCHEMAS["weather_responses"])
-    producer.publish_responses(answers, channel, f"{tmp_path}/rejected")
+    producer.publish_responses(answers, channel, f"{tmp_path}/producer")
     ((key, value),) = as_tuples(channels.to_kafka_records(channel.read(spark)))
     assert key == json.loads(value)["city"] == "Zoë"
     assert tuple(json.loads(value)) == ALL_FIELDS

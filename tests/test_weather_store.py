@@ -2,12 +2,14 @@
 
 import json
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyvane.plans.weather import etl, lake, merges, places, responses, rollups
 from tallyvane.plans.weather.store import WeatherStore
+from tallyvane.sources import folders
 from tallyvane.sources.tables import SCHEMAS
 from tests.comparing import as_tuples, assert_rows, read_parts
 from tests.datasets import NOON, body, reading, response
@@ -66,11 +68,19 @@ def test_a_late_observation_revises_its_day_alone(answers, first_batch, tmp_path
     days = store.daily.read().select("date", *rollups.DAY_MEASURES, "country")
     revised = (date(2025, 4, 14), 30.0, 0.0, 20.0, "NP")
     assert_rows(days, [revised, (date(2025, 4, 15), 40.0, 40.0, 50.0, "IN")])
-    assert [part.count() for part in store.daily.changes(after=0)] == [1, 1]
-    assert [folder[-10:] for folder in store.daily.superseded_folders()] == ["2025-04-14"]
+    assert [part.count() for part in store.daily.changes(0, 1)] == [1, 1]
+    assert [load.parent.name[-10:] for load in tmp_path.glob("daily/*/*=1")] == ["2025-04-14"]
     assert_rows(store.city_rows(), [("Alba", 35.0, 20.0, 35.0, "IN", None)])
 
 
+def test_cities_without_news_are_not_written_again(answers, first_batch, tmp_path):
+    etl.run_etl(first_batch, str(tmp_path))
+    store = etl.run_etl(answers(response(7, body(), city="Bex")), str(tmp_path))
+    loads = [*tmp_path.glob("daily/*/load_version=1"), tmp_path / "cities/load_version=1"]
+    assert [row["city"] for load in loads for row in read_parts(load)] == ["Bex", "Bex"]
+    assert_rows(store.city_rows().select("city"), [("Alba",), ("Bex",)])
+
+
 def test_cities_revised_run_by_run_equal_a_rollup_of_all_days(spark, awkward_dir, tmp_path):
     daily = etl.weather_etl_scheduled_runs(spark, awkward_dir, str(tmp_path))
     means = ["city", *rollups.CITY_MEASURES]
@@ -112,6 +122,19 @@ def test_a_failed_stage_is_recorded(first_batch, tmp_path, monkeypatch):
     assert statuses == {"create_tables": "SUCCESS", "ingest": "FAILED"}
 
 
+@pytest.mark.parametrize("published", [0, 1, 3])
+def test_a_stopped_published_run_is_finished_by_the_same_call(
+    answers, first_batch, tmp_path, stopping, published
+):
+    etl.run_etl(answers(response(9, body(), city="Bex")), f"{tmp_path}/store")
+    call = partial(etl.run_and_publish, first_batch, f"{tmp_path}/store", f"{tmp_path}/run", NOON)
+    with stopping(folders, "write_once", after=published):
+        call()
+    assert_rows(call(), [(NOON, 5, 1, 4, 3, 2, "PARTIAL_SUCCESS")])
+    observations = read_parts(tmp_path / "run/observations")
+    assert sorted(row["reading_id"] for row in observations) == [2, 3, 4, 5]
+
+
 def test_new_readings_are_numbered_after_the_archive_and_added_once(spark, tables, tmp_path):
     data = tables(
         weather_readings=[reading(70, "Alba", NOON, 1.0, offset=5.5)] * 2,
@@ -165,19 +188,12 @@ def test_a_city_list_is_cut_once_and_never_from_a_broken_gazetteer(spark, tmp_pa
         assert_rows(listed, [('Alba, "old"', 1, 70.0, 10.5, "IN")])
 
 
-def test_a_poll_stores_every_outcome_and_feeds_the_batch_job(frame, tmp_path):
-    good = body()
-
-    def service(request):
-        if request["lat"] < 0:
-            raise TimeoutError
-        return 200, good
-
-    rows = [("Alba", 1.0, 2.0), ("Alba", 1.0, 2.0), ("Bex", -1.0, 2.0), ("Cole", None, 2.0)]
-    cities = frame(rows, "city string, lat double, lon double")
-    for first_id in (1, 4):
-        polled = places.poll_cities(cities, service, f"{tmp_path}/answers", calls_per_second=100)
-        outcomes = sorted(as_tuples(polled.select("request_id", "http_status", "error")))
-        expected = [(200, None), (None, "TimeoutError"), (None, "NoCoordinates")]
-        assert outcomes == [(first_id + n, *outcome) for n, outcome in enumerate(expected)]
-    assert_rows(etl.run_etl(polled, f"{tmp_path}/store").city_rows().select("city"), [("Alba",)])
+def test_a_half_written_city_list_is_never_taken_for_finished(spark, tmp_path, stopping):
+    (tmp_path / "places.json").write_text('[{"id": 1, "name": "Alba", "country": "IN"}]')
+    export = partial(places.export_city_list, spark, f"{tmp_path}/places.json")
+    with stopping(folders, "move"):
+        export(f"{tmp_path}/cities")
+    assert export(f"{tmp_path}/cities").count() == 1
+    (tmp_path / "foreign/_temporary").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="never finished"):
+        export(f"{tmp_path}/foreign")
