@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A larger group is salted into pieces of this many rows when it is joined.
 _PIECE_ROWS = 500_000
 
+# Broadcast as at most 524,288 longs.
+_SIEVE_BITS = 2**25
+
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -52,7 +55,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(identity(), whole_text().alias("text"))
 
 
-def join_by_document(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_document(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Bring per-document ``findings`` to their texts.
 
     Findings grow with the corpus and compress far too well for their file size to say what they
@@ -61,6 +64,20 @@ def join_by_document(texts: DataFrame, findings: DataFrame, how: str = "inner")
     return texts.join(findings.hint("merge"), "doc", how)
 
 
+def fetch_texts(texts: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`join_by_document` for just the ``wanted`` documents.
+
+    A bitmap of fixed size spares most other texts the shuffle. It lets more of them through once
+    tens of millions are wanted, which costs time but never changes the result.
+    """
+    wanted, bit = save(wanted, "wanted"), F.pmod(F.hash("doc"), _SIEVE_BITS)
+    word = F.shiftright(bit, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) != 0)
+    return join_by_document(texts.join(F.broadcast(sieve), is_set, "left_semi"), wanted, how)
+
+
 def join_back(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

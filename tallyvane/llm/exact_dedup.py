@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyvane.llm.documents import (
     SPACE,
+    fetch_texts,
     identified_texts,
     join_back,
-    join_by_document,
     keep_documents,
     members,
     save,
@@ -83,7 +83,7 @@ def _groups(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     precedence = F.struct((-F.length("text")).alias("shortness"), "doc")
     # Grouping by the text itself is the byte comparison. Each task sends on one row per group.
     verified = (
-        join_by_document(texts, _suspects(digests, fingerprint_bits), "left_semi")
+        fetch_texts(texts, _suspects(digests, fingerprint_bits), "left_semi")
         .groupBy(body.alias("body"))
         .agg(F.min(precedence)["doc"].alias("keeper"), members())
         .where(F.col("members") > 1)
