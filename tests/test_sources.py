@@ -225,7 +225,7 @@ def test_of_two_writers_that_pass_the_check_together_one_fails(
 
     def with_slow_rename(session, path):
         store, location = resolve(session, path)
-        calls = {name: getattr(store, name) for name in ("exists", "mkdirs", "listStatus")}
+        calls = {name: getattr(store, name) for name in "create exists listStatus mkdirs".split()}
         return SimpleNamespace(**calls, rename=overtaken(store.rename)), location
 
     patch = ("move", overtaken(move)) if racing_at == "check" else ("_resolve", with_slow_rename)
