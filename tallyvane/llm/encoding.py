@@ -1,5 +1,7 @@
 """Encoding documents as SentencePiece ids, with their n best segmentations, and decoding them."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ _ENCODED = """
     round_trip boolean"""
 
 
-def encode_documents(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens``, ``score``, ``alternatives`` and ``round_trip``.
+def encode_documents(
+    docs: DataFrame, model_file: str, n_best: int = 4, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """``keep``, ``token_ids``, ``n_tokens``, ``score``, ``alternatives`` and ``round_trip``.
 
     ``token_ids`` is the segmentation of the whole text with the highest sum of piece scores; a
     character without a piece counts 10 less than the worst piece, as in SentencePiece.
@@ -27,8 +31,9 @@ def encode_documents(docs: DataFrame, model_file: str, n_best: int = 4) -> DataF
     decoding the ids gives the text back. That always holds for a model with byte pieces and no
     normalisation, even for a text that contains the model's own mark for a space.
 
-    With a unigram model these are SentencePiece's own n best. A BPE model's scores are merge ranks,
-    so its best path is a valid encoding but often not the one that replaying the merges gives.
+    With a unigram model these are SentencePiece's own n best. A BPE model has no probabilities, so
+    :meth:`Vocabulary.load` derives them from its ranks. Its best path is then a valid encoding of
+    about the usual length, but not always the one that replaying the merges gives.
 
     There is one row per input row, in the same order and without a shuffle. A null or empty text
     has no tokens, score 0 and no alternatives. Of equal scores, longer pieces at the end win.
@@ -45,7 +50,7 @@ def encode_documents(docs: DataFrame, model_file: str, n_best: int = 4) -> DataF
         return [token_ids, token_ids.value_lengths(), scores, alternatives, intact]
 
     text = readable(F.col("text")).cast("binary")
-    return compute_columns(docs, ["doc_id"], [text], encode, _ENCODED)
+    return compute_columns(docs, keep, [text], encode, _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

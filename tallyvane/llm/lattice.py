@@ -7,7 +7,7 @@ has still to gain, so A* completes paths in the order of their scores without a
 
 No edge spans two bytes that no piece has side by side, so a lattice falls into short *segments*,
 mostly words. Each distinct segment of a batch gets one forward pass. The n best paths of a text
-leave the best one only in the n - 1 segments with the cheapest second choice, so A* needs no others.
+leave the best one only in the n - 1 segments with the cheapest second choice; A* skips the rest.
 """
 
 import heapq
@@ -23,6 +23,9 @@ from tallyvane.llm.vocabulary import Vocabulary
 # The length of a UTF-8 character by its first byte; 0 for the bytes that continue one.
 _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
 
+# With this few segments left, such as one endless run of a letter, arrays cost more than they save.
+_FEW_SEGMENTS = 8
+
 
 class Edit(NamedTuple):
     """Put ``token_ids`` in place of ``length`` tokens of the best path, from ``start`` on."""
@@ -120,18 +123,19 @@ class _Lattice:
                 continue
             if node not in edges_into:
                 edges_into[node] = self._edges_into(starts[part], node)
-            for cost, source, piece in edges_into[node]:
-                heapq.heappush(queue, (loss + cost, next(newest), part, source, (part, piece, tail)))
+            for score, source, piece in edges_into[node]:
+                total = loss + (self.forward.item(node) - score)
+                heapq.heappush(queue, (total, next(newest), part, source, (part, piece, tail)))
 
     def _edges_into(self, start: int, node: int) -> list[tuple[float, int, int]]:
-        """Each edge that ends at a node: what taking it loses, its source and its piece."""
+        """Each edge that ends at a node: the best score over it, its source and its piece."""
         first = max(start, node - max(self.vocabulary.longest, 4))
-        text, forward = self.data[first:node].tobytes(), self.forward[first : node + 1].tolist()
+        text, forward = self.data[first:node].tobytes(), self.forward[first:node].tolist()
         found = [(at, self.vocabulary.ids.get(text[at:])) for at in range(len(text))]
         if length := self.spare_bytes.item(node):
             found.append((len(text) - length, self.spare_piece.item(node)))
         return [
-            (forward[-1] - (forward[at] + self.vocabulary.scores.item(piece)), first + at, piece)
+            (forward[at] + self.vocabulary.scores.item(piece), first + at, piece)
             for at, piece in found
             if piece is not None
         ]
@@ -163,11 +167,10 @@ class _Lattice:
 
     def _run_viterbi(self) -> None:
         """Advance through all segments together, a byte at a time, with every match under way."""
-        fronts, ends = self.starts, self.ends
-        is_end = np.zeros(len(self.data), bool)
+        fronts, ends, is_end = self.starts, self.ends, np.zeros(len(self.data), bool)
         is_end[ends] = True
         sources = nodes = states = np.zeros(0, np.int64)
-        while len(fronts):
+        while len(fronts) > _FEW_SEGMENTS:
             sources, nodes = np.concatenate([fronts, sources]), np.concatenate([fronts, nodes])
             states = self._step(np.concatenate([np.zeros_like(fronts), states]), nodes)
             fronts, nodes = fronts + 1, nodes + 1
@@ -181,6 +184,18 @@ class _Lattice:
             going = np.flatnonzero((states > 0) & ~is_end[nodes])
             sources, nodes, states = sources[going], nodes[going], states[going]
             fronts = fronts[~is_end[fronts]]
+        for front, segment in zip(fronts.tolist(), np.searchsorted(ends, fronts)):
+            for node in range(front + 1, ends[segment] + 1):
+                self._settle(self.starts.item(segment), node)
+
+    def _settle(self, start: int, node: int) -> None:
+        """:meth:`_relax` for a single node. No edge ends inside a character that has a piece."""
+        edges = sorted(self._edges_into(start, node), key=lambda edge: (-edge[0], edge[1]))
+        if not edges:
+            return
+        score, source, piece = edges[0]
+        self.forward[node], self.last_node[node], self.last_piece[node] = score, source, piece
+        self.regret[node] = min([self.regret[source], *(score - edge[0] for edge in edges[1:2])])
 
     def _relax(self, sources: np.ndarray, nodes: np.ndarray, pieces: np.ndarray) -> None:
         """Settle nodes from all their edges. Longer edges come later, and so win ties."""

@@ -42,7 +42,12 @@ class Vocabulary:
 
     @classmethod
     def load(cls, model_file: str) -> Self:
-        """Read a unigram or BPE model. Only the calling process needs to reach the file."""
+        """Read a unigram or BPE model. Only the calling process needs to reach the file.
+
+        A unigram model's scores are log probabilities and are used as they are. A BPE model's are
+        whole-numbered merge ranks, whose sums would favour shredding words into early merges, so
+        its pieces get :func:`zipf_scores` by their order in the file.
+        """
         model = SentencePieceProcessor(model_file=model_file)
         surfaces, ids, byte_ids = [], {}, {}
         for number in range(len(model)):
@@ -58,7 +63,10 @@ class Vocabulary:
             surfaces.append(surface)
 
         scores = np.array([model.get_score(number) for number in range(len(model))])
-        scores[model.unk_id()] = penalty = scores[list(ids.values())].min() - _UNKNOWN_PENALTY
+        ordinary = list(ids.values())
+        if np.all(scores == scores.round()):
+            scores[ordinary] = zipf_scores(len(ordinary))
+        scores[model.unk_id()] = penalty = scores[ordinary].min() - _UNKNOWN_PENALTY
         for byte, number in byte_ids.items():
             scores[number] = 0.0 if byte >> 6 == 0b10 else penalty
         prefix = " " if model.normalize("a").startswith(_SPACE_MARK) else ""
@@ -90,6 +98,12 @@ class Vocabulary:
         return [text.removeprefix(self.prefix) for text in pc.binary_join(lists, b"").to_pylist()]
 
 
+def zipf_scores(count: int) -> np.ndarray:
+    """Log probabilities that fall as 1 / rank, rounded so that their sums are exact."""
+    weights = 1 / np.arange(1, count + 1)
+    return np.round(np.log(weights / weights.sum()) * 2**20) / 2**20
+
+
 def _trie(ids: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
     steps, endings = {}, {}
     for surface, number in ids.items():

@@ -2,6 +2,7 @@
 
 import struct
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyvane.llm import batches, jobs
+from tallyvane.llm import batches, jobs, lattice
 from tallyvane.llm.encoding import alternative_ids, decode_documents, encode_documents
 from tallyvane.llm.lattice import best_segmentations
 from tallyvane.llm.vocabulary import Vocabulary
@@ -22,6 +23,8 @@ from tests.llm.corpora import ODD_TEXTS, numbered, prose
 PIECES = "▁ a b c ab bc ca abc ▁a ▁ab ▁c cab aa é".split()
 SCORES = [-1 - (number * 0.7548776662) % 3 - number**2 / 97 for number in range(len(PIECES))]
 
+TEXTS = st.text("thein  rs.=\né▁日𝔘", max_size=30) | st.text(max_size=8)
+
 
 @pytest.fixture(scope="module")
 def model_file() -> str:
@@ -78,12 +81,13 @@ def best_scores(vocabulary: Vocabulary, text: str, n: int) -> list[float]:
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.text("thein  rs.=\né▁日𝔘", max_size=30) | st.text(max_size=8), min_size=1, max_size=4),
-    st.integers(1, 12),
-)
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 12))
 def test_the_n_best_are_the_best_distinct_and_reversible(vocabulary, texts, n):
-    for text, found in zip(texts, n_best(vocabulary, texts, n)):
+    together = n_best(vocabulary, texts, n)
+    for few in (0, 1000):
+        with patch.object(lattice, "_FEW_SEGMENTS", few):
+            assert [n_best(vocabulary, [text], n)[0] for text in texts] == together
+    for text, found in zip(texts, together):
         scores, paths = zip(*found)
         assert list(scores) == best_scores(vocabulary, text, n)
         assert list(scores) == [sum(vocabulary.scores[path]) for path in paths]
@@ -100,15 +104,18 @@ def test_a_unigram_model_gives_the_n_best_of_sentencepiece(unigram_file, text):
     assert scores == pytest.approx([sum(vocabulary.scores[path]) for path in theirs])
 
 
-def test_the_job_encodes_every_text_so_that_sentencepiece_decodes_it(spark, small_dir, model_file):
+def test_common_words_get_the_pieces_that_merging_gives(vocabulary, model_file):
+    text = "The international committee reviewed the government's economic strategy yesterday."
+    assert n_best(vocabulary, [text], 1)[0][0][1] == SentencePieceProcessor(model_file).encode(text)
+
+
+def test_sentencepiece_decodes_what_the_job_encodes(spark, small_dir, model_file, vocabulary):
     texts = dict(as_tuples(read_table(spark, small_dir, "documents").select("doc_id", "text")))
     model = SentencePieceProcessor(model_file=model_file)
-    worst = min(model.get_score(list(range(len(model)))))
     for row in jobs.piece_encodings(spark, small_dir).collect():
         assert row.round_trip and model.decode(row.token_ids) == texts.pop(row.doc_id)
-        spelt_out = model.decode([number for number in row.token_ids if model.is_byte(number)])
-        score = sum(model.get_score(row.token_ids)) + (worst - 10) * len(spelt_out)
-        assert (row.n_tokens, row.score) == (len(row.token_ids), score)
+        assert row.n_tokens == len(row.token_ids)
+        assert row.score == vocabulary.scores[row.token_ids].sum()
     assert not texts
 
 
