@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvane.llm.documents import identity, let, save, whole_text, word_count
 from tallyvane.operators.ordering import assign_ids
-from tallyvane.operators.skew import lookup_join
+from tallyvane.operators.skew import lookup_join, summary_join
 from tallyvane.session import shuffle_partitions
 
 Schedule = Sequence[float]
@@ -85,6 +86,25 @@ def mix_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     return used.orderBy("position", "doc").select("row.*")
 
 
+def texts_in_written_order(mixed: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``sequence``, each row's number from 0 in a mix read from Parquet.
+
+    A scan takes files in any order, so the curriculum survives in their names alone. Rows that do
+    not come straight from Parquet files have no such order and get a null number.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+        rows = mixed.select("doc_id", "text", file["file_path"], file["row_index"])
+    except AnalysisException:
+        return mixed.select("doc_id", "text", F.lit(None).cast("long").alias("sequence"))
+    rows = rows.toDF("doc_id", "text", "file", "row")
+    # One row per file. Part numbers outgrow their padding, so shorter names come first.
+    files = rows.groupBy("file").agg(F.count("*").alias("size"))
+    earlier = _sum_before(Window.orderBy(F.length("file"), "file")).alias("earlier")
+    numbered = summary_join(rows, files.select("file", earlier), ["file"])
+    return numbered.select("doc_id", "text", (F.col("earlier") + F.col("row")).alias("sequence"))
+
+
 def _origin() -> Column:
     """The source as a join key that matches null and sorts it last."""
     source = F.col("source").cast("string")

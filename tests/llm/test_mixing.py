@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tallyvane.llm import jobs
-from tallyvane.llm.mixing import Curriculum, mix_documents, plan_mix
+from tallyvane.llm.documents import save
+from tallyvane.llm.mixing import Curriculum, mix_documents, plan_mix, texts_in_written_order
 from tallyvane.session import session_settings
 from tests.comparing import as_tuples, assert_rows
 from tests.llm.corpora import CLASHING
@@ -44,7 +45,8 @@ def test_targets_are_reshared_and_met_by_whole_documents(corpus, cluster_like):
     assert sum(target == 2 * sizes[name] for name, target in targets.items()) >= 3
     assert sorted(row.doc_id for row in plan) == [row[0] for row in rows]
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.size * len(row.positions) and len(row.positions) <= 2
         taken[row.source] += row.taken
     assert all(abs(taken[name] - target) <= 4.5 for name, target in targets.items())
@@ -69,7 +71,7 @@ def test_words_arrive_as_the_schedules_demand(frame):
             assert abs(sum(size for at, size in uses[name] if at <= moment) - demanded) <= 4.6
 
 
-def test_the_mix_follows_its_plan_under_any_partitioning(spark, corpus):
+def test_the_mix_follows_its_plan_under_any_partitioning(spark, corpus, cluster_like):
     docs = corpus(library(a=40, b=90, null=30), COLUMNS)
     plan = plan_mix(docs, jobs.CURRICULUM).collect()
     expected = [i for _, i in sorted((at, row.doc_id) for row in plan for at in row.positions)]
@@ -77,6 +79,10 @@ def test_the_mix_follows_its_plan_under_any_partitioning(spark, corpus):
         mixed = mix_documents(docs.repartition(5), jobs.CURRICULUM)
         assert mixed.columns == docs.columns
         assert [row[0] for row in as_tuples(mixed)] == expected
+        reread = save(mixed, "mix")
+    assert len(reread.inputFiles()) == 3
+    assert_rows(texts_in_written_order(reread).select("sequence", "doc_id"), enumerate(expected))
+    assert texts_in_written_order(docs).where("sequence IS NULL").count() == 160
 
 
 def test_repeated_rows_count_separately_when_every_source_runs_dry(corpus):
