@@ -4,8 +4,12 @@ Every stage is a function of a session, the documents so far and the data folder
 written as Parquet and read again by the next, so a lost executor repeats work of one stage only.
 All stages but the last return whole rows of their input, whatever other columns those have, and
 all turn an empty table into an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.llm import jobs
@@ -13,8 +17,9 @@ from tallyvane.llm.classifier import drop_low_quality
 from tallyvane.llm.documents import save
 from tallyvane.llm.encoding import encode_documents
 from tallyvane.llm.exact_dedup import drop_exact_duplicates
-from tallyvane.llm.mixing import mix_documents
+from tallyvane.llm.mixing import mix_documents, texts_in_written_order
 from tallyvane.llm.near_dedup import drop_near_duplicates
+from tallyvane.session import build_session
 from tallyvane.sources.tables import read_table
 
 
@@ -39,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each row, repeats included, as SentencePiece ids; a null text has none."""
-    return encode_documents(docs, jobs.default_model_file())
+    """Encode each row, repeats included, with its ``sequence`` number; a null text has no ids."""
+    texts = texts_in_written_order(docs)
+    return encode_documents(texts, jobs.default_model_file(), keep=["doc_id", "sequence"])
 
 
 STAGES = [
@@ -55,6 +61,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the encoded mix."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = save(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
