@@ -25,8 +25,8 @@ def profile_rules(sample: DataFrame, rules: Rules) -> Profile:
 
     def trial(rejects: Column) -> Column:
         # Inside a lambda the fields are computed in order, and nothing is shared between rules.
-        fields = [clock.alias("start"), rejects.eqNullSafe(True).alias("rejects"), clock.alias("end")]
-        return let(F.lit(0), lambda _: F.struct(*fields))
+        verdict = rejects.eqNullSafe(True).alias("rejects")
+        return let(F.lit(0), lambda _: F.struct(clock.alias("start"), verdict, clock.alias("end")))
 
     trials = sample.select(F.array(*map(trial, rules.values())).alias("trials"))
     each = [F.col("trials")[number] for number in range(len(rules))]

@@ -27,6 +27,7 @@ _MIN_SHARE = 0.002
 _FOLDS = 4
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
+_PRIOR_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -214,8 +215,9 @@ def _fit_sigmoid(margins: np.ndarray, signs: np.ndarray) -> tuple[float, float]:
     line = prior = np.array([1.0, 0.0])
     for _ in range(_MAX_EPOCHS):
         fitted = _sigmoid(inputs @ line)
-        gradient = inputs.T @ (fitted - targets) + 0.1 * (line - prior)
-        step = np.linalg.solve((inputs.T * fitted * (1 - fitted)) @ inputs + 0.1 * np.eye(2), gradient)
+        gradient = inputs.T @ (fitted - targets) + _PRIOR_WEIGHT * (line - prior)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _PRIOR_WEIGHT * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
         line = line - step / max(1.0, np.abs(step).max())
     return float(line[0]), float(line[1])
 

@@ -54,9 +54,10 @@ def extract_main_text(
         agreed = (chosen["place"] > 0).alias("by_consensus")
         return F.array(F.struct(text.alias("text"), selector.alias("selector"), agreed))
 
+    best = F.array_max(F.transform("containers", rated))
     return (
         lookup_join(outlines, winners, ["host"], "left")
-        .select("page_id", "url", F.inline(let(F.array_max(F.transform("containers", rated)), reading)))
+        .select("page_id", "url", F.inline(let(best, reading)))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select("page_id", "url", "text", "n_chars", "selector", "by_consensus")
     )

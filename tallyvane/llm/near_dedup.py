@@ -18,6 +18,9 @@ MAX_DISTANCE = 4
 # The seed of Spark's own xxhash64, so that shingle hashes can be reproduced in SQL.
 _SEED = 42
 
+# Hashes are spread out into single bits this many at a time.
+_BLOCK_SHINGLES = 2**15
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -51,7 +54,10 @@ def simhash(text: bytes, shingle_words: int) -> int:
     width = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in range(width))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _BLOCK_SHINGLES):
+        bits = np.unpackbits(hashes[start : start + _BLOCK_SHINGLES].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 

@@ -27,12 +27,14 @@ _ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"]}
 _ENDS |= {"td": ["td", "th"], "th": ["td", "th"], "tr": ["td", "th", "tr"]}
 
 # Words in class names, ids and ARIA roles.
-_ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsense advert advertisement advertising adverts sponsored".split()
+)
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog discussion footer gdpr header masthead menu menubar modal nav
-    navbar navigation newsletter notice pager pagination popup promo rail recommended related replies
-    reply search share sharing side sidebar signup social sponsor subscribe toolbar topbar
+    navbar navigation newsletter notice pager pagination popup promo rail recommended related
+    replies reply search share sharing side sidebar signup social sponsor subscribe toolbar topbar
     widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())

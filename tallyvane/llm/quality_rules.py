@@ -29,7 +29,7 @@ def text_measures(text: Column) -> dict[str, Column]:
         "n_words": word_count(text),
         "word_chars": F.length(F.array_join(words(text), "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_dup_lines": let(_lines(text), lambda each: F.size(each) - F.size(F.array_distinct(each))),
+        "n_dup_lines": let(_lines(text), _count_repeats),
         "n_repeat_words": let(words(text), _words_in_repeated_windows),
     }
     return {name: measure.cast("long") for name, measure in measures.items()}
@@ -121,6 +121,10 @@ def _share(items: Column, pattern: str) -> Column:
     return let(items, matching)
 
 
+def _count_repeats(lines: Column) -> Column:
+    return F.size(lines) - F.size(F.array_distinct(lines))
+
+
 def _share_of_repeats(lines: Column) -> Column:
     """The share of the characters that lie in lines which equal an earlier one."""
     distinct = F.length(F.array_join(F.array_distinct(lines), ""))

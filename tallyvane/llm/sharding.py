@@ -39,9 +39,9 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the row's gapless position in its shard from 0.
 
     Rows with an equal whole-number ``key`` are a group and stay together. Shards follow the order
-    of the keys, so a hash of the text shuffles a corpus while an id keeps its order. Within a group,
-    slots follow ``order``; a large group is numbered by many tasks. No other contiguous cut has a
-    smaller largest sum of ``size``.
+    of the keys, so a hash of the text shuffles a corpus while an id keeps its order. Within a
+    group, slots follow ``order``; a large group is numbered by many tasks. No other contiguous cut
+    has a smaller largest sum of ``size``.
 
     Null keys join the smallest possible key, and null or negative sizes count as zero. Repeated
     rows get a slot each. With fewer groups than shards the last shards stay empty, and an empty

@@ -63,7 +63,7 @@ def test_coordinate_descent_reaches_the_least_hinge_loss(monkeypatch):
 
     examples = [np.flatnonzero(row) for row in present]
     best = np.append(*classifier.dual_coordinate_descent(examples, signs, scales, 2.0))
-    assert all(objective(best) <= objective(best + s) + 1e-6 for s in draw.normal(0, 0.01, (2000, 7)))
+    assert objective(best) <= min(map(objective, best + draw.normal(0, 0.01, (2000, 7)))) + 1e-6
 
 
 def test_features_do_not_depend_on_the_neighbours_in_a_batch():
@@ -97,4 +97,5 @@ def test_no_labels_or_one_class_still_give_scores(corpus, frame, marks, least, m
     model = train_quality_model(frame(EXAMPLES, COLUMNS), frame(marks, LABELS))
     texts = dict(numbered(ODD_TEXTS))
     for doc_id, score, _ in as_tuples(score_documents(corpus(list(texts.items())), model)):
-        assert least <= score + 1e-9 and score <= most if (texts[doc_id] or "").strip() else not score
+        low, high = (least, most) if (texts[doc_id] or "").strip() else (0, 0)
+        assert low - 1e-9 <= score <= high

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyvane.llm import exact_dedup, jobs, sql
+from tallyvane.llm import documents, exact_dedup, jobs, sql
 from tallyvane.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from tallyvane.llm.quotient_filter import CountingQuotientFilter
 from tests.comparing import assert_matches_sql, assert_rows
@@ -45,7 +45,11 @@ def test_the_job_matches_its_statement(spark, sample_dir):
 
 
 @pytest.mark.parametrize("bits", [32, 0])
-def test_colliding_fingerprints_are_told_apart_by_their_bytes(corpus, cluster_like, monkeypatch, bits):
+def test_colliding_fingerprints_are_told_apart_by_their_bytes(
+    corpus, cluster_like, monkeypatch, bits
+):
+    monkeypatch.setattr(documents, "_PIECE_ROWS", 8)
+    monkeypatch.setattr(documents, "_SIEVE_BITS", 128)
     monkeypatch.setattr(exact_dedup, "_BUILD_ROWS", 1)
     spaced = ["ab c", "a bc", "a\tb\nc", "abc", "ab c", "é é", "éé  "]
     rows = numbered([*ODD_TEXTS, *spaced, *["hot text"] * 60, *(prose(n, 9) for n in range(60))])

@@ -34,6 +34,11 @@ def test_a_fingerprint_is_the_majority_of_its_shingle_hashes(text, width):
     assert simhash(text.encode(), width) % 2**64 == plain_simhash(text, width)
 
 
+def test_every_shingle_of_a_very_long_text_votes():
+    text = prose(1, 70_000)
+    assert simhash(text.encode(), 4) % 2**64 == plain_simhash(text)
+
+
 @given(st.sets(st.integers(0, 63), max_size=4), st.sampled_from([0, 10**6, 10**8, 10**11]))
 def test_close_fingerprints_share_a_key_at_any_corpus_size(flipped, count):
     difference = sum(1 << bit for bit in flipped)
@@ -73,7 +78,8 @@ def test_tiles_lose_no_link_and_few_pairs_are_formed(frame, monkeypatch):
     dense = {draw.getrandbits(10) for _ in range(500)}
     sparse = {1 << 62 | 0xFF << 40 | draw.getrandbits(22) for _ in range(300)}
     chain = {-1 << 4 * step for step in range(8)}
-    prints = dict(enumerate(draw.sample(sorted(dense | sparse | chain), k=len(dense | sparse | chain))))
+    values = sorted(dense | sparse | chain)
+    prints = dict(enumerate(draw.sample(values, len(values))))
     nodes, proposed = frame(list(prints.items()), "node long, fingerprint long"), []
 
     def count_pairs(pairs):
@@ -90,9 +96,8 @@ def test_tiles_lose_no_link_and_few_pairs_are_formed(frame, monkeypatch):
 
 def test_one_whole_row_of_each_group_stays(corpus):
     first, second, third = prose(1, 2000), prose(2, 80), prose(3, 80)
-    rows = [(7, first), (5, reworded(first, 0)), (None, first), (9, second), (9, second), (9, third)]
-    kept = drop_near_duplicates(corpus(rows))
     expected = [(5, reworded(first, 0)), (9, second), (9, third)]
+    kept = drop_near_duplicates(corpus([(7, first), (None, first), (9, second), *expected]))
     assert_rows(kept, [(*row, *CLASHING) for row in expected])
 
 

@@ -73,7 +73,7 @@ def test_a_hot_passage_is_cut_out_of_the_middle_of_lines(corpus, cluster_like):
 
 
 def test_offsets_and_white_space_worked_out_by_hand(corpus):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "é𝔘\nA  b c\nend"), (3, "x a b c\ny"), (None, " a b c ")]
+    rows = [*[(1, "a b c")] * 2, (2, "é𝔘\nA  b c\nend"), (3, "x a b c\ny"), (None, " a b c ")]
     assert_rows(
         remove_repeated_passages(corpus(rows), min_unit_words=3, passage_words=3),
         [
@@ -85,7 +85,7 @@ def test_offsets_and_white_space_worked_out_by_hand(corpus):
     )
 
 
-@pytest.mark.parametrize("settings", [{"unit": "page"}, {"min_unit_words": 0}, {"passage_words": 0}])
+@pytest.mark.parametrize("settings", [("page", 1, 1), ("line", 0, 1), ("line", 1, 0)])
 def test_senseless_settings_are_refused(corpus, settings):
     with pytest.raises(ValueError):
-        remove_repeated_passages(corpus([]), **settings)
+        remove_repeated_passages(corpus([]), *settings)

@@ -1,5 +1,6 @@
 """The stages together, and what all operators have in common."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyvane.llm import jobs
-from tallyvane.llm.documents import save
+from tallyvane.llm import documents, jobs
+from tallyvane.llm.documents import join_back, members, save
 from tallyvane.llm.encoding import decode_documents, encode_documents
 from tallyvane.llm.exact_dedup import exact_duplicate_groups
 from tallyvane.llm.passage_dedup import remove_repeated_passages
@@ -67,6 +68,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, samp
     assert [good[10**12], exact[10**12]] == [exact[10**12 + 1], near[10**12 + 1]] == [1, 0]
     assert near[original] == 1
     assert {row[4:] for row in as_tuples(before)} == {tuple(CLASHING)}
+    assert_rows(docs.select("sequence"), [(number,) for number in range(mixed.total())])
     decoded = decode_documents(docs, jobs.default_model_file())
     assert_rows(decoded, as_tuples(before.select("doc_id", "text")))
 
@@ -91,11 +93,21 @@ def test_a_native_job_takes_an_empty_table_and_plans_no_python(
     assert result.collect() == []
     for each in [*frames, result]:
         plan = each._jdf.queryExecution().executedPlan().toString()
-        assert not [n for n in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if n in plan]
+        assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_a_group_of_a_third_of_all_rows_is_joined_by_many_tasks(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(documents, "_PIECE_ROWS", 100)
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(9000, numPartitions=30).withColumn("key", key)
+    joined = join_back(rows, rows.groupBy("key").agg(members()), ["key"])
+    placed = as_tuples(joined.select("key", F.spark_partition_id()))
+    hot = Counter(task for key, task in placed if key == -1)
+    assert len(placed) == 9000 and max(hot.values()) < hot.total() / 3
 
 
 def test_invalid_utf8_is_read_as_replacement_characters(spark):
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text"))
+    docs = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"a\xff").cast("string"))
     assert_rows(remove_repeated_passages(docs).select("text"), [("a�",)])
     encoded = encode_documents(docs, jobs.default_model_file())
     assert_rows(decode_documents(encoded, jobs.default_model_file()), [(0, "a�")])

@@ -29,11 +29,13 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
 
 
 @pytest.mark.parametrize("shards, hot_rows, fan_out_bits", [(8, 0, 2), (8, 400, 10), (37, 0, 3)])
-def test_the_largest_shard_is_as_small_as_it_can_be(frame, monkeypatch, shards, hot_rows, fan_out_bits):
+def test_the_largest_shard_is_as_small_as_it_can_be(
+    frame, monkeypatch, shards, hot_rows, fan_out_bits
+):
     monkeypatch.setattr(sharding, "_FAN_OUT_BITS", fan_out_bits)
     monkeypatch.setattr(sharding, "_MARGIN_ROWS", 4)
     draw = random.Random(shards)
-    keys = [-(2**63), 2**63 - 1, *range(50), *(draw.randint(-(2**63), 2**63 - 1) for _ in range(600))]
+    keys = [-(2**63), 2**63 - 1, *range(50), *(draw.getrandbits(64) - 2**63 for _ in range(600))]
     keys = [*keys, *draw.choices(keys, k=150), *[keys[99]] * hot_rows]
     rows = [(n, key, int(draw.lognormvariate(5, 1.2)) + 1) for n, key in enumerate(keys)]
     found = sorted(as_tuples(shard(frame(rows, COLUMNS), shards)), key=lambda row: row[3:])
