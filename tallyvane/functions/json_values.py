@@ -39,7 +39,7 @@ def parse_struct(text: Column, schema: StructType) -> Column:
     A string field accepts any value and holds its JSON text; see :func:`resembles_json_value`.
     """
     checksum = F.xxhash64(text).cast("string")
-    # The marker is no field of the schema. As a string it also fits any key of that name in the data.
+    # The marker is no field of the schema. As a string, it fits a key of the data's own too.
     marker = "_checksum" + "_" * max(map(len, schema.names))
 
     def unframe(pair: Column) -> Column:

@@ -133,9 +133,8 @@ class Poller:
 
     def _call(self, calls: DataFrame) -> DataFrame:
         located, sent = all_present(["lat", "lon"]), calls.drop(*_BOOKKEEPING).columns
-        answered = fetch_each(
-            calls.where(located), sent, self.fetch, self.calls_per_second, self.workers, self.retries
-        )
+        limits = self.calls_per_second, self.workers, self.retries
+        answered = fetch_each(calls.where(located), sent, self.fetch, *limits)
         skipped = calls.where(~located).withColumns(
             {"requested_at": F.current_timestamp(), "error": F.lit("NoCoordinates")}
         )

@@ -233,7 +233,8 @@ class AppendTable(_VersionedTable):
             for folder in self._in_use(day, latest)
             if first <= folder.version and (folder.version <= last or folder.kind == _MERGED)
         )
-        return rows if (first, last) == (0, latest) else rows.where(rows[_LOAD].between(first, last))
+        whole = (first, last) == (0, latest)
+        return rows if whole else rows.where(F.col(_LOAD).between(first, last))
 
     def read(
         self,
@@ -275,7 +276,8 @@ class AppendTable(_VersionedTable):
             return F.map_from_arrays(F.lit(list(wanted)), F.lit(list(values)))[F.col(_DAY)]
 
         old = self.history(latest, days=wanted)
-        file = of_day(accumulate(wanted.values())) - 1 - F.pmod(F.hash("*"), of_day(wanted.values()))
+        first_file = of_day([0, *accumulate(wanted.values())][:-1])
+        file = first_file + F.pmod(F.hash(*old.columns), of_day(wanted.values()))
         dated = old.withColumn(_DAY, self.day.cast("string")).withColumn("_file", file)
         staged, name = folders.hidden_path(self.path), f"{_MERGED}={latest}"
         dealt = dated.repartitionById(sum(wanted.values()), "_file").drop("_file")
@@ -315,7 +317,7 @@ class SnapshotTable(_VersionedTable):
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(_VersionedTable):
-    """A table with one row per key. A load holds only the rows that changed, and the newest wins."""
+    """A table with one row per key. A load holds only changed rows, and the newest wins."""
 
     keys: Sequence[str] = field(kw_only=True)
 
@@ -338,7 +340,7 @@ class KeyedTable(_VersionedTable):
         return self._rows(self._days_in(self.path) if days is None else days, latest)
 
     def changes(self, after: int | None, as_of: int) -> tuple[DataFrame, DataFrame]:
-        """The keys that were stored between two versions: their rows at the first and the second."""
+        """The keys stored between two versions: their rows at the first and the second."""
         days = self._days_since(after)
         if after is None:
             return self._rows([], None), self._rows(days, as_of)
@@ -346,7 +348,8 @@ class KeyedTable(_VersionedTable):
         loads = [f for f in stored if f.kind == _LOAD and after < f.version <= as_of]
         changed = self._scan(loads).select(*self.keys)
         old = self._rows(days, after)
-        return old.join(changed, list(self.keys), "left_semi").select(old.columns), self._newest(loads)
+        replaced = old.join(changed, list(self.keys), "left_semi").select(old.columns)
+        return replaced, self._newest(loads)
 
     def _rows(self, days: Iterable[str | None], as_of: int | None) -> DataFrame:
         """A partition that consists of one folder is read without a shuffle."""

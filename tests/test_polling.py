@@ -40,10 +40,12 @@ def calls(tmp_path):
 
 
 def test_a_poll_stores_every_outcome_and_feeds_the_batch_job(spark, frame, service, tmp_path):
-    rows = [(2, "Alba", 1.0, 2.0), (1, "Alba", 5.0, 2.0), (3, "Bex", -1.0, 2.0), (4, "Cole", None, 2.0)]
-    expected = [(1, 200, None), (2, 200, None), (3, None, "TimeoutError"), (4, None, "NoCoordinates")]
+    rows = [(2, "Alba", 1.0, 2.0), (1, "Alba", 5.0, 2.0), (3, "Bex", -1.0, 2.0)]
+    listed = frame([*rows, (4, "Cole", None, 2.0)], COLUMNS)
+    failures = [(3, None, "TimeoutError"), (4, None, "NoCoordinates")]
+    expected = [(1, 200, None), (2, 200, None), *failures]
     for number in (1, 2):
-        answers = Poller(service, 100).poll(frame(rows, COLUMNS), str(tmp_path), store_dir=f"{tmp_path}/db")
+        answers = Poller(service, 100).poll(listed, str(tmp_path), store_dir=f"{tmp_path}/db")
         polled = answers.read().where(f"poll_round = {number}")
         assert_rows(
             polled.select("request_id", "place_id", "http_status", "error"),
@@ -58,7 +60,8 @@ def test_a_stopped_round_resumes_with_no_call_or_message_repeated(
     spark, frame, service, calls, tmp_path, stopping, stop
 ):
     cities = frame([(n, "Alba", float(n), 2.0) for n in range(5)], COLUMNS)
-    poller, channel = Poller(service, math.inf, 0, 2, chunk_calls=2), FolderChannel(f"{tmp_path}/bus")
+    poller = Poller(service, math.inf, round_pause_seconds=0, workers=2, chunk_calls=2)
+    channel = FolderChannel(f"{tmp_path}/bus")
     with stopping(*stop, after=1):
         poller.poll(cities, str(tmp_path), 2, channel=channel)
     assert answer_table(spark, str(tmp_path)).read().count() == calls().total() == 4
@@ -66,8 +69,8 @@ def test_a_stopped_round_resumes_with_no_call_or_message_repeated(
 
     poller.poll(cities, str(tmp_path), 2, channel=channel)
     assert calls() == {float(n): 2 for n in range(5)}
-    sent = as_tuples(channel.read(spark).orderBy("arrived_at").select("message_id"))
-    assert [sorted(sent[:5]), sorted(sent[5:])] == [[(n + first,) for n in range(5)] for first in (1, 6)]
+    sent = [row.message_id for row in channel.read(spark).orderBy("arrived_at").collect()]
+    assert sorted(sent[:5]) + sorted(sent[5:]) == list(range(1, 11))
 
 
 def test_the_rate_holds_across_chunks_and_rounds_pause(frame, service, tmp_path, monkeypatch):

@@ -62,7 +62,11 @@ def test_open_loans_run_to_the_last_date_of_the_table_for_known_stores(spark, ta
     data = tables(
         stores=[(store, "1 Road", "Alba", "Erin", may(1)) for store in (1, 2)],
         inventory=[(10 * store, 1, store, may(1)) for store in (1, 2, 3)],
-        rentals=[rental(1, 10, 1, may(1)), rental(2, 20, 1, may(2), may(3)), rental(3, 30, 1, may(4))],
+        rentals=[
+            rental(1, 10, 1, may(1)),
+            rental(2, 20, 1, may(2), may(3)),
+            rental(3, 30, 1, may(4)),
+        ],
     )
     expected = [(1, 1, 1), (1, 2, 1), (1, 3, 1), (1, 4, 1), (2, 2, 1), (2, 3, 0), (2, 4, 0)]
     assert_rows(
@@ -125,8 +129,9 @@ def test_an_undeclared_column_is_stored_counted_and_profiled(spark, small_dir, t
     for name in SCHEMAS:
         widened = read_table(spark, small_dir, name).limit(3).withColumn("floor", F.lit(2))
         widened.write.parquet(f"{tmp_path}/{name}.parquet")
-    assert ("stores", 3, 6) in as_tuples(database.rental_database_load(spark, str(tmp_path)))
-    for report in (table_profile(spark, str(tmp_path), "stores"), passenger_profile(spark, str(tmp_path))):
+    data = str(tmp_path)
+    assert ("stores", 3, 6) in as_tuples(database.rental_database_load(spark, data))
+    for report in (table_profile(spark, data, "stores"), passenger_profile(spark, data)):
         assert "floor" in [row.column_name for row in report.collect()]
 
 
