@@ -13,9 +13,8 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane.llm.documents import save
+from tallyvane.llm.documents import join_back, members, save
 from tallyvane.operators.components import component_roots
-from tallyvane.operators.skew import lookup_join
 
 BITS = 64
 
@@ -106,12 +105,12 @@ def _pairs_across_groups(grouped: DataFrame, masks: Sequence[int], max_distance:
         F.struct("b.fingerprint", "b.group").alias("parent_kind"),
     ).distinct()
     for end in ("node", "parent"):
-        members = grouped.select(
+        holders = grouped.select(
             F.struct("fingerprint", "group").alias(f"{end}_kind"),
             F.col("node").alias(end),
             F.col("group").alias(f"{end}_group"),
         )
-        pairs = lookup_join(members, save(pairs, "pairs"), [f"{end}_kind"]).drop(f"{end}_kind")
+        pairs = holders.join(pairs, f"{end}_kind").drop(f"{end}_kind")
     return pairs
 
 
@@ -120,7 +119,7 @@ def _merge(grouped: DataFrame, links: DataFrame) -> DataFrame:
     roots = component_roots(links).select(F.col("node").alias("group"), "parent")
     if roots.isEmpty():
         return grouped
-    merged = lookup_join(grouped, roots, ["group"], "left")
+    merged = grouped.join(roots, "group", "left")
     group = F.coalesce("parent", "group").alias("group")
     return save(merged.select("node", "fingerprint", group), "groups")
 
@@ -129,13 +128,11 @@ def _tiles(rows: DataFrame, masks: Sequence[int], tile_rows: int) -> DataFrame:
     """Each row once per mask, with its ``bucket``, the bucket's ``tiles`` and its own ``tile``."""
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     bucketed = rows.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = save(sizes.where(F.col("tiles") > 1), "crowded-buckets")
+    sizes = bucketed.groupBy("bucket").agg(members(), F.ceil(members() / tile_rows).alias("tiles"))
     tiles = F.coalesce("tiles", F.lit(1))
     tile = F.pmod(F.xxhash64(*bucketed.columns), tiles)
-    return lookup_join(bucketed, crowded, ["bucket"], "left").withColumns(
-        {"tiles": tiles, "tile": tile}
-    )
+    marked = join_back(bucketed, sizes.where(F.col("tiles") > 1), ["bucket"], "left")
+    return marked.withColumns({"tiles": tiles, "tile": tile})
 
 
 def _cells(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
