@@ -42,6 +42,8 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _MODIFIER = re.compile(r"^(?:has|is|no|with|tag|category|author)[-_]|[-_](?:with|and|has)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBER = re.compile(r"\d+")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A container scores its own text in full and that of each further level by this factor, so the
@@ -116,12 +118,16 @@ class _Reader(HTMLParser):
         self._seen_article = False
 
     def read(self, html: str) -> None:
-        self.feed(html)
+        self.feed(_CODE_POINT.sub(r"&#\1", html))
         self.close()
         self._close_from(1)
         self._end_block()
         self.elements[0].stop = len(self.blocks)
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The standard parser fails on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in _IMPLIED:
             if tag in ("br", "hr") and not self._stack[-1].unread:
@@ -169,7 +175,8 @@ class _Reader(HTMLParser):
         element = _Element(tag, step, parent, len(self.blocks), named=bool(words))
         is_content = not words.isdisjoint(_CONTENT_WORDS)
         marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
-        if is_content or self._open_at["article"] or self._open_at["main"]:
+        in_article = self._open_at["article"] or self._open_at["main"]
+        if in_article or (is_content and "main" not in words):
             # Here a header holds the article's title, not the site's.
             marks.discard("header")
         element.furniture = bool(marks)
@@ -233,10 +240,12 @@ def _total_up(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         parent, chars = element.parent, element.linked_chars + element.plain_chars
         element.landmark |= element.titled
-        # A form or a "sidebar-layout" that wraps the whole page is no furniture.
+        # A form or a "sidebar-layout" that wraps the whole page is no furniture, nor is a titled
+        # article with "comments-open".
         needed = 0.5 if element.landmark else 1.0 if has_landmark else 0.9
         if element.chars_with_furniture > needed * page_chars and element.tag in _CONTAINERS:
             element.furniture &= element.stop - element.first <= 1
+        element.furniture &= not (element.titled and element.tag in _TAG_BONUS)
         if element.tag != "p" and element.links >= _MENU_LINKS and not element.landmark:
             element.furniture |= element.linked_chars >= _MENU_SHARE * chars
         parent.landmark |= element.landmark

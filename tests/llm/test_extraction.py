@@ -46,6 +46,16 @@ PAGES = {
         f"<form><div class=menu>Home</div><div class=post><h1>Title</h1><p>{BODY}</div></form>",
         f"Title\n{BODY}",
     ),
+    "misleading class names": (
+        f"""<div class="main-header"><h1>Site</h1></div><article class="post comments-open">
+        <h1>Title</h1><p>{BODY}</article><div id="comments"><p>{CHATTER}</div>""",
+        f"Title\n{BODY}",
+    ),
+    "a table layout": (
+        f"""<table><tr><td colspan=2>Welcome<tr><td><ul>{LINKS}</ul><td><h2>Title</h2><p>{BODY}
+        <tr><td>Small print</table>""",
+        f"Title\n{BODY}",
+    ),
     "references and white space": (
         "<article><p> a&amp;b &lt;i&gt;\n\t&#x1D518; c&nbsp;d <b>bo</b>ld &amp;amp;</p></article>",
         "a&b <i> 𝔘 c d bold &amp;",
@@ -56,6 +66,7 @@ PAGES = {
         "a\nb\nc\nd\ne\nf\ng\nh\ni\na",
     ),
     "unclosed and stray tags": ("</div><article><p><b>a<p>b</b></i>c</p></p><p>d", "a\nbc\nd"),
+    "what trips the standard parser": (f"a<![x]>b<![if IE]>&#{'9' * 5000};&#0065;", "ab�A"),
     "no markup": ("just text", "just text"),
     "only furniture": (f"<article></article><nav>{LINKS}</nav><div class=ad>{BODY}</div>", ""),
     "very deep": ("<div><b>" * 20_000 + "deep", "deep"),
