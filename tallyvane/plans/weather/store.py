@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyvane.functions.times import utc_date
 from tallyvane.operators.keyed import first_per_key, upsert
 from tallyvane.operators.ordering import assign_ids
+from tallyvane.operators.skew import measured
 from tallyvane.plans.weather import rollups
 from tallyvane.plans.weather.responses import ARRIVAL_ORDER, observations_in, rejections
 from tallyvane.session import side_by_side
@@ -122,6 +123,6 @@ class WeatherStore:
     def _append_observations(self, usable: DataFrame) -> None:
         version = self.observations.next_version()
         firsts = first_per_key(usable, OBSERVATION_KEY, ARRIVAL_ORDER)
-        unseen = self.observations.unseen(firsts, OBSERVATION_KEY)
+        unseen = measured(self.observations.unseen(firsts, OBSERVATION_KEY), "unseen")
         first_id = self.observations.next_id("reading_id")
         self.observations.append(assign_ids(unseen, ARRIVAL_ORDER, "reading_id", first_id), version)

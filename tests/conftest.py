@@ -28,6 +28,12 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests are many tiny jobs, whose time goes into compiling and into forking for files.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
+                " -Djdk.lang.Process.launchMechanism=vfork"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session zone shows.
             "spark.sql.session.timeZone": "America/New_York",
