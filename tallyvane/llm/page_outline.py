@@ -44,6 +44,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBER = re.compile(r"\d+")
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A container scores its own text in full and that of each further level by this factor, so the
@@ -118,6 +119,9 @@ class _Reader(HTMLParser):
         self._seen_article = False
 
     def read(self, html: str) -> None:
+        # A tag that the page ends in is no text, and the parser would retry it at every "<".
+        if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+            html = html[: unfinished.start()]
         self.feed(_CODE_POINT.sub(r"&#\1", html))
         self.close()
         self._close_from(1)

@@ -67,6 +67,7 @@ PAGES = {
     ),
     "unclosed and stray tags": ("</div><article><p><b>a<p>b</b></i>c</p></p><p>d", "a\nbc\nd"),
     "what trips the standard parser": (f"a<![x]>b<![if IE]>&#{'9' * 5000};&#0065;", "ab�A"),
+    "cut off inside a tag": ("<article><p>1 < 2" + '<a href="' * 50_000, "1 < 2"),
     "no markup": ("just text", "just text"),
     "only furniture": (f"<article></article><nav>{LINKS}</nav><div class=ad>{BODY}</div>", ""),
     "very deep": ("<div><b>" * 20_000 + "deep", "deep"),
