@@ -25,8 +25,8 @@ def profile_rules(sample: DataFrame, rules: Rules) -> Profile:
 
     def trial(rejects: Column) -> Column:
         # Inside a lambda the fields are computed in order, and nothing is shared between rules.
-        verdict = rejects.eqNullSafe(True).alias("rejects")
-        return let(F.lit(0), lambda _: F.struct(clock.alias("start"), verdict, clock.alias("end")))
+        decision = rejects.eqNullSafe(True).alias("rejects")
+        return let(F.lit(0), lambda _: F.struct(clock.alias("start"), decision, clock.alias("end")))
 
     trials = sample.select(F.array(*map(trial, rules.values())).alias("trials"))
     each = [F.col("trials")[number] for number in range(len(rules))]
@@ -61,8 +61,8 @@ def cascade_order(profile: Profile) -> list[str]:
 
 def first_rejection(rules: Rules, order: Sequence[str]) -> Column:
     """The first rule in ``order`` that rejects the row, or null. Later rules are not computed."""
-    verdict = F.when(rules[order[0]], order[0])
+    decision = F.when(rules[order[0]], order[0])
     for name in order[1:]:
-        verdict = verdict.when(rules[name], name)
+        decision = decision.when(rules[name], name)
     # The lambda keeps Spark from computing what several rules have in common ahead of them all.
-    return let(F.lit(0), lambda _: verdict)
+    return let(F.lit(0), lambda _: decision)

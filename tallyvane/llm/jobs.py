@@ -74,7 +74,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(_read(spark, data_dir, "documents"))
 
 
-def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     return quality_report(_read(spark, data_dir, "documents")).drop("rejected_by")
 

@@ -13,7 +13,7 @@ FROM bodies
 WINDOW by_precedence AS (PARTITION BY body ORDER BY code_points DESC, doc_id)
 """
 
-RULE_VERDICTS = r"""
+RULE_DECISIONS = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,

@@ -21,7 +21,7 @@ from tests.llm.corpora import CLASHING, prose, reworded
 NATIVE_JOBS = [
     jobs.source_mix,
     jobs.texts_without_repeated_lines,
-    jobs.rule_verdicts,
+    jobs.rule_decisions,
     jobs.balanced_shards,
 ]
 OTHER_JOBS = [
