@@ -23,6 +23,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Saved columns are mostly hashes, on which a dictionary is built only to be given up.
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -65,17 +67,9 @@ def join_by_document(texts: DataFrame, findings: DataFrame, how: str) -> DataFra
 
 
 def fetch_texts(texts: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
-    """:func:`join_by_document` for just the ``wanted`` documents.
-
-    A bitmap of fixed size spares most other texts the shuffle. It lets more of them through once
-    tens of millions are wanted, which costs time but never changes the result.
-    """
-    wanted, bit = save(wanted, "wanted"), F.pmod(F.hash("doc"), _SIEVE_BITS)
-    word = F.shiftright(bit, 6)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    is_set = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) != 0)
-    return join_by_document(texts.join(F.broadcast(sieve), is_set, "left_semi"), wanted, how)
+    """:func:`join_by_document` for just the ``wanted`` documents; few others are shuffled."""
+    wanted = save(wanted, "wanted")
+    return join_by_document(_sift(texts, wanted, ["doc"]), wanted, how)
 
 
 def join_back(
@@ -91,6 +85,8 @@ def join_back(
         F.xxhash64(*keys).alias("_key_hash"),
         F.ceil(size / _PIECE_ROWS).cast("int").alias("_pieces"),
     )
+    if how in ("inner", "left_semi"):
+        rows = _sift(rows, groups, keys)
     return salted_join(rows, groups.drop("members"), keys, hot, how)
 
 
@@ -114,3 +110,16 @@ def save(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space, splitting skewed joins and freeing shuffle files."""
     with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not ``wanted`` before a shuffle, by a bitmap of fixed size.
+
+    More get through once tens of millions of keys are wanted, which only costs time.
+    """
+    bit = F.pmod(F.hash(*keys), _SIEVE_BITS)
+    word = F.shiftright(bit, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")

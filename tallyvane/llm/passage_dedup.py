@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyvane.llm.batches import compute_columns, readable
-from tallyvane.llm.documents import identified_texts, save
-from tallyvane.operators.skew import lookup_join
+from tallyvane.llm.documents import (
+    fetch_texts,
+    identified_texts,
+    join_back,
+    join_by_document,
+    members,
+    save,
+)
 
 UNITS = ("line", "paragraph")
 
@@ -74,14 +80,14 @@ def remove_repeated_passages(
     texts = identified_texts(docs)
     units = _saved_units(texts, all_units)
     suspects = save(_sharing_anchors(units), "suspect-units")
-    judged = _with_verdicts(suspects)
+    judged = _with_decisions(suspects)
     repeats = judged.where("repeat")
     if passage_words:
         overlapping = _sharing_anchors(judged.where(~F.col("repeat")))
-        windows = _saved_units(texts.join(_spans_per_document(overlapping), "doc"), single_windows)
-        repeats = repeats.unionByName(_with_verdicts(windows).where("repeat"))
+        windows = _saved_units(fetch_texts(texts, _spans(overlapping)), single_windows)
+        repeats = repeats.unionByName(_with_decisions(windows).where("repeat"))
     return compute_columns(
-        texts.join(_spans_per_document(repeats), "doc", "left"),
+        join_by_document(texts, save(_spans(repeats), "spans"), "left"),
         ["doc.doc_id"],
         [readable(F.col("text")), F.col("spans")],
         lambda texts, spans: zip(*map(_cut, texts.to_pylist(), spans.to_pylist())),
@@ -106,26 +112,21 @@ def _saved_units(rows: DataFrame, find: Callable[..., Iterator[np.ndarray]]) ->
 
 
 def _sharing_anchors(units: DataFrame) -> DataFrame:
-    shared = units.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return lookup_join(units, save(shared, "shared-anchors"), ["anchor"], "left_semi")
+    shared = units.groupBy("anchor").agg(members()).where(F.col("members") > 1)
+    return join_back(units, shared, ["anchor"], "left_semi")
 
 
-def _with_verdicts(units: DataFrame) -> DataFrame:
+def _with_decisions(units: DataFrame) -> DataFrame:
     """Say of each unit whether it is a ``repeat`` of an equal one that ranks earlier."""
     rank = F.struct("doc", "turn")
-    earliest = (
-        units.groupBy(*_CONTENT)
-        .agg(F.min(rank).alias("earliest"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-    )
-    joined = lookup_join(units, save(earliest.drop("uses"), "earliest-units"), _CONTENT, "left")
+    contents = units.groupBy(*_CONTENT).agg(F.min(rank).alias("earliest"), members())
+    joined = join_back(units, contents.where(F.col("members") > 1), _CONTENT, "left")
     repeat = F.coalesce(rank != F.col("earliest"), F.lit(False))
-    return save(joined.select("doc", "anchor", "start", "stop", repeat.alias("repeat")), "verdicts")
+    return save(joined.select("doc", "anchor", "start", "stop", repeat.alias("repeat")), "units")
 
 
-def _spans_per_document(units: DataFrame) -> DataFrame:
-    spans = F.collect_set(F.struct("start", "stop")).alias("spans")
-    return save(units.groupBy("doc").agg(spans), "spans")
+def _spans(units: DataFrame) -> DataFrame:
+    return units.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def _word_hashes(folded: bytes) -> np.ndarray:
