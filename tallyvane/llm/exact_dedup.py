@@ -55,16 +55,12 @@ def exact_duplicate_groups(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_
     Null, empty and blank texts form one group. Rows that repeat an id and its text each count in
     ``group_size`` but are reported once, so every group has exactly one kept row.
     """
-    return (
-        _groups(docs, fingerprint_bits)
-        .distinct()
-        .select(
-            "doc.doc_id",
-            F.col("keeper.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("doc") == F.col("keeper")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+    return _groups(docs, fingerprint_bits).select(
+        "doc.doc_id",
+        F.col("keeper.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("doc") == F.col("keeper")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
@@ -89,7 +85,7 @@ def _groups(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
         .where(F.col("members") > 1)
         .select(_digest(F.col("body")), "keeper", "members", F.col("members").alias("group_size"))
     )
-    return join_back(digests, verified, ["digest"], "left").select(
+    return join_back(digests.distinct(), verified, ["digest"], "left").select(
         "doc",
         "digest",
         F.coalesce("keeper", "doc").alias("keeper"),
