@@ -1,9 +1,11 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyvane.operators.sketches import frequent_items
 from tallyvane.scratch import materialize
@@ -132,8 +134,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = frequent_items(rows, F.xxhash64(*keys), share, tolerance=share / 2).select(
         F.col("item").alias("_key_hash"), F.ceil(pieces).cast("int").alias("_pieces")
     )
-    # Saving the short list means that both sides of a join see the same one.
-    return materialize(hot, "hot-keys")
+    # Holding the short list as constants means that both sides of a join see the same one.
+    listed = [row.asDict() for row in hot.collect()]
+    if not listed:
+        return hot.limit(0)
+    constants = F.from_json(F.lit(json.dumps(listed)), ArrayType(hot.schema))
+    return rows.sparkSession.tvf.inline(constants)
 
 
 def salted_join(
