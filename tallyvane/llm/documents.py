@@ -54,7 +54,13 @@ def identity() -> Column:
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc`` and a non-null ``text`` for each row."""
-    return docs.select(identity(), whole_text().alias("text"))
+    return docs.select(_as_stored(docs, identity()), whole_text().alias("text"))
+
+
+def one_row_per_key(docs: DataFrame, *keys: Column) -> DataFrame:
+    """The named ``keys`` with one whole ``row`` each, partitioned for a join on them."""
+    packed = docs.select(*(_as_stored(docs, key) for key in keys), F.struct("*").alias("row"))
+    return packed.dropDuplicates(packed.columns[:-1])
 
 
 def join_by_document(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
@@ -92,8 +98,7 @@ def join_back(
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc`` in ``chosen``."""
-    packed = docs.select(identity(), F.struct("*").alias("row"))
-    return join_by_document(packed, chosen, "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return join_by_document(one_row_per_key(docs, identity()), chosen, "left_semi").select("row.*")
 
 
 def members() -> Column:
@@ -123,3 +128,9 @@ def _sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     is_set = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) != 0)
     return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
+def _as_stored(docs: DataFrame, key: Column) -> Column:
+    """A key typed as Parquet returns it. A join would otherwise cast it and shuffle again."""
+    (field,) = docs.select(key).schema.toNullable()
+    return key.cast(field.dataType).alias(field.name)

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvane.llm.documents import identity, let, save, whole_text, word_count
+from tallyvane.llm.documents import identity, let, one_row_per_key, save, whole_text, word_count
 from tallyvane.operators.ordering import assign_ids
 from tallyvane.operators.skew import lookup_join, summary_join
 from tallyvane.session import shuffle_partitions
@@ -81,8 +81,7 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 def mix_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as :func:`plan_mix` takes it."""
     uses = _plan(docs, curriculum).select("doc", "origin", F.explode("positions").alias("position"))
-    packed = docs.select(identity(), _origin(), F.struct("*").alias("row"))
-    used = packed.dropDuplicates(["doc", "origin"]).join(uses.hint("merge"), ["doc", "origin"])
+    used = one_row_per_key(docs, identity(), _origin()).join(uses.hint("merge"), ["doc", "origin"])
     return used.orderBy("position", "doc").select("row.*")
 
 
@@ -99,7 +98,7 @@ def texts_in_written_order(mixed: DataFrame) -> DataFrame:
         return mixed.select("doc_id", "text", F.lit(None).cast("long").alias("sequence"))
     rows = rows.toDF("doc_id", "text", "file", "row")
     # One row per file. Part numbers outgrow their padding, so shorter names come first.
-    files = rows.groupBy("file").agg(F.count("*").alias("size"))
+    files = rows.groupBy("file").agg((F.max("row") + 1).alias("size"))
     earlier = _sum_before(Window.orderBy(F.length("file"), "file")).alias("earlier")
     numbered = summary_join(rows, files.select("file", earlier), ["file"])
     return numbered.select("doc_id", "text", (F.col("earlier") + F.col("row")).alias("sequence"))
