@@ -13,7 +13,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane.llm.documents import join_back, members, save
+from tallyvane.llm.documents import join_back, save
 from tallyvane.operators.components import component_roots
 
 BITS = 64
@@ -25,6 +25,9 @@ _COMPARISONS_PER_ROW = 150
 _JOIN_TILE_ROWS = 2048
 _SCOUT_TILE_ROWS = 128
 
+# This many rows of each full tile are counted to find the crowded buckets.
+_GAUGE_ROWS = 32
+
 
 def block_masks(max_distance: int, count: int) -> list[int]:
     """Signed bit masks, on one of which any two fingerprints within ``max_distance`` agree.
@@ -125,10 +128,20 @@ def _merge(grouped: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _tiles(rows: DataFrame, masks: Sequence[int], tile_rows: int) -> DataFrame:
-    """Each row once per mask, with its ``bucket``, the bucket's ``tiles`` and its own ``tile``."""
+    """Each row once per mask, with its ``bucket``, the bucket's ``tiles`` and its own ``tile``.
+
+    Any number of tiles gives the same pairs, so bucket sizes are only estimated.
+    """
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    bucketed = rows.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = bucketed.groupBy("bucket").agg(members(), F.ceil(members() / tile_rows).alias("tiles"))
+    bucket, share = F.explode(F.array(*keys)).alias("bucket"), min(_GAUGE_ROWS / tile_rows, 1.0)
+    sizes = (
+        rows.sample(share, seed=0)
+        .select(bucket)
+        .groupBy("bucket")
+        .agg((F.count("*") / share).alias("members"))
+        .withColumn("tiles", F.ceil(F.col("members") / tile_rows))
+    )
+    bucketed = rows.select("*", bucket)
     tiles = F.coalesce("tiles", F.lit(1))
     tile = F.pmod(F.xxhash64(*bucketed.columns), tiles)
     marked = join_back(bucketed, sizes.where(F.col("tiles") > 1), ["bucket"], "left")
