@@ -24,16 +24,17 @@ def encode_documents(
 ) -> DataFrame:
     """``keep``, ``token_ids``, ``n_tokens``, ``score``, ``alternatives`` and ``round_trip``.
 
-    ``token_ids`` is the segmentation of the whole text with the highest sum of piece scores; a
-    character without a piece counts 10 less than the worst piece, as in SentencePiece.
+    ``token_ids`` is the best segmentation of the whole text and ``score`` the sum over its pieces;
+    a character without a piece counts 10 less than the worst piece, as in SentencePiece.
     ``alternatives`` are the next ``n_best - 1``, best first. They differ from it in a few places,
     so they are stored as edits; :func:`alternative_ids` spells one out. ``round_trip`` says whether
     decoding the ids gives the text back. That always holds for a model with byte pieces and no
     normalisation, even for a text that contains the model's own mark for a space.
 
     With a unigram model these are SentencePiece's own n best. A BPE model has no probabilities, so
-    :meth:`Vocabulary.load` derives them from its ranks. Its best path is then a valid encoding of
-    about the usual length, but not always the one that replaying the merges gives.
+    :meth:`Vocabulary.load` derives them from its ranks and penalises each departure from its
+    merges. The best path then has SentencePiece's own ids, except that a literal mark for a space
+    is spelt in bytes and user-defined symbols get no precedence over other pieces.
 
     There is one row per input row, in the same order and without a shuffle. A null or empty text
     has no tokens, score 0 and no alternatives. Of equal scores, longer pieces at the end win.

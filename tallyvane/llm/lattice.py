@@ -8,6 +8,9 @@ has still to gain, so A* completes paths in the order of their scores without a
 No edge spans two bytes that no piece has side by side, so a lattice falls into short *segments*,
 mostly words. Each distinct segment of a batch gets one forward pass. The n best paths of a text
 leave the best one only in the n - 1 segments with the cheapest second choice; A* skips the rest.
+
+With a BPE model, an edge pays a penalty unless merging could leave its piece after the last piece
+of the best path to its source. One edge into each node goes free, so the best path is BPE's own.
 """
 
 import heapq
@@ -80,10 +83,11 @@ class _Lattice:
         self.forward = np.full(len(self.data), -np.inf)
         self.forward[self.starts] = 0.0
         self.regret = np.full(len(self.data), np.inf)
-        self.last_piece = np.zeros(len(self.data), np.int32)
+        self.last_piece = np.full(len(self.data), vocabulary.unknown_id, np.int32)
         self.last_node = np.zeros(len(self.data), np.int64)
         # The edge into each node that stands in for a character without a piece.
         self.spare_piece, self.spare_bytes = self._spare_edges()
+        self._known_penalties: dict[tuple[int, int], float] = {}
         self._run_viterbi()
         self.best_paths = self._trace_back()
         self._tokens = self.best_paths.values.to_numpy()
@@ -124,11 +128,12 @@ class _Lattice:
             if node not in edges_into:
                 edges_into[node] = self._edges_into(starts[part], node)
             for score, source, piece in edges_into[node]:
-                total = loss + (self.forward.item(node) - score)
+                penalty = self.vocabulary.detour_penalty * (source != self.last_node.item(node))
+                total = loss + (self.forward.item(node) - score) + penalty
                 heapq.heappush(queue, (total, next(newest), part, source, (part, piece, tail)))
 
     def _edges_into(self, start: int, node: int) -> list[tuple[float, int, int]]:
-        """Each edge that ends at a node: the best score over it, its source and its piece."""
+        """Each edge into a node: the best score over it before penalties, its source and piece."""
         first = max(start, node - max(self.vocabulary.longest, 4))
         text, forward = self.data[first:node].tobytes(), self.forward[first:node].tolist()
         found = [(at, self.vocabulary.ids.get(text[at:])) for at in range(len(text))]
@@ -190,16 +195,27 @@ class _Lattice:
 
     def _settle(self, start: int, node: int) -> None:
         """:meth:`_relax` for a single node. No edge ends inside a character that has a piece."""
-        edges = sorted(self._edges_into(start, node), key=lambda edge: (-edge[0], edge[1]))
+        edges = [
+            (score - self._penalty(self.last_piece.item(source), piece), source, piece)
+            for score, source, piece in self._edges_into(start, node)
+        ]
         if not edges:
             return
+        edges.sort(key=lambda edge: (-edge[0], edge[1]))
         score, source, piece = edges[0]
         self.forward[node], self.last_node[node], self.last_piece[node] = score, source, piece
         self.regret[node] = min([self.regret[source], *(score - edge[0] for edge in edges[1:2])])
 
+    def _penalty(self, previous: int, piece: int) -> float:
+        if (previous, piece) not in self._known_penalties:
+            found = self.vocabulary.penalties(np.array([previous]), np.array([piece]))
+            self._known_penalties[previous, piece] = found.item()
+        return self._known_penalties[previous, piece]
+
     def _relax(self, sources: np.ndarray, nodes: np.ndarray, pieces: np.ndarray) -> None:
         """Settle nodes from all their edges. Longer edges come later, and so win ties."""
         scores = self.forward[sources] + self.vocabulary.scores[pieces]
+        scores -= self.vocabulary.penalties(self.last_piece[sources], pieces)
         np.maximum.at(self.forward, nodes, scores)
         losses = self.forward[nodes] - scores
         tied = np.flatnonzero(losses == 0)

@@ -9,12 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from tallyvane.llm.merges import Merges
+
 # How the model file writes a space.
 _SPACE_MARK = "▁"
 
 # As in SentencePiece, a character without a piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+# What a piece loses where merging would not have put it: far more than likelier pieces can gain.
+_DETOUR_PENALTY = 4096.0
+
 # A model whose normaliser returns this unchanged is taken to rewrite nothing.
 _PROBE = "A  ﬁ  é\t１\n."
 
@@ -39,6 +44,9 @@ class Vocabulary:
     # The space that the model puts before a text, and its normaliser if that changes anything.
     prefix: bytes
     normaliser: SentencePieceProcessor | None
+    # A BPE model's merges, and the price of leaving them. A unigram model has neither.
+    merges: Merges | None
+    detour_penalty: float
 
     @classmethod
     def load(cls, model_file: str) -> Self:
@@ -46,7 +54,8 @@ class Vocabulary:
 
         A unigram model's scores are log probabilities and are used as they are. A BPE model's are
         whole-numbered merge ranks, whose sums would favour shredding words into early merges, so
-        its pieces get :func:`zipf_scores` by their order in the file.
+        its pieces get :func:`zipf_scores` by their order in the file, and the ranks decide the
+        :meth:`penalties`.
         """
         model = SentencePieceProcessor(model_file=model_file)
         surfaces, ids, byte_ids = [], {}, {}
@@ -63,8 +72,9 @@ class Vocabulary:
             surfaces.append(surface)
 
         scores = np.array([model.get_score(number) for number in range(len(model))])
-        ordinary = list(ids.values())
+        ordinary, merges = list(ids.values()), None
         if np.all(scores == scores.round()):
+            merges = Merges.build(ids, -scores)
             scores[ordinary] = zipf_scores(len(ordinary))
         scores[model.unk_id()] = penalty = scores[ordinary].min() - _UNKNOWN_PENALTY
         for byte, number in byte_ids.items():
@@ -82,8 +92,16 @@ class Vocabulary:
             model.unk_id(),
             prefix.encode(),
             model if rewrites else None,
+            merges,
+            _DETOUR_PENALTY if merges else 0.0,
         )
 
+    def penalties(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """What each piece loses after the ``previous`` one: nothing if merging leaves them so."""
+        if self.merges is None:
+            return np.zeros(len(pieces))
+        return self.detour_penalty * ~self.merges.can_follow(previous, pieces)
+
     def prepare(self, text: bytes) -> bytes:
         """The bytes that the pieces of a text have to spell."""
         if self.normaliser is not None:

@@ -1,6 +1,8 @@
 """N-best segmentation against enumeration and SentencePiece, and exact round trips."""
 
+import random
 import struct
+from itertools import accumulate
 from pathlib import Path
 from unittest.mock import patch
 
@@ -31,6 +33,11 @@ def model_file() -> str:
     return jobs.default_model_file()
 
 
+@pytest.fixture(scope="module")
+def model(model_file) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model_file)
+
+
 @pytest.fixture(scope="module")
 def vocabulary(model_file) -> Vocabulary:
     return Vocabulary.load(model_file)
@@ -65,7 +72,21 @@ def n_best(vocabulary: Vocabulary, texts: list[str], n: int) -> list[list[tuple[
     return results
 
 
-def best_scores(vocabulary: Vocabulary, text: str, n: int) -> list[float]:
+def edge_score(vocabulary: Vocabulary, model: SentencePieceProcessor, spelt: bytes, piece: int):
+    """A piece's score, less the penalty unless SentencePiece ends the ``spelt`` text on it."""
+    if model.is_byte(piece):
+        return vocabulary.scores[piece]
+    # A character without a piece stands in for the mark, and shields the text from the added space.
+    merged = model.encode("𝔘" + spelt.decode().replace("▁", "𝔘"))
+    return vocabulary.scores[piece] - vocabulary.detour_penalty * (merged[-1] != piece)
+
+
+def path_score(vocabulary: Vocabulary, model: SentencePieceProcessor, path: list[int]) -> float:
+    spelt = accumulate(vocabulary.surfaces[piece].as_py() for piece in path)
+    return sum(edge_score(vocabulary, model, *step) for step in zip(spelt, path))
+
+
+def best_scores(vocabulary: Vocabulary, model: SentencePieceProcessor, text: str, n: int) -> list:
     """Keeps the n best scores at every character of the whole text."""
     text, reached = " " + text if text else "", [[0.0]]
     for end in range(1, len(text) + 1):
@@ -73,7 +94,8 @@ def best_scores(vocabulary: Vocabulary, text: str, n: int) -> list[float]:
         for start in range(end):
             surface = text[start:end].encode()
             if surface in vocabulary.ids:
-                options += [s + vocabulary.scores[vocabulary.ids[surface]] for s in reached[start]]
+                score = edge_score(vocabulary, model, text[:end].encode(), vocabulary.ids[surface])
+                options += [s + score for s in reached[start]]
             elif start == end - 1:
                 options += [s + vocabulary.scores[vocabulary.unknown_id] for s in reached[start]]
         reached.append(sorted(options, reverse=True)[:n])
@@ -82,15 +104,15 @@ def best_scores(vocabulary: Vocabulary, text: str, n: int) -> list[float]:
 
 @settings(deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 12))
-def test_the_n_best_are_the_best_distinct_and_reversible(vocabulary, texts, n):
+def test_the_n_best_are_the_best_distinct_and_reversible(vocabulary, model, texts, n):
     together = n_best(vocabulary, texts, n)
     for few in (0, 1000):
         with patch.object(lattice, "_FEW_SEGMENTS", few):
             assert [n_best(vocabulary, [text], n)[0] for text in texts] == together
     for text, found in zip(texts, together):
         scores, paths = zip(*found)
-        assert list(scores) == best_scores(vocabulary, text, n)
-        assert list(scores) == [sum(vocabulary.scores[path]) for path in paths]
+        assert list(scores) == best_scores(vocabulary, model, text, n)
+        assert list(scores) == [path_score(vocabulary, model, path) for path in paths]
         assert len(set(map(tuple, paths))) == len(paths)
         assert set(vocabulary.decode(pa.array(paths, pa.list_(pa.int32())))) == {text.encode()}
 
@@ -109,10 +131,18 @@ def test_common_words_get_the_pieces_that_merging_gives(vocabulary, model_file):
     assert n_best(vocabulary, [text], 1)[0][0][1] == SentencePieceProcessor(model_file).encode(text)
 
 
-def test_sentencepiece_decodes_what_the_job_encodes(spark, small_dir, model_file, vocabulary):
+def test_runs_and_glued_pieces_get_the_ids_of_sentencepiece(vocabulary, model):
+    draw, pieces = random.Random(0), [surface.decode() for surface in vocabulary.ids]
+    runs = [unit * times for unit in [*" -=.*al0\n", "ab", "in", " a"] for times in range(70)]
+    glued = ["".join(draw.choices(pieces, k=6)) for _ in range(5000)]
+    texts = [*pieces, *runs, *glued, "".join(draw.choices("acgt", k=5000))]
+    assert [found[0][1] for found in n_best(vocabulary, texts, 1)] == model.encode(texts)
+
+
+def test_the_job_encodes_and_decodes_as_sentencepiece_does(spark, small_dir, model, vocabulary):
     texts = dict(as_tuples(read_table(spark, small_dir, "documents").select("doc_id", "text")))
-    model = SentencePieceProcessor(model_file=model_file)
     for row in jobs.piece_encodings(spark, small_dir).collect():
+        assert row.token_ids == model.encode(texts[row.doc_id])
         assert row.round_trip and model.decode(row.token_ids) == texts.pop(row.doc_id)
         assert row.n_tokens == len(row.token_ids)
         assert row.score == vocabulary.scores[row.token_ids].sum()
