@@ -3,7 +3,10 @@
 Cut into b blocks, two fingerprints with at most k differing bits agree on at least b - k blocks.
 Each choice of b - k blocks is therefore a join key, and its values are called buckets (Manku et
 al., "Detecting Near-Duplicates for Web Crawling", 2007). No bucket is capped: crowded ones are cut
-into tiles, and every pair of tiles is a join key of its own.
+into tiles, and each pair of tiles that has to meet is a join key of its own.
+
+What crowds a bucket is usually one large group of near copies. Once its rows are known to belong
+together they meet only the bucket's other rows, so the work grows with the group, not its square.
 """
 
 from collections.abc import Callable, Sequence
@@ -52,11 +55,27 @@ def block_masks(max_distance: int, count: int) -> list[int]:
 def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint``, once or more, that is within ``max_distance`` bits of another.
 
-    This is a semi join, which stops at a row's first partner and forms no pairs.
+    These are semi joins, which stop at a row's first partner and form no pairs. A row looks in its
+    own tiles first, and in the rest of a crowded bucket only if it found nobody there.
     """
-    cells = _cells(distinct.select("fingerprint"), block_masks(max_distance, distinct.count()))
-    other = F.col("a.fingerprint") != F.col("b.fingerprint")
-    return _self_join(cells, max_distance, other, "left_semi").select("fingerprint")
+
+    def with_partner(cells: DataFrame) -> DataFrame:
+        other = F.col("a.fingerprint") != F.col("b.fingerprint")
+        return _self_join(cells, max_distance, other, "left_semi").select("fingerprint")
+
+    masks = block_masks(max_distance, distinct.count())
+    tiled = _tiles(distinct.select("fingerprint"), masks, _JOIN_TILE_ROWS)
+    found = with_partner(tiled.select(*_cell_with(F.col("tile")), "fingerprint"))
+    crowded = save(tiled.where(F.col("tiles") > 1).select("fingerprint").distinct(), "crowded")
+    if crowded.isEmpty():
+        return found
+    found = save(found.distinct(), "close-fingerprints")
+    lonely = save(crowded.join(found, "fingerprint", "left_anti"), "lonely-fingerprints")
+    if lonely.isEmpty():
+        return found
+    # Rows that have a partner need not meet each other, so they count as one group, the null one.
+    grouped = crowded.join(lonely.withColumn("group", F.col("fingerprint")), "fingerprint", "left")
+    return found.union(with_partner(_cells(grouped, masks)))
 
 
 def close_groups(
@@ -127,21 +146,26 @@ def _merge(grouped: DataFrame, links: DataFrame) -> DataFrame:
     return save(merged.select("node", "fingerprint", group), "groups")
 
 
-def _tiles(rows: DataFrame, masks: Sequence[int], tile_rows: int) -> DataFrame:
-    """Each row once per mask, with its ``bucket``, the bucket's ``tiles`` and its own ``tile``.
+def _buckets(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Each row once per mask, with its ``bucket``."""
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    return rows.select("*", F.explode(F.array(*keys)).alias("bucket"))
+
 
-    Any number of tiles gives the same pairs, so bucket sizes are only estimated.
+def _gauge(rows: DataFrame, masks: Sequence[int], tile_rows: int, *parts: str) -> DataFrame:
+    """About how many ``members`` each bucket has, or each of its ``parts``.
+
+    Any number of tiles gives the same pairs, so an estimate from a sample is enough.
     """
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    bucket, share = F.explode(F.array(*keys)).alias("bucket"), min(_GAUGE_ROWS / tile_rows, 1.0)
-    sizes = (
-        rows.sample(share, seed=0)
-        .select(bucket)
-        .groupBy("bucket")
-        .agg((F.count("*") / share).alias("members"))
-        .withColumn("tiles", F.ceil(F.col("members") / tile_rows))
-    )
-    bucketed = rows.select("*", bucket)
+    share = min(_GAUGE_ROWS / tile_rows, 1.0)
+    sample = _buckets(rows.sample(share, seed=0), masks)
+    return sample.groupBy("bucket", *parts).agg((F.count("*") / share).alias("members"))
+
+
+def _tiles(rows: DataFrame, masks: Sequence[int], tile_rows: int) -> DataFrame:
+    """Each row once per mask, with its ``bucket``, the bucket's ``tiles`` and its own ``tile``."""
+    sizes = _gauge(rows, masks, tile_rows).withColumn("tiles", F.ceil(F.col("members") / tile_rows))
+    bucketed = _buckets(rows, masks)
     tiles = F.coalesce("tiles", F.lit(1))
     tile = F.pmod(F.xxhash64(*bucketed.columns), tiles)
     marked = join_back(bucketed, sizes.where(F.col("tiles") > 1), ["bucket"], "left")
@@ -149,17 +173,43 @@ def _tiles(rows: DataFrame, masks: Sequence[int], tile_rows: int) -> DataFrame:
 
 
 def _cells(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
-    """Each row once for every pair of tiles that it is part of.
+    """Each row once for every tile that it has to meet in order to see all rows of other groups.
 
-    ``cell`` names the pair. ``side`` is -1 in its lower tile, 1 in its higher, and 0 where a tile
-    is paired with itself.
+    The largest ``group`` of a crowded bucket, its ``leader``, gets tiles of its own after the
+    ``mixed`` ones of the other rows. Those tiles meet the mixed ones but not each other.
     """
-    paired = _tiles(rows, masks, _JOIN_TILE_ROWS).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    size, largest = F.sum("members"), F.max("members")
+    layouts = (
+        _gauge(rows, masks, _JOIN_TILE_ROWS, "group")
+        .groupBy("bucket")
+        .agg(
+            size.alias("members"),
+            F.max_by("group", "members").alias("leader"),
+            F.ceil(largest / _JOIN_TILE_ROWS).alias("led"),
+            F.ceil((size - largest) / _JOIN_TILE_ROWS).alias("mixed"),
+        )
+        .where(F.col("members") > _JOIN_TILE_ROWS)
+    )
+    mixed, led = F.greatest("mixed", F.lit(1)), F.coalesce("led", F.lit(0))
+    leads = (led > 0) & F.col("group").eqNullSafe(F.col("leader"))
+    draw = F.xxhash64("bucket", *rows.columns)
+    tile = F.when(leads, mixed + F.pmod(draw, led)).otherwise(F.pmod(draw, mixed))
+    tiles_to_meet = F.when(leads, mixed).otherwise(mixed + led)
+    return (
+        join_back(_buckets(rows, masks), layouts, ["bucket"], "left")
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles_to_meet - 1)))
+        .select(*_cell_with(F.col("other")), *rows.columns)
     )
-    cell = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
-    side = F.sign(F.col("tile") - F.col("other")).cast("int")
-    return paired.select(cell.alias("cell"), side.alias("side"), *rows.columns)
+
+
+def _cell_with(other: Column) -> list[Column]:
+    """The ``cell`` in which a row's tile meets an ``other`` one, and the row's ``side`` there.
+
+    That is -1 in the lower tile, 1 in the higher, and 0 where a tile meets itself.
+    """
+    cell = F.xxhash64("bucket", F.least("tile", other), F.greatest("tile", other))
+    return [cell.alias("cell"), F.sign(F.col("tile") - other).cast("int").alias("side")]
 
 
 def _self_join(cells: DataFrame, max_distance: int, condition: Column, how: str) -> DataFrame:

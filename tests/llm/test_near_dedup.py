@@ -94,6 +94,27 @@ def test_tiles_lose_no_link_and_few_pairs_are_formed(frame, monkeypatch):
     assert {row[0] for row in as_tuples(hamming.close_fingerprints(nodes, 4))} == linked
 
 
+def test_a_large_group_is_not_compared_with_itself(frame, monkeypatch):
+    monkeypatch.setattr(hamming, "_JOIN_TILE_ROWS", 40)
+    joined, join = [], hamming._self_join
+
+    def count_rows(cells, *arguments):
+        joined.append(cells.count())
+        return join(cells, *arguments)
+
+    monkeypatch.setattr(hamming, "_self_join", count_rows)
+    # Both share buckets with the group. One is close to a single member, the other to none.
+    hanger_on, stranger = 0b1111 << 58, 0b11111 << 52
+    values = [*range(4096), hanger_on, stranger]
+    nodes = frame([(value, value) for value in values], "node long, fingerprint long")
+
+    close = as_tuples(hamming.close_fingerprints(nodes, 4))
+    assert {row[0] for row in close} == set(values) - {stranger}
+    sizes = hamming.close_groups(nodes, 4).groupBy("group").count()
+    assert_rows(sizes, [(0, 4097), (stranger, 1)])
+    assert max(joined) < 1.2 * len(values) * len(hamming.block_masks(4, len(values)))
+
+
 def test_one_whole_row_of_each_group_stays(corpus):
     first, second, third = prose(1, 2000), prose(2, 80), prose(3, 80)
     expected = [(5, reworded(first, 0)), (9, second), (9, third)]
