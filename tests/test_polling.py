@@ -55,14 +55,16 @@ def test_a_poll_stores_every_outcome_and_feeds_the_batch_job(spark, frame, servi
     assert_rows(cities.select("city", "avg_max_temp"), [("Alba", 5.0)])
 
 
-@pytest.mark.parametrize("stop", [(FolderChannel, "publish"), (folders, "make_marker")])
+# Just before and just after the second chunk is published. A chunk is marked when it is stored and
+# again when it is handed over.
+@pytest.mark.parametrize("stop", [(FolderChannel, "publish", 1), (folders, "make_marker", 3)])
 def test_a_stopped_round_resumes_with_no_call_or_message_repeated(
     spark, frame, service, calls, tmp_path, stopping, stop
 ):
     cities = frame([(n, "Alba", float(n), 2.0) for n in range(5)], COLUMNS)
     poller = Poller(service, math.inf, round_pause_seconds=0, workers=2, chunk_calls=2)
     channel = FolderChannel(f"{tmp_path}/bus")
-    with stopping(*stop, after=1):
+    with stopping(*stop):
         poller.poll(cities, str(tmp_path), 2, channel=channel)
     assert answer_table(spark, str(tmp_path)).read().count() == calls().total() == 4
     assert channel.read(spark).count() >= 2
