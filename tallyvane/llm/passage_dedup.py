@@ -5,9 +5,9 @@ occurrence of each stays, and the others are cut out.
 
 Lines or paragraphs are the plain units. A passage pasted into the middle of a line escapes them,
 so a second kind of unit takes its borders from the content. Every window of ``passage_words``
-words has an *anchor*, the smallest hash among its half-length windows, and consecutive windows with
-one anchor are a unit. Equal windows have equal anchors, so only units that share an anchor without
-being equal have to be taken apart into single windows.
+words has an *anchor*, the first of its half-length windows with the smallest hash, and the windows
+with their anchor in one place are a unit. Equal windows have equal anchors and are never in the
+same unit, so only units that share an anchor without being equal have to be taken apart.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,7 +42,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_unit_words: int = 25, passage_words: int | None = 50
+    docs: DataFrame, unit: str = "line", min_unit_words: int = 1, passage_words: int | None = 50
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``removed_words`` and ``removed_spans`` for every row.
 
@@ -50,8 +50,9 @@ def remove_repeated_passages(
 
     - each ``unit`` (a line, or a paragraph between blank lines) of at least ``min_unit_words``
       words that occurred before, in an earlier document or in the same one, and
-    - each run of at least ``passage_words`` words that occurs anywhere in an earlier document.
-      None turns this off.
+    - each run of at least ``passage_words`` words that also starts at an earlier place, in an
+      earlier document or in the same one. The two may overlap, so a phrase that loops for that
+      long is left once. None turns this off.
 
     ``removed_spans`` are half-open (``start``, ``end``) ranges of code points in the original text.
     Each takes the white space on one side along, and deleting them gives the remaining text.
@@ -146,15 +147,16 @@ def _whole_units(folded: bytes, hashes: np.ndarray, unit: str, min_words: int) -
 
 
 def _window_units(hashes: np.ndarray, width: int, single: bool, offset: int = 0) -> np.ndarray:
-    """The runs of windows with one anchor or, if ``single``, of equal windows."""
-    windows, half = _rolling_hashes(hashes, width), (width + 1) // 2
-    anchors = sliding_window_view(_rolling_hashes(hashes, half), len(windows)).min(axis=0)
-    keys = windows if single else anchors
-    borders = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    """The runs of windows with their anchor in one place or, if ``single``, each window."""
+    windows, halves = _rolling_hashes(hashes, width), _rolling_hashes(hashes, (width + 1) // 2)
+    anchors = sliding_window_view(halves, len(windows)).min(axis=0)
+    # An anchor that slides out ends its run even if an equal one takes over.
+    moved = (anchors[1:] != anchors[:-1]) | (halves[: len(windows) - 1] == anchors[:-1])
+    borders = np.flatnonzero(np.concatenate([[True], moved | single, [True]]))
     firsts, lasts = borders[:-1], borders[1:] - 1
-    digests = windows[firsts] if single else np.add.reduceat(windows, firsts)
+    digests = np.add.reduceat(windows, firsts)
     starts, stops = firsts + offset, lasts + offset + width
-    return np.column_stack([anchors[firsts], digests, starts, stops, np.zeros_like(firsts)])
+    return np.column_stack([anchors[firsts], digests, starts, stops, starts])
 
 
 def _rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

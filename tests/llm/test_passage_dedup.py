@@ -30,7 +30,7 @@ def surviving_words(rows, unit: str, min_words: int, width: int | None) -> dict[
         for at, window in enumerate(windows):
             if window in seen_windows:
                 gone.update(range(at, at + width))
-        seen_windows.update(windows)
+            seen_windows.add(window)
         result[doc_id] = [word for at, word in enumerate(words) if at not in gone]
     return result
 
@@ -51,7 +51,7 @@ def assert_cut_like_the_search(cleaned, rows, *settings) -> None:
 def test_the_job_matches_the_search(spark, small_dir):
     rows = as_tuples(read_table(spark, small_dir, "documents").select("doc_id", "text"))
     cleaned = jobs.texts_without_repeated_passages(spark, small_dir)
-    assert_cut_like_the_search(cleaned, rows, "line", 25, 50)
+    assert_cut_like_the_search(cleaned, rows, "line", 1, 50)
 
 
 @pytest.mark.parametrize("settings", [("line", 2, 7), ("paragraph", 1, None), ("line", 3, 1)])
@@ -69,7 +69,26 @@ def test_a_hot_passage_is_cut_out_of_the_middle_of_lines(corpus, cluster_like):
     shared, nearly = prose(1, 50), prose(2, 49)
     texts = [f"{prose(n, n)} x{n} {shared} y{n} {nearly} z{n}" for n in range(10, 50)]
     rows = numbered([*texts, *(reworded(prose(3, 400), seed, 3) for seed in range(10))])
-    assert_cut_like_the_search(remove_repeated_passages(corpus(rows)), rows, "line", 25, 50)
+    assert_cut_like_the_search(remove_repeated_passages(corpus(rows)), rows, "line", 1, 50)
+
+
+def test_repeats_inside_one_document_and_short_lines_are_cut(corpus):
+    passage, phrase = prose(1, 50), prose(2, 7)
+    rows = [
+        (1, f"before {passage} between {passage} after"),
+        (2, " ".join([phrase] * 20)),
+        (3, "Read more\nfirst"),
+        (4, "second\nread MORE"),
+    ]
+    assert_rows(
+        remove_repeated_passages(corpus(rows)).drop("removed_spans"),
+        [
+            (1, f"before {passage} between after", 50),
+            (2, phrase, 133),
+            (3, "Read more\nfirst", 0),
+            (4, "second", 2),
+        ],
+    )
 
 
 def test_offsets_and_white_space_worked_out_by_hand(corpus):
