@@ -23,9 +23,7 @@ _OUTLINE = """
     selector string"""
 
 
-def extract_main_text(
-    pages: DataFrame, min_votes: int = 2, min_share: float = 0.1, paths_per_host: int = 3
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars``, ``selector`` and ``by_consensus`` for each row.
 
     The text is the article's blocks, title included, one per line, with character references
@@ -37,7 +35,10 @@ def extract_main_text(
     are tolerated. Each repeated row votes and is returned.
     """
     outlines = save(_outlines(pages), "page-outlines")
-    winners = save(_winning_paths(outlines, min_votes, min_share, paths_per_host), "host-paths")
+    winners = save(_winning_paths(outlines, min_votes, min_share), "host-paths")
+    outlines = outlines.withColumn("paths", F.sort_array(F.array_distinct("containers.path")))
+    outlines = outlines.withColumn("layout", F.xxhash64("paths"))
+    layouts = save(_winners_by_layout(outlines, winners), "layout-paths")
 
     def rated(container: Column) -> Column:
         place = F.coalesce(F.array_position("winners.path", container["path"]), F.lit(0))
@@ -56,7 +57,7 @@ def extract_main_text(
 
     best = F.array_max(F.transform("containers", rated))
     return (
-        lookup_join(outlines, winners, ["host"], "left")
+        lookup_join(outlines, layouts, ["host", "layout"], "left")
         .select("page_id", "url", F.inline(let(best, reading)))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select("page_id", "url", "text", "n_chars", "selector", "by_consensus")
@@ -75,18 +76,27 @@ def _outlines(pages: DataFrame) -> DataFrame:
     )
 
 
-def _winning_paths(outlines: DataFrame, min_votes: int, min_share: float, most: int) -> DataFrame:
-    """Each host's ``winners``, the most popular last."""
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("selector"))
+def _winning_paths(outlines: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    """One row for every winning ``path`` of each ``host``."""
     return (
         outlines.where((F.col("host") != "") & F.col("path").isNotNull())
         .groupBy("host", "path", "selector")
         .agg(F.count("*").alias("votes"))
         .where(F.col("votes") >= min_votes)
-        .withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= most)
-        .withColumn("share", F.col("votes") / F.first("votes").over(by_votes))
+        .withColumn("share", F.col("votes") / F.max("votes").over(Window.partitionBy("host")))
         .where(F.col("share") >= min_share)
-        .groupBy("host")
+        .drop("share")
+    )
+
+
+def _winners_by_layout(outlines: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winners`` among each set of paths that a host's pages have, the most popular last.
+
+    A list is no longer than one page's containers, however many templates the host has.
+    """
+    held = outlines.select("host", "layout", F.explode("paths").alias("path")).distinct()
+    return (
+        lookup_join(held, winners, ["host", "path"])
+        .groupBy("host", "layout")
         .agg(F.sort_array(F.collect_list(F.struct("votes", "selector", "path"))).alias("winners"))
     )

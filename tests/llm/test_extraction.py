@@ -130,6 +130,22 @@ def test_the_host_overrules_a_page_that_misjudges_itself(corpus, cluster_like):
     )
 
 
+def test_every_template_with_enough_votes_wins(corpus, cluster_like):
+    def page(template: str, article: str, promotion: str) -> str:
+        return f'<div class="{template}">{templated(article, promotion, 1)}</div>'
+
+    votes, rows, expected = dict(zip("cdefgh", [25, 6, 5, 4, 3, 2])), [], []
+    for number, (template, count) in enumerate(votes.items()):
+        rows += [(None, "https://news.test/", page(template, BODY, "Offer"))] * count
+        # Each promotion has a path of its own, so that none of them wins.
+        misleading = page(template, "Brief", CHATTER)
+        rows.append((number, "https://news.test/", misleading))
+        wins = 10 * count >= max(votes.values())
+        expected.append((number, "Brief\nEnd" if wins else f"{CHATTER}\nOrder", wins))
+    texts = extract_main_text(corpus(rows, COLUMNS)).where("page_id IS NOT NULL")
+    assert_rows(texts.select("page_id", "text", "by_consensus"), expected)
+
+
 def test_the_job_returns_each_article_of_the_sample(spark, sample_dir):
     expected = []
     for page_id, url, page in as_tuples(read_table(spark, sample_dir, "pages")):
